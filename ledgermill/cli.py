@@ -16,6 +16,7 @@ from ledgermill.plans import (
     line_audits,
     matching,
     party_links,
+    predictions,
     reports,
     sheets,
     streams,
@@ -33,6 +34,7 @@ PLAN_MODULES = (
     party_links,
     line_audits,
     reports,
+    predictions,
     streams,
 )
 

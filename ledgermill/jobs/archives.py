@@ -19,6 +19,7 @@ from ledgermill.operators.archives import (
     live_entries,
     opening_state,
 )
+from ledgermill.operators.merging import find_survivors, merge_entries
 from ledgermill.operators.ordering import number_rows
 from ledgermill.sources.archives import ARCHIVE_TABLE
 from ledgermill.sources.import_files import (
@@ -95,6 +96,15 @@ def merge_changes(run: Run, opening: DataFrame, changes: DataFrame) -> None:
     run.update(ARCHIVE_TABLE, merge(_stored_state(run.folder, opening), changes), ARCHIVE_ENTRY)
 
 
+def merge_duplicates(archives: DataFrame, reviews: DataFrame, results: ResultFolder) -> None:
+    """Publish `merged_archives`, one entry per party, and the `code_map` from every old code."""
+    with results.publish() as run:
+        survivors = materialize(find_survivors(archives, reviews))
+        is_retired = (F.col("party_code") != F.col("surviving_code")).alias("is_retired")
+        run.replace("code_map", survivors.select(*ARCHIVE_ENTRY, "surviving_code", is_retired))
+        run.replace("merged_archives", merge_entries(survivors))
+
+
 def export_archives(archives: DataFrame, results: ResultFolder) -> None:
     """Publish `customer_export` and `supplier_export`: CSV files that can be imported again.
 

@@ -36,7 +36,6 @@ from ledgermill.vocabulary import (
 
 BLOCK_ROWS = 16_384
 HEADER_SEARCH_ROWS = 5
-HEADER_SIGNS = (LINE_HEADINGS["party_name"], LINE_HEADINGS["invoice_date"])
 
 NO_SECTIONS = "no_sections"
 NO_HEADER = "no_header"
@@ -79,6 +78,12 @@ def is_splittable() -> Column:
     return F.col("status").isin(OK, NO_SALES_SECTION)
 
 
+def is_header(texts: Column) -> Column:
+    """Whether a row's texts include the headings for name and date."""
+    name, date = LINE_HEADINGS["party_name"], LINE_HEADINGS["invoice_date"]
+    return F.array_contains(texts, name) & F.array_contains(texts, date)
+
+
 def is_named_line() -> Column:
     """Whether a row below a header is an invoice line: inside its section, named, no subtotal."""
     name = F.col("party_name")
@@ -200,7 +205,6 @@ def _block_landmarks(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """
     row, first_cell, texts = F.col("row_idx").cast("bigint"), cell_text(0), F.col("cells.v")
     in_table = first_cell.isNotNull() & ~has_summary_keyword(first_cell)
-    is_header = F.array_contains(texts, HEADER_SIGNS[0]) & F.array_contains(texts, HEADER_SIGNS[1])
     marker_rows = {
         f"marker_{index}": F.when(first_cell.contains(marker), row)
         for index, marker in enumerate(SECTION_MARKERS.values())
@@ -210,7 +214,7 @@ def _block_landmarks(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
             {
                 "block": _block(),
                 "table_row": F.when(in_table, row),
-                "header": F.when(is_header, F.struct(row.alias("row"), texts.alias("texts"))),
+                "header": F.when(is_header(texts), F.struct(row.alias("row"), texts.alias("texts"))),
                 **marker_rows,
             }
         )

@@ -27,11 +27,11 @@ LONGEST_SHORT_NAME = 32
 CHUNK_LENGTH = 8
 
 
-def distinct_names(archives: DataFrame) -> DataFrame:
+def distinct_names(archives: DataFrame, *aggregates: Column) -> DataFrame:
     """Per `party_kind`, each cleaned full `name` with its `entries` and oldest entry, `name_id`."""
     return (
         archives.groupBy("party_kind", clean_name("full_name").alias("name"))
-        .agg(F.min("entry_id").alias("name_id"), F.count("*").alias("entries"))
+        .agg(F.min("entry_id").alias("name_id"), F.count("*").alias("entries"), *aggregates)
         .where(F.col("name") != "")
     )
 
@@ -64,7 +64,7 @@ def names_one_edit_apart(names: DataFrame) -> DataFrame:
         described = names.select(
             "party_kind",
             F.col("name_id").alias(f"{side}_id"),
-            F.struct("name", "name_id", "entries").alias(side),
+            F.struct(*names.columns).alias(side),
         )
         pairs = lookup(pairs, described, ["party_kind", f"{side}_id"], "inner")
     return pairs.where(F.levenshtein("a.name", "b.name", 1) == 1).select("party_kind", "a", "b")
@@ -77,7 +77,7 @@ def near_duplicates(archives: DataFrame) -> DataFrame:
     the pairs of a name with very many entries are produced by many tasks.
     """
     names = materialize(distinct_names(archives))
-    described = F.struct("name", "name_id", "entries")
+    described = F.struct(*names.columns)
     repeated = names.where(F.col("entries") > 1).select(
         "party_kind", described.alias("a"), described.alias("b")
     )

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.jobs.archives import merge_duplicates
 from ledgermill.operators import company_groups
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.similarity import near_duplicates
 from ledgermill.sources.archives import read_archives, read_customers
+from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.tables import read_table
+from ledgermill.vocabulary import ARCHIVE_ENTRY, NAME_FIELDS
 
 
 def ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +31,16 @@ def alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of entries whose names differ by one character at most."""
     return near_duplicates(read_archives(spark, data_dir))
+
+
+def archive_merge_duplicates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write archives without duplicates; return each old code with the entry that replaces it."""
+    results = ResultFolder.at(spark, output_dir)
+    reviews = read_table(spark, data_dir, "match_reviews")
+    merge_duplicates(read_archives(spark, data_dir), reviews, results)
+    merged = results.read("merged_archives").withColumnRenamed("party_code", "surviving_code")
+    return lookup(results.read("code_map"), merged, ["party_kind", "surviving_code"]).select(
+        *ARCHIVE_ENTRY, "surviving_code", "is_retired", *NAME_FIELDS, "merged_entries"
+    )
