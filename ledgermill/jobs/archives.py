@@ -38,7 +38,7 @@ def stage_import_files(files: DataFrame, results: ResultFolder) -> None:
     with results.publish() as run:
         imports = unpack_imports(files)
         _quarantine(run, imports)
-        valid = imports.records.where(is_valid_record())
+        valid = imports.records.where(is_valid_record()).fillna({"parent_name": ""})
         numbered = number_rows(valid, ["import_id"], ["position"], "record_no")
         run.replace(
             "records",

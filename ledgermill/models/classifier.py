@@ -46,8 +46,10 @@ def with_score(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame
 
 def publish_model(run: Run, model: LogisticRegressionModel, examples: DataFrame) -> None:
     """Write the model, the examples' `scores`, and `model_quality` on the held-out ones."""
-    run.replace("scores", with_score(examples, model))
     model.save(run.location("model"))
+    # A model fresh from training holds on to its session, which cannot be sent to tasks.
+    saved = LogisticRegressionModel.load(run.location("model"))
+    run.replace("scores", with_score(examples, saved))
     judged = run.written("scores").where(F.col("held_out") & F.col("label").isNotNull())
     counts = materialize(
         judged.agg(

@@ -24,6 +24,8 @@ CLUE_COVERAGE = 0.5
 CLUE_PRECISION = 0.8
 # The chance granted to a cell shape that was never seen in a column.
 UNSEEN_SHAPE = 1e-4
+# A layout is learned if at least this share of all sections use it.
+USUAL_LAYOUT_SHARE = 0.001
 
 
 def recover_lines(split: SheetSplit) -> DataFrame:
@@ -80,28 +82,30 @@ def learn_title_clues(split: SheetSplit) -> DataFrame:
 
 
 def learn_column_weights(split: SheetSplit) -> DataFrame:
-    """For each layout in use (`positions`, `sections`), the `weight` of a `shape` at a `position`."""
-    typed = [F.col(f"{name}_text" if name in MEASURES else name).alias(name) for name in LINE_HEADINGS]
-    shapes = materialize(
+    """For each usual layout (`headings`, `sections`), the `weight` of a `shape` at a `position`.
+
+    Shapes are learned per heading, standard or not, so that an extra column is explained by the
+    layout that has it instead of being taken for a standard one.
+    """
+    typed = [f"{name}_text" if name in MEASURES else name for name in LINE_HEADINGS]
+    standard = F.map_from_arrays(F.lit(list(LINE_HEADINGS.values())), F.array(*typed))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("heading"))
+    weights = (
         split.lines()
-        .select(*typed)
-        .unpivot([], list(LINE_HEADINGS), "role", "text")
+        .select(F.explode(F.map_concat(standard, "other_columns")).alias("heading", "text"))
         .where(F.col("text").isNotNull())
-        .groupBy("role", _shape(F.col("text")).alias("shape"))
+        .groupBy("heading", _shape(F.col("text")).alias("shape"))
         .count()
+        .select("heading", "shape", F.log1p(share / UNSEEN_SHAPE).alias("weight"))
     )
-    eight_totals = shapes.groupBy("role").agg(F.sum("count").alias("cells"))
-    weights = shapes.join(F.broadcast(eight_totals), "role").select(
-        "role", "shape", F.log1p(F.col("count") / F.col("cells") / UNSEEN_SHAPE).alias("weight")
-    )
-    columns = (
-        split.sections()
-        .groupBy(_positions(F.col("headings")).alias("positions"))
+    sections = split.sections()
+    return (
+        sections.groupBy("headings")
         .agg(F.count("*").alias("sections"))
-        .select("*", "positions.*")
-        .unpivot(["positions", "sections"], list(LINE_HEADINGS), "role", "position")
+        .where(F.col("sections") >= sections.count() * USUAL_LAYOUT_SHARE)
+        .select("*", F.posexplode("headings").alias("position", "heading"))
+        .join(weights, "heading")
     )
-    return columns.join(weights, "role")
 
 
 def _captions(rows: DataFrame, sheet: list[str]) -> DataFrame:
@@ -162,10 +166,11 @@ def _likeliest_layouts(rows: DataFrame, weights: DataFrame, table: list[str]) ->
     fit = F.sum(F.col("count") * F.col("weight")) + F.log("sections")
     return (
         lookup(shapes, weights, ["position", "shape"], "inner")
-        .groupBy(*table, "positions", "sections")
-        .agg(F.struct(F.round(fit, 6), "positions").alias("fit"))
+        .groupBy(*table, "headings", "sections")
+        .agg(F.struct(F.round(fit, 6), "headings").alias("fit"))
         .groupBy(*table)
-        .agg(F.max("fit")["positions"].alias("positions"))
+        .agg(F.max("fit").alias("best"))
+        .select(*table, _positions(F.col("best.headings")).alias("positions"))
     )
 
 
