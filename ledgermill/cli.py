@@ -49,6 +49,12 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def needs_only_data(plan: Callable[..., DataFrame]) -> bool:
+    """Whether a plan can run on nothing but a session and a data folder."""
+    parameters = inspect.signature(plan).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per plan, with an option for each of the plan's parameters."""
     parser = argparse.ArgumentParser(

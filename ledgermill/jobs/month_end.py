@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.cells import USUAL_COLOUR_RULE, ColourRule
 from ledgermill.functions.periods import month_of_sheet
+from ledgermill.jobs.splitting import store_details
 from ledgermill.operators.closing import Closing
 from ledgermill.operators.joins import narrow_to_keys
 from ledgermill.operators.sheets import SheetSplit, outline_sheets
@@ -16,7 +17,7 @@ from ledgermill.operators.uploads import (
     rate_uploads,
     validate_uploads,
 )
-from ledgermill.sources.results import ResultFolder
+from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
 from ledgermill.sources.workbooks import FILE_SHEET, unpack_workbooks
 from ledgermill.vocabulary import OK, UPLOADED_SHEET
@@ -53,27 +54,31 @@ def close_uploads(
     if month is not None:
         requests = requests.where(F.col("req_month") == month)
     with results.publish() as run:
-        closing, report = close_open_uploads(requests, sheet_rows, customers, results, colour_rule)
-        run.append(RUN_LEDGER, report)
+        rated, split = split_open_uploads(requests, sheet_rows, results, colour_rule)
+        closing = Closing(split, customers, store_details(run, split, keep_earlier=True))
+        record_runs(run, closing, rated)
         for name, table in closing.tables().items():
             run.append(name, table)
 
 
-def close_open_uploads(
+def split_open_uploads(
     uploads: DataFrame,
     sheet_rows: DataFrame,
-    customers: DataFrame,
     results: ResultFolder,
     colour_rule: ColourRule = USUAL_COLOUR_RULE,
-) -> tuple[Closing, DataFrame]:
-    """The closing of the uploads that the folder's run ledger lacks, and their entries for it."""
+) -> tuple[DataFrame, SheetSplit]:
+    """The rated uploads that the folder's run ledger lacks, and the split of the good ones."""
     if results.has(RUN_LEDGER):
-        uploads = materialize(uploads.join(results.read(RUN_LEDGER), "upload_id", "left_anti"))
+        recorded = narrow_to_keys(results.read(RUN_LEDGER), uploads, ["upload_id"])
+        uploads = materialize(uploads.join(recorded, "upload_id", "left_anti"))
     rows = narrow_to_keys(sheet_rows, as_requests(uploads), UPLOADED_SHEET)
     rated = materialize(rate_uploads(uploads, rows))
-    split = SheetSplit(rows, rated.where(F.col("status") == OK), colour_rule=colour_rule)
-    closing = Closing(split, customers)
-    return closing, closing.report(rated).withColumn("closed_at", F.current_timestamp())
+    return rated, SheetSplit(rows, rated.where(F.col("status") == OK), colour_rule=colour_rule)
+
+
+def record_runs(run: Run, closing: Closing, rated: DataFrame) -> None:
+    """Enter each rated upload in the run ledger with its status and figures."""
+    run.append(RUN_LEDGER, closing.report(rated).withColumn("closed_at", F.current_timestamp()))
 
 
 def load_workbooks(files: DataFrame, results: ResultFolder) -> None:
@@ -113,8 +118,10 @@ def close_workbooks(
             )
         )
         is_ok = F.col("status") == OK
-        run.replace("quarantine", tabs.where(~is_ok).select("file_name", *FILE_SHEET, "status", "reason"))
-        closing = Closing(SheetSplit(rows, tabs.where(is_ok), FILE_SHEET, colour_rule), customers)
+        failures = tabs.where(~is_ok).select("file_name", *FILE_SHEET, "status", "reason")
+        run.replace("quarantine", failures)
+        split = SheetSplit(rows, tabs.where(is_ok), FILE_SHEET, colour_rule)
+        closing = Closing(split, customers, store_details(run, split))
         run.replace(RUN_LEDGER, closing.report(tabs))
         for name, table in closing.tables().items():
             run.replace(name, table)

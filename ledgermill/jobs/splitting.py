@@ -10,7 +10,7 @@ from ledgermill.functions.text import translate_word
 from ledgermill.operators.sheet_audits import rejected_measures
 from ledgermill.operators.sheets import SheetSplit, is_splittable
 from ledgermill.operators.uploads import outline_previous_months
-from ledgermill.sources.results import ResultFolder
+from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import LINE_HEADINGS, ORDINARY, PURCHASE, SPECIAL, UPLOADED_SHEET
 
@@ -21,17 +21,24 @@ SECTION_FOLDERS = {SPECIAL: "special", ORDINARY: "ordinary", PURCHASE: "purchase
 def split_sheets(
     sheet_rows: DataFrame, results: ResultFolder, colour_rule: ColourRule = USUAL_COLOUR_RULE
 ) -> None:
-    """Publish every sheet's `details`, the `rejected_measures` and the `unsplittable_sheets`.
-
-    The details lie in one folder per section, in sheet order, each sheet ending with its totals.
-    """
+    """Publish every sheet's `details`, the `rejected_measures` and the `unsplittable_sheets`."""
     with results.publish() as run:
         split = SheetSplit(sheet_rows, colour_rule=colour_rule)
         run.replace("unsplittable_sheets", _failures(split))
-        lines = materialize(split.booked_lines())
-        run.replace("rejected_measures", rejected_measures(lines))
-        details = _with_section(split.with_totals(lines))
-        run.replace("details", details.orderBy("section", *UPLOADED_SHEET, "row_idx"), ["section"])
+        run.replace("rejected_measures", rejected_measures(store_details(run, split)))
+
+
+def store_details(run: Run, split: SheetSplit, keep_earlier: bool = False) -> DataFrame:
+    """Write the split's `details` in one folder per section, and return the lines as written.
+
+    By `row_idx`, each sheet's section ends with its totals row. The totals are summed from the
+    written lines, so that the largest table is parsed once, written once and never sorted.
+    """
+    write = run.append if keep_earlier else run.replace
+    write("details", _with_section(split.detail_lines()), ["section"])
+    lines = run.written("details")
+    run.append("details", _with_section(split.totals_rows(lines)), ["section"])
+    return lines
 
 
 def split_previous_months(uploads: DataFrame, sheet_rows: DataFrame, results: ResultFolder) -> None:

@@ -46,9 +46,10 @@ def with_score(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame
 
 def publish_model(run: Run, model: LogisticRegressionModel, examples: DataFrame) -> None:
     """Write the model, the examples' `scores`, and `model_quality` on the held-out ones."""
-    model.save(run.location("model"))
+    location = f"{run.folder.path}/models/{run.id}"
+    model.save(location)
     # A model fresh from training holds on to its session, which cannot be sent to tasks.
-    saved = LogisticRegressionModel.load(run.location("model"))
+    saved = LogisticRegressionModel.load(location)
     run.replace("scores", with_score(examples, saved))
     judged = run.written("scores").where(F.col("held_out") & F.col("label").isNotNull())
     counts = materialize(
@@ -59,7 +60,7 @@ def publish_model(run: Run, model: LogisticRegressionModel, examples: DataFrame)
     )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
     area = evaluator.evaluate(judged) if all(counts.first()) else None
-    findings = {"area_under_roc": F.lit(area).cast("double"), "model": F.lit(run.location("model"))}
+    findings = {"area_under_roc": F.lit(area).cast("double"), "model": F.lit(location)}
     run.replace("model_quality", counts.withColumns(findings))
 
 

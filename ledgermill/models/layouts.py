@@ -87,13 +87,12 @@ def learn_column_weights(split: SheetSplit) -> DataFrame:
     Shapes are learned per heading, standard or not, so that an extra column is explained by the
     layout that has it instead of being taken for a standard one.
     """
-    typed = [f"{name}_text" if name in MEASURES else name for name in LINE_HEADINGS]
-    standard = F.map_from_arrays(F.lit(list(LINE_HEADINGS.values())), F.array(*typed))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("heading"))
     weights = (
         split.lines()
-        .select(F.explode(F.map_concat(standard, "other_columns")).alias("heading", "text"))
-        .where(F.col("text").isNotNull())
+        .select("headings", F.posexplode("cells.v").alias("position", "text"))
+        .where(F.col("text") != "")
+        .withColumn("heading", F.get("headings", "position"))
         .groupBy("heading", _shape(F.col("text")).alias("shape"))
         .count()
         .select("heading", "shape", F.log1p(share / UNSEEN_SHAPE).alias("weight"))

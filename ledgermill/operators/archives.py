@@ -18,6 +18,7 @@ from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.operators.ordering import number_rows
 from ledgermill.vocabulary import ARCHIVE_ENTRY, CUSTOMER, NAME_FIELDS, SUPPLIER
 
+FEW_SEARCH_TERMS = 256
 SEARCH_ANCHOR_LENGTH = 2
 
 
@@ -52,20 +53,22 @@ def look_up_codes(codes: DataFrame, archives: DataFrame) -> DataFrame:
 def search_entries(terms: DataFrame, archives: DataFrame) -> DataFrame:
     """The entries whose code and names, run together, contain each term in any case.
 
-    A term is tried only on the entries that hold its opening characters somewhere, which makes
-    the search an equi-join.
+    A few terms are broadcast and tried in one pass over the entries. With more, a term is tried
+    only on the entries that hold its opening characters somewhere, which takes an equi-join.
     """
+    are_few = terms.count() <= FEW_SEARCH_TERMS
+    anchor_length = 0 if are_few else SEARCH_ANCHOR_LENGTH
     text = F.col("text")
-    grams = [character_grams(text, size) for size in range(1, SEARCH_ANCHOR_LENGTH + 1)]
+    grams = [character_grams(text, size) for size in range(1, anchor_length + 1)]
     anchors = F.array_distinct(F.concat(F.lit([""]), *grams))
     entries = archives.withColumn(
         "text", F.lower(F.concat_ws("", "party_code", *NAME_FIELDS))
     ).select(*ARCHIVE_ENTRY, "full_name", "text", F.explode(anchors).alias("anchor"))
     needles = terms.withColumn("term", F.lower("term")).withColumn(
-        "anchor", F.substring("term", 1, SEARCH_ANCHOR_LENGTH)
+        "anchor", F.substring("term", 1, anchor_length)
     )
     return (
-        entries.join(needles, ["party_kind", "anchor"])
+        entries.join(F.broadcast(needles) if are_few else needles, ["party_kind", "anchor"])
         .where(text.contains(F.col("term")))
         .select("term_id", "party_code", "party_kind", "full_name")
     )

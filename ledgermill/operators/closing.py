@@ -38,19 +38,19 @@ def sheet_voucher_lines(split: SheetSplit, receivables: DataFrame) -> DataFrame:
 class Closing:
     """Everything that closing the sheets of a split produces; see also `sheet_voucher_lines`.
 
-    The lines and the ranked ledgers are computed once, and every table is derived from these two.
+    Every table is derived from the split's `detail_lines` and the ranked ledgers, which are both
+    computed once. A job that has already stored the lines passes them in.
     """
 
-    def __init__(self, split: SheetSplit, customers: DataFrame):
+    def __init__(self, split: SheetSplit, customers: DataFrame, lines: DataFrame | None = None):
         self.split = split
-        self.lines = materialize(split.booked_lines())
+        self.lines = materialize(split.detail_lines()) if lines is None else lines
         totals = with_code(both_ledgers(self.lines, split.sheet), customers)
         self.ledgers = materialize(rank_by_gross(totals, [*split.sheet, "ledger"]))
 
     def tables(self) -> dict[str, DataFrame]:
-        """The tables to store, by name."""
+        """The tables to store beside the details, by name."""
         return {
-            "details": self.details(),
             "receivables": self.receivables(),
             "payables": self.payables(),
             "vouchers": self.vouchers(),
@@ -59,7 +59,7 @@ class Closing:
         }
 
     def details(self) -> DataFrame:
-        return self.split.with_totals(self.lines)
+        return self.lines.unionByName(self.split.totals_rows(self.lines))
 
     def receivables(self) -> DataFrame:
         return self.ledgers.where(F.col("ledger") == RECEIVABLE).drop("ledger")

@@ -44,6 +44,8 @@ def _numbered_events(claims: DataFrame, key: str, value: str) -> DataFrame:
     start, end = F.col("valid_from"), F.col("valid_to")
     events = (
         claims.where(start.isNull() | end.isNull() | (start < end))
+        .groupBy(key, start, end)
+        .agg(F.min(value).alias(value))
         .withColumn("ends", F.explode(F.lit([False, True])))
         .where(~F.col("ends") | end.isNotNull())
         .select(key, value, start, "ends", F.when(F.col("ends"), end).otherwise(start).alias("time"))

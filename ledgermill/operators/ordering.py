@@ -44,7 +44,9 @@ class OrderedGroups:
         if not group:
             sliced, group = sliced.withColumn(_WHOLE, F.lit(True)), [_WHOLE]
         sliced = materialize(sliced)
-        return cls(sliced, sliced, group, order)
+        # Left to hashing, several slices would often meet in one task of the windows.
+        one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+        return cls(sliced, one_per_task, group, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -13,3 +13,9 @@ def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
     return rows.repartition(partitions, *(key or rows.columns))
+
+
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Hash a file scan over all cores if it would leave some idle. A large scan stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)

@@ -121,12 +121,11 @@ def marked_lines(split: SheetSplit) -> DataFrame:
 
 def rejected_measures(lines: DataFrame, sheet: Sequence[str] = UPLOADED_SHEET) -> DataFrame:
     """One row per count or amount cell of the lines that holds something other than a number."""
-    unread = [
-        F.when(F.col(name).isNull(), F.col(f"{name}_text")).alias(name) for name in MEASURES
-    ]
+    unread = [F.col(f"{name}_reject").alias(name) for name in MEASURES]
     line = [*sheet, "row_idx", "invoice_type", "party_name"]
     return (
         lines.select(*line, *unread)
+        .where(F.coalesce(*MEASURES).isNotNull())
         .unpivot(line, list(MEASURES), "measure_name", "cell_text")
         .where(F.col("cell_text").isNotNull())
         .select(*sheet, "row_idx", "measure_name", "invoice_type", "party_name", "cell_text")

@@ -21,7 +21,7 @@ from ledgermill.functions.cells import (
     heading_position,
     parse_number,
 )
-from ledgermill.functions.money import measure_sums
+from ledgermill.functions.money import TOTAL_AMOUNT, money_sums
 from ledgermill.functions.text import or_empty
 from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import (
@@ -125,8 +125,8 @@ class SheetSplit:
     def rows_below_headers(self) -> DataFrame:
         """Every row below a header, read under that header, down to the bottom of the sheet.
 
-        Measures come as numbers and, in `<measure>_text`, as typed. Cells under any other
-        heading are in the map `other_columns`.
+        A measure that is not a number is null, and its text is in `<measure>_reject`. Cells under
+        any other heading are in the map `other_columns`.
         """
         other_headings = F.array_except("headings", F.lit(["", *LINE_HEADINGS.values()]))
         others_at = F.transform(other_headings, lambda text: heading_position("headings", text))
@@ -137,6 +137,7 @@ class SheetSplit:
             "header_row",
             "end_row",
             "is_last",
+            "headings",
             other_headings.alias("other_headings"),
             others_at.alias("others_at"),
             *[
@@ -151,20 +152,21 @@ class SheetSplit:
             .where((row > F.col("header_row")) & (F.col("is_last") | (row <= F.col("end_row"))))
         )
         texts = {name: cell_text(F.col(f"{name}_at")) for name in LINE_HEADINGS}
+        numbers = {name: parse_number(texts[name]) for name in MEASURES}
+        rejects = {
+            f"{name}_reject": F.when(numbers[name].isNull(), texts[name]) for name in MEASURES
+        }
         others = F.map_from_arrays("other_headings", F.transform("others_at", cell_text))
         return placed.select(
             *self.sheet,
             "row_idx",
             "invoice_type",
-            *[
-                (parse_number(text) if name in MEASURES else text).alias(name)
-                for name, text in texts.items()
-            ],
-            *[texts[name].alias(f"{name}_text") for name in MEASURES],
+            *[value.alias(name) for name, value in (texts | numbers | rejects).items()],
             others.alias("other_columns"),
             self.colour_rule.fill().alias("fill"),
             self.colour_rule.is_marked().alias("marked"),
             "end_row",
+            "headings",
             "cells",
         )
 
@@ -174,21 +176,25 @@ class SheetSplit:
 
     def booked_lines(self) -> DataFrame:
         """The invoice lines that are to be booked."""
-        return self.lines().where(~F.col("marked")).drop("fill", "marked", "cells")
+        return self.lines().where(~F.col("marked")).drop("fill", "marked", "headings", "cells")
 
-    def with_totals(self, lines: DataFrame) -> DataFrame:
-        """The lines and, placed just below each section's end, a row with their four sums."""
+    def detail_lines(self) -> DataFrame:
+        """The booked lines as rows of a details table, whose types leave room for totals."""
+        wider = {name: F.col(name).cast(TOTAL_AMOUNT) for name in MEASURES}
+        place = {"row_idx": F.col("row_idx").cast("bigint"), "is_total": F.lit(False)}
+        return self.booked_lines().withColumns(wider | place)
+
+    def totals_rows(self, lines: DataFrame) -> DataFrame:
+        """For the `detail_lines`, each section's four sums in a row placed just below its end."""
         section = [*self.sheet, "invoice_type"]
-        details = lines.select(
-            *section, "row_idx", F.lit(False).alias("is_total"), *LINE_HEADINGS, "other_columns"
-        )
+        ends = self.sections().select(*section, F.col("end_row").cast("bigint"))
         totals = (
-            details.unionByName(self.sections().select(*section, "end_row"), allowMissingColumns=True)
+            lines.unionByName(ends, allowMissingColumns=True)
             .groupBy(*section)
-            .agg((F.max("end_row").cast("bigint") + 1).alias("row_idx"), *measure_sums())
+            .agg((F.max("end_row") + 1).alias("row_idx"), *money_sums(*MEASURES))
             .withColumns({"is_total": F.lit(True), **totals_row_texts()})
         )
-        return details.unionByName(totals, allowMissingColumns=True)
+        return lines.limit(0).unionByName(totals, allowMissingColumns=True)
 
 
 def _block() -> Column:

@@ -25,6 +25,8 @@ SUGGESTION_DISTANCE = 2
 # through their rarest chunks instead. A long name must have more chunks than edits are allowed.
 LONGEST_SHORT_NAME = 32
 CHUNK_LENGTH = 8
+# A long name whose rarest chunks are commoner than this is cut like a short one after all.
+MOST_ENTRIES_PER_CHUNK = 1000
 
 
 def distinct_names(archives: DataFrame, *aggregates: Column) -> DataFrame:
@@ -54,7 +56,7 @@ def names_one_edit_apart(names: DataFrame) -> DataFrame:
     )
     cut = holes.where(width == 1).select("party_kind", "around", F.col("name_id").alias("a_id"))
     pairs = (
-        cut.hint("shuffle_hash")
+        cut.hint("merge")
         .join(holes.withColumnRenamed("name_id", "b_id"), ["party_kind", "around"])
         .where((width == 0) | (F.col("a_id") < F.col("b_id")))
         .select("party_kind", "a_id", "b_id")
@@ -96,7 +98,7 @@ def near_duplicates(archives: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         key = ["party_kind", f"{side}_id", f"{side}_tile"]
         pairs = pairs.withColumn(f"{side}_id", F.col(f"{side}.name_id")).join(
-            entries.toDF(*key, f"{side}_entry").hint("shuffle_hash"), key
+            entries.toDF(*key, f"{side}_entry").hint("merge"), key
         )
     names_differ = F.col("a_id") != F.col("b_id")
     return pairs.where(names_differ | (F.col("a_entry") < F.col("b_entry"))).select(
@@ -126,10 +128,8 @@ def suggest_entries(invoice_lines: DataFrame, customers: DataFrame) -> DataFrame
         .select("name", "oldest.*")
     )
     distinct = wanted.select("name", "wanted_id").distinct()
-    candidates = _short_candidates(distinct, known).union(_long_candidates(distinct, known))
-    described = lookup(
-        candidates.distinct(), known.withColumnRenamed("name", "known_name"), ["entry_id"], "inner"
-    )
+    entries = known.withColumnRenamed("name", "known_name")
+    described = lookup(_candidates(distinct, known), entries, ["entry_id"], "inner")
     distance = F.levenshtein("name", "known_name", SUGGESTION_DISTANCE).alias("edit_distance")
     nearest = (
         lookup(described, distinct, ["wanted_id"], "inner")
@@ -145,21 +145,56 @@ def suggest_entries(invoice_lines: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
-def _short_candidates(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """`wanted_id` and `entry_id` of short names that agree once up to two characters are cut.
+def _candidates(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of `wanted_id` and `entry_id` that include the best entry of every wanted name."""
+    length = F.length("name")
+    index = known.where(length > LONGEST_SHORT_NAME - SUGGESTION_DISTANCE).select(
+        "entry_id", F.explode(character_grams(F.col("name"), CHUNK_LENGTH)).alias("chunk")
+    )
+    telling = materialize(_rare_chunks(wanted.where(length > LONGEST_SHORT_NAME), index))
+    by_chunks = lookup(index, telling, ["chunk"], "inner").select("wanted_id", "entry_id")
+    by_cuts = _agree_when_cut(wanted.join(telling, "name", "left_anti"), known)
+    return by_chunks.union(by_cuts).distinct()
+
+
+def _rare_chunks(wanted: DataFrame, index: DataFrame) -> DataFrame:
+    """The three rarest chunks of each long name, provided that all three are rare in the index.
+
+    Two edits spoil at most two chunks, so any entry near enough holds one of the three.
+    """
+    starts = F.sequence(F.lit(1), F.length("name") - CHUNK_LENGTH + 1, F.lit(CHUNK_LENGTH))
+    chunks = wanted.withColumn("start", F.explode(starts)).withColumn(
+        "chunk", F.substring("name", "start", CHUNK_LENGTH)
+    )
+    rarity = F.struct(or_zero("count").alias("count"), "chunk")
+    rarest = F.slice(F.sort_array(F.collect_list(rarity)), 1, SUGGESTION_DISTANCE + 1)
+    return (
+        lookup(chunks, index.groupBy("chunk").count(), ["chunk"])
+        .groupBy("wanted_id", "name")
+        .agg(rarest.alias("rarest"))
+        .where(F.array_max("rarest.count") <= MOST_ENTRIES_PER_CHUNK)
+        .select("wanted_id", "name", F.explode("rarest.chunk").alias("chunk"))
+    )
+
+
+def _agree_when_cut(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """`wanted_id` and `entry_id` of names that are equal once up to two characters are cut.
 
     Entries that differ only in the characters cut are equally near by that cut, so the oldest
-    stands for them all.
+    stands for them all. Spark's size estimate ignores the unfolding, hence the join hint.
     """
     length = F.length("name")
+    within_reach = F.sequence(length - SUGGESTION_DISTANCE, length + SUGGESTION_DISTANCE)
+    lengths = wanted.select(F.explode(within_reach).alias("length")).distinct()
+    comparable = lookup(known.withColumn("length", length), lengths, ["length"], "left_semi")
     offers = (
-        _cuts(known.where(length <= LONGEST_SHORT_NAME + SUGGESTION_DISTANCE), "entry_id")
+        _cuts(comparable, "entry_id")
         .repartition("rest")
         .groupBy("rest", "first_cut", "second_cut")
         .agg(F.min("entry_id").alias("entry_id"))
     )
-    requests = _cuts(wanted.where(length <= LONGEST_SHORT_NAME), "wanted_id")
-    return requests.hint("shuffle_hash").join(offers, "rest").select("wanted_id", "entry_id")
+    requests = _cuts(wanted, "wanted_id").hint("merge")
+    return requests.join(offers, "rest").select("wanted_id", "entry_id")
 
 
 def _cuts(names: DataFrame, id_column: str) -> DataFrame:
@@ -174,33 +209,6 @@ def _cuts(names: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _long_candidates(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """`wanted_id` and `entry_id` of long names and the entries that hold one of their chunks.
-
-    Two edits spoil at most two chunks, so any three chunks will do, and the rarest are taken.
-    """
-    name, length = F.col("name"), F.length("name")
-    index = known.where(length > LONGEST_SHORT_NAME - SUGGESTION_DISTANCE).select(
-        "entry_id", F.explode(character_grams(name, CHUNK_LENGTH)).alias("chunk")
-    )
-    starts = F.sequence(F.lit(1), length - CHUNK_LENGTH + 1, F.lit(CHUNK_LENGTH))
-    chunks = (
-        wanted.where(length > LONGEST_SHORT_NAME)
-        .withColumn("digest", F.md5(name))
-        .withColumn("start", F.explode(starts))
-        .select("wanted_id", "digest", F.substring(name, "start", CHUNK_LENGTH).alias("chunk"))
-    )
-    rarity = F.struct(or_zero("count").alias("count"), "chunk")
-    rarest = F.slice(F.sort_array(F.collect_list(rarity)), 1, SUGGESTION_DISTANCE + 1)
-    return (
-        lookup(chunks, index.groupBy("chunk").count(), ["chunk"])
-        .groupBy("wanted_id", "digest")
-        .agg(F.explode(rarest["chunk"]).alias("chunk"))
-        .join(index, "chunk")
-        .select("wanted_id", "entry_id")
-    )
-
-
 def _without(text: Column, position: Column) -> Column:
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
 

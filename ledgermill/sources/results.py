@@ -1,9 +1,9 @@
 """Result folders: plain Parquet tables that a run publishes all together or not at all.
 
-    <folder>/<table>/run=<id>/...      what one run wrote; never changed or removed afterwards
-    <folder>/_published/<number>.json  the runs that make up each table
+    <folder>/<table>/piece=<id>/...    one write to a table; never changed or removed afterwards
+    <folder>/_published/<number>.json  the pieces that make up each table after that many runs
 
-A run writes its tables first and the next listing last. Readers follow the newest listing, so
+A run writes its pieces first and the next listing last. Readers follow the newest listing, so
 whatever a stopped run left behind stays invisible. One job writes to a folder at a time.
 """
 
@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermill.operators.joins import lookup
+from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.sources.filesystem import SharedPath
 from ledgermill.sources.scratch import new_folder, scratch_scope
 
 CONCURRENT_WRITES = 6
-# An updated table is rewritten in one piece once it consists of this many runs.
-RUNS_BEFORE_REWRITE = 32
+# This many pieces are merged into one, and as many merged ones again. A long-running stream thus
+# leaves few pieces to read, and rewrites each row only a few times.
+PIECES_PER_MERGE = 16
 
 # CSV as RFC 4180 has it, with padding and line breaks inside values left alone.
 FORMAT_OPTIONS = {
@@ -43,20 +44,22 @@ FORMAT_OPTIONS = {
 
 @dataclass
 class Table:
-    """A table's entry in the listing. Where it has a `key`, later runs replace earlier ones."""
+    """A table's entry in the listing. Where it has a `key`, later pieces replace earlier ones."""
 
     schema: dict
-    runs: list[str]
-    key: list[str]
-    file_format: str
+    partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    file_format: str = "parquet"
+    pieces: Sequence[str] = ()
+    writes: int = 0
 
 
 @dataclass
 class Listing:
-    """What a folder holds after `number` runs, and the last stream batch among them."""
+    """What a folder holds after `number` runs, and each stream's last batch among them."""
 
     number: int = 0
-    batch_id: int = -1
+    last_batches: dict[str, int] = field(default_factory=dict)
     tables: dict[str, Table] = field(default_factory=dict)
 
 
@@ -84,26 +87,47 @@ class ResultFolder:
     def has(self, name: str) -> bool:
         return name in self.listing().tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table as last published."""
-        return self._scan(name, self._table(name))
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """The table as last published, or `only` the rows that have some values in some columns.
+
+        For an updated table, those columns must be part of its key.
+        """
+        table = self._table(name)
+        rows = self.scan(name, table, table.pieces)
+        if only is not None:
+            rows = lookup(narrow_to_keys(rows, only, only.columns), only, only.columns, "left_semi")
+        return _visible(_newest(rows, table.key, table.pieces), table)
 
     def locations(self, name: str) -> list[str]:
-        """The folders that hold the table's files, oldest first."""
-        return [self._location(name, run) for run in self._table(name).runs]
+        """The folders that hold the table now, oldest first. Its other folders are obsolete."""
+        return [self.location(name, piece) for piece in self._table(name).pieces]
+
+    def location(self, name: str, piece: str) -> str:
+        return f"{self.path}/{name}/piece={piece}"
+
+    def scan(self, name: str, table: Table, pieces: Sequence[str]) -> DataFrame:
+        """All that some pieces hold, replaced rows included, each row with its `piece`."""
+        return self.spark.read.load(
+            [self.location(name, piece) for piece in pieces],
+            format=table.file_format,
+            schema=StructType.fromJson(table.schema).add("piece", "string"),
+            basePath=f"{self.path}/{name}",
+            **FORMAT_OPTIONS[table.file_format],
+        )
 
     @contextmanager
-    def publish(self, batch_id: int | None = None) -> Iterator["Run"]:
+    def publish(self, batches: dict[str, int] | None = None) -> Iterator["Run"]:
         """Start a run whose tables become visible together if the block ends without an error."""
-        before = self.listing()
+        listing = self.listing()
+        listing.number += 1
+        listing.last_batches |= batches or {}
         with scratch_scope(), ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
-            run = Run(self, before, writers)
+            run = Run(self, listing, writers)
             yield run
-            tables = before.tables | run.finish()
-        after = Listing(before.number + 1, before.batch_id if batch_id is None else batch_id, tables)
+            run.finish()
         draft = self._published(f"{run.id}.draft")
-        draft.create(json.dumps(asdict(after)).encode())
-        draft.rename(self._published(f"{after.number:010d}.json"))
+        draft.create(json.dumps(asdict(listing)).encode())
+        draft.rename(self._published(f"{listing.number:010d}.json"))
 
     def _table(self, name: str) -> Table:
         tables = self.listing().tables
@@ -114,37 +138,16 @@ class ResultFolder:
     def _published(self, file_name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_published/{file_name}")
 
-    def _location(self, name: str, run_id: str) -> str:
-        return f"{self.path}/{name}/run={run_id}"
-
-    def _scan(self, name: str, table: Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        columns = [column for column in schema.names if column != "_cleared"]
-        rows = self.spark.read.load(
-            [self._location(name, run) for run in table.runs],
-            format=table.file_format,
-            schema=schema.add("run", "string"),
-            basePath=f"{self.path}/{name}",
-            **FORMAT_OPTIONS[table.file_format],
-        )
-        if table.key and len(table.runs) > 1:
-            updates = rows.where(F.col("run") != table.runs[0])
-            newest = updates.groupBy(*table.key).agg(F.max("run").alias("_newest"))
-            rows = lookup(rows, newest, table.key).where("_newest is null or run = _newest")
-        if table.key:
-            rows = rows.where(F.col("_cleared").isNull())
-        return rows.select(*columns)
-
 
 class Run:
-    """The tables of one run. They are written side by side while the job goes on."""
+    """The writes of one run. They proceed side by side while the job goes on."""
 
-    def __init__(self, folder: ResultFolder, before: Listing, writers: ThreadPoolExecutor):
+    def __init__(self, folder: ResultFolder, listing: Listing, writers: ThreadPoolExecutor):
         self.folder = folder
-        self.id = f"{before.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        self._before = before.tables
+        self.id = f"{listing.number:010d}-{uuid.uuid4().hex[:8]}"
+        self._tables = listing.tables
         self._writers = writers
-        self._writes: dict[str, tuple[Table, Future]] = {}
+        self._writes: dict[str, Future] = {}
 
     def replace(
         self,
@@ -154,11 +157,12 @@ class Run:
         file_format: str = "parquet",
     ) -> None:
         """Make these rows the whole table."""
-        self._write(name, rows, [], partition_by=partition_by, file_format=file_format)
+        self._tables.pop(name, None)
+        self._add(name, rows, Table(rows.schema.jsonValue(), partition_by, (), file_format))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to the table."""
-        self._write(name, rows, self._earlier_runs(name), partition_by=partition_by)
+        self._add(name, rows, Table(rows.schema.jsonValue(), partition_by))
 
     def update(
         self, name: str, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None
@@ -171,42 +175,67 @@ class Run:
         changes = rows.unionByName(
             cleared.withColumn("_cleared", F.lit(True)), allowMissingColumns=True
         )
-        earlier = self._earlier_runs(name)
-        if len(earlier) >= RUNS_BEFORE_REWRITE:
-            changed = changes.select(*key).distinct()
-            kept = lookup(self.folder.read(name), changed, key, "left_anti")
-            changes, earlier = changes.unionByName(kept, allowMissingColumns=True), []
-        self._write(name, changes, earlier, key=key)
+        self._add(name, changes, Table(changes.schema.jsonValue(), key=key))
 
     def written(self, name: str) -> DataFrame:
-        """Wait for a table of this run and read back what the run wrote to it."""
-        table, write = self._writes[name]
-        write.result()
-        return self.folder._scan(name, Table(table.schema, [self.id], table.key, table.file_format))
+        """Wait for this run's latest write to a table, and read back just that."""
+        table = self._tables[name]
+        self._writes[table.pieces[-1]].result()
+        return _visible(self.folder.scan(name, table, table.pieces[-1:]), table)
 
     def location(self, name: str) -> str:
-        """The folder into which this run writes a table."""
-        return self.folder._location(name, self.id)
+        """The folder of this run's latest write to a table."""
+        return self.folder.location(name, self._tables[name].pieces[-1])
 
-    def finish(self) -> dict[str, Table]:
+    def finish(self) -> None:
         """Wait for all writes, raising the first failure."""
-        for _, write in self._writes.values():
+        for write in self._writes.values():
             write.result()
-        return {name: table for name, (table, _) in self._writes.items()}
 
-    def _earlier_runs(self, name: str) -> list[str]:
-        return self._before[name].runs if name in self._before else []
+    def _add(self, name: str, rows: DataFrame, layout: Table) -> None:
+        table = self._tables.setdefault(name, layout)
+        if _shape(table) != _shape(layout):
+            raise ValueError(f"{self.folder.path} holds another job's table {name}")
+        pieces, due = list(table.pieces), _pieces_due(table.writes)
+        if due > 1:
+            merged = _newest(self.folder.scan(name, table, pieces[-due:]), table.key, pieces[-due:])
+            pieces[-due:] = [self._write(name, merged.drop("piece"), table)]
+        table.pieces = [*pieces, self._write(name, rows, table)]
+        table.writes += 1
+
+    def _write(self, name: str, rows: DataFrame, table: Table) -> str:
+        piece = f"{self.id}-{len(self._writes):03d}"
+        writer = rows.write.format(table.file_format).options(**FORMAT_OPTIONS[table.file_format])
+        save = writer.partitionBy(*table.partition_by).save
+        self._writes[piece] = self._writers.submit(
+            inheritable_thread_target(self.folder.spark)(save), self.folder.location(name, piece)
+        )
+        return piece
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        earlier_runs: list[str],
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> None:
-        table = Table(rows.schema.jsonValue(), [*earlier_runs, self.id], list(key), file_format)
-        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
-        save = inheritable_thread_target(self.folder.spark)(writer.partitionBy(*partition_by).save)
-        self._writes[name] = (table, self._writers.submit(save, self.location(name)))
+
+def _newest(rows: DataFrame, key: Sequence[str], pieces: Sequence[str]) -> DataFrame:
+    """Of each key, the rows in the last of the pieces that mentions it."""
+    if not key or len(pieces) == 1:
+        return rows
+    updates = rows.where(F.col("piece") != pieces[0])
+    newest = updates.groupBy(*key).agg(F.max("piece").alias("_newest"))
+    return lookup(rows, newest, key).where("_newest is null or piece = _newest").drop("_newest")
+
+
+def _visible(rows: DataFrame, table: Table) -> DataFrame:
+    rows = rows.select(*StructType.fromJson(table.schema).names)
+    return rows.where("_cleared is null").drop("_cleared") if table.key else rows
+
+
+def _shape(table: Table) -> tuple:
+    columns = {each.name: each.dataType.simpleString() for each in StructType.fromJson(table.schema)}
+    return columns, list(table.partition_by), list(table.key), table.file_format
+
+
+def _pieces_due(writes: int) -> int:
+    """How many of a table's last pieces become one now: they carry like the digits of a counter."""
+    due = 1
+    while writes and writes % PIECES_PER_MERGE == 0:
+        due += PIECES_PER_MERGE - 1
+        writes //= PIECES_PER_MERGE
+    return due

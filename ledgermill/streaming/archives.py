@@ -13,9 +13,10 @@ from ledgermill.streaming.publishing import Feed
 
 def follow_imports(import_rows: DataFrame, opening: DataFrame) -> Feed:
     """Upsert arriving import rows, quarantining the invalid ones."""
-    return Feed(import_rows, lambda run, arrived: merge_import_rows(run, opening, arrived))
+    return Feed("imports", import_rows, lambda run, rows: merge_import_rows(run, opening, rows))
 
 
 def follow_edits(edits: DataFrame, opening: DataFrame) -> Feed:
     """Apply arriving saves and deletes."""
-    return Feed(edits_as_changes(edits), lambda run, arrived: merge_changes(run, opening, arrived))
+    changes = edits_as_changes(edits)
+    return Feed("edits", changes, lambda run, arrived: merge_changes(run, opening, arrived))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.jobs.month_end import RUN_LEDGER, close_open_uploads
+from ledgermill.jobs.month_end import RUN_LEDGER, record_runs, split_open_uploads
+from ledgermill.operators.closing import Closing
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.ledgers import both_ledgers
 from ledgermill.operators.sheets import SheetSplit, outline_sheets
@@ -24,8 +25,9 @@ def close_arriving_uploads(
     is_ok = F.col("status") == OK
 
     def write_batch(run: Run, arrived: DataFrame) -> None:
-        closing, report = close_open_uploads(arrived, sheet_rows(), customers(), run.folder)
-        run.append(RUN_LEDGER, report)
+        rated, split = split_open_uploads(arrived.distinct(), sheet_rows(), run.folder)
+        closing = Closing(split, customers())
+        record_runs(run, closing, rated)
         closed = run.written(RUN_LEDGER).where(is_ok)
         rivals = with_stored(run, RUN_LEDGER, closed, UPLOAD_PERIOD).where(is_ok)
         run.update("periods", latest_per_period(rivals), UPLOAD_PERIOD)
@@ -34,11 +36,11 @@ def close_arriving_uploads(
             .join(closed, "upload_id", "left_semi")
             .select("upload_id", *UPLOAD_PERIOD)
         )
-        for name, table in closing.tables().items():
+        for name, table in {"details": closing.details(), **closing.tables()}.items():
             current = lookup(table, winners, ["upload_id"], "inner")
             run.update(name, current, UPLOAD_PERIOD, touched=winners)
 
-    return Feed(uploads, write_batch)
+    return Feed("uploads", uploads, write_batch)
 
 
 def follow_sheet_rows(sheet_rows: DataFrame) -> Feed:
@@ -55,4 +57,4 @@ def follow_sheet_rows(sheet_rows: DataFrame) -> Feed:
         lines = SheetSplit(rows, outline.where(F.col("status") == OK)).booked_lines()
         run.update("ledgers", both_ledgers(lines, UPLOADED_SHEET), UPLOADED_SHEET, touched=outline)
 
-    return Feed(sheet_rows, write_batch)
+    return Feed("sheet_rows", sheet_rows, write_batch)

@@ -34,7 +34,7 @@ def follow_receivables(invoice_lines: DataFrame, customers: TableAtRest) -> Feed
     def write_batch(run: Run, changed: DataFrame) -> None:
         run.update("receivables", with_code(changed, customers()).fillna({"customer_code": ""}), key)
 
-    return Feed(totals, write_batch)
+    return Feed("receivables", totals, write_batch)
 
 
 def follow_daily_intake(invoice_lines: DataFrame) -> Feed:
@@ -53,7 +53,7 @@ def follow_daily_intake(invoice_lines: DataFrame) -> Feed:
             money_sum(F.when(is_overdue, gross)).alias("overdue_gross"),
         )
     )
-    return Feed(days, lambda run, changed: run.update("daily_intake", changed, key))
+    return Feed("intake", days, lambda run, changed: run.update("daily_intake", changed, key))
 
 
 def alert_on_unmatched(invoice_lines: DataFrame, customers: TableAtRest) -> Feed:
@@ -71,7 +71,7 @@ def alert_on_unmatched(invoice_lines: DataFrame, customers: TableAtRest) -> Feed
         run.append("alerts", alerts)
 
     sales = invoice_lines.where(is_sales_line()).select(*key, "line_id", "acct_month")
-    return Feed(sales, write_batch)
+    return Feed("alerts", sales, write_batch)
 
 
 def catch_double_entries(invoice_lines: DataFrame) -> Feed:
@@ -100,6 +100,7 @@ def catch_double_entries(invoice_lines: DataFrame) -> Feed:
             .where(F.col("original_line_id") != F.col("original"))
             .select(*line, F.col("original").alias("original_line_id"))
         )
-        run.update("double_entries", repointed.distinct(), ["line_id"])
+        run.update("double_entries", repointed.distinct(), ["entry", "line_id"])
 
-    return Feed(numbered.withColumn("entry", digest).select(*line, "loaded_at"), write_batch)
+    entries = numbered.withColumn("entry", digest).select(*line, "loaded_at")
+    return Feed("double_entries", entries, write_batch)

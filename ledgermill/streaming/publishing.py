@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize, scratch_scope
 
@@ -16,8 +15,9 @@ TableAtRest = Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream, and the function that writes what each of its batches changes."""
+    """A named stream, and the function that writes what each of its batches changes."""
 
+    name: str
     stream: DataFrame
     write_batch: Callable[[Run, DataFrame], None]
 
@@ -33,14 +33,14 @@ class Feed:
                 # Even a replayed batch must be computed, for Spark to commit its state. Reading it
                 # back in the folder's session also restores adaptive execution.
                 arrived = materialize(batch, results.spark)
-                if batch_id > results.listing().batch_id:
-                    with results.publish(batch_id) as run:
+                if batch_id > results.listing().last_batches.get(self.name, -1):
+                    with results.publish({self.name: batch_id}) as run:
                         self.write_batch(run, arrived)
 
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{results.path}/_stream")
+            .option("checkpointLocation", f"{results.path}/_streams/{self.name}")
             .trigger(**trigger)
             .foreachBatch(publish)
             .start()
@@ -57,5 +57,4 @@ def with_stored(run: Run, table: str, arrived: DataFrame, key: Sequence[str]) ->
     if not run.folder.has(table):
         return arrived
     touched = materialize(arrived.select(*key).distinct())
-    stored = narrow_to_keys(run.folder.read(table), touched, key)
-    return arrived.unionByName(lookup(stored, touched, key, "left_semi"))
+    return arrived.unionByName(run.folder.read(table, only=touched))

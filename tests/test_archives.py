@@ -144,6 +144,12 @@ def test_edits_are_reported_and_a_recreated_entry_goes_last(spark, office, resul
         assert [*outcomes.values()] == ["deleted", "added", "added", "updated", "updated", "not_found"]
 
 
+@pytest.mark.usefixtures("scattered")
+def test_a_search_for_many_terms_finds_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("ledgermill.operators.archives.FEW_SEARCH_TERMS", 0)
+    assert_agrees(archives.archive_search(spark, odd_dir), archives_sql.ARCHIVE_SEARCH, odd_dir)
+
+
 @pytest.mark.usefixtures("scattered")
 def test_an_export_is_in_code_order_and_imports_again(spark, sample_dir, results, tmp_path):
     archives.archive_export(spark, sample_dir, results.path)

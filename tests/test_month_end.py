@@ -151,8 +151,8 @@ def test_long_tables_continue_in_further_volumes(spark, odd_dir, results, monkey
 
 def test_the_split_keeps_other_columns_and_reports_failures(spark, april, results):
     sheets.invoice_split(spark, april.path, results.path)
-    (folder,) = results.locations("details")
-    ordinary = spark.read.parquet(f"{folder}/section=ordinary").where("upload_id = 1")
+    folders = [f"{piece}/section=ordinary" for piece in results.locations("details")]
+    ordinary = spark.read.parquet(*folders).where("upload_id = 1").orderBy("row_idx")
     assert [(row.party_name, row.other_columns) for row in ordinary.collect()] == [
         ("甲", {"部门": "一部"}),
         ("合计", None),

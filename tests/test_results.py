@@ -1,6 +1,7 @@
 """Publishing to result folders, and the life of intermediate tables."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -28,21 +29,30 @@ def test_append_adds_and_replace_starts_over(spark, results):
     assert results.read("empty").columns == ["key", "value"]
 
 
-def test_updates_replace_touched_keys_and_survive_a_rewrite(spark, results, monkeypatch):
-    monkeypatch.setattr(results_module, "RUNS_BEFORE_REWRITE", 3)
-
-    def update(*rows, emptied=()):
+def test_tables_keep_their_content_while_their_pieces_are_merged(spark, results, monkeypatch):
+    monkeypatch.setattr(results_module, "PIECES_PER_MERGE", 2)
+    random, current, log = Random(5), [], []
+    for turn in range(9):
+        rows = [(random.randrange(6), f"{turn}{letter}") for letter in "abc"]
+        emptied = random.randrange(6)
         with results.publish() as run:
-            touched = table(spark, *[(key, None) for key in emptied])
-            run.update("t", table(spark, *rows), ["key"], touched)
-        return rows_of(results.read("t"))
-
-    update((1, "a"), (1, "b"), (2, "c"), (3, "d"))
-    assert update((1, "e")) == [(1, "e"), (2, "c"), (3, "d")]
-    assert update(emptied=[2]) == [(1, "e"), (3, "d")]
-    assert update((4, "f"), emptied=[1, 4]) == [(3, "d"), (4, "f")]
-    assert len(results.locations("t")) == 1
-    assert update((2, "g")) == [(2, "g"), (3, "d"), (4, "f")]
+            run.update("current", table(spark, *rows), ["key"], table(spark, (emptied, None)))
+            run.append("log", table(spark, *rows))
+            assert rows_of(run.written("current")) == rows_of(run.written("log")) == sorted(rows)
+        current = [row for row in current if row[0] not in {emptied, *dict(rows)}] + rows
+        log += rows
+        assert rows_of(results.read("current")) == sorted(current)
+    assert rows_of(results.read("log")) == sorted(log)
+    assert len(results.locations("current")) == len(results.locations("log")) == 2
+    some = results.read("current", only=table(spark, (0, ""), (1, ""), (2, "")).select("key"))
+    assert rows_of(some) == sorted(row for row in current if row[0] <= 2)
+
+
+def test_rows_of_another_shape_are_not_mixed_into_a_table(spark, results):
+    with results.publish() as run:
+        run.append("t", table(spark, (1, "a")))
+    with pytest.raises(ValueError, match="another job's table"), results.publish() as run:
+        run.append("t", spark.range(1))
 
 
 def test_one_failing_table_publishes_none(spark, results):

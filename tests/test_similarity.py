@@ -55,7 +55,9 @@ def test_near_duplicates_are_exactly_the_pairs_within_one_edit(spark, books, mon
 
 
 @pytest.mark.usefixtures("scattered")
-def test_every_unmatched_name_gets_its_nearest_entry(spark, books):
+@pytest.mark.parametrize("most_per_chunk", [similarity.MOST_ENTRIES_PER_CHUNK, 2])
+def test_every_unmatched_name_gets_its_nearest_entry(spark, books, monkeypatch, most_per_chunk):
+    monkeypatch.setattr(similarity, "MOST_ENTRIES_PER_CHUNK", most_per_chunk)
     known, written = garbled_names("known", 40), garbled_names("written", 400)
     books.add("customer_archive", [entry(n, f"{999 - n}", name) for n, name in enumerate(known)])
     books.add("invoice_lines", [stored_line(n, name) for n, name in enumerate([*written, None, "合计"])])
