@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,8 @@ from ledgermill import plans
 from ledgermill.plans import (
     archives,
     closing,
+    desk,
+    intake_audits,
     ledgers,
     line_audits,
     matching,
@@ -32,10 +34,12 @@ PLAN_MODULES = (
     matching,
     archives,
     party_links,
+    intake_audits,
     line_audits,
     reports,
     predictions,
     streams,
+    desk,
 )
 
 
@@ -89,12 +93,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    parse = date.fromisoformat if kind is date else kind
-    flag = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=parse)
+    kind = parameter.annotation
+    if get_origin(kind) is Literal:
+        reading = {"choices": get_args(kind)}
     elif kind is bool:
-        command.add_argument(flag, action="store_true")
+        reading = {"action": "store_true"}
+    else:
+        kind = next(iter(get_args(kind)), kind)
+        reading = {"type": date.fromisoformat if kind is date else kind}
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **reading)
     else:
-        command.add_argument(flag, type=parse, default=parameter.default)
+        flag = "--" + parameter.name.replace("_", "-")
+        command.add_argument(flag, default=parameter.default, **reading)

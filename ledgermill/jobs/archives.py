@@ -1,4 +1,4 @@
-"""Jobs that maintain and export the customer and supplier archives.
+"""Jobs that maintain the customer and supplier archives.
 
 The first run into a result folder starts from the `opening` archives it is given. Later runs go on
 from what the folder holds and write only the entries they change.
@@ -7,7 +7,6 @@ from what the folder holds and write only the entries they change.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.text import or_empty
 from ledgermill.operators.archive_history import edit_outcomes
 from ledgermill.operators.archives import (
     apply_changes,
@@ -30,7 +29,7 @@ from ledgermill.sources.import_files import (
 )
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import ARCHIVE_ENTRY, ARCHIVE_HEADINGS, OK
+from ledgermill.vocabulary import ARCHIVE_ENTRY, OK
 
 
 def stage_import_files(files: DataFrame, results: ResultFolder) -> None:
@@ -105,27 +104,6 @@ def merge_duplicates(archives: DataFrame, reviews: DataFrame, results: ResultFol
         run.replace("merged_archives", merge_entries(survivors))
 
 
-def export_archives(archives: DataFrame, results: ResultFolder) -> None:
-    """Publish `customer_export` and `supplier_export`: CSV files that can be imported again.
-
-    The files of an export follow each other in code order.
-    """
-    with results.publish() as run:
-        for kind, headings in ARCHIVE_HEADINGS.items():
-            entries = archives.where(F.col("party_kind") == kind).orderBy("party_code")
-            columns = [or_empty(field).alias(heading) for field, heading in headings.items()]
-            run.replace(f"{kind}_export", entries.select(*columns), file_format="csv")
-
-
-def read_exports(results: ResultFolder) -> DataFrame:
-    """Both archives as their exported files have them, under plain column names."""
-    customers, suppliers = (
-        results.read(f"{kind}_export").toDF(*headings).withColumn("party_kind", F.lit(kind))
-        for kind, headings in ARCHIVE_HEADINGS.items()
-    )
-    return customers.unionByName(suppliers, allowMissingColumns=True).fillna("")
-
-
 def _stored_state(results: ResultFolder, opening: DataFrame) -> DataFrame:
     return results.read(ARCHIVE_TABLE) if results.has(ARCHIVE_TABLE) else opening_state(opening)
 

@@ -18,11 +18,11 @@ from ledgermill.operators.sheets import SheetSplit
 from ledgermill.operators.uploads import DEFAULT_VOUCHER_NO, rate_uploads
 from ledgermill.operators.voucher_template import CLOSING_STYLE, STANDALONE_STYLE, fill_template
 from ledgermill.operators.vouchers import (
-    line_summary,
     numbered_debits,
     post_receivable_lists,
     post_receivables,
     voucher_totals,
+    with_head,
 )
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
@@ -55,7 +55,7 @@ def book_stored_details(
     with results.publish() as run:
         debits = numbered_debits(invoice_lines, customers)
         lines = post_receivables(debits, invoice_lines.select(*COMPANY_MONTH))
-        _write_by_month(run, debits, _headed(lines, voucher_no, voucher_date), CLOSING_STYLE)
+        _write_by_month(run, debits, with_head(lines, voucher_no, voucher_date), CLOSING_STYLE)
 
 
 def book_receivable_lists(
@@ -70,20 +70,7 @@ def book_receivable_lists(
         coded = with_code(receivable_rows, customers)
         debits = materialize(number_rows(coded, COMPANY_MONTH, ["row_id"], "row_no"))
         lines = post_receivable_lists(debits)
-        _write_by_month(run, debits, _headed(lines, voucher_no, voucher_date), STANDALONE_STYLE)
-
-
-def _headed(lines: DataFrame, voucher_no: int, voucher_date: date | None) -> DataFrame:
-    """Add what the template needs. A voucher is dated the first of its month unless told otherwise."""
-    month = F.month("acct_month")
-    return lines.withColumns(
-        {
-            "month": month,
-            "summary": line_summary(month),
-            "voucher_no": F.lit(voucher_no),
-            "voucher_date": F.coalesce(F.lit(voucher_date), "acct_month"),
-        }
-    )
+        _write_by_month(run, debits, with_head(lines, voucher_no, voucher_date), STANDALONE_STYLE)
 
 
 def _write_by_month(run: Run, debits: DataFrame, lines: DataFrame, style: dict[str, str]) -> None:

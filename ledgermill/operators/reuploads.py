@@ -1,55 +1,74 @@
-"""What changes when a company uploads a month again."""
+"""What changes when a company sends a month again, on purpose or in passing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import as_total, or_zero
+from ledgermill.functions.periods import month_of_sheet
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.ledgers import both_ledgers
 from ledgermill.operators.ordering import OrderedGroups
-from ledgermill.operators.sheets import SheetSplit
-from ledgermill.operators.uploads import rate_uploads, upload_order
+from ledgermill.operators.sheets import SheetSplit, outline_sheets
+from ledgermill.operators.uploads import acceptable_requests, rate_uploads, upload_order
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import AMOUNTS, OK, UPLOAD_PERIOD
+from ledgermill.vocabulary import AMOUNTS, OK, UPLOAD_PERIOD, UPLOADED_SHEET
 
 
 def compare_reuploads(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The ledger differences between each good upload and the good one before it in its period.
-
-    Only the sheets of periods with several good uploads are split.
-    """
+    """The ledger differences between each good upload and the good one before it in its period."""
     closable = materialize(rate_uploads(uploads, sheet_rows)).where(F.col("status") == OK)
-    sides = _successions(closable).withColumn(
-        "side", F.explode(F.array("previous_upload_id", "upload_id"))
+    sent = closable.select(*UPLOAD_PERIOD, *UPLOADED_SHEET, "uploaded_at")
+    pairs = (
+        OrderedGroups.of(sent, UPLOAD_PERIOD, ["uploaded_at", "upload_id"])
+        .running_max("previous", upload_order(), include_own=False)
+        .where(F.col("previous").isNotNull())
+        .rows.select(*UPLOADED_SHEET, F.col("previous.upload_id").alias("previous_upload_id"))
     )
-    compared = closable.join(sides.select(F.col("side").alias("upload_id")), "upload_id", "left_semi")
-    ledgers = both_ledgers(SheetSplit(sheet_rows, compared).booked_lines(), ["upload_id"])
-    return _differences(lookup(ledgers.withColumnRenamed("upload_id", "side"), sides, ["side"]))
+    return _compare_sheets(pairs, sheet_rows, closable).drop("sheet_name")
 
 
-def _successions(requests: DataFrame) -> DataFrame:
-    """Each upload that has a predecessor in its period, with that `previous_upload_id`."""
-    uploads = requests.select(*UPLOAD_PERIOD, "uploaded_at", "upload_id")
-    return (
-        OrderedGroups.of(uploads, UPLOAD_PERIOD, ["uploaded_at", "upload_id"])
-        .running_max("previous", upload_order(), include_own=False)
-        .where(F.col("previous").isNotNull())
-        .rows.select("upload_id", F.col("previous.upload_id").alias("previous_upload_id"))
+def find_restatements(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The ledger differences between each closed month and its newest copy in a later workbook.
+
+    Workbooks carry their earlier months along, and a correction made there is never booked unless
+    that month is uploaded again. A tab beyond the requested month is taken for the year before.
+    """
+    good_sheets = materialize(outline_sheets(sheet_rows)).where(F.col("status") == OK)
+    requests = acceptable_requests(uploads).select(*UPLOAD_PERIOD, "upload_id", "uploaded_at")
+    month, requested = month_of_sheet(F.col("sheet_name")), F.col("req_month")
+    pairs = (
+        good_sheets.join(requests, "upload_id")
+        .groupBy("company_id", F.col("acct_year") - (month > requested).cast("int"), "sheet_name")
+        .agg(
+            F.max(upload_order()).alias("newest"),
+            F.max(F.when(month == requested, upload_order())).alias("closed"),
+        )
+        .where(F.col("newest") > F.col("closed"))
+        .selectExpr("newest.upload_id", "sheet_name", "closed.upload_id AS previous_upload_id")
     )
+    return _compare_sheets(materialize(pairs), sheet_rows, good_sheets)
 
 
-def _differences(totals: DataFrame) -> DataFrame:
-    """The parties added, removed or changed between the two sides of each succession."""
-    is_new = F.col("side") == F.col("upload_id")
+def _compare_sheets(pairs: DataFrame, sheet_rows: DataFrame, outline: DataFrame) -> DataFrame:
+    """The parties that differ between each sheet and its namesake in `previous_upload_id`.
 
-    def amounts(on_side: Column) -> Column:
-        return F.max(F.when(on_side, F.struct(*AMOUNTS)))
+    Only the sheets that take part in a pair are split.
+    """
+    sides = pairs.withColumnRenamed("upload_id", "new_id").withColumn(
+        "upload_id", F.explode(F.array("previous_upload_id", "new_id"))
+    )
+    split = SheetSplit(sheet_rows, outline.join(sides, list(UPLOADED_SHEET), "left_semi"))
+    totals = lookup(both_ledgers(split.booked_lines(), UPLOADED_SHEET), sides, UPLOADED_SHEET)
 
-    party = ["upload_id", "ledger", "party_name", "previous_upload_id"]
-    paired = totals.groupBy(*party).agg(amounts(~is_new).alias("old"), amounts(is_new).alias("new"))
+    is_new, amounts = F.col("upload_id") == F.col("new_id"), F.struct(*AMOUNTS)
+    party = ["sheet_name", "ledger", "party_name", "previous_upload_id"]
+    paired = totals.groupBy("new_id", *party).agg(
+        F.max(F.when(~is_new, amounts)).alias("old"), F.max(F.when(is_new, amounts)).alias("new")
+    )
     old, new = F.col("old"), F.col("new")
     change_kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return paired.where(~old.eqNullSafe(new)).select(
+        F.col("new_id").alias("upload_id"),
         *party,
         change_kind.alias("change_kind"),
         old["gross_total"].alias("old_gross"),

@@ -43,6 +43,11 @@ def as_requests(uploads: DataFrame) -> DataFrame:
     )
 
 
+def acceptable_requests(uploads: DataFrame) -> DataFrame:
+    """The requests with a proper file and period, whatever their workbook holds."""
+    return as_requests(uploads).where(_refusal().isNull())
+
+
 def validate_uploads(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Each request with the `status` it has before any sheet is parsed, and the sheets on offer."""
     offers = sheet_rows.groupBy("upload_id").agg(F.collect_set("sheet_name").alias("sheets"))

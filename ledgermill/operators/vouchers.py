@@ -1,6 +1,7 @@
 """Journal vouchers: a debit per customer, then one credit each for revenue and output tax."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,6 +101,19 @@ def line_summary(month: Column) -> Column:
     return F.concat(month_label(month), title).alias("summary")
 
 
+def with_head(lines: DataFrame, voucher_no: int, voucher_date: date | None) -> DataFrame:
+    """Add what the template needs to lines with an `acct_month`, which is also the default date."""
+    month = F.month("acct_month")
+    return lines.withColumns(
+        {
+            "month": month,
+            "summary": line_summary(month),
+            "voucher_no": F.lit(voucher_no),
+            "voucher_date": F.coalesce(F.lit(voucher_date), "acct_month"),
+        }
+    )
+
+
 def voucher_totals(lines: DataFrame, voucher: Sequence[str] = COMPANY_MONTH) -> DataFrame:
     """Whether the debits and credits among voucher lines agree. Nothing is corrected."""
     totals = lines.groupBy(*voucher).agg(

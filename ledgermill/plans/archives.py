@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.jobs import archives as jobs
+from ledgermill.jobs import exports
 from ledgermill.operators import archives
 from ledgermill.operators.archive_history import entry_versions
 from ledgermill.operators.ordering import number_rows
 from ledgermill.sources.archives import published_entries, read_archives
+from ledgermill.sources.files import describe_files
 from ledgermill.sources.import_files import read_import_folder, unpack_imports
 from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.tables import read_table, read_tables
-from ledgermill.vocabulary import ARCHIVE_ENTRY, ARCHIVE_HEADINGS, CUSTOMER, NAME_FIELDS, SUPPLIER
+from ledgermill.vocabulary import (
+    ARCHIVE_ENTRY,
+    ARCHIVE_HEADINGS,
+    CUSTOMER,
+    NAME_FIELDS,
+    SUPPLIER,
+    PartyKind,
+)
 
 
 def import_file_read(
@@ -19,7 +28,7 @@ def import_file_read(
     data_dir: str,
     output_dir: str | None = None,
     files_dir: str | None = None,
-    party_kind: str = CUSTOMER,
+    party_kind: PartyKind = CUSTOMER,
 ) -> DataFrame:
     """Read import files into trimmed records; `party_kind` tells what a `files_dir` holds."""
     results = ResultFolder.at(spark, output_dir)
@@ -81,11 +90,21 @@ def archive_apply_edits(
 def archive_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export both archives as CSV in code order, and return the entries as the files have them."""
     results = ResultFolder.at(spark, output_dir)
-    jobs.export_archives(read_archives(spark, data_dir), results)
-    numbered = number_rows(jobs.read_exports(results), ["party_kind"], ["party_code"], "export_row")
+    exports.export_as_csv(read_archives(spark, data_dir), results)
+    exported = exports.read_csv_exports(results)
+    numbered = number_rows(exported, ["party_kind"], ["party_code"], "export_row")
     return numbered.select(*ARCHIVE_ENTRY, "export_row", *NAME_FIELDS)
 
 
+def archive_workbook_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export both archives and their blank import forms as xlsx, and list the files."""
+    results = ResultFolder.at(spark, output_dir)
+    exports.export_as_workbooks(read_archives(spark, data_dir), results)
+    return describe_files(results.read("archive_files"))
+
+
 def archive_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored entry, if any, of every code that an edit names."""
     edits = read_table(spark, data_dir, "archive_edits")

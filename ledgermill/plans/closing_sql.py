@@ -54,26 +54,49 @@ SELECT company_id, acct_year, req_month, ledger, party_name, upload_id,
 FROM good_uploads JOIN upload_ledgers USING (upload_id) WHERE is_current
 """
 
-REUPLOAD_DIFFERENCES = f"""
-WITH {RATED_UPLOADS},
-pairs AS (SELECT upload_id, previous_upload_id FROM good_uploads WHERE ok_uploads > 1),
-newer AS (SELECT * FROM pairs JOIN upload_ledgers USING (upload_id)),
+_DIFFERENCES_OF_PAIRS = """
+newer AS (SELECT * FROM pairs JOIN sheet_ledgers USING (upload_id, sheet_name)),
 older AS (
-    SELECT p.*, l.* EXCLUDE (upload_id)
-    FROM pairs p JOIN upload_ledgers l ON l.upload_id = p.previous_upload_id
-)
-SELECT upload_id, ledger, party_name, previous_upload_id,
-       CASE WHEN old_gross IS NULL THEN 'added' WHEN new_gross IS NULL THEN 'removed'
-            ELSE 'changed' END AS change_kind,
-       old_gross, new_gross, net_change, tax_change
-FROM (
-    SELECT upload_id, ledger, party_name, previous_upload_id,
+    SELECT p.*, l.* EXCLUDE (upload_id, sheet_name) FROM pairs p JOIN sheet_ledgers l
+      ON l.upload_id = p.previous_upload_id AND l.sheet_name = p.sheet_name
+),
+differences AS (
+    SELECT upload_id, sheet_name, ledger, party_name, previous_upload_id,
+           CASE WHEN o.line_count IS NULL THEN 'added' WHEN n.line_count IS NULL THEN 'removed'
+                ELSE 'changed' END AS change_kind,
            o.gross_total AS old_gross, n.gross_total AS new_gross,
            (coalesce(n.net_amount, 0) - coalesce(o.net_amount, 0))::DECIMAL(28, 2) AS net_change,
            (coalesce(n.tax_amount, 0) - coalesce(o.tax_amount, 0))::DECIMAL(28, 2) AS tax_change
-    FROM newer n FULL JOIN older o USING (upload_id, previous_upload_id, ledger, party_name)
-)
-WHERE old_gross IS DISTINCT FROM new_gross OR net_change <> 0 OR tax_change <> 0
+    FROM newer n
+    FULL JOIN older o USING (upload_id, sheet_name, previous_upload_id, ledger, party_name)
+    WHERE old_gross IS DISTINCT FROM new_gross OR net_change <> 0 OR tax_change <> 0
+)"""
+
+REUPLOAD_DIFFERENCES = f"""
+WITH {RATED_UPLOADS},
+pairs AS (SELECT upload_id, sheet_name, previous_upload_id FROM good_uploads WHERE ok_uploads > 1),
+{_DIFFERENCES_OF_PAIRS}
+SELECT * EXCLUDE (sheet_name) FROM differences
+"""
+
+RESTATED_MONTHS = f"""
+WITH {RATED_UPLOADS},
+copies AS (
+    SELECT r.* EXCLUDE (sheet_name), s.sheet_name
+    FROM requests r JOIN sheet_status s USING (upload_id)
+    WHERE refusal IS NULL AND s.sheet_status = 'ok'
+),
+pairs AS (
+    SELECT c.upload_id, c.sheet_name, g.upload_id AS previous_upload_id
+    FROM good_uploads g JOIN copies c USING (company_id, sheet_name)
+    WHERE g.is_current AND (c.uploaded_at, c.upload_id) > (g.uploaded_at, g.upload_id)
+      AND (c.acct_year - g.acct_year) * 12 + c.req_month - g.req_month BETWEEN 1 AND 11
+    QUALIFY row_number() OVER (
+        PARTITION BY g.upload_id ORDER BY c.uploaded_at DESC, c.upload_id DESC
+    ) = 1
+),
+{_DIFFERENCES_OF_PAIRS}
+SELECT * FROM differences
 """
 
 UPLOAD_HISTORY = """

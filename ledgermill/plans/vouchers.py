@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.jobs.vouchers import book_receivable_lists, book_stored_details, book_uploads
 from ledgermill.operators import vouchers
 from ledgermill.operators.uploads import DEFAULT_VOUCHER_NO
+from ledgermill.operators.voucher_template import CLOSING_STYLE, fill_template
 from ledgermill.sources.archives import read_customers
 from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.tables import read_table, read_tables
@@ -65,6 +66,20 @@ def standalone_voucher(
     return results.read("voucher_lines").select(*head, *_POSTING, name, "attachments")
 
 
+def voucher_import_rows(
+    spark: SparkSession,
+    data_dir: str,
+    voucher_no: int = DEFAULT_VOUCHER_NO,
+    voucher_date: date | None = None,
+) -> DataFrame:
+    """Each company-month's voucher in the 73 fields that the accounting software imports."""
+    invoice_lines = read_table(spark, data_dir, "invoice_lines")
+    debits = vouchers.numbered_debits(invoice_lines, read_customers(spark, data_dir))
+    lines = vouchers.post_receivables(debits, invoice_lines.select(*COMPANY_MONTH))
+    headed = vouchers.with_head(lines, voucher_no, voucher_date)
+    return fill_template(headed, COMPANY_MONTH, CLOSING_STYLE)
+
+
 def consolidated_voucher(spark: SparkSession, data_dir: str) -> DataFrame:
     """One voucher per month for the sales of all companies together."""
     invoice_lines = read_table(spark, data_dir, "invoice_lines")

@@ -1,5 +1,7 @@
 """The fixed words of the bookkeeping: sections, headings, colours, accounts and key columns."""
 
+from typing import Literal
+
 # The three invoice types: special VAT sales, ordinary sales and purchases.
 SPECIAL = "专票"
 ORDINARY = "普票"
@@ -35,6 +37,7 @@ PAYABLE = "payable"
 
 CUSTOMER = "customer"
 SUPPLIER = "supplier"
+PartyKind = Literal["customer", "supplier"]
 
 # The columns of each archive with their headings in import and export files.
 ARCHIVE_HEADINGS = {

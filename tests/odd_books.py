@@ -68,7 +68,7 @@ def fill_with_odd_rows(books, seed=1):
         books.add(f"{kind}_archive", [row | {"party_code": codes.pop()} for row in entries])
 
     typed = {"party_kind": KINDS, "full_name": names, **aliases}
-    codes = CODES + ["new", "newer"]
+    codes = CODES + ["2", "10"]
     imports = table(
         30, "row_no", batch_id=[1, 2, 3], party_code=[None, *codes], received_at=TIMES, **typed
     )
@@ -107,6 +107,10 @@ def fill_with_odd_rows(books, seed=1):
         ),
     )
 
+    contents = {"file_name": ["a.xlsx", "a.csv"], "file_bytes": [None, b"", b"PK", b"\xff", b"a,b\n"]}
+    books.add("workbook_files", table(12, "file_id", company_id=[1, 2], received_at=TIMES, **contents))
+    books.add("import_files", table(12, "import_id", party_kind=KINDS, received_at=TIMES, **contents))
+
     uploads = table(
         120,
         "upload_id",

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from ledgermill.plans import archives, archives_sql, vouchers
+from ledgermill.plans import archives, archives_sql, desk, vouchers
 from ledgermill.sources.archives import read_archives, read_customers
 from tests.books import Books, entry, received_file, stored_line, stored_rows
 from tests.support import assert_agrees, rows_of, stopped_before_publishing
 from tests.xlsx_files import grid_xml, workbook
 
+FIELDS = ["party_code", "full_name", "short_name", "parent_name"]
+
 # The files are made up, and some are corrupted on purpose.
 SUPPLIER_GRID = [["备注", "供应商名称", "供应商编号"], None, ["x", " 丁厂", "0042"], ["", "无号"], ["x"]]
 FILES = [
@@ -154,9 +156,8 @@ def test_a_search_for_many_terms_finds_the_same(spark, odd_dir, monkeypatch):
 def test_an_export_is_in_code_order_and_imports_again(spark, sample_dir, results, tmp_path):
     archives.archive_export(spark, sample_dir, results.path)
     (folder,) = results.locations("customer_export")
-    fields = ["party_code", "full_name", "short_name", "parent_name"]
     stored = stored_rows(sample_dir, "customer_archive")
-    expected = sorted([row[field] or "" for field in fields] for row in stored)
+    expected = sorted([row[field] or "" for field in FIELDS] for row in stored)
 
     exported = []
     for path in sorted(Path(folder).glob("*.csv")):
@@ -167,4 +168,33 @@ def test_an_export_is_in_code_order_and_imports_again(spark, sample_dir, results
     assert exported == expected
 
     imported = archives.customer_file_import(spark, Books(tmp_path / "new").path, files_dir=folder)
-    assert rows_of(imported, *fields) == sorted(tuple(map(str.strip, row)) for row in expected)
+    assert rows_of(imported, *FIELDS) == sorted(tuple(map(str.strip, row)) for row in expected)
+
+
+def test_exported_workbooks_import_again(spark, odd_dir, books, results, tmp_path):
+    listed = archives.archive_workbook_export(spark, odd_dir, results.path)
+    assert dict(rows_of(listed, "file_name", "data_rows")) == {
+        "客户档案.xlsx": 8,
+        "客户档案导入模板.xlsx": 0,
+        "供应商档案.xlsx": 8,
+        "供应商档案导入模板.xlsx": 0,
+    }
+    desk.fetch_archive_files(spark, results.path, tmp_path / "files")
+    records = archives.import_file_read(spark, books.path, files_dir=tmp_path / "files")
+    stored = stored_rows(odd_dir, "customer_archive")
+    trimmed = [tuple((row[field] or "").strip() for field in FIELDS) for row in stored]
+    assert rows_of(records, *FIELDS) == sorted(row for row in trimmed if row[0] and row[1]) != []
+
+
+def test_single_entries_are_saved_found_and_deleted(spark, office):
+    def outcome(request, *entry_values):
+        return request(spark, office.path, "customer", *entry_values).first().outcome
+
+    assert outcome(desk.save_entry, "000", "丙公司", "Bing") == "added"
+    assert outcome(desk.save_entry, "001", "甲有限公司") == "updated"
+    assert outcome(desk.delete_entry, "002") == "deleted"
+    shown = desk.show_entry(spark, office.path, "customer", "001")
+    assert rows_of(shown) == [("customer", "001", 5, "甲有限公司", "", "")]
+    everyone = desk.find_entries(spark, office.path, "customer").collect()
+    assert [row.party_code for row in everyone] == ["000", "001"]
+    assert desk.find_entries(spark, office.path, "customer", "司bING").count() == 1

@@ -6,9 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from ledgermill.jobs.result_files import fetch_result_files
 from ledgermill.operators.voucher_template import FLAG_FIELDS, TEMPLATE_FIELDS
-from ledgermill.plans import closing, closing_sql, ledgers, sheets, vouchers
+from ledgermill.plans import closing, closing_sql, desk, ledgers, sheets, vouchers
 from ledgermill.sources import xlsx_output
 from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.xlsx import Workbook
@@ -41,7 +40,7 @@ def april(books):
 
 
 def read_tabs(path):
-    opened = Workbook(Path(path).read_bytes())
+    opened = Workbook(path.read_bytes())
     return {
         tab: [[cell and cell[0] for cell in cells] for _, cells in opened.rows(tab)]
         for tab in opened.tabs
@@ -117,7 +116,12 @@ def test_one_uploads_result_files_can_be_fetched_and_opened(spark, april, result
     listed = closing.close_result_files(spark, april.path, results.path)
     assert listed.select("location").distinct().count() == listed.count()
 
-    files = {Path(path).name: read_tabs(path) for path in fetch_result_files(results, 1, tmp_path / "1")}
+    def fetch(upload_id):
+        folder = tmp_path / str(upload_id)
+        desk.fetch_result_files(spark, results.path, upload_id, folder)
+        return {path.name: read_tabs(path) for path in folder.glob("*.xlsx")}
+
+    files = fetch(1)
     assert set(files) == {"4月发票明细.xlsx", "4月应收凭证分录.xlsx", "4月未匹配客户.xlsx"}
     details = files["4月发票明细.xlsx"]
     assert list(details) == ["专票", "普票", "进项", "应收数据", "应付数据"]
@@ -136,8 +140,9 @@ def test_one_uploads_result_files_can_be_fetched_and_opened(spark, april, result
     assert tuple(headings) == TEMPLATE_FIELDS
     assert second_line[headings.index("客户编码")] == "007"
 
-    empty_details, _ = map(read_tabs, fetch_result_files(results, 4, tmp_path / "4"))
-    assert [len(rows) for rows in empty_details.values()] == [2, 2, 1, 1]
+    assert [len(rows) for rows in fetch(4)["4月发票明细.xlsx"].values()] == [2, 2, 1, 1]
+    history = desk.list_result_files(spark, results.path).collect()
+    assert [file.upload_id for file in history] == [4, 4, 1, 1, 1]
 
 
 def test_long_tables_continue_in_further_volumes(spark, odd_dir, results, monkeypatch):
@@ -226,5 +231,6 @@ def test_a_standalone_voucher_shows_names_and_zeros(spark, books, results):
 def test_written_vouchers_total_as_the_balance_check_says(spark, odd_dir, results):
     vouchers.receivable_voucher(spark, odd_dir, results.path)
     assert rows_of(results.read("voucher_totals")) == rows_of(vouchers.voucher_balance(spark, odd_dir))
+    assert rows_of(results.read("vouchers")) == rows_of(vouchers.voucher_import_rows(spark, odd_dir))
     (folder,) = results.locations("vouchers")
     assert Path(folder, "acct_month=2026-03-01").is_dir()
