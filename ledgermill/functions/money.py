@@ -52,7 +52,8 @@ def tax_rate_percent(net: Column, tax: Column) -> Column:
     rounded twice.
     """
     base, part = F.abs(net), F.abs(tax)
-    size = F.when((base > 0) & (part <= base * 2), F.call_function("div", part * 200 + base, base * 2))
+    rounded = F.call_function("div", part * 200 + base, base * 2)
+    size = F.when((base > 0) & (part <= base * 2), rounded)
     same_sign = (net < 0) == (tax < 0)
     known = (size == 0) | (same_sign & (size <= 100))
     return F.when(known, size).otherwise(UNKNOWN_RATE).cast("int")

@@ -39,10 +39,9 @@ def stage_import_files(files: DataFrame, results: ResultFolder) -> None:
         _quarantine(run, imports)
         valid = imports.records.where(is_valid_record()).fillna({"parent_name": ""})
         numbered = number_rows(valid, ["import_id"], ["position"], "record_no")
-        run.replace(
-            "records",
-            numbered.select("import_id", F.col("record_no").cast("int"), "party_kind", *RECORD_FIELDS),
-        )
+        record_no = F.col("record_no").cast("int")
+        records = numbered.select("import_id", record_no, "party_kind", *RECORD_FIELDS)
+        run.replace("records", records)
 
 
 def import_files(files: DataFrame, opening: DataFrame, results: ResultFolder) -> None:

@@ -75,4 +75,5 @@ def apply_reuploads(uploads: DataFrame, sheet_rows: DataFrame, results: ResultFo
         periods = newest.select(*UPLOAD_PERIOD, "upload_id", "uploaded_at")
         totals = both_ledgers(SheetSplit(rows, newest).booked_lines(), ["upload_id"])
         run.update("current_uploads", periods, UPLOAD_PERIOD)
-        run.update("ledgers", lookup(totals, periods, ["upload_id"]), UPLOAD_PERIOD, touched=periods)
+        ledgers = lookup(totals, periods, ["upload_id"])
+        run.update("ledgers", ledgers, UPLOAD_PERIOD, touched=periods)

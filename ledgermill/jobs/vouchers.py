@@ -40,8 +40,10 @@ def book_uploads(
         split = SheetSplit(sheet_rows, rated.where(is_ok))
         totals = party_totals(split.booked_lines().where(is_sale()), UPLOADED_SHEET)
         ranked = materialize(rank_by_gross(with_code(totals, customers), UPLOADED_SHEET))
-        run.replace("voucher_lines", sheet_voucher_lines(split, ranked).orderBy("upload_id", "row_no"))
-        run.replace("vouchers", fill_template(run.written("voucher_lines"), ["upload_id"], CLOSING_STYLE))
+        lines = sheet_voucher_lines(split, ranked)
+        run.replace("voucher_lines", lines.orderBy("upload_id", "row_no"))
+        written = run.written("voucher_lines")
+        run.replace("vouchers", fill_template(written, ["upload_id"], CLOSING_STYLE))
 
 
 def book_stored_details(
@@ -78,8 +80,11 @@ def _write_by_month(run: Run, debits: DataFrame, lines: DataFrame, style: dict[s
     unmatched = debits.where(F.col("customer_code").isNull()).select(
         *COMPANY_MONTH, "row_no", "party_name", *AMOUNTS
     )
-    run.replace("unmatched_customers", unmatched.orderBy(*COMPANY_MONTH, F.desc("gross_total"), "row_no"))
-    run.replace("voucher_lines", lines.orderBy("acct_month", "company_id", "row_no"), ["acct_month"])
+    largest_first = unmatched.orderBy(*COMPANY_MONTH, F.desc("gross_total"), "row_no")
+    run.replace("unmatched_customers", largest_first)
+    # Sorted by month, each task writes to few of the month folders.
+    in_order = lines.orderBy("acct_month", "company_id", "row_no")
+    run.replace("voucher_lines", in_order, ["acct_month"])
     written = run.written("voucher_lines")
     run.replace("vouchers", fill_template(written, COMPANY_MONTH, style), ["acct_month"])
     run.replace("voucher_totals", voucher_totals(written))

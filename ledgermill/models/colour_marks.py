@@ -63,5 +63,7 @@ def _with_features(lines: DataFrame) -> DataFrame:
         F.array(*[F.concat_ws("=", F.lit(name), trait) for name, trait in traits.items()]),
         character_grams(or_empty("remark"), 2),
     )
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
+    hasher = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT, binary=True
+    )
     return hasher.transform(lines.withColumn("tokens", tokens)).drop("tokens")

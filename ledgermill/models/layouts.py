@@ -10,7 +10,12 @@ layout that explains its cells best (naive Bayes).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.cells import cell_text, has_summary_keyword, heading_position, parse_number
+from ledgermill.functions.cells import (
+    cell_text,
+    has_summary_keyword,
+    heading_position,
+    parse_number,
+)
 from ledgermill.functions.text import character_grams, clean_name, or_empty
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.ordering import OrderedGroups
@@ -37,14 +42,17 @@ def recover_lines(split: SheetSplit) -> DataFrame:
     sheet, table = list(split.sheet), [*split.sheet, "table_row"]
     failing = split.outline.where(~is_splittable()).select(*sheet)
     rows = materialize(lookup(split.rows, failing, sheet, "left_semi"))
-    titled = rows.join(_find_titles(rows, learn_title_clues(split), sheet), [*sheet, "row_idx"], "left")
+    titles = _find_titles(rows, learn_title_clues(split), sheet)
+    titled = rows.join(titles, [*sheet, "row_idx"], "left")
     placed = materialize(_place_in_tables(titled, sheet))
 
     readable = placed.where("positions is not null").withColumn("columns_from", F.lit("header"))
     headless = placed.where("positions is null").drop("positions")
     if not headless.isEmpty():
         layouts = _likeliest_layouts(headless, learn_column_weights(split), table)
-        guessed = lookup(headless, layouts, table).withColumn("columns_from", F.lit("learned_layout"))
+        guessed = lookup(headless, layouts, table).withColumn(
+            "columns_from", F.lit("learned_layout")
+        )
         readable = readable.unionByName(guessed)
 
     texts = {name: cell_text(F.col(f"positions.{name}")) for name in LINE_HEADINGS}
@@ -58,7 +66,7 @@ def recover_lines(split: SheetSplit) -> DataFrame:
 
 
 def learn_title_clues(split: SheetSplit) -> DataFrame:
-    """The character pairs (`gram`) that set each `invoice_type`'s titles apart from other captions."""
+    """The character pairs (`gram`) that tell each `invoice_type`'s titles from other captions."""
     sheet = list(split.sheet)
     starts = split.sections().select(*sheet, F.col("start_row").alias("row_idx"), "invoice_type")
     passing = split.outline.where(is_splittable()).select(*sheet)
@@ -76,7 +84,8 @@ def learn_title_clues(split: SheetSplit) -> DataFrame:
         .agg(F.sum("count").alias("hits"))
         .withColumn("all_hits", F.sum(hits).over(Window.partitionBy("gram")))
         .join(F.broadcast(three_totals), "invoice_type")
-        .where(hits >= F.greatest(F.col("titles") * CLUE_COVERAGE, F.col("all_hits") * CLUE_PRECISION))
+        .where(hits >= F.col("titles") * CLUE_COVERAGE)
+        .where(hits >= F.col("all_hits") * CLUE_PRECISION)
         .select("gram", "invoice_type")
     )
 
@@ -116,7 +125,8 @@ def _captions(rows: DataFrame, sheet: list[str]) -> DataFrame:
 
 def _find_titles(rows: DataFrame, clues: DataFrame, sheet: list[str]) -> DataFrame:
     """The captions with a clue, and the section that most of their clues point to: `title_of`."""
-    grams = _captions(rows, sheet).withColumn("gram", F.explode(character_grams(F.col("caption"), 2)))
+    gram = F.explode(character_grams(F.col("caption"), 2))
+    grams = _captions(rows, sheet).withColumn("gram", gram)
     return (
         lookup(grams, clues, ["gram"], "inner")
         .groupBy(*sheet, "row_idx")
@@ -125,7 +135,7 @@ def _find_titles(rows: DataFrame, clues: DataFrame, sheet: list[str]) -> DataFra
 
 
 def _place_in_tables(rows: DataFrame, sheet: list[str]) -> DataFrame:
-    """Rows of several texts with their section, their table's top row and its header's positions."""
+    """Rows of several texts with their section, their table's top row and its column positions."""
     row, texts = F.col("row_idx"), F.transform("cells.v", lambda text: clean_name(or_empty(text)))
     signs = rows.withColumns(
         {
@@ -174,9 +184,8 @@ def _likeliest_layouts(rows: DataFrame, weights: DataFrame, table: list[str]) ->
 
 
 def _positions(headings: Column) -> Column:
-    return F.struct(
-        *[heading_position(headings, heading).alias(name) for name, heading in LINE_HEADINGS.items()]
-    )
+    positions = [heading_position(headings, LINE_HEADINGS[name]) for name in LINE_HEADINGS]
+    return F.struct(*[position.alias(name) for position, name in zip(positions, LINE_HEADINGS)])
 
 
 def _shape(text: Column) -> Column:

@@ -40,7 +40,9 @@ def train_name_model(
         classifier.publish_model(run, model, examples)
 
 
-def score_pairs(pairs: DataFrame, customers: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, customers: DataFrame, model: LogisticRegressionModel
+) -> DataFrame:
     """Add a `score` to each pair of a `written_name` and an archived `party_code`."""
     return classifier.with_score(_with_features(pairs, customers), model)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.lines import is_sales_line
 from ledgermill.functions.text import or_empty
-from ledgermill.operators.archives import as_kind, edits_as_changes, version_of
+from ledgermill.operators.archives import as_kind, edits_as_changes, last_source, version_of
 from ledgermill.operators.intervals import least_in_force
 from ledgermill.operators.matching import aliases
 from ledgermill.operators.ordering import OrderedGroups, as_of_join
@@ -25,7 +25,7 @@ def edit_outcomes(archives: DataFrame, edits: DataFrame) -> DataFrame:
     return (
         _timeline(archives, edits)
         .rows.where(F.col("version.time").isNotNull())
-        .select(F.col("version.source_id").alias("edit_id"), *ARCHIVE_ENTRY, outcome.alias("outcome"))
+        .select(last_source("edit_id"), *ARCHIVE_ENTRY, outcome.alias("outcome"))
     )
 
 
@@ -68,7 +68,7 @@ def codes_at_arrival(invoice_lines: DataFrame, customers: DataFrame, edits: Data
 
 
 def _timeline(archives: DataFrame, edits: DataFrame) -> OrderedGroups:
-    """Per code, its stored entry and edits: the `names` each left (null if none) and the one before."""
+    """Each code's stored entry and edits, with the `names` each left and the `previous` ones."""
     names = F.struct(*[or_empty(field).alias(field) for field in NAME_FIELDS])
     stored = archives.select(
         *ARCHIVE_ENTRY,

@@ -126,7 +126,7 @@ def version_of(time: Column, source_id: Column, position: Column) -> Column:
 
 def opening_state(archives: DataFrame) -> DataFrame:
     """The state of archives that nothing has changed yet."""
-    no_version = F.lit(None).cast("struct<time: timestamp_ntz, source_id: bigint, position: bigint>")
+    no_version = F.lit(None).cast("struct<time: timestamp_ntz, source_id: long, position: long>")
     return archives.withColumns(
         {"is_original": F.lit(True), "is_deleted": F.lit(False), "version": no_version}
     )
@@ -231,7 +231,9 @@ def _for_customers(value: Column) -> Column:
 def _latest_changes(changes: DataFrame) -> DataFrame:
     """Each entry's last change, with the versions of its last delete and the next save after it."""
     deletes = (
-        changes.where("is_deleted").groupBy(*ARCHIVE_ENTRY).agg(F.max("version").alias("deleted_in"))
+        changes.where("is_deleted")
+        .groupBy(*ARCHIVE_ENTRY)
+        .agg(F.max("version").alias("deleted_in"))
     )
     after_delete = F.col("deleted_in").isNull() | (F.col("version") > F.col("deleted_in"))
     return (

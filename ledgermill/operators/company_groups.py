@@ -46,7 +46,9 @@ def roll_up_sales(invoice_lines: DataFrame, customers: DataFrame) -> DataFrame:
     nodes = materialize(
         customers.join(sales_per_entry(invoice_lines, customers), "entry_id", "left")
         .select(
-            F.col("entry_id").alias("node"), "party_code", as_total("gross_total").alias("own_gross")
+            F.col("entry_id").alias("node"),
+            "party_code",
+            as_total("gross_total").alias("own_gross"),
         )
         .join(parent_links(customers), "node", "left")
     )

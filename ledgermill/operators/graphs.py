@@ -143,7 +143,10 @@ def _repeat(
     pending_before = None
     while True:
         progress = Observation()
-        counts = F.count_if(F.lit(pending)).alias("pending"), F.count_if(F.lit(moving)).alias("moving")
+        counts = (
+            F.count_if(F.lit(pending)).alias("pending"),
+            F.count_if(F.lit(moving)).alias("moving"),
+        )
         state = materialize(step(state).observe(progress, *counts))
         found = progress.get
         if found["moving"] == 0 and found["pending"] in (0, pending_before):

@@ -1,4 +1,4 @@
-"""Checks on what companies and clerks hand in, for mistakes that the jobs would take at face value."""
+"""Checks on what is handed in, for mistakes that the jobs would take at face value."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

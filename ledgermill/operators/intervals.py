@@ -48,7 +48,8 @@ def _numbered_events(claims: DataFrame, key: str, value: str) -> DataFrame:
         .agg(F.min(value).alias(value))
         .withColumn("ends", F.explode(F.lit([False, True])))
         .where(~F.col("ends") | end.isNotNull())
-        .select(key, value, start, "ends", F.when(F.col("ends"), end).otherwise(start).alias("time"))
+        .withColumn("time", F.when(F.col("ends"), end).otherwise(start))
+        .drop("valid_to")
     )
     numbered = number_rows(events, [key], ["time", value, "ends"], "step")
     counts = events.groupBy(key).agg(F.count("*").alias("steps"))

@@ -55,7 +55,7 @@ def check_invoice_counts(invoice_lines: DataFrame) -> DataFrame:
 
 
 def repeated_numbers(invoice_lines: DataFrame) -> DataFrame:
-    """Invoice numbers held by several lines. Purchases are numbered by their supplier, the `issuer`."""
+    """Invoice numbers held by several lines. A purchase's number belongs to its `issuer`."""
     numbers = _with_ranges(invoice_lines.where(is_line())).select(
         *INVOICE_SERIES,
         F.when(is_sale(), "").otherwise(F.col("party_name")).alias("issuer"),
@@ -76,7 +76,7 @@ def repeated_numbers(invoice_lines: DataFrame) -> DataFrame:
 def number_gaps(invoice_lines: DataFrame) -> DataFrame:
     """The runs of unused numbers inside each company's two sales series.
 
-    Ranges stay ranges: a gap lies before any range that starts beyond the reach of all earlier ones.
+    Ranges are not unfolded: a gap lies before any that starts beyond the reach of all earlier ones.
     """
     ranges = (
         _with_ranges(invoice_lines.where(is_sales_line()))

@@ -15,7 +15,7 @@ TOP_CUSTOMERS = 10
 
 
 def year_to_date(invoice_lines: DataFrame) -> DataFrame:
-    """Each party's monthly gross with its total since January and the change on the month before."""
+    """Each party's monthly gross, its total since January and the change on the month before."""
     party, month, gross = ["company_id", "ledger", "party_name"], F.col("acct_month"), "gross_total"
     monthly = (
         invoice_lines.where(is_line())
@@ -62,7 +62,7 @@ def leading_customers(invoice_lines: DataFrame, count: int = TOP_CUSTOMERS) -> D
 
 
 def net_positions(invoice_lines: DataFrame) -> DataFrame:
-    """The parties that a company both sells to and buys from, and the amount that could be offset."""
+    """The parties that a company both sells to and buys from, and what could be offset."""
     gross, receivable, payable = map(F.col, ("gross_total", "receivable_gross", "payable_gross"))
     return (
         invoice_lines.where(is_line() & (F.col("party_name") != ""))

@@ -211,6 +211,7 @@ def _block_landmarks(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """
     row, first_cell, texts = F.col("row_idx").cast("bigint"), cell_text(0), F.col("cells.v")
     in_table = first_cell.isNotNull() & ~has_summary_keyword(first_cell)
+    placed_texts = F.struct(row.alias("row"), texts.alias("texts"))
     marker_rows = {
         f"marker_{index}": F.when(first_cell.contains(marker), row)
         for index, marker in enumerate(SECTION_MARKERS.values())
@@ -220,7 +221,7 @@ def _block_landmarks(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
             {
                 "block": _block(),
                 "table_row": F.when(in_table, row),
-                "header": F.when(is_header(texts), F.struct(row.alias("row"), texts.alias("texts"))),
+                "header": F.when(is_header(texts), placed_texts),
                 **marker_rows,
             }
         )

@@ -74,7 +74,8 @@ def archive_bulk_upsert(
 def import_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each import batch add an entry, update one or are rejected."""
     records = archives.clean_import_rows(read_table(spark, data_dir, "import_rows").distinct())
-    return archives.count_imports(records, read_archives(spark, data_dir), ["batch_id", "party_kind"])
+    batch = ["batch_id", "party_kind"]
+    return archives.count_imports(records, read_archives(spark, data_dir), batch)
 
 
 def archive_apply_edits(
@@ -84,7 +85,8 @@ def archive_apply_edits(
     results = ResultFolder.at(spark, output_dir)
     edits = read_table(spark, data_dir, "archive_edits")
     jobs.apply_edits(edits, read_archives(spark, data_dir), results)
-    return published_entries(results).select(*ARCHIVE_ENTRY, *NAME_FIELDS, archives.last_source("last_edit_id"))
+    last_edit = archives.last_source("last_edit_id")
+    return published_entries(results).select(*ARCHIVE_ENTRY, *NAME_FIELDS, last_edit)
 
 
 def archive_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -145,10 +147,13 @@ def _import_kind(
     jobs.import_files(files, read_archives(spark, data_dir), results)
     original_id = F.when(F.col("is_original"), F.col("entry_id")).alias("entry_id")
     entries = published_entries(results).where(is_kind)
-    return entries.select(*ARCHIVE_HEADINGS[kind], original_id, archives.last_source("last_import_id"))
+    last_import = archives.last_source("last_import_id")
+    return entries.select(*ARCHIVE_HEADINGS[kind], original_id, last_import)
 
 
-def _import_files(spark: SparkSession, data_dir: str, files_dir: str | None, kind: str) -> DataFrame:
+def _import_files(
+    spark: SparkSession, data_dir: str, files_dir: str | None, kind: str
+) -> DataFrame:
     if files_dir:
         return read_import_folder(spark, files_dir, kind)
     return read_table(spark, data_dir, "import_files")

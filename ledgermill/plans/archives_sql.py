@@ -8,7 +8,8 @@ _FILLED_NAMES = """coalesce(full_name, '') AS full_name, coalesce(short_name, ''
 ARCHIVE_BULK_UPSERT = f"""
 WITH {ARCHIVES}, {IMPORTS}
 SELECT party_kind, party_code, full_name, short_name, parent_name,
-       CASE WHEN entry_id IS NULL THEN 'added' WHEN is_last THEN 'updated' ELSE 'kept' END AS outcome
+       CASE WHEN entry_id IS NULL THEN 'added' WHEN is_last THEN 'updated'
+            ELSE 'kept' END AS outcome
 FROM imported
 """
 
@@ -69,7 +70,8 @@ events AS (
     )
 ),
 effective AS (
-    SELECT *, if(edit_kind = 'save', [full_name, short_name, parent_name], NULL) AS names FROM events
+    SELECT *, if(edit_kind = 'save', [full_name, short_name, parent_name], NULL) AS names
+    FROM events
     QUALIFY names IS DISTINCT FROM lag(names) OVER (
         PARTITION BY party_kind, party_code ORDER BY edited_at NULLS FIRST, edit_id
     )
@@ -91,7 +93,8 @@ months AS (
     FROM import_rows
 ),
 additions AS (
-    SELECT party_kind, date_trunc('month', received_at) AS added_in FROM valid_records WHERE adds_code
+    SELECT party_kind, date_trunc('month', received_at) AS added_in
+    FROM valid_records WHERE adds_code
     UNION ALL
     SELECT party_kind, '-infinity'::TIMESTAMP FROM archives
 )

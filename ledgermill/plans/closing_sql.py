@@ -18,7 +18,8 @@ figures AS (
 
 MONTH_END_CLOSE = f"""
 WITH {CLOSING_FIGURES}
-SELECT upload_id, status, figures.* EXCLUDE (upload_id) FROM rated LEFT JOIN figures USING (upload_id)
+SELECT upload_id, status, figures.* EXCLUDE (upload_id)
+FROM rated LEFT JOIN figures USING (upload_id)
 """
 
 # All columns of `close_result_files` but the location, which differs from run to run.
@@ -40,7 +41,9 @@ FROM tabs JOIN good_uploads USING (upload_id)
 
 UPLOAD_VALIDATION = f"""
 WITH {REQUESTS},
-offers AS (SELECT upload_id, list_sort(list(DISTINCT sheet_name)) AS sheets FROM sheet_rows GROUP BY 1)
+offers AS (
+    SELECT upload_id, list_sort(list(DISTINCT sheet_name)) AS sheets FROM sheet_rows GROUP BY ALL
+)
 SELECT upload_id, acct_year,
        coalesce(refusal, if(list_contains(sheets, sheet_name), 'ok', 'no_sheet')) AS status,
        coalesce(array_to_string(sheets, ', '), '') AS available_sheets

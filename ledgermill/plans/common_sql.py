@@ -26,7 +26,8 @@ def _cell(heading: str) -> str:
 
 
 def _number(heading: str) -> str:
-    return f"if(regexp_full_match({_cell(heading)}, {NUMBER}), {_cell(heading)}, NULL)::DECIMAL(18, 2)"
+    text = _cell(heading)
+    return f"if(regexp_full_match({text}, {NUMBER}), {text}, NULL)::DECIMAL(18, 2)"
 
 
 def _stripped(column: str) -> str:
@@ -195,4 +196,6 @@ good_uploads AS (
         PARTITION BY company_id, acct_year, req_month ORDER BY uploaded_at, upload_id
     )
 ),
-upload_ledgers AS (SELECT * FROM sheet_ledgers SEMI JOIN good_uploads USING (upload_id, sheet_name))"""
+upload_ledgers AS (
+    SELECT * FROM sheet_ledgers SEMI JOIN good_uploads USING (upload_id, sheet_name)
+)"""

@@ -117,7 +117,8 @@ AMOUNT_OUTLIERS = f"""
 WITH {STORED_LINES},
 positive AS (SELECT * FROM sales WHERE gross_total > 0),
 medians AS (
-    SELECT company_id, party_name, list_sort(list(gross_total))[(count(*) + 1) // 2] AS median_gross,
+    SELECT company_id, party_name,
+           list_sort(list(gross_total))[(count(*) + 1) // 2] AS median_gross,
            count(*) AS group_lines
     FROM positive GROUP BY ALL HAVING count(*) >= 8
 )

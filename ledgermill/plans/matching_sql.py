@@ -92,6 +92,6 @@ claims AS (
 )
 SELECT line_id, coalesce(arg_min(party_code, place), '') AS customer_code
 FROM sales LEFT JOIN claims
-  ON alias_name = party_name AND alias_name <> '' AND edited_at <= loaded_at AND loaded_at < ended_at
+  ON alias_name = nullif(party_name, '') AND edited_at <= loaded_at AND loaded_at < ended_at
 GROUP BY ALL
 """

@@ -12,7 +12,8 @@ pairs AS (
     FROM party_totals this JOIN party_totals other USING (company_id, ledger, party_name)
 )
 SELECT company_id, ledger, party_name, acct_month, gross_total,
-       {total("other_gross", "months_back BETWEEN 0 AND month(acct_month) - 1")} AS year_to_date_gross,
+       {total("other_gross", "months_back BETWEEN 0 AND month(acct_month) - 1")}
+           AS year_to_date_gross,
        {total("other_gross", "months_back = 1")} AS previous_month_gross,
        (gross_total - previous_month_gross)::DECIMAL(28, 2) AS change_gross
 FROM pairs GROUP BY company_id, ledger, party_name, acct_month, gross_total

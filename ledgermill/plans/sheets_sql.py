@@ -3,7 +3,8 @@
 from ledgermill.plans.common_sql import NUMBER, SHEETS, total
 
 _LINE_COLUMNS = (
-    "party_name, invoice_date, invoice_count, invoice_no, gross_total, net_amount, tax_amount, remark"
+    "party_name, invoice_date, invoice_count, invoice_no, "
+    "gross_total, net_amount, tax_amount, remark"
 )
 
 SHEET_SECTIONS = f"""
@@ -48,7 +49,8 @@ WITH {SHEETS},
 layouts AS (
     SELECT upload_id, invoice_type,
            list_max(list_transform(headings, lambda h, i: if(h IS NULL, 0, i))) AS width,
-           array_to_string(list_transform(headings[:width], lambda h: coalesce(h, '')), '|') AS layout
+           array_to_string(list_transform(headings[:width], lambda h: coalesce(h, '')), '|')
+               AS layout
     FROM sections WHERE header_row IS NOT NULL
 )
 SELECT invoice_type, layout, count(*) AS section_count, count(DISTINCT upload_id) AS upload_count,
@@ -106,7 +108,7 @@ WHERE reason IS NOT NULL AND gross_total IS NOT NULL
 SUBTOTAL_RECONCILIATION = f"""
 WITH {SHEETS},
 flagged AS (
-    SELECT *, coalesce(has_keyword, false) AND coalesce(invoice_date, invoice_no) IS NULL AS is_subtotal
+    SELECT *, has_keyword IS TRUE AND coalesce(invoice_date, invoice_no) IS NULL AS is_subtotal
     FROM body WHERE row_idx - 1 <= end_row
 ),
 stretches AS (

@@ -29,7 +29,8 @@ def upload_stream_close(
     )
     periods = feed.run(ResultFolder.at(spark, output_dir), interval).read("periods")
     ok_uploads = F.col("upload_count").alias("ok_uploads")
-    return periods.select(*UPLOAD_PERIOD, "upload_id", ok_uploads, *CLOSING_FIGURES).drop("line_count")
+    figures = [name for name in CLOSING_FIGURES if name != "line_count"]
+    return periods.select(*UPLOAD_PERIOD, "upload_id", ok_uploads, *figures)
 
 
 def sheet_stream_ledgers(

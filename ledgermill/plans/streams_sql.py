@@ -38,7 +38,7 @@ SELECT company_id, acct_month, party_name, coalesce(party_code, '') AS customer_
 FROM sales LEFT JOIN customer_codes USING (party_name) GROUP BY ALL
 """
 
-# Any line may raise an alert; this is the one that does when lines arrive in the order of their ids.
+# Any line may raise an alert; this one does when lines arrive in the order of their ids.
 UNMATCHED_ALERT_STREAM = f"""
 WITH {STORED_LINES}, {ARCHIVES}
 SELECT company_id, party_name, min(line_id) AS line_id, arg_min(acct_month, line_id) AS acct_month

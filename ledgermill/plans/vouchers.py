@@ -83,7 +83,8 @@ def voucher_import_rows(
 def consolidated_voucher(spark: SparkSession, data_dir: str) -> DataFrame:
     """One voucher per month for the sales of all companies together."""
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
-    debits = vouchers.numbered_debits(invoice_lines, read_customers(spark, data_dir), ["acct_month"])
+    customers = read_customers(spark, data_dir)
+    debits = vouchers.numbered_debits(invoice_lines, customers, ["acct_month"])
     head = ["acct_month", "row_no", "account_code", "party_name", "customer_code"]
     lines = vouchers.post_receivables(debits, invoice_lines.select("acct_month"))
     return lines.select(*head, "debit", "credit", "attachments")

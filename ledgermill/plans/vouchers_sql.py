@@ -12,7 +12,9 @@ from ledgermill.plans.common_sql import (
 _MONTH_LABEL = "month(acct_month) || '月'"
 
 
-def _entries(debits: str, vouchers: str, key: str, order: str = "gross_total DESC, party_name") -> str:
+def _entries(
+    debits: str, vouchers: str, key: str, order: str = "gross_total DESC, party_name"
+) -> str:
     """The table expression `entries`: the lines of the vouchers, with zeros for unused amounts."""
     return f"""{ARCHIVES},
 sums AS (

@@ -228,7 +228,8 @@ def _visible(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _shape(table: Table) -> tuple:
-    columns = {each.name: each.dataType.simpleString() for each in StructType.fromJson(table.schema)}
+    schema = StructType.fromJson(table.schema)
+    columns = {column.name: column.dataType.simpleString() for column in schema}
     return columns, list(table.partition_by), list(table.key), table.file_format
 
 

@@ -31,7 +31,7 @@ def unpack_workbooks(files: DataFrame) -> UnpackedWorkbooks:
     """Read every file as xlsx, whatever its name. An empty tab gives one row without cells."""
     columns = f"sheet_name string, row_idx int, cells {CELLS}"
     unpacked = materialize(unpack_files(files, ["file_id"], _sheet_rows, columns))
-    problems = unpacked.where("problem is not null").select("file_id", F.col("problem").alias("reason"))
+    problems = unpacked.where("problem is not null").selectExpr("file_id", "problem AS reason")
     return UnpackedWorkbooks(
         rows=unpacked.where("problem is null").drop("problem"),
         unreadable=files.select("file_id", "file_name").join(problems, "file_id"),

@@ -32,7 +32,8 @@ def follow_receivables(invoice_lines: DataFrame, customers: TableAtRest) -> Feed
     )
 
     def write_batch(run: Run, changed: DataFrame) -> None:
-        run.update("receivables", with_code(changed, customers()).fillna({"customer_code": ""}), key)
+        coded = with_code(changed, customers()).fillna({"customer_code": ""})
+        run.update("receivables", coded, key)
 
     return Feed("receivables", totals, write_batch)
 

@@ -76,7 +76,7 @@ def month_grid(special=(), ordinary=(), purchases=None):
 def sheet(upload_id, grid, name="4月", first_row=0):
     """Rows for `sheet_rows`. A cell is a text or a (text, fill) pair; a row of None is absent."""
     return [
-        {"upload_id": upload_id, "sheet_name": name, "row_idx": index, "cells": list(map(_cell, row))}
+        {"upload_id": upload_id, "sheet_name": name, "row_idx": index, "cells": [*map(_cell, row)]}
         for index, row in enumerate(grid, start=first_row)
         if row is not None
     ]

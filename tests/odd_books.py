@@ -15,7 +15,8 @@ NAMES = [
     *("甲公司", "甲公司 ", "甲", "乙公司", "丙（北）厂", "丙(北)厂", "Acme", "ACME", "Été", "𠮷野"),
     *("ｚ", "", " ", "NA", "null", "合计", " 合计", "小计", "统计局", 'A,"B"\\', "上\r\n下", "%_.*"),
 ]
-CODES = ["1", "01", "001", "002", "00010", "k1", "K1", " 1", "1\t", "\N{IDEOGRAPHIC SPACE}002\xa0", ""]
+PADDED_CODES = [" 1", "1\t", "\N{IDEOGRAPHIC SPACE}002\xa0"]
+CODES = ["1", "01", "001", "002", "00010", "k1", "K1", *PADDED_CODES, ""]
 AMOUNTS = [None, *map(Decimal, "0 0.01 -0.50 1 12.50 13 100 100 113 -113 1000 -1234567.89".split())]
 NUMBER_TEXTS = [
     *(None, "", "1", "2.5", "100", "113", "-0.005", "0.004999", "999999999999999.995", "0"),
@@ -72,9 +73,8 @@ def fill_with_odd_rows(books, seed=1):
     imports = table(
         30, "row_no", batch_id=[1, 2, 3], party_code=[None, *codes], received_at=TIMES, **typed
     )
-    edits = table(
-        90, "edit_id", edit_kind=["save", "save", "delete"], party_code=codes, edited_at=TIMES, **typed
-    )
+    edit_kinds = ["save", "save", "delete"]
+    edits = table(90, "edit_id", edit_kind=edit_kinds, party_code=codes, edited_at=TIMES, **typed)
     idle_saves = [edit | {"edit_id": edit["edit_id"] + 1000} for edit in edits[:20]]
     books.add("import_rows", delivered_twice(imports))
     books.add("archive_edits", delivered_twice(edits + idle_saves))
@@ -93,7 +93,8 @@ def fill_with_odd_rows(books, seed=1):
     )
     lines[0] |= dict.fromkeys(amounts, Decimal("9999999999999999.99")) | {"party_name": "甲公司"}
     books.add("invoice_lines", lines)
-    books.add("receivable_rows", table(80, "row_id", company_id=[1, 2, 3], party_name=names, **booked))
+    listed = table(80, "row_id", company_id=[1, 2, 3], party_name=names, **booked)
+    books.add("receivable_rows", listed)
     books.add("search_terms", table(60, "term_id", party_kind=KINDS, term=names + ["1甲", "É", "k"]))
     books.add(
         "match_reviews",
@@ -107,15 +108,19 @@ def fill_with_odd_rows(books, seed=1):
         ),
     )
 
-    contents = {"file_name": ["a.xlsx", "a.csv"], "file_bytes": [None, b"", b"PK", b"\xff", b"a,b\n"]}
-    books.add("workbook_files", table(12, "file_id", company_id=[1, 2], received_at=TIMES, **contents))
-    books.add("import_files", table(12, "import_id", party_kind=KINDS, received_at=TIMES, **contents))
+    files = {
+        "received_at": TIMES,
+        "file_name": ["a.xlsx", "a.csv"],
+        "file_bytes": [None, b"", b"PK", b"\xff", b"a,b\n"],
+    }
+    books.add("workbook_files", table(12, "file_id", company_id=[1, 2], **files))
+    books.add("import_files", table(12, "import_id", party_kind=KINDS, **files))
 
     uploads = table(
         120,
         "upload_id",
         company_id=[1, 2, 3],
-        file_name=[None, "", "a/03月.xlsx", "12", "2026年3月", "4月/x", "1234567890月", *["4月.xlsx"] * 20],
+        file_name=FILE_NAMES + ["4月.xlsx"] * 20,
         req_year=[1999, 2101, 2025, *[None, 2026] * 12],
         req_month=[None, 0, 13, 1, 5, *[4] * 20],
         voucher_no=[None, 0, 7],
@@ -141,7 +146,8 @@ def odd_grid(random):
     grid = [random.choice([["标题"], [], [None, "本月开出专票"], ["", ("", RED)], HEADER])]
     for marker in markers:
         header = _odd_header(random)
-        notes = random.choices([["单位：元"]] * 8 + [[" "], None], k=random.choice([0] * 20 + [1, 2, 3, 4]))
+        note_count = random.choice([0] * 20 + [1, 2, 3, 4])
+        notes = random.choices([["单位：元"]] * 8 + [[" "], None], k=note_count)
         grid += [[marker], *notes, header]
         breaks = [None, [], [""], ["小计", "", "", "", "113"], ["以下留待下月统计"], header, [marker]]
         for _ in range(random.randrange(9)):
@@ -162,5 +168,6 @@ def _odd_header(random):
 
 def _odd_line(random, header):
     texts = {"单位名称": [None, *NAMES], "日期": DATE_TEXTS[:4], "发票号": INVOICE_NOS[:5]}
-    cells = [(random.choice(texts.get(text, NUMBER_TEXTS)), random.choice(FILLS)) for text in header]
+    columns = [texts.get(heading, NUMBER_TEXTS) for heading in header]
+    cells = [(random.choice(values), random.choice(FILLS)) for values in columns]
     return cells[: random.choice([1, 5, 20, 20, 20, 20])]

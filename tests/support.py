@@ -66,5 +66,6 @@ def stopped_before_publishing():
 def _tally(table):
     rows = zip(*(column.to_pylist() for column in table.columns))
     return Counter(
-        tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows
+        tuple(round(value, 9) if isinstance(value, float) else value for value in row)
+        for row in rows
     )

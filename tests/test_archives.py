@@ -59,7 +59,8 @@ def edit(edit_id, edit_kind, party_code, full_name=None):
 
 
 def insertion_order(spark, results):
-    return [code for _, code in rows_of(read_customers(spark, results.path), "entry_id", "party_code")]
+    customers = read_customers(spark, results.path)
+    return [code for _, code in rows_of(customers, "entry_id", "party_code")]
 
 
 def test_files_become_trimmed_numbered_records(spark, office, results):
@@ -143,7 +144,7 @@ def test_edits_are_reported_and_a_recreated_entry_goes_last(spark, office, resul
         assert insertion_order(spark, results) == ["002", "new", "001"]
         outcomes = dict(rows_of(results.read("edit_outcomes"), "edit_id", "outcome"))
         assert results.read("edit_outcomes").count() == len(edits)
-        assert [*outcomes.values()] == ["deleted", "added", "added", "updated", "updated", "not_found"]
+        assert " ".join(outcomes.values()) == "deleted added added updated updated not_found"
 
 
 @pytest.mark.usefixtures("scattered")

@@ -53,8 +53,10 @@ def test_cleaned_names_ignore_case_spacing_and_bracket_width(check):
 
 
 def test_typed_dates(check):
-    march_5 = ["2026-3-5", "2026-03-05 00:00:00", "2026/3/05", "2026.03.5", "2026年3月5日", "3月5日", "46086"]
-    unreadable = ["2026-02-30", "2月29日", "1899-12-31", "2026-3/5", "2026/3/5 00:00:00", "4608", None]
+    march_5 = ["2026-3-5", "2026-03-05 00:00:00", "2026/3/05", "2026.03.5"]
+    march_5 += ["2026年3月5日", "3月5日", "46086"]
+    impossible = ["2026-02-30", "2月29日", "1899-12-31"]
+    unreadable = [*impossible, "2026-3/5", "2026/3/5 00:00:00", "4608", None]
     expected = dict.fromkeys(march_5, date(2026, 3, 5)) | dict.fromkeys(unreadable)
     check(lambda typed: periods.parse_invoice_date(typed, F.lit(2026)), expected)
 

@@ -53,7 +53,8 @@ def test_roots_and_depths(spark, shape):
     for node, _ in sorted(links):
         path, loops = walk(parents, node)
         expected.append((node, None, None) if loops else (node, path[-1], len(path) - 1))
-    assert rows_of(climb_to_roots(spark.createDataFrame(links, "node long, parent long"))) == expected
+    frame = spark.createDataFrame(links, "node long, parent long")
+    assert rows_of(climb_to_roots(frame)) == expected
 
 
 def test_every_descendant_counts_once(spark, shape):
@@ -71,5 +72,6 @@ def test_components(spark, shape):
     for one, other in edges:
         joined = component[one] | component[other]
         component |= dict.fromkeys(joined, joined)
-    expected = [(node, min(nodes)) for node, nodes in sorted(component.items()) if node != min(nodes)]
-    assert rows_of(connected_components(spark.createDataFrame(edges * 2, "a long, b long"))) == expected
+    expected = sorted((node, min(nodes)) for node, nodes in component.items() if node > min(nodes))
+    frame = spark.createDataFrame(edges * 2, "a long, b long")
+    assert rows_of(connected_components(frame)) == expected

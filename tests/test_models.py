@@ -31,7 +31,8 @@ def test_name_model(spark, sample_dir, books, results):
     scored = predictions.name_match_model(spark, sample_dir, results.path)
     reviews = stored_rows(sample_dir, "match_reviews")
     labels = {row["review_id"]: row["same_party"] for row in reviews}
-    area = area_under_roc([(labels[key], score) for key, _, score in rows_of(scored.where("held_out"))])
+    held_out = rows_of(scored.where("held_out"), "review_id", "score")
+    area = area_under_roc([(labels[key], score) for key, score in held_out])
     assert area > 0.9
     assert results.read("model_quality").first().area_under_roc == pytest.approx(area, abs=0.01)
 
@@ -42,7 +43,8 @@ def test_name_model(spark, sample_dir, books, results):
     for row in reviews:
         if row["reviewed_at"] >= datetime(2026, 7, 1):
             row["same_party"] = 1
-    books.add("match_reviews", reviews).add("customer_archive", stored_rows(sample_dir, "customer_archive"))
+    books.add("match_reviews", reviews)
+    books.add("customer_archive", stored_rows(sample_dir, "customer_archive"))
     relabelled = predictions.name_match_model(spark, books.path)
     assert scores_of(relabelled, "review_id") == pytest.approx(scores_of(scored, "review_id"))
 
@@ -55,13 +57,15 @@ def test_colour_model(spark, sample_dir, books, results):
 
     line = ("upload_id", "sheet_name", "row_idx")
     forgotten = predictions.find_forgotten_marks(spark, sample_dir, results.path)
-    assert rows_of(forgotten, *line) == rows_of(scored.where("score >= 0.5 and not marked"), *line) != []
+    suspicious = scored.where("score >= 0.5 and not marked")
+    assert rows_of(forgotten, *line) == rows_of(suspicious, *line) != []
 
     recent = {key for (key,) in rows_of(scored.where("held_out"), "upload_id")}
     rows = stored_rows(sample_dir, "sheet_rows")
     for row in rows:
         if row["upload_id"] in recent:
-            row["cells"] = [{"v": cell and cell["v"], "fill": YELLOW} for cell in row["cells"] or []]
+            for cell in filter(None, row["cells"] or []):
+                cell["fill"] = YELLOW
     books.add("sheet_rows", rows).add("uploads", stored_rows(sample_dir, "uploads"))
     recoloured = predictions.colour_mark_model(spark, books.path)
     assert scores_of(recoloured, *line) == pytest.approx(scores_of(scored, *line))
@@ -79,10 +83,12 @@ def test_the_forecast_beats_the_company_mean_without_seeing_the_future(spark, sa
     forecast = predictions.revenue_forecast(spark, sample_dir, results.path)
     errors = results.read("forecast_error").first()
     known = rows_of(forecast.where("actual_net is not null"), "actual_net", "forecast_net")
-    assert errors.forecast_error == pytest.approx(sum(abs(float(real) - guess) for real, guess in known))
+    misses = [abs(float(real) - guess) for real, guess in known]
+    assert errors.forecast_error == pytest.approx(sum(misses))
     assert errors.forecast_error < errors.company_mean_error
 
-    past = read_table(spark, sample_dir, "invoice_lines").where(F.col("acct_month") < FIRST_FORECAST_MONTH)
+    lines = read_table(spark, sample_dir, "invoice_lines")
+    past = lines.where(F.col("acct_month") < FIRST_FORECAST_MONTH)
     seen, blind = (
         scores_of(frame.withColumnRenamed("forecast_net", "score"), "company_id", "acct_month")
         for frame in (forecast, forecast_revenue(past, FIRST_FORECAST_MONTH))

@@ -31,7 +31,8 @@ AWKWARD_REMARK = ' <a & "b">\r\n\x01_x000D_ '
 @pytest.fixture
 def april(books):
     """Upload 1 is good, upload 2 asks for a missing sheet, and upload 3 has no header."""
-    special = [typed_line("甲", remark=AWKWARD_REMARK), typed_line("乙", 300), typed_line("丙", 9, YELLOW)]
+    marked = typed_line("丙", 9, YELLOW)
+    special = [typed_line("甲", remark=AWKWARD_REMARK), typed_line("乙", 300), marked]
     grid = month_grid(special, [typed_line("甲", 50) + ["一部"]], [["丁", "", "两张"]])
     grid[7] = [*HEADER, "部门"]
     books.add("uploads", [upload(1, voucher_no=7), upload(2, req_month=5), upload(3)])
@@ -89,7 +90,8 @@ def test_the_closing_voucher_fills_the_template(spark, april, results):
 
 def test_a_restart_finishes_the_open_uploads_only(spark, april, results):
     def close(**period):
-        return rows_of(closing.month_end_close(spark, april.path, results.path, **period), "upload_id")
+        run_ledger = closing.month_end_close(spark, april.path, results.path, **period)
+        return rows_of(run_ledger, "upload_id")
 
     assert close(year=2026, month=5) == [(2,)]
     with stopped_before_publishing():
@@ -170,7 +172,8 @@ def test_the_previous_month_keeps_marked_lines_and_reports_totals(spark, april,
     sheets.invoice_split_previous_month(spark, april.path, results.path)
     totals = rows_of(results.read("section_totals"), "invoice_type", "line_count", "net_amount")
     assert totals == [("专票", 3, 409), ("普票", 1, 50), ("进项", 1, 0)]
-    assert rows_of(results.read("skipped_uploads")) == [(1, "3月", "no_sheet"), (3, "3月", "no_sheet")]
+    skipped = rows_of(results.read("skipped_uploads"))
+    assert skipped == [(1, "3月", "no_sheet"), (3, "3月", "no_sheet")]
 
 
 def test_a_reupload_replaces_its_period_even_with_nothing(spark, books, results):
@@ -216,7 +219,7 @@ def test_missing_details_are_named(spark, tmp_path):
 
 
 def test_a_standalone_voucher_shows_names_and_zeros(spark, books, results):
-    listed = [stored_line(0, "小", 10, row_id=1), stored_line(0, "大", 100, row_id=5, tax_amount=None)]
+    listed = [stored_line(0, "小", 10, row_id=1), stored_line(0, "大", row_id=5, tax_amount=None)]
     books.add("receivable_rows", listed)
     vouchers.standalone_voucher(
         spark, books.path, results.path, voucher_no=3, voucher_date=date(2026, 4, 30)
@@ -230,7 +233,9 @@ def test_a_standalone_voucher_shows_names_and_zeros(spark, books, results):
 
 def test_written_vouchers_total_as_the_balance_check_says(spark, odd_dir, results):
     vouchers.receivable_voucher(spark, odd_dir, results.path)
-    assert rows_of(results.read("voucher_totals")) == rows_of(vouchers.voucher_balance(spark, odd_dir))
-    assert rows_of(results.read("vouchers")) == rows_of(vouchers.voucher_import_rows(spark, odd_dir))
+    balance = vouchers.voucher_balance(spark, odd_dir)
+    assert rows_of(results.read("voucher_totals")) == rows_of(balance)
+    template_rows = vouchers.voucher_import_rows(spark, odd_dir)
+    assert rows_of(results.read("vouchers")) == rows_of(template_rows)
     (folder,) = results.locations("vouchers")
     assert Path(folder, "acct_month=2026-03-01").is_dir()

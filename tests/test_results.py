@@ -86,5 +86,6 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared/"}, sparkContext=context)
+    setting = {"spark.checkpoint.dir": "hdfs:/shared/"}
+    configured = SimpleNamespace(conf=setting, sparkContext=context)
     assert shared_folder(configured) == "hdfs:/shared"

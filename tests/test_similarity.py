@@ -31,7 +31,8 @@ def distance(one, other):
 
 def garbled_names(seed, count):
     """Made-up names, garbled on purpose: a few stems of telling lengths with up to two edits."""
-    stems = ["".join(Random(size).choices(LETTERS[:-1], k=size)) for size in (0, 1, 3, 9, 31, 32, 34, 60)]
+    sizes = (0, 1, 3, 9, 31, 32, 34, 60)
+    stems = ["".join(Random(size).choices(LETTERS[:-1], k=size)) for size in sizes]
     random, names = Random(seed), []
     for name in random.choices(stems, k=count):
         for _ in range(random.randrange(3)):
@@ -60,11 +61,14 @@ def test_every_unmatched_name_gets_its_nearest_entry(spark, books, monkeypatch,
     monkeypatch.setattr(similarity, "MOST_ENTRIES_PER_CHUNK", most_per_chunk)
     known, written = garbled_names("known", 40), garbled_names("written", 400)
     books.add("customer_archive", [entry(n, f"{999 - n}", name) for n, name in enumerate(known)])
-    books.add("invoice_lines", [stored_line(n, name) for n, name in enumerate([*written, None, "合计"])])
+    lines = [stored_line(n, name) for n, name in enumerate([*written, None, "合计"])]
+    books.add("invoice_lines", lines)
     expected = []
     for name in filter(cleaned, set(written) - set(known)):
         edits, place = min(
-            (distance(cleaned(name), cleaned(rival)), n) for n, rival in enumerate(known) if cleaned(rival)
+            (distance(cleaned(name), rival), n)
+            for n, rival in enumerate(map(cleaned, known))
+            if rival
         )
         if edits <= 2:
             expected.append((name, f"{999 - place}", known[place], edits))

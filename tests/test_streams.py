@@ -42,7 +42,8 @@ def test_shuffled_arrivals_with_stops_before_and_after_publishing(
         books.add(table, rows[part::3])
         return plan(spark, books.path, results.path)
 
-    with patch.object(SharedPath, "rename", publish_then_stop), pytest.raises(Exception, match="stopped"):
+    stopped_after_publishing = patch.object(SharedPath, "rename", publish_then_stop)
+    with stopped_after_publishing, pytest.raises(Exception, match="stopped"):
         deliver(0)
     with stopped_before_publishing():
         deliver(1)
@@ -83,7 +84,8 @@ def test_a_running_close_sees_new_sheets_and_replaces_their_period(spark, books,
         lambda: read_table(spark, books.path, "sheet_rows"),
         lambda: read_table(spark, books.path, "customer_archive"),
     )
-    books.add("sheet_rows", sheet(1, month_grid([typed_line("甲")])) + sheet(2, month_grid([typed_line("乙")])))
+    books.add("sheet_rows", sheet(1, month_grid([typed_line("甲")])))
+    books.add("sheet_rows", sheet(2, month_grid([typed_line("乙")])))
     books.add("uploads", [upload(1), upload(2, company_id=2)])
     query = feed.start(results, interval="100 milliseconds")
     try:

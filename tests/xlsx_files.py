@@ -22,7 +22,7 @@ def zipped(parts):
 
 
 def workbook(tabs, shared_strings=()):
-    """An xlsx file from tab names and their rows as XML. The parts have unusual names on purpose."""
+    """An xlsx file from tab names and their rows as XML, with unusual part names on purpose."""
     colours = ['theme="4"', 'indexed="13"', *(f'rgb="{fill}"' for fill in RGB_FILLS)]
     fills = "".join(
         f'<fill><patternFill patternType="solid"><fgColor {colour}/></patternFill></fill>'
@@ -37,7 +37,9 @@ def workbook(tabs, shared_strings=()):
         {
             "_rels/.rels": _links({"xl/book.xml": "officeDocument"}),
             "xl/_rels/book.xml.rels": _links(dict.fromkeys(sheets, "worksheet") | others),
-            "xl/book.xml": f'<workbook {MAIN} xmlns:r="{KINDS}"><sheets>{listed}</sheets></workbook>',
+            "xl/book.xml": (
+                f'<workbook {MAIN} xmlns:r="{KINDS}"><sheets>{listed}</sheets></workbook>'
+            ),
             "xl/words.xml": f"<sst {MAIN}>{strings}</sst>",
             "xl/looks.xml": (
                 f'<styleSheet {MAIN}><fills><fill><patternFill patternType="none"/></fill>{fills}'
@@ -56,7 +58,7 @@ def grid_xml(grid):
     """The rows of a grid, as `tests.books.sheet` takes it, in worksheet XML."""
     return "".join(
         f'<row r="{number}">'
-        + "".join(_cell(f"{letter}{number}", cell) for letter, cell in zip(ascii_uppercase, row) if cell)
+        + "".join(_cell(f"{at}{number}", cell) for at, cell in zip(ascii_uppercase, row) if cell)
         + "</row>"
         for number, row in enumerate(grid, start=1)
         if row is not None
