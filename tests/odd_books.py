@@ -41,6 +41,7 @@ TIMES = [
 ]
 MONTHS = [date(2024, 2, 1), date(2025, 12, 1), date(2026, 1, 1), date(2026, 3, 1)]
 FILLS = [None] * 12 + ["", YELLOW, GREEN.lower(), RED, ORANGE, "ffff00"]
+FILE_NAMES = [None, "", "a/03月.xlsx", "12", "2026年3月", "4月/x", "1234567890月"]
 MARKERS = ["本月开出专票", "二、本月开出普票", "本月收到进项明细："]
 KINDS = ["customer", "customer", "supplier"]
 
