@@ -1,8 +1,8 @@
 """Following invoice lines as they are loaded.
 
-Lines for long-closed months still count, so there are no watermarks. Running sums live in Spark's
-state store. Where each row has to be told from all earlier ones, the published table is the state,
-because the stateful operators for that would send every copy of a hot key to one task.
+Lines for long-closed months still count, so there are no watermarks. All state in Spark's store
+belongs to aggregates, which combine rows before the shuffle. The other stateful operators would
+send every copy of a hot key to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from ledgermill.functions.money import measure_sums, money_sum
 from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.operators.matching import unmatched, with_code
 from ledgermill.sources.results import Run
+from ledgermill.sources.scratch import materialize
 from ledgermill.streaming.publishing import Feed, TableAtRest, with_stored
 from ledgermill.vocabulary import COMPANY_MONTH
 
@@ -21,6 +22,9 @@ ENTRY_COLUMNS = ("company_id", "invoice_type", "party_name", "invoice_no", "gros
 # January's lines are overdue from the first of March.
 MONTHS_UNTIL_OVERDUE = 2
 
+# A digest of the ENTRY_COLUMNS, and those of them that are reported.
+_ENTRY = ("entry", "company_id", "gross_total")
+
 
 def follow_receivables(invoice_lines: DataFrame, customers: TableAtRest) -> Feed:
     """Keep each company's monthly `receivables` with their customer codes."""
@@ -78,30 +82,45 @@ def alert_on_unmatched(invoice_lines: DataFrame, customers: TableAtRest) -> Feed
 def catch_double_entries(invoice_lines: DataFrame) -> Feed:
     """Keep `double_entries`: the lines that repeat an earlier one, with that `original_line_id`.
 
-    `originals` holds the earliest line of every entry seen. If a still earlier one arrives late,
-    it takes over, and the former original and all its repeats are pointed to it.
+    The state store remembers the line of every entry seen once, and hands it to the batch that
+    repeats it. So a batch never reads the history of all lines, only the two tables of repeated
+    entries. `originals` holds their earliest lines. If a still earlier one arrives late, it takes
+    over, and the former original and all its repeats are pointed to it.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*ENTRY_COLUMNS)), 256))
-    line = ["entry", "company_id", "gross_total", "line_id"]
     numbered = invoice_lines.where(is_line() & F.col("invoice_no").rlike("[0-9]"))
+    lines = numbered.withColumn("entry", digest).select(*_ENTRY, "loaded_at", "line_id")
+    # Keeping both ends keeps the lone earlier line even if the clock was set back since its batch.
+    remembered = (
+        lines.withColumn("batch_time", F.current_timestamp())
+        .withColumn("arrival", F.struct("batch_time", "loaded_at", "line_id"))
+        .groupBy(*_ENTRY)
+        .agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+        .where(F.col("first") != F.col("last"))
+        .select(*_ENTRY, F.inline(F.array("first", "last")))
+        .select(*lines.columns, F.lit(True).alias("is_repeated"))
+    )
 
     def write_batch(run: Run, arrived: DataFrame) -> None:
-        rivals = with_stored(run, "originals", arrived, ["entry"])
-        earliest = (
-            rivals.groupBy("entry", "company_id", "gross_total")
-            .agg(F.min(F.struct("loaded_at", "line_id")).alias("earliest"))
-            .select("entry", "company_id", "gross_total", "earliest.*")
-        )
-        run.update("originals", earliest, ["entry"])
-        originals = run.written("originals").select("entry", F.col("line_id").alias("original"))
-        # Until it is found to be a repeat, a line counts as its own original.
-        lines = rivals.select(*line, F.col("line_id").alias("original_line_id"))
-        repointed = (
-            lookup(with_stored(run, "double_entries", lines, ["entry"]), originals, ["entry"])
-            .where(F.col("original_line_id") != F.col("original"))
-            .select(*line, F.col("original").alias("original_line_id"))
-        )
-        run.update("double_entries", repointed.distinct(), ["entry", "line_id"])
-
-    entries = numbered.withColumn("entry", digest).select(*line, "loaded_at")
-    return Feed("double_entries", entries, write_batch)
+        repeated = arrived.where("is_repeated").select("entry")
+        suspects = lookup(arrived.drop("is_repeated"), repeated, ["entry"], "left_semi")
+        _point_to_originals(run, materialize(suspects))
+
+    both = lines.unionByName(remembered, allowMissingColumns=True)
+    return Feed("double_entries", both, write_batch)
+
+
+def _point_to_originals(run: Run, suspects: DataFrame) -> None:
+    """Bring `originals` and `double_entries` up to date with lines that they may already hold."""
+    rivals = with_stored(run, "originals", suspects, ["entry"])
+    earliest = rivals.groupBy(*_ENTRY).agg(F.min(F.struct("loaded_at", "line_id")).alias("first"))
+    run.update("originals", earliest.select(*_ENTRY, "first.*"), ["entry"])
+    originals = run.written("originals").select("entry", F.col("line_id").alias("original"))
+    # Until it is found to be a repeat, a line counts as its own original.
+    lines = rivals.select(*_ENTRY, "line_id", F.col("line_id").alias("original_line_id"))
+    repointed = (
+        lookup(with_stored(run, "double_entries", lines, ["entry"]), originals, ["entry"])
+        .where(F.col("original_line_id") != F.col("original"))
+        .select(*_ENTRY, "line_id", F.col("original").alias("original_line_id"))
+    )
+    run.update("double_entries", repointed.distinct(), ["entry", "line_id"])

@@ -78,6 +78,17 @@ def test_an_earlier_line_that_arrives_late_becomes_the_original(spark, books, re
     assert deliver(1) == deliver(1, 6) == [(5, 1), (6, 1)]
 
 
+def test_a_line_seen_once_is_remembered_without_being_stored(spark, books, results):
+    def deliver(*lines):
+        books.add("invoice_lines", [stored_line(n, "甲", invoice_no=no) for n, no in lines])
+        repeats = streams.double_entry_stream(spark, books.path, results.path)
+        return rows_of(repeats, "line_id", "original_line_id")
+
+    assert deliver((5, "7"), (6, "8")) == []
+    assert deliver((1, "7"), (9, "7")) == [(5, 1), (9, 1)]
+    assert rows_of(results.read("originals"), "line_id") == [(1,)]
+
+
 def test_a_running_close_sees_new_sheets_and_replaces_their_period(spark, books, results):
     feed = close_arriving_uploads(
         stream_table(spark, books.path, "uploads"),
