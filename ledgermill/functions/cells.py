@@ -47,11 +47,15 @@ class ColourRule:
         """The fill of the deciding cell."""
         return F.get("cells", self.position)["fill"]
 
-    def is_marked(self) -> Column:
-        """Whether the row is marked; false if the deciding cell has no fill."""
+    def marks(self, fill: Column) -> Column:
+        """Whether a fill is a mark; false for null."""
         colours = "|".join(MARK_COLOURS.values())
         ending = r"\z" if self.strict else ""
-        return or_empty(self.fill()).rlike(f"(?i)({colours}){ending}")
+        return fill.isNotNull() & fill.rlike(f"(?i)({colours}){ending}")
+
+    def is_marked(self) -> Column:
+        """Whether the row is marked."""
+        return self.marks(self.fill())
 
 
 USUAL_COLOUR_RULE = ColourRule()

@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from ledgermill.functions.text import matches_whole
 
 INVOICE_NUMBER = "decimal(20,0)"
-ITEM_SEPARATORS = "[、,/]"
-ITEM_PATTERN = "[0-9]{1,20}(-[0-9]{1,20})?"
+ITEM_SEPARATORS = "、,/"
+NUMBER_PATTERN = "[0-9]{1,20}"
+ITEM_PATTERN = f"{NUMBER_PATTERN}(-{NUMBER_PATTERN})?"
 # A longer range is a typing error, not a run of invoices.
 LONGEST_RANGE = 1000
 
 
 def typed_ranges(invoice_no: Column) -> Column:
     """One struct<first, last> per listed item; both are null for an item of the wrong form."""
-    items = F.transform(F.split(invoice_no, ITEM_SEPARATORS), _well_formed)
-    return F.transform(items, _item_range)
+    # Splitting at anything but one plain character would compile a pattern for every row.
+    with_commas = F.translate(invoice_no, ITEM_SEPARATORS, "," * len(ITEM_SEPARATORS))
+    items = F.transform(F.split(with_commas, ","), _well_formed)
+    # Most lines hold one plain number, which needs none of that.
+    is_single, single = matches_whole(invoice_no, NUMBER_PATTERN), _range(invoice_no, invoice_no)
+    return F.when(is_single, F.array(single)).otherwise(F.transform(items, _item_range))
 
 
 def readable_ranges(ranges: Column) -> Column:
@@ -34,7 +39,8 @@ def distinct_numbers(ranges: Column) -> Column:
         steps = F.sequence(F.lit(0), (item["last"] - item["first"]).cast("int"))
         return F.transform(steps, lambda step: (item["first"] + step).cast(INVOICE_NUMBER))
 
-    return F.array_distinct(F.flatten(F.transform(ranges, numbers)))
+    covered = F.flatten(F.transform(ranges, numbers))
+    return F.when(F.array_size(ranges) > 1, F.array_distinct(covered)).otherwise(covered)
 
 
 def _well_formed(item: Column) -> Column:
@@ -44,7 +50,10 @@ def _well_formed(item: Column) -> Column:
 def _item_range(item: Column) -> Column:
     """A short end replaces the last digits of the start: 00012345-47 ends at 00012347."""
     first, ending = F.substring_index(item, "-", 1), F.substring_index(item, "-", -1)
-    last = F.concat(F.left(first, F.length(first) - F.length(ending)), ending)
+    return _range(first, F.concat(F.left(first, F.length(first) - F.length(ending)), ending))
+
+
+def _range(first: Column, last: Column) -> Column:
     return F.struct(
         first.cast(INVOICE_NUMBER).alias("first"), last.cast(INVOICE_NUMBER).alias("last")
     )

@@ -53,7 +53,7 @@ def tax_rate_percent(net: Column, tax: Column) -> Column:
     """
     base, part = F.abs(net), F.abs(tax)
     rounded = F.call_function("div", part * 200 + base, base * 2)
-    size = F.when((base > 0) & (part <= base * 2), rounded)
-    same_sign = (net < 0) == (tax < 0)
-    known = (size == 0) | (same_sign & (size <= 100))
-    return F.when(known, size).otherwise(UNKNOWN_RATE).cast("int")
+    sign = F.when((net < 0) == (tax < 0), 1).otherwise(-1)
+    rate = F.when((base > 0) & (part <= base * 2), sign * rounded).cast("int")
+    possible_rates = F.sequence(F.lit(0), F.lit(100))
+    return F.coalesce(F.get(possible_rates, rate), F.lit(UNKNOWN_RATE))

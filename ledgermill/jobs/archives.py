@@ -38,7 +38,7 @@ def stage_import_files(files: DataFrame, results: ResultFolder) -> None:
         imports = unpack_imports(files)
         _quarantine(run, imports)
         valid = imports.records.where(is_valid_record()).fillna({"parent_name": ""})
-        numbered = number_rows(valid, ["import_id"], ["position"], "record_no")
+        numbered = number_rows(valid, ["import_id"], ["position"], "record_no", sized_by=valid)
         record_no = F.col("record_no").cast("int")
         records = numbered.select("import_id", record_no, "party_kind", *RECORD_FIELDS)
         run.replace("records", records)

@@ -38,9 +38,8 @@ def rebuild_ledgers(invoice_lines: DataFrame, results: ResultFolder) -> None:
         complete = months.where(is_complete).select(*COMPANY_MONTH)
         run.replace("incomplete_months", months.where(~is_complete))
         totals = both_ledgers(invoice_lines.where(is_line()), COMPANY_MONTH).drop("line_count")
-        ledgers = rank_by_gross(
-            lookup(totals, complete, COMPANY_MONTH, "left_semi"), [*COMPANY_MONTH, "ledger"]
-        )
+        rebuilt = lookup(totals, complete, COMPANY_MONTH, "left_semi")
+        ledgers = rank_by_gross(rebuilt, [*COMPANY_MONTH, "ledger"], sized_by=invoice_lines)
         run.replace("receivables", ledgers.where(F.col("ledger") == RECEIVABLE))
         run.replace("payables", ledgers.where(F.col("ledger") == PAYABLE))
         written = run.written("receivables").unionByName(run.written("payables"))
@@ -51,7 +50,7 @@ def export_unmatched(invoice_lines: DataFrame, customers: DataFrame, results: Re
     """Publish each company-month's `unmatched_customers`, stored in the order of their rank."""
     with results.publish() as run:
         missing = unmatched(receivables(invoice_lines).drop("invoice_count"), customers)
-        ranked = rank_by_gross(missing, COMPANY_MONTH)
+        ranked = rank_by_gross(missing, COMPANY_MONTH, sized_by=invoice_lines)
         run.replace("unmatched_customers", ranked.orderBy(*COMPANY_MONTH, "gross_rank"))
 
 

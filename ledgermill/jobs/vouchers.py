@@ -1,8 +1,4 @@
-"""Jobs that write journal vouchers.
-
-Each publishes its `voucher_lines` under plain column names, and the same lines as `vouchers` in
-the accounting software's import template.
-"""
+"""Jobs that publish `vouchers`: journal vouchers in the accounting software's import template."""
 
 from datetime import date
 
@@ -16,7 +12,12 @@ from ledgermill.operators.matching import with_code
 from ledgermill.operators.ordering import number_rows
 from ledgermill.operators.sheets import SheetSplit
 from ledgermill.operators.uploads import DEFAULT_VOUCHER_NO, rate_uploads
-from ledgermill.operators.voucher_template import CLOSING_STYLE, STANDALONE_STYLE, fill_template
+from ledgermill.operators.voucher_template import (
+    CLOSING_STYLE,
+    STANDALONE_STYLE,
+    fill_template,
+    read_template,
+)
 from ledgermill.operators.vouchers import (
     numbered_debits,
     post_receivable_lists,
@@ -39,11 +40,9 @@ def book_uploads(
         run.replace("uploads_without_voucher", rated.where(~is_ok).select("upload_id", "status"))
         split = SheetSplit(sheet_rows, rated.where(is_ok))
         totals = party_totals(split.booked_lines().where(is_sale()), UPLOADED_SHEET)
-        ranked = materialize(rank_by_gross(with_code(totals, customers), UPLOADED_SHEET))
-        lines = sheet_voucher_lines(split, ranked)
-        run.replace("voucher_lines", lines.orderBy("upload_id", "row_no"))
-        written = run.written("voucher_lines")
-        run.replace("vouchers", fill_template(written, ["upload_id"], CLOSING_STYLE))
+        ranked = rank_by_gross(with_code(totals, customers), UPLOADED_SHEET, sized_by=sheet_rows)
+        lines = sheet_voucher_lines(split, materialize(ranked)).orderBy("upload_id", "row_no")
+        run.replace("vouchers", fill_template(lines, ["upload_id"], CLOSING_STYLE))
 
 
 def book_stored_details(
@@ -56,7 +55,7 @@ def book_stored_details(
     """One voucher per company-month of the stored details, customers from the largest down."""
     with results.publish() as run:
         debits = numbered_debits(invoice_lines, customers)
-        lines = post_receivables(debits, invoice_lines.select(*COMPANY_MONTH))
+        lines = post_receivables(debits, invoice_lines.select(*COMPANY_MONTH).distinct())
         _write_by_month(run, debits, with_head(lines, voucher_no, voucher_date), CLOSING_STYLE)
 
 
@@ -70,7 +69,9 @@ def book_receivable_lists(
     """One voucher per handed-in list, with a debit for every row in the list's own order."""
     with results.publish() as run:
         coded = with_code(receivable_rows, customers)
-        debits = materialize(number_rows(coded, COMPANY_MONTH, ["row_id"], "row_no"))
+        debits = materialize(
+            number_rows(coded, COMPANY_MONTH, ["row_id"], "row_no", sized_by=receivable_rows)
+        )
         lines = post_receivable_lists(debits)
         _write_by_month(run, debits, with_head(lines, voucher_no, voucher_date), STANDALONE_STYLE)
 
@@ -84,7 +85,5 @@ def _write_by_month(run: Run, debits: DataFrame, lines: DataFrame, style: dict[s
     run.replace("unmatched_customers", largest_first)
     # Sorted by month, each task writes to few of the month folders.
     in_order = lines.orderBy("acct_month", "company_id", "row_no")
-    run.replace("voucher_lines", in_order, ["acct_month"])
-    written = run.written("voucher_lines")
-    run.replace("vouchers", fill_template(written, COMPANY_MONTH, style), ["acct_month"])
-    run.replace("voucher_totals", voucher_totals(written))
+    run.replace("vouchers", fill_template(in_order, COMPANY_MONTH, style), ["acct_month"])
+    run.replace("voucher_totals", voucher_totals(read_template(run.written("vouchers"))))

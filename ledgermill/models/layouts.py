@@ -99,7 +99,7 @@ def learn_column_weights(split: SheetSplit) -> DataFrame:
     share = F.col("count") / F.sum("count").over(Window.partitionBy("heading"))
     weights = (
         split.lines()
-        .select("headings", F.posexplode("cells.v").alias("position", "text"))
+        .select("headings", F.posexplode("texts").alias("position", "text"))
         .where(F.col("text") != "")
         .withColumn("heading", F.get("headings", "position"))
         .groupBy("heading", _shape(F.col("text")).alias("shape"))
@@ -145,7 +145,7 @@ def _place_in_tables(rows: DataFrame, sheet: list[str]) -> DataFrame:
         }
     )
     read = (
-        OrderedGroups.of(signs, sheet, ["row_idx"])
+        OrderedGroups.of(signs, sheet, ["row_idx"], sized_by=rows)
         .running_max("title", F.col("as_title"))
         .running_max("header", F.col("as_header"))
         .running_max("subtotal_row", F.col("as_subtotal"))

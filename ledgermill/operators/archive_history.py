@@ -78,5 +78,6 @@ def _timeline(archives: DataFrame, edits: DataFrame) -> OrderedGroups:
     edited = edits_as_changes(edits.distinct()).select(
         *ARCHIVE_ENTRY, "version", F.when(~F.col("is_deleted"), names).alias("names")
     )
-    events = OrderedGroups.of(stored.unionByName(edited), ARCHIVE_ENTRY, ["version"])
-    return events.running_max("previous", F.struct("version", "names"), include_own=False)
+    events = stored.unionByName(edited)
+    in_order = OrderedGroups.of(events, ARCHIVE_ENTRY, ["version"], sized_by=edits)
+    return in_order.running_max("previous", F.struct("version", "names"), include_own=False)

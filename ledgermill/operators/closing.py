@@ -46,7 +46,8 @@ class Closing:
         self.split = split
         self.lines = materialize(split.detail_lines()) if lines is None else lines
         totals = with_code(both_ledgers(self.lines, split.sheet), customers)
-        self.ledgers = materialize(rank_by_gross(totals, [*split.sheet, "ledger"]))
+        ranked = rank_by_gross(totals, [*split.sheet, "ledger"], sized_by=self.lines)
+        self.ledgers = materialize(ranked)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables to store beside the details, by name."""

@@ -51,7 +51,7 @@ def _numbered_events(claims: DataFrame, key: str, value: str) -> DataFrame:
         .withColumn("time", F.when(F.col("ends"), end).otherwise(start))
         .drop("valid_to")
     )
-    numbered = number_rows(events, [key], ["time", value, "ends"], "step")
+    numbered = number_rows(events, [key], ["time", value, "ends"], "step", sized_by=claims)
     counts = events.groupBy(key).agg(F.count("*").alias("steps"))
     return materialize(lookup(numbered, counts, [key]))
 

@@ -45,9 +45,14 @@ def both_ledgers(lines: DataFrame, book: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_by_gross(totals: DataFrame, book: Sequence[str], name: str = "gross_rank") -> DataFrame:
-    """Number each book's parties from the largest gross total down, equal totals by name."""
-    return number_rows(totals, book, [-F.col("gross_total"), "party_name"], name)
+def rank_by_gross(
+    totals: DataFrame, book: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Add `gross_rank`: each book's parties from the largest gross down, equal totals by name.
+
+    Where most books are small, pass the lines behind the totals as `sized_by`; see `ordering`.
+    """
+    return number_rows(totals, book, [-F.col("gross_total"), "party_name"], "gross_rank", sized_by)
 
 
 def largest_parties(totals: DataFrame, book: Sequence[str], count: int) -> DataFrame:
@@ -96,7 +101,7 @@ def summarize_sections(invoice_lines: DataFrame) -> DataFrame:
 def present_sections(invoice_lines: DataFrame) -> DataFrame:
     """Each stored section's lines, numbered in their order, then one fresh totals row."""
     lines = invoice_lines.where(is_line()).select(*STORED_SECTION, "line_id", *LINE_HEADINGS)
-    details = number_rows(lines, STORED_SECTION, ["line_id"], "row_no")
+    details = number_rows(lines, STORED_SECTION, ["line_id"], "row_no", sized_by=invoice_lines)
     totals = summarize_sections(invoice_lines).withColumns(
         {"row_no": F.col("line_count") + 1, **totals_row_texts()}
     )

@@ -15,7 +15,8 @@ from ledgermill.functions.periods import month_start, parse_invoice_date
 from ledgermill.functions.text import or_empty
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.ledgers import STORED_SECTION
-from ledgermill.operators.ordering import OrderedGroups
+from ledgermill.operators.ordering import OrderedGroups, number_rows
+from ledgermill.sources.scratch import materialize
 
 INVOICE_SERIES = ("company_id", "invoice_type")
 OUTLIER_FACTOR = 10
@@ -85,7 +86,7 @@ def number_gaps(invoice_lines: DataFrame) -> DataFrame:
         .groupBy(*INVOICE_SERIES, "first")
         .agg(F.max("last").alias("last"))
     )
-    in_order = OrderedGroups.of(ranges, INVOICE_SERIES, ["first"])
+    in_order = OrderedGroups.of(ranges, INVOICE_SERIES, ["first"], sized_by=invoice_lines)
     first, reach = F.col("first"), F.col("reach")
     return (
         in_order.running_max("reach", F.col("last"), include_own=False)
@@ -138,12 +139,10 @@ def outlying_amounts(invoice_lines: DataFrame) -> DataFrame:
         )
         .where((F.col("group_lines") >= FEWEST_LINES_FOR_MEDIAN) & F.col("is_wide"))
     )
-    in_order = OrderedGroups.of(
-        lookup(sales, suspects, customer, "inner"), customer, [gross, "line_id"]
-    )
+    lines = materialize(lookup(sales, suspects, customer, "inner"))
     medians = (
-        in_order.running_sum("position", F.lit(1))
-        .rows.where(F.col("position") == F.ceil(F.col("group_lines") / 2))
+        number_rows(lines, customer, [gross, "line_id"], "position", sized_by=lines)
+        .where(F.col("position") == F.ceil(F.col("group_lines") / 2))
         .select(*customer, gross.alias("median_gross"))
     )
     median = F.col("median_gross")
@@ -151,7 +150,7 @@ def outlying_amounts(invoice_lines: DataFrame) -> DataFrame:
         gross * OUTLIER_FACTOR <= median, "low"
     )
     return (
-        lookup(in_order.rows, medians, customer, "inner")
+        lookup(lines, medians, customer, "inner")
         .where(direction.isNotNull())
         .select("line_id", *customer, gross, median, "group_lines", direction.alias("direction"))
     )

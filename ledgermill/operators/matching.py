@@ -87,7 +87,7 @@ def rank_backlog(invoice_lines: DataFrame, archives: DataFrame) -> DataFrame:
         )
     )
     missing = names.join(aliases(archives).select(*party).distinct(), party, "left_anti")
-    return rank_by_gross(missing, ["party_kind"], "backlog_rank")
+    return rank_by_gross(missing, ["party_kind"]).withColumnRenamed("gross_rank", "backlog_rank")
 
 
 def receivables_per_code(invoice_lines: DataFrame, customers: DataFrame) -> DataFrame:

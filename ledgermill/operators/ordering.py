@@ -1,10 +1,14 @@
 """Row numbers, running values and as-of joins over groups of any size.
 
 A window puts a whole group into one task, and one voucher, code or name may hold a third of all
-rows. Here the rows are range-partitioned by group *and* order into even slices, so that a large
-group spreads over many. Windows run inside a slice, and each slice is handed the summary of the
-same group's other slices. Only a group cut by a slice boundary needs one, so there are fewer
-summaries than slices, whatever the size of the data.
+rows. Here large groups are range-partitioned by group *and* order into even slices, so that each
+spreads over many. Windows run inside a slice, and each slice is handed the summary of the same
+group's other slices. Only a group cut by a slice boundary needs one, so there are fewer summaries
+than slices, whatever the size of the data.
+
+Slicing costs a shuffle and a write, which is wasted on groups that fit a task. Where most do, the
+caller names a table `sized_by` that is cheap to scan and has at least about as many rows in each
+group, such as the lines behind some totals. Only the groups that are large there are sliced.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,53 +18,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import or_zero
+from ledgermill.operators.partitioning import in_large_group
 from ledgermill.sources.scratch import materialize
 
 _SLICE = "_slice"
-_WHOLE = "_whole_table"
+_ONLY_GROUP = "_only_group"
+
+Order = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups whose rows ascend by `order`, which must not tie within a group.
 
-    Build it with `of`. Values are computed from the `sliced` rows and added to `extended`.
+    Build it with `of`. `whole` and `sliced` hold the rows of the small and the large groups with
+    the columns added so far. Summaries come from the `stored` slices, which lack those columns.
     """
 
-    sliced: DataFrame
-    extended: DataFrame
     group: Sequence[str]
-    order: Sequence[Column | str]
+    order: Order
+    whole: DataFrame
+    sliced: DataFrame | None = None
+    stored: DataFrame | None = None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+        cls, rows: DataFrame, group: Sequence[str], order: Order, sized_by: DataFrame | None = None
     ) -> "OrderedGroups":
-        """Cut the rows into slices; no `group` columns make them all one group.
+        """Slice the groups that are large in `sized_by`, or else all of them.
 
-        Range boundaries are sampled, so the slices are written down for all readers to agree.
+        No `group` columns make all rows one group. `sized_by` may lack some of the columns.
         """
-        sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
         if not group:
-            sliced, group = sliced.withColumn(_WHOLE, F.lit(True)), [_WHOLE]
-        sliced = materialize(sliced)
+            rows, group = rows.withColumn(_ONLY_GROUP, F.lit(True)), [_ONLY_GROUP]
+        if sized_by is None:
+            is_large = F.lit(True)
+        else:
+            is_large = in_large_group(sized_by, [key for key in group if key in sized_by.columns])
+        if is_large is None:
+            return cls(group, order, rows)
+
+        # Range boundaries are sampled, so the slices are written down for all readers to agree.
+        ranges = rows.where(is_large).repartitionByRange(*group, *order)
+        stored = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         # Left to hashing, several slices would often meet in one task of the windows.
-        one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
-        return cls(sliced, one_per_task, group, order)
+        one_per_task = stored.repartitionById(max(len(stored.inputFiles()), 1), _SLICE)
+        return cls(group, order, rows.where(~is_large), one_per_task, stored)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.extended.drop(_SLICE, _WHOLE)
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop(_SLICE)).drop(_ONLY_GROUP)
 
     def where(self, condition: Column) -> "OrderedGroups":
-        """Keep some rows in their slices. Later steps can use the columns added so far."""
-        kept = materialize(self.extended.where(condition))
-        return replace(self, sliced=kept, extended=kept)
+        """Keep some rows. Later steps can use the columns added so far."""
+        kept = None if self.sliced is None else materialize(self.sliced.where(condition))
+        return replace(self, whole=self.whole.where(condition), sliced=kept, stored=kept)
 
     def running_sum(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of `value` over the group's rows up to and including this one."""
-        return self._scan(name, F.sum, value, lambda near, far: or_zero(near) + or_zero(far))
+        return self._scan(name, F.sum, or_zero(value), lambda near, far: near + or_zero(far))
 
     def running_max(self, name: str, value: Column, include_own: bool = True) -> "OrderedGroups":
         """Add the greatest non-null `value` among the group's earlier rows and this one.
@@ -82,6 +101,18 @@ class OrderedGroups:
         include_own: bool = True,
         direction: Callable[[Column | str], Column] = F.asc,
     ) -> "OrderedGroups":
+        def within(rows: DataFrame, part: Sequence[str]) -> DataFrame:
+            so_far = (
+                Window.partitionBy(*part)
+                .orderBy(*map(direction, self.order))
+                .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+            )
+            return rows.withColumn(name, aggregate(value).over(so_far))
+
+        scanned = replace(self, whole=within(self.whole, self.group))
+        if self.sliced is None:
+            return scanned
+
         part = [*self.group, _SLICE]
         other_slices = (
             Window.partitionBy(*self.group)
@@ -89,7 +120,7 @@ class OrderedGroups:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         summaries = (
-            self.sliced.groupBy(*part)
+            self.stored.groupBy(*part)
             .agg(aggregate(value).alias("_summary"))
             .select(
                 F.struct(*part).alias("_part"),
@@ -97,25 +128,24 @@ class OrderedGroups:
             )
             .where(F.col("_carried").isNotNull())
         )
-        own_slice = (
-            Window.partitionBy(*part)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-        )
-        extended = (
-            self.extended.withColumn(name, aggregate(value).over(own_slice))
+        sliced = (
+            within(self.sliced, part)
             .join(F.broadcast(summaries), F.struct(*part) == F.col("_part"), "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_part", "_carried")
         )
-        return replace(self, extended=extended)
+        return replace(scanned, sliced=sliced)
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    name: str,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows 1..n without gaps, ascending by `order`."""
-    return OrderedGroups.of(rows, group, order).running_sum(name, F.lit(1)).rows
+    return OrderedGroups.of(rows, group, order, sized_by).running_sum(name, F.lit(1)).rows
 
 
 def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -125,9 +155,10 @@ def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str, value:
     with time and orders equal times. Rows and changes are merged into one sequence per key and
     never paired, so a busy key with many changes costs their sum, not their product.
     """
-    marks = changes.select(key, time, F.struct("step", value).alias("_change"))
+    marks = materialize(changes.select(key, time, F.struct("step", value).alias("_change")))
     merged = rows.unionByName(marks, allowMissingColumns=True)
     # The hash lets the many rows that may share one key and time spread over slices.
     order = [time, F.col("_change").isNull(), F.xxhash64(*merged.columns)]
-    filled = OrderedGroups.of(merged, [key], order).running_max("_last", F.col("_change")).rows
+    in_order = OrderedGroups.of(merged, [key], order, sized_by=merged)
+    filled = in_order.running_max("_last", F.col("_change")).rows
     return filled.where(F.col("_change").isNull()).select(*rows.columns, f"_last.{value}")

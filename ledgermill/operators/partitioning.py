@@ -1,6 +1,18 @@
-"""Partitioning for steps whose work is large compared with the bytes they read."""
+"""Dividing work evenly over tasks where Spark's own choice would not."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# No task is troubled by a group of this many rows, whatever share of its table that is.
+ALWAYS_SMALL_ROWS = 10_000
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that share a step: the shuffle partitions, and at least one per core."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
@@ -9,13 +21,22 @@ def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     Spark sizes partitions by their bytes, and would leave a few tasks to unpack or unfold a
     compact input. A stated partition count keeps it from merging them again.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-    return rows.repartition(partitions, *(key or rows.columns))
+    return rows.repartition(task_count(rows.sparkSession), *(key or rows.columns))
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Hash a file scan over all cores if it would leave some idle. A large scan stays as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
+def in_large_group(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A test for the keys that hold more than one task's share of the rows; None if none does.
+
+    There are fewer such keys than tasks, so their hashes can be written into the test.
+    """
+    key_hash, count = F.xxhash64(*key), F.col("count")
+    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+    fair_share = sizes.agg(F.sum(count) / task_count(rows.sparkSession)).scalar()
+    large = sizes.where((count > ALWAYS_SMALL_ROWS) & (count > fair_share)).collect()
+    return key_hash.isin([group.key_hash for group in large]) if large else None

@@ -18,11 +18,11 @@ def compare_reuploads(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """The ledger differences between each good upload and the good one before it in its period."""
     closable = materialize(rate_uploads(uploads, sheet_rows)).where(F.col("status") == OK)
     sent = closable.select(*UPLOAD_PERIOD, *UPLOADED_SHEET, "uploaded_at")
-    pairs = (
-        OrderedGroups.of(sent, UPLOAD_PERIOD, ["uploaded_at", "upload_id"])
+    pairs = materialize(
+        OrderedGroups.of(sent, UPLOAD_PERIOD, ["uploaded_at", "upload_id"], sized_by=sent)
         .running_max("previous", upload_order(), include_own=False)
-        .where(F.col("previous").isNotNull())
-        .rows.select(*UPLOADED_SHEET, F.col("previous.upload_id").alias("previous_upload_id"))
+        .rows.where(F.col("previous").isNotNull())
+        .select(*UPLOADED_SHEET, F.col("previous.upload_id").alias("previous_upload_id"))
     )
     return _compare_sheets(pairs, sheet_rows, closable).drop("sheet_name")
 

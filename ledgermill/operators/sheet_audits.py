@@ -167,7 +167,7 @@ def reconcile_subtotals(split: SheetSplit) -> DataFrame:
         .select(*section, "row_idx", "gross_total", is_subtotal.alias("is_subtotal"))
     )
     subtotal, gross = F.col("is_subtotal"), F.col("gross_total")
-    assigned = OrderedGroups.of(rows, section, ["row_idx"]).following_min(
+    assigned = OrderedGroups.of(rows, section, ["row_idx"], sized_by=split.rows).following_min(
         "subtotal_row", F.when(subtotal, F.col("row_idx"))
     )
     stated, computed = F.max(F.when(subtotal, gross)), money_sum(F.when(~subtotal, gross))

@@ -22,7 +22,7 @@ from ledgermill.functions.cells import (
     parse_number,
 )
 from ledgermill.functions.money import TOTAL_AMOUNT, money_sums
-from ledgermill.functions.text import or_empty
+from ledgermill.functions.text import empty_to_null, or_empty
 from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import (
     LINE_HEADINGS,
@@ -128,46 +128,25 @@ class SheetSplit:
         A measure that is not a number is null, and its text is in `<measure>_reject`. Cells under
         any other heading are in the map `other_columns`.
         """
-        other_headings = F.array_except("headings", F.lit(["", *LINE_HEADINGS.values()]))
-        others_at = F.transform(other_headings, lambda text: heading_position("headings", text))
-        layouts = self.sections().select(
-            *self.sheet,
-            F.explode("blocks").alias("block"),
-            "invoice_type",
-            "header_row",
-            "end_row",
-            "is_last",
-            "headings",
-            other_headings.alias("other_headings"),
-            others_at.alias("others_at"),
-            *[
-                heading_position("headings", heading).alias(f"{name}_at")
-                for name, heading in LINE_HEADINGS.items()
-            ],
-        )
-        row = F.col("row_idx")
-        placed = (
-            self.rows.withColumn("block", _block())
-            .join(layouts, [*self.sheet, "block"])
-            .where((row > F.col("header_row")) & (F.col("is_last") | (row <= F.col("end_row"))))
-        )
-        texts = {name: cell_text(F.col(f"{name}_at")) for name in LINE_HEADINGS}
+        # Each step names its columns, so that no cell is fetched or parsed twice.
+        typed = {f"{name}_text": _text_at(F.col(f"{name}_at")) for name in LINE_HEADINGS}
+        texts = {name: F.col(f"{name}_text") for name in LINE_HEADINGS}
         numbers = {name: parse_number(texts[name]) for name in MEASURES}
-        rejects = {
-            f"{name}_reject": F.when(numbers[name].isNull(), texts[name]) for name in MEASURES
-        }
-        others = F.map_from_arrays("other_headings", F.transform("others_at", cell_text))
-        return placed.select(
+        rejects = {f"{name}_reject": F.when(F.isnull(name), texts[name]) for name in MEASURES}
+        others = F.map_from_arrays("other_headings", F.transform("others_at", _text_at))
+        read = self._rows_with_layout().withColumns(typed).withColumns(texts | numbers)
+        return read.withColumns(rejects).select(
             *self.sheet,
             "row_idx",
             "invoice_type",
-            *[value.alias(name) for name, value in (texts | numbers | rejects).items()],
+            *LINE_HEADINGS,
+            *rejects,
             others.alias("other_columns"),
-            self.colour_rule.fill().alias("fill"),
-            self.colour_rule.is_marked().alias("marked"),
+            "fill",
+            self.colour_rule.marks(F.col("fill")).alias("marked"),
             "end_row",
             "headings",
-            "cells",
+            "texts",
         )
 
     def lines(self) -> DataFrame:
@@ -176,7 +155,7 @@ class SheetSplit:
 
     def booked_lines(self) -> DataFrame:
         """The invoice lines that are to be booked."""
-        return self.lines().where(~F.col("marked")).drop("fill", "marked", "headings", "cells")
+        return self.lines().where(~F.col("marked")).drop("fill", "marked", "headings", "texts")
 
     def detail_lines(self) -> DataFrame:
         """The booked lines as rows of a details table, whose types leave room for totals."""
@@ -196,6 +175,41 @@ class SheetSplit:
         )
         return lines.limit(0).unionByName(totals, allowMissingColumns=True)
 
+    def _rows_with_layout(self) -> DataFrame:
+        """The rows below a header, with their section and the position of each of its columns.
+
+        This is the only shuffle of the rows, so they take just their texts and one fill along.
+        """
+        other_headings = F.array_except("headings", F.lit(["", *LINE_HEADINGS.values()]))
+        others_at = F.transform(other_headings, lambda text: heading_position("headings", text))
+        layouts = self.sections().select(
+            *self.sheet,
+            F.explode("blocks").alias("block"),
+            "invoice_type",
+            "header_row",
+            "end_row",
+            "is_last",
+            "headings",
+            other_headings.alias("other_headings"),
+            others_at.alias("others_at"),
+            *[
+                heading_position("headings", heading).alias(f"{name}_at")
+                for name, heading in LINE_HEADINGS.items()
+            ],
+        )
+        row = F.col("row_idx")
+        slim = {"block": _block(), "texts": F.col("cells.v"), "fill": self.colour_rule.fill()}
+        return (
+            self.rows.withColumns(slim)
+            .select(*self.sheet, row, *slim)
+            .join(layouts, [*self.sheet, "block"])
+            .where((row > F.col("header_row")) & (F.col("is_last") | (row <= F.col("end_row"))))
+        )
+
+
+def _text_at(position: Column) -> Column:
+    return empty_to_null(F.get("texts", position))
+
 
 def _block() -> Column:
     return F.floor(F.col("row_idx") / BLOCK_ROWS)

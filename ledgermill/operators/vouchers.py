@@ -34,15 +34,18 @@ def numbered_debits(
 ) -> DataFrame:
     """The stored sales of each voucher per customer, as `post_receivables` takes them."""
     coded = with_code(receivables(invoice_lines, voucher), customers)
-    return materialize(rank_by_gross(coded, voucher, "row_no"))
+    # Vouchers that span all companies are all large, so there is nothing to gain by counting.
+    sized_by = invoice_lines if "company_id" in voucher else None
+    ranked = rank_by_gross(coded, voucher, sized_by)
+    return materialize(ranked.withColumnRenamed("gross_rank", "row_no"))
 
 
 def post_receivables(debits: DataFrame, vouchers: DataFrame) -> DataFrame:
     """The lines of each voucher. Zero and unused amounts are null.
 
-    `vouchers` has only the columns that identify a voucher, and may repeat them; a voucher without
-    debits still gets its two credit lines. `debits` are receivables with these columns, a gapless
-    `row_no` and a `customer_code` that is null where no customer matched.
+    `vouchers` has only the columns that identify a voucher; one without debits still gets its two
+    credit lines. `debits` are receivables with these columns, a gapless `row_no` and a
+    `customer_code` that is null where no customer matched.
     """
     voucher = vouchers.columns
     debits = debits.withColumn("attachments", F.col("invoice_count").cast("bigint"))

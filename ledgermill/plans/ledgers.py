@@ -14,16 +14,17 @@ from ledgermill.vocabulary import COMPANY_MONTH
 
 def receivables_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer owes a company for a month, ranked by gross."""
-    totals = ledgers.receivables(read_table(spark, data_dir, "invoice_lines"))
-    return ledgers.rank_by_gross(totals, COMPANY_MONTH)
+    lines = read_table(spark, data_dir, "invoice_lines")
+    return ledgers.rank_by_gross(ledgers.receivables(lines), COMPANY_MONTH, sized_by=lines)
 
 
 def payables_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a company owes each supplier for a month, ranked by gross, with the supplier's code."""
-    totals = ledgers.payables(read_table(spark, data_dir, "invoice_lines"))
+    lines = read_table(spark, data_dir, "invoice_lines")
+    totals = ledgers.payables(lines)
     coded = with_code(totals, read_suppliers(spark, data_dir), "supplier_code")
-    ranked = ledgers.rank_by_gross(coded.fillna({"supplier_code": ""}), COMPANY_MONTH)
-    return ranked.select(*totals.columns, "gross_rank", "supplier_code")
+    ranked = ledgers.rank_by_gross(coded, COMPANY_MONTH, sized_by=lines)
+    return ranked.select(*totals.columns, "gross_rank", "supplier_code").fillna("")
 
 
 def receivables_by_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgermill.jobs.vouchers import book_receivable_lists, book_stored_details, book_uploads
 from ledgermill.operators import vouchers
 from ledgermill.operators.uploads import DEFAULT_VOUCHER_NO
-from ledgermill.operators.voucher_template import CLOSING_STYLE, fill_template
+from ledgermill.operators.voucher_template import CLOSING_STYLE, fill_template, read_template
 from ledgermill.sources.archives import read_customers
 from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.tables import read_table, read_tables
@@ -28,7 +27,7 @@ def month_end_vouchers(
     uploads, sheet_rows = read_tables(spark, data_dir, "uploads", "sheet_rows")
     book_uploads(uploads, sheet_rows, read_customers(spark, archive_dir or data_dir), results)
     head = ["upload_id", "row_no", "voucher_no", "voucher_date", "summary", "account_code"]
-    return results.read("voucher_lines").select(*head, *_POSTING, "attachments")
+    return read_template(results.read("vouchers")).select(*head, *_POSTING, "attachments")
 
 
 def receivable_voucher(
@@ -45,7 +44,7 @@ def receivable_voucher(
     customers = read_customers(spark, archive_dir or data_dir)
     book_stored_details(invoice_lines, customers, results, voucher_no, voucher_date)
     head = [*COMPANY_MONTH, "row_no", "summary", "account_code", "counter_account"]
-    return results.read("voucher_lines").select(*head, *_POSTING, "attachments")
+    return read_template(results.read("vouchers")).select(*head, *_POSTING, "attachments")
 
 
 def standalone_voucher(
@@ -62,8 +61,8 @@ def standalone_voucher(
     customers = read_customers(spark, archive_dir or data_dir)
     book_receivable_lists(lists, customers, results, voucher_no, voucher_date)
     head = [*COMPANY_MONTH, "row_no", "voucher_date", "summary", "account_code", "counter_account"]
-    name = F.col("party_name").alias("customer_name")
-    return results.read("voucher_lines").select(*head, *_POSTING, name, "attachments")
+    lines = read_template(results.read("vouchers"))
+    return lines.select(*head, *_POSTING, "customer_name", "attachments")
 
 
 def voucher_import_rows(
@@ -75,7 +74,7 @@ def voucher_import_rows(
     """Each company-month's voucher in the 73 fields that the accounting software imports."""
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     debits = vouchers.numbered_debits(invoice_lines, read_customers(spark, data_dir))
-    lines = vouchers.post_receivables(debits, invoice_lines.select(*COMPANY_MONTH))
+    lines = vouchers.post_receivables(debits, invoice_lines.select(*COMPANY_MONTH).distinct())
     headed = vouchers.with_head(lines, voucher_no, voucher_date)
     return fill_template(headed, COMPANY_MONTH, CLOSING_STYLE)
 
@@ -86,7 +85,7 @@ def consolidated_voucher(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = read_customers(spark, data_dir)
     debits = vouchers.numbered_debits(invoice_lines, customers, ["acct_month"])
     head = ["acct_month", "row_no", "account_code", "party_name", "customer_code"]
-    lines = vouchers.post_receivables(debits, invoice_lines.select("acct_month"))
+    lines = vouchers.post_receivables(debits, invoice_lines.select("acct_month").distinct())
     return lines.select(*head, "debit", "credit", "attachments")
 
 

@@ -29,8 +29,9 @@ def spark():
 
 
 @pytest.fixture
-def scattered(spark):
-    """Makes small inputs behave like large ones: many partitions and no automatic broadcasts."""
+def scattered(spark, monkeypatch):
+    """Makes small inputs behave like large ones: many partitions, large groups, few broadcasts."""
+    monkeypatch.setattr("ledgermill.operators.partitioning.ALWAYS_SMALL_ROWS", 0)
     values = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

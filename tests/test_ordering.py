@@ -13,7 +13,8 @@ from tests.support import in_order, rows_of
 pytestmark = pytest.mark.usefixtures("scattered")
 
 
-def test_running_values_carry_across_slices(spark):
+@pytest.mark.parametrize("sliced", ["all groups", "large groups", "no group"])
+def test_running_values_carry_across_slices(spark, sliced):
     random = Random(1)
     keys, values = ["hot"] * 6 + [None, None, "a", "z"], [None] * 40 + list(range(-9, 9))
     rows = [(random.choice(keys), place, random.choice(values)) for place in range(600)]
@@ -26,8 +27,9 @@ def test_running_values_carry_across_slices(spark):
             expected.append((*row, total, max(before, default=None), min(onward, default=None)))
 
     frame = spark.createDataFrame(rows, "key string, place int, value int")
+    sized_by = {"all groups": None, "large groups": frame, "no group": frame.limit(0)}[sliced]
     scanned = (
-        OrderedGroups.of(frame, ["key"], ["place"])
+        OrderedGroups.of(frame, ["key"], ["place"], sized_by)
         .running_sum("total", F.col("value"))
         .running_max("highest_before", F.col("value"), include_own=False)
         .following_min("lowest_onward", F.col("value"))
@@ -46,6 +48,14 @@ def test_one_huge_group_is_cut_into_even_slices(spark):
     assert max(rows_of(sizes, "count")) < (16_000,)
 
 
+def test_only_groups_above_one_tasks_share_are_sliced(spark):
+    rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 = 0, null, id % 100)"))
+    groups = OrderedGroups.of(rows, ["key"], ["id"], sized_by=rows)
+    assert rows_of(groups.sliced, "key") == [(None,)] * 3000
+    assert groups.whole.count() == 6000
+    assert OrderedGroups.of(groups.whole, ["key"], ["id"], sized_by=groups.whole).sliced is None
+
+
 def test_each_moment_gets_the_least_claim_in_force(spark):
     random = Random(2)
     claims = []
