@@ -45,13 +45,9 @@ def stage_import_files(files: DataFrame, results: ResultFolder) -> None:
 
 
 def import_files(files: DataFrame, opening: DataFrame, results: ResultFolder) -> None:
-    """Upsert the records of import files, and add each file's counts to the `import_report`."""
+    """Upsert imports that were delivered as CSV or xlsx files."""
     with results.publish() as run:
-        imports = unpack_imports(files)
-        _quarantine(run, imports)
-        before = live_entries(_stored_state(results, opening))
-        run.append("import_report", report_imports(imports, before))
-        merge_changes(run, opening, imports.records.where(is_valid_record()))
+        merge_import_files(run, opening, files)
 
 
 def report_imports(imports: UnpackedImports, archives: DataFrame) -> DataFrame:
@@ -80,6 +76,21 @@ def apply_edits(edits: DataFrame, opening: DataFrame, results: ResultFolder) ->
         merge_changes(run, opening, edits_as_changes(edits))
 
 
+def merge_import_files(run: Run, opening: DataFrame, files: DataFrame) -> None:
+    """As part of a run, upsert the files that the `import_report` lacks, and add their counts.
+
+    A file that was replaced since it was imported has a new time, and is imported again.
+    """
+    if run.folder.has("import_report"):
+        imported = run.folder.read("import_report")
+        files = files.join(imported, [*IMPORT_FILE, "received_at"], "left_anti")
+    imports = unpack_imports(files)
+    _quarantine(run, imports)
+    before = live_entries(_stored_state(run.folder, opening))
+    run.append("import_report", report_imports(imports, before))
+    merge_changes(run, opening, imports.records.where(is_valid_record()))
+
+
 def merge_import_rows(run: Run, opening: DataFrame, rows: DataFrame) -> None:
     """As part of a run, upsert the valid rows and add the others to `rejected_rows`."""
     records = clean_import_rows(rows)

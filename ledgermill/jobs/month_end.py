@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.cells import USUAL_COLOUR_RULE, ColourRule
+from ledgermill.functions.money import or_zero
 from ledgermill.functions.periods import month_of_sheet
 from ledgermill.jobs.splitting import store_details
-from ledgermill.operators.closing import Closing
+from ledgermill.operators.closing import CLOSING_FIGURES, Closing
 from ledgermill.operators.joins import narrow_to_keys
 from ledgermill.operators.sheets import SheetSplit, outline_sheets
 from ledgermill.operators.uploads import (
@@ -66,10 +67,11 @@ def split_open_uploads(
     sheet_rows: DataFrame,
     results: ResultFolder,
     colour_rule: ColourRule = USUAL_COLOUR_RULE,
+    done_table: str = RUN_LEDGER,
 ) -> tuple[DataFrame, SheetSplit]:
-    """The rated uploads that the folder's run ledger lacks, and the split of the good ones."""
-    if results.has(RUN_LEDGER):
-        recorded = narrow_to_keys(results.read(RUN_LEDGER), uploads, ["upload_id"])
+    """The rated uploads that the folder's `done_table` lacks, and the split of the good ones."""
+    if results.has(done_table):
+        recorded = narrow_to_keys(results.read(done_table), uploads, ["upload_id"])
         uploads = materialize(uploads.join(recorded, "upload_id", "left_anti"))
     rows = narrow_to_keys(sheet_rows, as_requests(uploads), UPLOADED_SHEET)
     rated = materialize(rate_uploads(uploads, rows))
@@ -98,30 +100,60 @@ def close_workbooks(
     colour_rule: ColourRule = USUAL_COLOUR_RULE,
 ) -> None:
     """Close every month tab, or one month's, of each workbook, replacing any earlier output."""
-    check_period(None, month)
     with results.publish() as run:
-        workbooks = unpack_workbooks(files)
-        tab_month = month_of_sheet(F.col("sheet_name"))
-        rows = workbooks.rows.where(tab_month.isNotNull() if month is None else tab_month == month)
-        file_status = F.when(F.col("reason").isNull(), NO_SHEET).otherwise("unreadable")
-        tabs = materialize(
-            files.drop("file_bytes")
-            .join(workbooks.unreadable.select("file_id", "reason"), "file_id", "left")
-            .join(outline_sheets(rows, FILE_SHEET), "file_id", "left")
-            .withColumns(
-                {
-                    "status": F.coalesce("status", file_status),
-                    "month": tab_month,
-                    "voucher_no": F.lit(voucher_no),
-                    "voucher_date": F.col("received_at").cast("date"),
-                }
-            )
+        tabs, split = split_workbooks(files, month, voucher_no, colour_rule)
+        store_closed_tabs(run, tabs, split, customers)
+
+
+def split_workbooks(
+    files: DataFrame,
+    month: int | None = None,
+    voucher_no: int = DEFAULT_VOUCHER_NO,
+    colour_rule: ColourRule = USUAL_COLOUR_RULE,
+) -> tuple[DataFrame, SheetSplit]:
+    """The rated month tabs of the workbooks, and the split of the good ones.
+
+    A file without such tabs is rated as a whole. Vouchers are dated the day a file was received.
+    """
+    check_period(None, month)
+    workbooks = unpack_workbooks(files)
+    tab_month = month_of_sheet(F.col("sheet_name"))
+    rows = workbooks.rows.where(tab_month.isNotNull() if month is None else tab_month == month)
+    file_status = F.when(F.col("reason").isNull(), NO_SHEET).otherwise("unreadable")
+    tabs = materialize(
+        files.drop("file_bytes")
+        .join(workbooks.unreadable.select("file_id", "reason"), "file_id", "left")
+        .join(outline_sheets(rows, FILE_SHEET), "file_id", "left")
+        .withColumns(
+            {
+                "status": F.coalesce("status", file_status),
+                "month": tab_month,
+                "voucher_no": F.lit(voucher_no),
+                "voucher_date": F.col("received_at").cast("date"),
+            }
         )
-        is_ok = F.col("status") == OK
-        failures = tabs.where(~is_ok).select("file_name", *FILE_SHEET, "status", "reason")
-        run.replace("quarantine", failures)
-        split = SheetSplit(rows, tabs.where(is_ok), FILE_SHEET, colour_rule)
-        closing = Closing(split, customers, store_details(run, split))
-        run.replace(RUN_LEDGER, closing.report(tabs))
-        for name, table in closing.tables().items():
-            run.replace(name, table)
+    )
+    return tabs, SheetSplit(rows, tabs.where(F.col("status") == OK), FILE_SHEET, colour_rule)
+
+
+def store_closed_tabs(
+    run: Run, tabs: DataFrame, split: SheetSplit, customers: DataFrame, keep_earlier: bool = False
+) -> None:
+    """Write the tables of the good tabs, the `quarantine` of the others, and the run ledger."""
+    write = run.append if keep_earlier else run.replace
+    write("quarantine", failed_tabs(tabs))
+    closing = Closing(split, customers, store_details(run, split, keep_earlier))
+    write(RUN_LEDGER, closing.report(tabs))
+    for name, table in closing.tables().items():
+        write(name, table)
+
+
+def closed_tabs(results: ResultFolder) -> DataFrame:
+    """The status and figures of each tab in a folder's run ledger; a whole file has month 0."""
+    month = or_zero("month").alias("sheet_month")
+    return results.read(RUN_LEDGER).select("file_id", month, "status", *CLOSING_FIGURES)
+
+
+def failed_tabs(tabs: DataFrame) -> DataFrame:
+    """The rated tabs and files that cannot be closed, and why."""
+    return tabs.where(F.col("status") != OK).select("file_name", *FILE_SHEET, "status", "reason")

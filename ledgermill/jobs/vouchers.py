@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.lines import is_sale
+from ledgermill.functions.money import as_total, or_zero
 from ledgermill.operators.closing import sheet_voucher_lines
 from ledgermill.operators.ledgers import party_totals, rank_by_gross
 from ledgermill.operators.matching import with_code
 from ledgermill.operators.ordering import number_rows
+from ledgermill.operators.reuploads import compare_reuploads
 from ledgermill.operators.sheets import SheetSplit
-from ledgermill.operators.uploads import DEFAULT_VOUCHER_NO, rate_uploads
+from ledgermill.operators.uploads import DEFAULT_VOUCHER_NO, as_requests, rate_uploads
 from ledgermill.operators.voucher_template import (
     CLOSING_STYLE,
     STANDALONE_STYLE,
@@ -27,7 +29,7 @@ from ledgermill.operators.vouchers import (
 )
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import AMOUNTS, COMPANY_MONTH, OK, UPLOADED_SHEET
+from ledgermill.vocabulary import AMOUNTS, COMPANY_MONTH, OK, RECEIVABLE, UPLOADED_SHEET
 
 
 def book_uploads(
@@ -41,8 +43,33 @@ def book_uploads(
         split = SheetSplit(sheet_rows, rated.where(is_ok))
         totals = party_totals(split.booked_lines().where(is_sale()), UPLOADED_SHEET)
         ranked = rank_by_gross(with_code(totals, customers), UPLOADED_SHEET, sized_by=sheet_rows)
-        lines = sheet_voucher_lines(split, materialize(ranked)).orderBy("upload_id", "row_no")
-        run.replace("vouchers", fill_template(lines, ["upload_id"], CLOSING_STYLE))
+        _write_by_upload(run, sheet_voucher_lines(split.outline, materialize(ranked)))
+
+
+def book_corrections(
+    uploads: DataFrame, sheet_rows: DataFrame, customers: DataFrame, results: ResultFolder
+) -> None:
+    """One voucher per re-upload that changed its month's sales, over just the differences.
+
+    A voucher that has been posted cannot be replaced. Together with its corrections it comes to
+    the figures of the latest upload. Reductions are negative amounts on their usual side.
+    """
+    upload = ["upload_id"]
+    with results.publish() as run:
+        sales = compare_reuploads(uploads, sheet_rows).where(F.col("ledger") == RECEIVABLE)
+        changes = materialize(
+            sales.select(
+                *upload,
+                "party_name",
+                as_total(or_zero("new_gross") - or_zero("old_gross")).alias("gross_total"),
+                F.col("net_change").alias("net_amount"),
+                F.col("tax_change").alias("tax_amount"),
+                F.lit(0).alias("invoice_count"),
+            )
+        )
+        corrected = as_requests(uploads).join(changes.select(upload).distinct(), upload)
+        ranked = rank_by_gross(with_code(changes, customers), upload, sized_by=changes)
+        _write_by_upload(run, sheet_voucher_lines(corrected, materialize(ranked), upload))
 
 
 def book_stored_details(
@@ -76,6 +103,11 @@ def book_receivable_lists(
         _write_by_month(run, debits, with_head(lines, voucher_no, voucher_date), STANDALONE_STYLE)
 
 
+def _write_by_upload(run: Run, lines: DataFrame) -> None:
+    in_order = lines.orderBy("upload_id", "row_no")
+    run.replace("vouchers", fill_template(in_order, ["upload_id"], CLOSING_STYLE))
+
+
 def _write_by_month(run: Run, debits: DataFrame, lines: DataFrame, style: dict[str, str]) -> None:
     """Write monthly vouchers with their `voucher_totals` and `unmatched_customers`."""
     unmatched = debits.where(F.col("customer_code").isNull()).select(

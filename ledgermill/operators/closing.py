@@ -1,5 +1,7 @@
 """Closing monthly sheets: details, ledgers, voucher and unmatched customers from one split."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ledgermill.operators.sheets import SheetSplit
 from ledgermill.operators.voucher_template import CLOSING_STYLE, fill_template
 from ledgermill.operators.vouchers import line_summary, post_receivables
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import AMOUNTS, PAYABLE, RECEIVABLE
+from ledgermill.vocabulary import AMOUNTS, PAYABLE, RECEIVABLE, UPLOADED_SHEET
 
 CLOSING_FIGURES = (
     "line_count",
@@ -24,14 +26,16 @@ CLOSING_FIGURES = (
 )
 
 
-def sheet_voucher_lines(split: SheetSplit, receivables: DataFrame) -> DataFrame:
+def sheet_voucher_lines(
+    sheets: DataFrame, receivables: DataFrame, key: Sequence[str] = UPLOADED_SHEET
+) -> DataFrame:
     """The voucher lines of each sheet, from its ranked receivables with their customer codes.
 
-    The split's outline has to give each sheet a `month`, a `voucher_no` and a `voucher_date`.
+    Beside its `key`, each of the `sheets` needs a `month`, a `voucher_no` and a `voucher_date`.
     """
-    heads = split.outline.select(*split.sheet, "month", "voucher_no", "voucher_date")
+    heads = sheets.select(*key, "month", "voucher_no", "voucher_date")
     debits = receivables.withColumnRenamed("gross_rank", "row_no")
-    lines = lookup(post_receivables(debits, heads.select(*split.sheet)), heads, split.sheet)
+    lines = lookup(post_receivables(debits, heads.select(*key)), heads, key)
     return lines.select("*", line_summary(F.col("month")))
 
 
@@ -70,7 +74,7 @@ class Closing:
 
     def vouchers(self) -> DataFrame:
         """The voucher lines in the import template."""
-        lines = sheet_voucher_lines(self.split, self.receivables())
+        lines = sheet_voucher_lines(self.split.outline, self.receivables(), self.split.sheet)
         return fill_template(lines, self.split.sheet, CLOSING_STYLE)
 
     def unmatched_customers(self) -> DataFrame:

@@ -156,6 +156,40 @@ def outlying_amounts(invoice_lines: DataFrame) -> DataFrame:
     )
 
 
+def match_credit_notes(invoice_lines: DataFrame) -> DataFrame:
+    """Each credit note with the invoice that it cancels; null if there is none.
+
+    That is the party's latest earlier invoice of the same type and amount that is not cancelled
+    yet. Invoices and credit notes thus nest like brackets, and the two of a pair follow each other
+    among the lines at their `depth`.
+    """
+    gross, order = F.col("gross_total"), ["acct_month", "line_id"]
+    same_amount = [*INVOICE_SERIES, "party_name", "amount"]
+    lines = invoice_lines.where(is_line()).withColumn("amount", F.abs(gross))
+    credited = lines.where(gross < 0).select(*same_amount).distinct()
+    involved = materialize(
+        lookup(lines, credited, same_amount, "left_semi").select(*same_amount, *order, gross)
+    )
+    nested = materialize(
+        OrderedGroups.of(involved, same_amount, order, sized_by=involved)
+        .running_sum("open_invoices", F.signum(gross).cast("int"))
+        .rows.withColumn("depth", F.col("open_invoices") + (gross < 0).cast("int"))
+    )
+    return (
+        OrderedGroups.of(nested, [*same_amount, "depth"], order, sized_by=nested)
+        .running_max("invoice", F.when(gross > 0, F.struct(*order)))
+        .rows.where(gross < 0)
+        .select(
+            "line_id",
+            *STORED_SECTION,
+            "party_name",
+            gross,
+            F.col("invoice.line_id").alias("invoice_line_id"),
+            F.col("invoice.acct_month").alias("invoice_month"),
+        )
+    )
+
+
 def _with_ranges(lines: DataFrame) -> DataFrame:
     """Add the `ranges` typed in `invoice_no`; null unless all of it is readable."""
     typed = lines.withColumn("ranges", typed_ranges(F.col("invoice_no")))

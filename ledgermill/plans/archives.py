@@ -10,7 +10,7 @@ from ledgermill.operators.archive_history import entry_versions
 from ledgermill.operators.ordering import number_rows
 from ledgermill.sources.archives import published_entries, read_archives
 from ledgermill.sources.files import describe_files
-from ledgermill.sources.import_files import read_import_folder, unpack_imports
+from ledgermill.sources.import_files import open_import_files, unpack_imports
 from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.tables import read_table, read_tables
 from ledgermill.vocabulary import (
@@ -32,7 +32,7 @@ def import_file_read(
 ) -> DataFrame:
     """Read import files into trimmed records; `party_kind` tells what a `files_dir` holds."""
     results = ResultFolder.at(spark, output_dir)
-    jobs.stage_import_files(_import_files(spark, data_dir, files_dir, party_kind), results)
+    jobs.stage_import_files(open_import_files(spark, data_dir, files_dir, party_kind), results)
     return results.read("records")
 
 
@@ -53,7 +53,7 @@ def supplier_file_import(
 def import_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What importing each file would do, or why it is refused."""
     imports = unpack_imports(read_table(spark, data_dir, "import_files"))
-    return jobs.report_imports(imports, read_archives(spark, data_dir))
+    return jobs.report_imports(imports, read_archives(spark, data_dir)).drop("received_at")
 
 
 def archive_bulk_upsert(
@@ -143,17 +143,9 @@ def _import_kind(
     spark: SparkSession, data_dir: str, output_dir: str | None, files_dir: str | None, kind: str
 ) -> DataFrame:
     results, is_kind = ResultFolder.at(spark, output_dir), F.col("party_kind") == kind
-    files = _import_files(spark, data_dir, files_dir, kind).where(is_kind)
+    files = open_import_files(spark, data_dir, files_dir, kind).where(is_kind)
     jobs.import_files(files, read_archives(spark, data_dir), results)
     original_id = F.when(F.col("is_original"), F.col("entry_id")).alias("entry_id")
     entries = published_entries(results).where(is_kind)
     last_import = archives.last_source("last_import_id")
     return entries.select(*ARCHIVE_HEADINGS[kind], original_id, last_import)
-
-
-def _import_files(
-    spark: SparkSession, data_dir: str, files_dir: str | None, kind: str
-) -> DataFrame:
-    if files_dir:
-        return read_import_folder(spark, files_dir, kind)
-    return read_table(spark, data_dir, "import_files")

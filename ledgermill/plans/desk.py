@@ -1,13 +1,13 @@
-"""A clerk's everyday requests: one entry, one search, one upload's files."""
+"""A clerk's everyday requests: one entry, one search, one table, one upload's files."""
 
-from datetime import datetime
+from datetime import date, datetime
 from time import time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.jobs.archives import apply_edits
-from ledgermill.jobs.result_files import files_of_upload
+from ledgermill.jobs.result_files import files_made_from, voucher_workbook
 from ledgermill.operators.archives import search_entries
 from ledgermill.sources.archives import read_archives
 from ledgermill.sources.files import describe_files, save_files
@@ -54,17 +54,32 @@ def delete_entry(
     return _apply_now(spark, archive_dir, (party_kind, "delete", party_code, None, None, None))
 
 
+def show_table(spark: SparkSession, results_dir: str, table: str, where: str = "true") -> DataFrame:
+    """A table that some job published, or the rows of it that meet a SQL condition."""
+    return ResultFolder(spark, results_dir).read(table).where(where)
+
+
 def list_result_files(spark: SparkSession, results_dir: str) -> DataFrame:
-    """The files that `close_result_files` wrote and their sizes, the highest upload id first."""
+    """The xlsx result files in a folder with their sizes, the highest upload or file id first."""
     files = ResultFolder(spark, results_dir).read("result_files")
-    return describe_files(files, "upload_id").orderBy(F.desc("upload_id"), "file_name")
+    return describe_files(files, "source_id").orderBy(F.desc("source_id"), "file_name")
 
 
 def fetch_result_files(
-    spark: SparkSession, results_dir: str, upload_id: int, destination: str
+    spark: SparkSession, results_dir: str, source_id: int, destination: str
+) -> DataFrame:
+    """Copy the xlsx result files of one upload or workbook into a folder."""
+    return save_files(files_made_from(ResultFolder(spark, results_dir), source_id), destination)
+
+
+def fetch_voucher(
+    spark: SparkSession, results_dir: str, company_id: int, acct_month: date, destination: str
 ) -> DataFrame:
-    """Copy the xlsx files that `close_result_files` wrote for one upload into a folder."""
-    return save_files(files_of_upload(ResultFolder(spark, results_dir), upload_id), destination)
+    """Save one voucher of `receivable_voucher` or `standalone_voucher` as xlsx in a folder."""
+    is_month = F.col("acct_month") == acct_month.replace(day=1)
+    vouchers = ResultFolder(spark, results_dir).read("vouchers")
+    voucher = vouchers.where(is_month & (F.col("company_id") == company_id))
+    return save_files(voucher_workbook(voucher), destination)
 
 
 def fetch_archive_files(spark: SparkSession, results_dir: str, destination: str) -> DataFrame:

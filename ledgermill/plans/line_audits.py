@@ -39,3 +39,8 @@ def tax_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales amounts that look as if their decimal point had slipped."""
     return line_audits.outlying_amounts(read_table(spark, data_dir, "invoice_lines"))
+
+
+def credit_note_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice that each credit note cancels, which shows the notes that cancel none."""
+    return line_audits.match_credit_notes(read_table(spark, data_dir, "invoice_lines"))

@@ -127,3 +127,23 @@ SELECT line_id, company_id, party_name, gross_total, median_gross, group_lines,
 FROM positive JOIN medians USING (company_id, party_name)
 WHERE greatest(gross_total, median_gross) >= 10 * least(gross_total, median_gross)::DECIMAL(28, 2)
 """
+
+# The invoice is the nearest one from which the amounts up to the credit note come to nothing.
+CREDIT_NOTE_MATCHES = f"""
+WITH {STORED_LINES},
+running AS (
+    SELECT *, abs(gross_total) AS amount, row_number() OVER so_far AS turn,
+           sum(gross_total) OVER so_far AS balance
+    FROM lines WINDOW so_far AS (
+        PARTITION BY company_id, invoice_type, party_name, abs(gross_total)
+        ORDER BY acct_month, line_id
+    )
+)
+SELECT n.line_id, n.company_id, n.acct_month, n.invoice_type, n.party_name, n.gross_total,
+       arg_max(i.line_id, i.turn) AS invoice_line_id, max(i.acct_month) AS invoice_month
+FROM running n LEFT JOIN running i
+  ON i.company_id = n.company_id AND i.invoice_type = n.invoice_type
+ AND i.party_name = n.party_name AND i.gross_total = n.amount
+ AND i.turn < n.turn AND i.balance - i.gross_total = n.balance
+WHERE n.gross_total < 0 GROUP BY ALL
+"""

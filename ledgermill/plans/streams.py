@@ -1,20 +1,25 @@
-"""Streams over a table's folder. Run again with the same `output_dir`, each takes up new files."""
+"""Streams over a drop folder. Run again with the same `output_dir`, each takes up new files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.jobs.month_end import closed_tabs
 from ledgermill.operators.archives import last_source
 from ledgermill.operators.closing import CLOSING_FIGURES
 from ledgermill.sources.archives import published_entries, read_archives, read_customers
+from ledgermill.sources.import_files import open_import_files
 from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.tables import read_table, stream_table
+from ledgermill.sources.workbooks import open_workbook_files
 from ledgermill.streaming import archives, closing, invoice_lines
 from ledgermill.vocabulary import (
     AMOUNTS,
     ARCHIVE_ENTRY,
     COMPANY_MONTH,
+    CUSTOMER,
     NAME_FIELDS,
     UPLOAD_PERIOD,
+    PartyKind,
 )
 
 
@@ -33,6 +38,19 @@ def upload_stream_close(
     return periods.select(*UPLOAD_PERIOD, "upload_id", ok_uploads, *figures)
 
 
+def workbook_stream_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    files_dir: str | None = None,
+) -> DataFrame:
+    """Close xlsx workbooks as they arrive; return the status and figures of every month tab."""
+    files = open_workbook_files(spark, data_dir, files_dir, as_stream=True)
+    feed = closing.close_arriving_workbooks(files, lambda: read_customers(spark, data_dir))
+    return closed_tabs(feed.run(ResultFolder.at(spark, output_dir), interval))
+
+
 def sheet_stream_ledgers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -52,6 +70,21 @@ def archive_import_stream(
     return entries.select(*ARCHIVE_ENTRY, *NAME_FIELDS, last_source("last_batch_id"))
 
 
+def import_file_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    files_dir: str | None = None,
+    party_kind: PartyKind = CUSTOMER,
+) -> DataFrame:
+    """Merge CSV and xlsx files into the archives as they arrive; return the entries."""
+    files = open_import_files(spark, data_dir, files_dir, party_kind, as_stream=True)
+    feed = archives.follow_import_files(files, read_archives(spark, data_dir))
+    entries = published_entries(feed.run(ResultFolder.at(spark, output_dir), interval))
+    return entries.select(*ARCHIVE_ENTRY, *NAME_FIELDS, last_source("last_import_id"))
+
+
 def archive_edit_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

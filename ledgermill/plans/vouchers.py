@@ -4,7 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.jobs.vouchers import book_receivable_lists, book_stored_details, book_uploads
+from ledgermill.jobs.vouchers import (
+    book_corrections,
+    book_receivable_lists,
+    book_stored_details,
+    book_uploads,
+)
 from ledgermill.operators import vouchers
 from ledgermill.operators.uploads import DEFAULT_VOUCHER_NO
 from ledgermill.operators.voucher_template import CLOSING_STYLE, fill_template, read_template
@@ -13,6 +18,7 @@ from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.tables import read_table, read_tables
 from ledgermill.vocabulary import COMPANY_MONTH
 
+_UPLOAD_LINE = ("upload_id", "row_no", "voucher_no", "voucher_date", "summary", "account_code")
 _POSTING = ("debit", "credit", "customer_code")
 
 
@@ -26,8 +32,20 @@ def month_end_vouchers(
     results = ResultFolder.at(spark, output_dir)
     uploads, sheet_rows = read_tables(spark, data_dir, "uploads", "sheet_rows")
     book_uploads(uploads, sheet_rows, read_customers(spark, archive_dir or data_dir), results)
-    head = ["upload_id", "row_no", "voucher_no", "voucher_date", "summary", "account_code"]
-    return read_template(results.read("vouchers")).select(*head, *_POSTING, "attachments")
+    return read_template(results.read("vouchers")).select(*_UPLOAD_LINE, *_POSTING, "attachments")
+
+
+def correction_vouchers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Write the vouchers that adjust the books to each re-upload, and return their lines."""
+    results = ResultFolder.at(spark, output_dir)
+    uploads, sheet_rows = read_tables(spark, data_dir, "uploads", "sheet_rows")
+    book_corrections(uploads, sheet_rows, read_customers(spark, archive_dir or data_dir), results)
+    return read_template(results.read("vouchers")).select(*_UPLOAD_LINE, *_POSTING)
 
 
 def receivable_voucher(

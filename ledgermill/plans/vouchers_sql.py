@@ -1,5 +1,6 @@
 """DuckDB statements of the queries in `vouchers`."""
 
+from ledgermill.plans.closing_sql import REUPLOAD_DIFFERENCES
 from ledgermill.plans.common_sql import (
     AMOUNT_SUMS,
     ARCHIVES,
@@ -50,6 +51,19 @@ SELECT upload_id, row_no, coalesce(voucher_no, 1) AS voucher_no, uploaded_at::DA
 FROM entries JOIN good_uploads USING (upload_id)
 """
 
+CORRECTION_VOUCHERS = f"""
+WITH debits AS (
+    SELECT upload_id, party_name, coalesce(new_gross, 0) - coalesce(old_gross, 0) AS gross_total,
+           net_change AS net_amount, tax_change AS tax_amount, 0 AS invoice_count
+    FROM ({REUPLOAD_DIFFERENCES}) WHERE ledger = 'receivable'
+),
+{_entries("debits", "debits", "upload_id")}
+SELECT upload_id, row_no, coalesce(voucher_no, 1) AS voucher_no, uploaded_at::DATE AS voucher_date,
+       req_month || '月' || title AS summary, account_code, nullif(debit, 0) AS debit,
+       nullif(credit, 0) AS credit, customer_code
+FROM entries JOIN uploads USING (upload_id)
+"""
+
 RECEIVABLE_VOUCHER = f"""
 WITH {_MONTHLY_ENTRIES}
 SELECT company_id, acct_month, row_no, {_MONTH_LABEL} || title AS summary, account_code,

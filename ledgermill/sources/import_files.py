@@ -13,6 +13,7 @@ from ledgermill.functions.text import empty_to_null, or_empty, translate_word
 from ledgermill.operators.archives import clean_records
 from ledgermill.sources.files import read_folder, unpack_files
 from ledgermill.sources.scratch import materialize
+from ledgermill.sources.tables import read_table, stream_table
 from ledgermill.sources.xlsx import Workbook
 from ledgermill.vocabulary import ARCHIVE_HEADINGS, NAME_FIELDS, OK, REQUIRED_FIELDS
 
@@ -28,11 +29,16 @@ class UnpackedImports:
     records: DataFrame
 
 
-def read_import_folder(spark: SparkSession, folder: str, party_kind: str) -> DataFrame:
-    """A folder of files for one archive, for use in place of the table `import_files`."""
-    if party_kind not in ARCHIVE_HEADINGS:
-        raise ValueError(f"the kind must be one of {list(ARCHIVE_HEADINGS)}, not {party_kind}")
-    return read_folder(spark, folder, "import_id").withColumn("party_kind", F.lit(party_kind))
+def open_import_files(
+    spark: SparkSession, data_dir: str, files_dir: str | None, kind: str, as_stream: bool = False
+) -> DataFrame:
+    """The files in `files_dir`, all for one `kind` of party, or else the table `import_files`."""
+    if kind not in ARCHIVE_HEADINGS:
+        raise ValueError(f"the kind must be one of {list(ARCHIVE_HEADINGS)}, not {kind}")
+    if files_dir:
+        files = read_folder(spark, files_dir, "import_id", as_stream)
+        return files.withColumn("party_kind", F.lit(kind))
+    return (stream_table if as_stream else read_table)(spark, data_dir, "import_files")
 
 
 def unpack_imports(files: DataFrame) -> UnpackedImports:
@@ -58,7 +64,7 @@ def unpack_imports(files: DataFrame) -> UnpackedImports:
         .otherwise(OK)
     )
     verdicts = unpacked.where("position = 0 or problem is not null").select(
-        *IMPORT_FILE, status.alias("status"), "missing_columns", "problem"
+        *carried, status.alias("status"), "missing_columns", "problem"
     )
     accepted = unpacked.where((F.col("position") > 0) & (status == OK))
     records = clean_records(accepted.drop("problem", "missing_columns"), "import_id", "position")

@@ -1,6 +1,7 @@
 """The input tables. A data folder holds each as `NAME.parquet`, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgermill.sources.filesystem import SharedPath
 
@@ -58,10 +59,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema."""
-    path = table_path(data_dir, name)
-    if not SharedPath(spark, path).exists():
-        raise FileNotFoundError(f"the table {name} is missing: there is nothing at {path}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(_existing_path(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,14 +67,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches of bounded size."""
+    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream: its present files, then any that are dropped into its folder."""
-    path = table_path(data_dir, name)
+    path = _existing_path(spark, data_dir, name)
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so the file is named as a pattern.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return stream_reader(spark).schema(SCHEMAS[name]).parquet(path)
+
+
+def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = table_path(data_dir, name)
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"the table {name} is missing: there is nothing at {path}")
+    return path

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.sources.files import read_folder, unpack_files
 from ledgermill.sources.scratch import materialize
-from ledgermill.sources.tables import CELLS
+from ledgermill.sources.tables import CELLS, read_table, stream_table
 from ledgermill.sources.xlsx import Workbook
 
 FILE_SHEET = ("file_id", "sheet_name")
@@ -22,9 +22,13 @@ class UnpackedWorkbooks:
     unreadable: DataFrame
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of workbooks, for use in place of the table `workbook_files`."""
-    return read_folder(spark, folder, "file_id")
+def open_workbook_files(
+    spark: SparkSession, data_dir: str, files_dir: str | None, as_stream: bool = False
+) -> DataFrame:
+    """The workbooks in `files_dir` or, without one, the data folder's table `workbook_files`."""
+    if files_dir:
+        return read_folder(spark, files_dir, "file_id", as_stream)
+    return (stream_table if as_stream else read_table)(spark, data_dir, "workbook_files")
 
 
 def unpack_workbooks(files: DataFrame) -> UnpackedWorkbooks:

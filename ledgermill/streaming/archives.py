@@ -6,7 +6,7 @@ the result does not depend on the order in which changes arrive.
 
 from pyspark.sql import DataFrame
 
-from ledgermill.jobs.archives import merge_changes, merge_import_rows
+from ledgermill.jobs.archives import merge_changes, merge_import_files, merge_import_rows
 from ledgermill.operators.archives import edits_as_changes
 from ledgermill.streaming.publishing import Feed
 
@@ -16,6 +16,11 @@ def follow_imports(import_rows: DataFrame, opening: DataFrame) -> Feed:
     return Feed("imports", import_rows, lambda run, rows: merge_import_rows(run, opening, rows))
 
 
+def follow_import_files(files: DataFrame, opening: DataFrame) -> Feed:
+    """Upsert arriving CSV and xlsx files, and report on each."""
+    return Feed("import_files", files, lambda run, new: merge_import_files(run, opening, new))
+
+
 def follow_edits(edits: DataFrame, opening: DataFrame) -> Feed:
     """Apply arriving saves and deletes."""
     changes = edits_as_changes(edits)

@@ -1,9 +1,15 @@
-"""Closing months as uploads and raw sheet rows arrive."""
+"""Closing months as uploads, workbooks and raw sheet rows arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.jobs.month_end import RUN_LEDGER, record_runs, split_open_uploads
+from ledgermill.jobs.month_end import (
+    RUN_LEDGER,
+    record_runs,
+    split_open_uploads,
+    split_workbooks,
+    store_closed_tabs,
+)
 from ledgermill.operators.closing import Closing
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.ledgers import both_ledgers
@@ -43,6 +49,15 @@ def close_arriving_uploads(
     return Feed("uploads", uploads, write_batch)
 
 
+def close_arriving_workbooks(files: DataFrame, customers: TableAtRest) -> Feed:
+    """Close the month tabs of each xlsx file, adding to the tables of the files before it."""
+
+    def write_batch(run: Run, arrived: DataFrame) -> None:
+        store_closed_tabs(run, *split_workbooks(arrived), customers(), keep_earlier=True)
+
+    return Feed("workbooks", files, write_batch)
+
+
 def follow_sheet_rows(sheet_rows: DataFrame) -> Feed:
     """Keep the `ledgers` of every sheet current while its rows arrive in any order.
 

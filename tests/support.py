@@ -10,6 +10,7 @@ import pytest
 
 from ledgermill.sources.filesystem import SharedPath
 from ledgermill.sources.tables import SCHEMAS, table_path
+from ledgermill.sources.xlsx import Workbook
 
 
 def rows_of(frame, *columns):
@@ -22,6 +23,15 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def read_tabs(path):
+    """The cell texts of an xlsx file, by tab and row."""
+    opened = Workbook(path.read_bytes())
+    return {
+        tab: [[cell and cell[0] for cell in cells] for _, cells in opened.rows(tab)]
+        for tab in opened.tabs
+    }
+
+
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as database:

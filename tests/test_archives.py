@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgermill.plans import archives, archives_sql, desk, vouchers
+from ledgermill.plans import archives, archives_sql, desk, streams, vouchers
 from ledgermill.sources.archives import read_archives, read_customers
 from tests.books import Books, entry, received_file, stored_line, stored_rows
 from tests.support import assert_agrees, rows_of, stopped_before_publishing
@@ -102,7 +102,20 @@ def test_the_last_record_wins_and_new_codes_queue_up(spark, office, results):
         assert rows_of(archives.customer_file_import(spark, office.path, results.path)) == expected
         assert insertion_order(spark, results) == ["001", "002", "z", "1", "9"]
     counts = rows_of(results.read("import_report").where("import_id = 2"), "imported", "updated")
-    assert counts == [(0, 3), (2, 1)]
+    assert counts == [(2, 1)]
+
+
+def test_streamed_files_end_like_one_import_whatever_their_order(spark, office, results, tmp_path):
+    archives.customer_file_import(spark, office.path, results.path)
+    archives.supplier_file_import(spark, office.path, results.path)
+    inbox = Books(tmp_path / "inbox")
+    for table in ("customer_archive", "supplier_archive"):
+        inbox.add(table, stored_rows(office.path, table))
+    for delivery in (FILES[:1], FILES):
+        inbox.add("import_files", delivery)
+        streamed = streams.import_file_stream(spark, inbox.path, inbox.path)
+    assert rows_of(streamed, *FIELDS) == rows_of(read_archives(spark, results.path), *FIELDS)
+    assert desk.show_table(spark, inbox.path, "import_report").count() == len(FILES)
 
 
 def test_a_stopped_import_leaves_the_old_archive(spark, office, results):

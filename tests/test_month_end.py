@@ -1,5 +1,6 @@
 """The closing, splitting and voucher jobs: what they write, and how they restart."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -23,8 +24,9 @@ from tests.books import (
     typed_line,
     upload,
 )
-from tests.support import assert_agrees, rows_of, stopped_before_publishing
+from tests.support import assert_agrees, read_tabs, rows_of, stopped_before_publishing
 
+POSTING = ("account_code", "customer_code", "debit", "credit")
 AWKWARD_REMARK = ' <a & "b">\r\n\x01_x000D_ '
 
 
@@ -40,14 +42,6 @@ def april(books):
     return books.add("customer_archive", [entry(1, "007", "甲公司", "甲")])
 
 
-def read_tabs(path):
-    opened = Workbook(path.read_bytes())
-    return {
-        tab: [[cell and cell[0] for cell in cells] for _, cells in opened.rows(tab)]
-        for tab in opened.tabs
-    }
-
-
 def test_a_close_writes_every_table(spark, april, results):
     assert rows_of(closing.month_end_close(spark, april.path, results.path)) == [
         (1, "ok", 4, 2, 1, 1, Decimal("508.50"), Decimal("508.50")),
@@ -114,6 +108,7 @@ def test_refused_uploads_are_quarantined(spark, april, results):
 
 
 def test_one_uploads_result_files_can_be_fetched_and_opened(spark, april, results, tmp_path):
+    closing.close_result_files(spark, april.path, results.path)
     april.add("uploads", [upload(4)]).add("sheet_rows", sheet(4, month_grid()))
     listed = closing.close_result_files(spark, april.path, results.path)
     assert listed.select("location").distinct().count() == listed.count()
@@ -144,7 +139,7 @@ def test_one_uploads_result_files_can_be_fetched_and_opened(spark, april, result
 
     assert [len(rows) for rows in fetch(4)["4月发票明细.xlsx"].values()] == [2, 2, 1, 1]
     history = desk.list_result_files(spark, results.path).collect()
-    assert [file.upload_id for file in history] == [4, 4, 1, 1, 1]
+    assert [file.source_id for file in history] == [4, 4, 1, 1, 1]
 
 
 def test_long_tables_continue_in_further_volumes(spark, odd_dir, results, monkeypatch):
@@ -218,7 +213,7 @@ def test_missing_details_are_named(spark, tmp_path):
         ledgers.party_ledgers_rebuild(spark, tmp_path)
 
 
-def test_a_standalone_voucher_shows_names_and_zeros(spark, books, results):
+def test_a_standalone_voucher_shows_names_and_zeros(spark, books, results, tmp_path):
     listed = [stored_line(0, "小", 10, row_id=1), stored_line(0, "大", row_id=5, tax_amount=None)]
     books.add("receivable_rows", listed)
     vouchers.standalone_voucher(
@@ -230,6 +225,34 @@ def test_a_standalone_voucher_shows_names_and_zeros(spark, books, results):
     assert [row.party_name for row in results.read("unmatched_customers").collect()] == ["大", "小"]
     assert rows_of(results.read("voucher_totals"), "difference", "balanced") == [(13, False)]
 
+    desk.fetch_voucher(spark, results.path, 1, APRIL, tmp_path)
+    headings, *lines = read_tabs(tmp_path / "4月应收凭证分录.xlsx")["Sheet1"]
+    assert [line[headings.index("借方金额")] for line in lines] == ["11.30", "113.00", "0.00", "0.00"]
+
+
+def test_a_voucher_and_its_corrections_come_to_the_latest_upload(spark, books):
+    versions = [
+        month_grid([typed_line("甲"), typed_line("乙", 200)]),
+        month_grid([typed_line("甲", 400)], [typed_line("丙")]),
+        month_grid([typed_line("丙"), typed_line("甲", 400)], purchases=[typed_line("丁")]),
+        month_grid([typed_line("甲", 300), typed_line("丙")]),
+    ]
+    for upload_id, grid in enumerate(versions, start=1):
+        books.add("uploads", [upload(upload_id)]).add("sheet_rows", sheet(upload_id, grid))
+    books.add("customer_archive", [entry(n, f"0{n}", name) for n, name in enumerate("甲乙丙")])
+
+    def balances(lines):
+        totals = Counter()
+        for *account, debit, credit in rows_of(lines, *POSTING):
+            totals[tuple(account)] += (debit or 0) - (credit or 0)
+        return totals
+
+    monthly = vouchers.month_end_vouchers(spark, books.path).drop("attachments")
+    corrections = vouchers.correction_vouchers(spark, books.path)
+    assert set(rows_of(corrections, "upload_id")) == {(2,), (4,)}
+    booked = monthly.where("upload_id = 1").union(corrections)
+    assert balances(booked) == balances(monthly.where("upload_id = 4"))
+
 
 def test_written_vouchers_total_as_the_balance_check_says(spark, odd_dir, results):
     vouchers.receivable_voucher(spark, odd_dir, results.path)
