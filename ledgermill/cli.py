@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Literal, get_args, get_origin
@@ -82,6 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     plan, save_as = options.pop("plan"), options.pop("save_as")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ledgermill").setLevel(logging.INFO)
     try:
         result = plan(build_session(), **options)
     except (FileExistsError, FileNotFoundError, ValueError) as error:

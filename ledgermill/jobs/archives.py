@@ -14,6 +14,7 @@ from ledgermill.operators.archives import (
     clean_import_rows,
     count_imports,
     edits_as_changes,
+    flag_superseded,
     is_valid_record,
     live_entries,
     opening_state,
@@ -67,12 +68,20 @@ def import_rows(rows: DataFrame, opening: DataFrame, results: ResultFolder) -> N
 
 
 def apply_edits(edits: DataFrame, opening: DataFrame, results: ResultFolder) -> None:
-    """Apply the saves and deletes not applied before, and log what each did in `edit_outcomes`."""
+    """Apply the saves and deletes not applied before, and log what each did in `edit_outcomes`.
+
+    An edit is 'superseded' if an earlier run has already made a newer change to its entry.
+    """
     with results.publish() as run:
+        state = _stored_state(results, opening)
         if results.has("edit_outcomes"):
-            edits = materialize(edits.join(results.read("edit_outcomes"), "edit_id", "left_anti"))
-        before = live_entries(_stored_state(results, opening))
-        run.append("edit_outcomes", edit_outcomes(before, edits))
+            edits = edits.join(results.read("edit_outcomes"), "edit_id", "left_anti")
+        if results.has(ARCHIVE_TABLE):
+            checked = materialize(flag_superseded(edits, state))
+            late = checked.where("superseded").select("edit_id", *ARCHIVE_ENTRY).distinct()
+            run.append("edit_outcomes", late.withColumn("outcome", F.lit("superseded")))
+            edits = checked.where("not superseded")
+        run.append("edit_outcomes", edit_outcomes(live_entries(state), edits))
         merge_changes(run, opening, edits_as_changes(edits))
 
 

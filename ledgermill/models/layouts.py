@@ -10,18 +10,19 @@ layout that explains its cells best (naive Bayes).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.cells import (
-    cell_text,
-    has_summary_keyword,
-    heading_position,
-    parse_number,
-)
+from ledgermill.functions.cells import cell_text, has_summary_keyword, parse_number
 from ledgermill.functions.text import character_grams, clean_name, or_empty
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.ordering import OrderedGroups
-from ledgermill.operators.sheets import SheetSplit, is_header, is_splittable
+from ledgermill.operators.sheets import (
+    SheetSplit,
+    column_positions,
+    is_header,
+    is_splittable,
+    read_columns,
+)
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import AMOUNTS, LINE_HEADINGS, MEASURES
+from ledgermill.vocabulary import AMOUNTS, LINE_HEADINGS
 
 # A character pair gives a section away if it is in this share of the section's titles ...
 CLUE_COVERAGE = 0.5
@@ -55,11 +56,10 @@ def recover_lines(split: SheetSplit) -> DataFrame:
         )
         readable = readable.unionByName(guessed)
 
-    texts = {name: cell_text(F.col(f"positions.{name}")) for name in LINE_HEADINGS}
     name = F.col("party_name")
     return (
-        readable.where(~split.colour_rule.is_marked())
-        .withColumns(texts | {measure: parse_number(texts[measure]) for measure in MEASURES})
+        read_columns(readable.withColumn("texts", F.col("cells.v")))
+        .where(~split.colour_rule.is_marked())
         .where(name.isNotNull() & ~has_summary_keyword(name) & F.coalesce(*AMOUNTS).isNotNull())
         .select(*sheet, "row_idx", "invoice_type", *LINE_HEADINGS, "columns_from")
     )
@@ -135,7 +135,7 @@ def _find_titles(rows: DataFrame, clues: DataFrame, sheet: list[str]) -> DataFra
 
 
 def _place_in_tables(rows: DataFrame, sheet: list[str]) -> DataFrame:
-    """Rows of several texts with their section, their table's top row and its column positions."""
+    """Rows that hold a number, with their section, their table's top row and its `positions`."""
     row, texts = F.col("row_idx"), F.transform("cells.v", lambda text: clean_name(or_empty(text)))
     signs = rows.withColumns(
         {
@@ -155,13 +155,14 @@ def _place_in_tables(rows: DataFrame, sheet: list[str]) -> DataFrame:
     in_last_section = F.col("title").isNotNull() & F.col("next_title_row").isNull()
     has_ended = (in_last_section & (F.col("subtotal_row") > F.col("table_row"))).eqNullSafe(True)
     has_header = F.col("header.row_idx") == F.col("table_row")
-    return read.where((F.array_size(_used_texts()) > 1) & ~has_ended).select(
+    has_number = F.exists("cells.v", lambda text: parse_number(text).isNotNull())
+    return read.where(has_number & ~has_ended).select(
         *sheet,
         "row_idx",
         "cells",
         "table_row",
         F.col("title.title_of").alias("invoice_type"),
-        F.when(has_header, _positions(F.col("header.texts"))).alias("positions"),
+        F.when(has_header, column_positions("header.texts")).alias("positions"),
     )
 
 
@@ -179,15 +180,10 @@ def _likeliest_layouts(rows: DataFrame, weights: DataFrame, table: list[str]) ->
         .agg(F.struct(F.round(fit, 6), "headings").alias("fit"))
         .groupBy(*table)
         .agg(F.max("fit").alias("best"))
-        .select(*table, _positions(F.col("best.headings")).alias("positions"))
+        .select(*table, column_positions("best.headings").alias("positions"))
     )
 
 
-def _positions(headings: Column) -> Column:
-    positions = [heading_position(headings, LINE_HEADINGS[name]) for name in LINE_HEADINGS]
-    return F.struct(*[position.alias(name) for position, name in zip(positions, LINE_HEADINGS)])
-
-
 def _shape(text: Column) -> Column:
     """A text's kind and rough length, such as 'decimal 5' for '1234.50'."""
     kind = (

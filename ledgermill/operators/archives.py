@@ -111,10 +111,17 @@ def edits_as_changes(edits: DataFrame) -> DataFrame:
         or_empty("short_name").alias("short_name"),
         _for_customers(or_empty("parent_name")).alias("parent_name"),
         (F.col("edit_kind") == "delete").alias("is_deleted"),
-        version_of(F.col("edited_at"), F.col("edit_id"), F.lit(0)).alias("version"),
+        _edit_version().alias("version"),
     )
 
 
+def flag_superseded(edits: DataFrame, state: DataFrame) -> DataFrame:
+    """Add `superseded`: whether the state already holds a newer change to the edit's entry."""
+    versions = narrow_to_keys(state, edits, ARCHIVE_ENTRY).select(*ARCHIVE_ENTRY, "version")
+    superseded = (F.col("version") > _edit_version()).eqNullSafe(True).alias("superseded")
+    return lookup(edits, versions, ARCHIVE_ENTRY).select(*edits.columns, superseded)
+
+
 def version_of(time: Column, source_id: Column, position: Column) -> Column:
     """A value that sorts changes into the order in which they apply."""
     return F.struct(
@@ -224,6 +231,10 @@ def monthly_growth(records: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
+def _edit_version() -> Column:
+    return version_of(F.col("edited_at"), F.col("edit_id"), F.lit(0))
+
+
 def _for_customers(value: Column) -> Column:
     return F.when(F.col("party_kind") == CUSTOMER, value)
 

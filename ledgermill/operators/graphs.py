@@ -5,6 +5,7 @@ pass is written to the shared folder, and tells in the same job whether another
 No pass lists a node's neighbours or descendants, so hubs and deep chains cost no extra space.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,6 +15,8 @@ from ledgermill.functions.money import or_zero
 from ledgermill.operators.joins import lookup
 from ledgermill.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def climb_to_roots(links: DataFrame) -> DataFrame:
     """For each `node` that has a `parent`: its `root` and `depth`, both null if it meets a loop."""
@@ -149,6 +152,7 @@ def _repeat(
         )
         state = materialize(step(state).observe(progress, *counts))
         found = progress.get
+        logger.info("a pass of %s left %s", step.__qualname__, found)
         if found["moving"] == 0 and found["pending"] in (0, pending_before):
             return state
         pending_before = found["pending"]

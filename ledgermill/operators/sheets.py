@@ -49,6 +49,8 @@ def outline_sheets(rows: DataFrame, sheet: Sequence[str] = UPLOADED_SHEET) -> Da
     order, each section ends before the next one starts; the last ends before the first row that
     is absent, starts with an empty cell or is a subtotal. The status is NO_SECTIONS, NO_HEADER
     (some section has none in its first rows), NO_SALES_SECTION (one of the two is missing) or OK.
+
+    The lists gathered here hold a few values per block, and `row_idx` allows for 2**17 blocks.
     """
     starts = [F.min(F.col("starts")[index]) for index in range(len(SECTION_MARKERS))]
     stops = F.array_except(F.flatten(F.collect_list("stops")), F.collect_list("resumes_at"))
@@ -90,6 +92,25 @@ def is_named_line() -> Column:
     return (F.col("row_idx") <= F.col("end_row")) & name.isNotNull() & ~has_summary_keyword(name)
 
 
+def column_positions(headings: Column | str) -> Column:
+    """A struct with the position of each column of an invoice line under these headings."""
+    positions = {name: heading_position(headings, text) for name, text in LINE_HEADINGS.items()}
+    return F.struct(*[position.alias(name) for name, position in positions.items()])
+
+
+def read_columns(rows: DataFrame) -> DataFrame:
+    """Add the columns of an invoice line, taken from each row's `texts` at its `positions`.
+
+    A measure that is not a number is null, and its text is in `<measure>_reject`.
+    """
+    # Each step names its columns, so that no cell is fetched or parsed twice.
+    typed = {f"{name}_text": _text_at(F.col(f"positions.{name}")) for name in LINE_HEADINGS}
+    texts = {name: F.col(f"{name}_text") for name in LINE_HEADINGS}
+    numbers = {name: parse_number(texts[name]) for name in MEASURES}
+    rejects = {f"{name}_reject": F.when(F.isnull(name), texts[name]) for name in MEASURES}
+    return rows.withColumns(typed).withColumns(texts | numbers).withColumns(rejects).drop(*typed)
+
+
 def totals_row_texts() -> dict[str, Column]:
     """What the text columns show in the totals row that ends a section."""
     blanks = {name: F.lit("") for name in ("invoice_date", "invoice_no", "remark")}
@@ -125,22 +146,15 @@ class SheetSplit:
     def rows_below_headers(self) -> DataFrame:
         """Every row below a header, read under that header, down to the bottom of the sheet.
 
-        A measure that is not a number is null, and its text is in `<measure>_reject`. Cells under
-        any other heading are in the map `other_columns`.
+        Beside the columns of `read_columns`, the map `other_columns` has any other heading's cell.
         """
-        # Each step names its columns, so that no cell is fetched or parsed twice.
-        typed = {f"{name}_text": _text_at(F.col(f"{name}_at")) for name in LINE_HEADINGS}
-        texts = {name: F.col(f"{name}_text") for name in LINE_HEADINGS}
-        numbers = {name: parse_number(texts[name]) for name in MEASURES}
-        rejects = {f"{name}_reject": F.when(F.isnull(name), texts[name]) for name in MEASURES}
         others = F.map_from_arrays("other_headings", F.transform("others_at", _text_at))
-        read = self._rows_with_layout().withColumns(typed).withColumns(texts | numbers)
-        return read.withColumns(rejects).select(
+        return read_columns(self._rows_with_layout()).select(
             *self.sheet,
             "row_idx",
             "invoice_type",
             *LINE_HEADINGS,
-            *rejects,
+            *[f"{name}_reject" for name in MEASURES],
             others.alias("other_columns"),
             "fill",
             self.colour_rule.marks(F.col("fill")).alias("marked"),
@@ -184,7 +198,7 @@ class SheetSplit:
         others_at = F.transform(other_headings, lambda text: heading_position("headings", text))
         layouts = self.sections().select(
             *self.sheet,
-            F.explode("blocks").alias("block"),
+            "blocks",
             "invoice_type",
             "header_row",
             "end_row",
@@ -192,17 +206,15 @@ class SheetSplit:
             "headings",
             other_headings.alias("other_headings"),
             others_at.alias("others_at"),
-            *[
-                heading_position("headings", heading).alias(f"{name}_at")
-                for name, heading in LINE_HEADINGS.items()
-            ],
+            column_positions("headings").alias("positions"),
         )
+        per_block = layouts.withColumn("block", F.explode("blocks")).drop("blocks")
         row = F.col("row_idx")
         slim = {"block": _block(), "texts": F.col("cells.v"), "fill": self.colour_rule.fill()}
         return (
             self.rows.withColumns(slim)
             .select(*self.sheet, row, *slim)
-            .join(layouts, [*self.sheet, "block"])
+            .join(per_block, [*self.sheet, "block"])
             .where((row > F.col("header_row")) & (F.col("is_last") | (row <= F.col("end_row"))))
         )
 

@@ -8,6 +8,7 @@ whatever a stopped run left behind stays invisible. One job writes to a folder a
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -23,16 +24,19 @@ from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.sources.filesystem import SharedPath
 from ledgermill.sources.scratch import new_folder, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 CONCURRENT_WRITES = 6
 # This many pieces are merged into one, and as many merged ones again. A long-running stream thus
 # leaves few pieces to read, and rewrites each row only a few times.
 PIECES_PER_MERGE = 16
 
-# CSV as RFC 4180 has it, with padding and line breaks inside values left alone.
+# CSV as RFC 4180 has it: every value is quoted text, with its padding and line breaks left alone.
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
+        "quoteAll": True,
         "escape": '"',
         "multiLine": True,
         "lineSep": "\n",
@@ -69,6 +73,7 @@ class ResultFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._runs_seen = 0
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> "ResultFolder":
@@ -77,10 +82,15 @@ class ResultFolder:
 
     def listing(self) -> Listing:
         """The newest listing; an empty one if nothing has been published."""
-        newest = self._published("").last_child("*.json")
-        if newest is None:
-            return Listing()
-        content = json.loads(self._published(newest).read_bytes())
+        # A stream leaves a listing per batch, so the folder is searched once and then followed.
+        if not self._runs_seen:
+            newest = self._published("").last_child("*.json")
+            if newest is None:
+                return Listing()
+            self._runs_seen = int(newest.removesuffix(".json"))
+        while self._listing_file(self._runs_seen + 1).exists():
+            self._runs_seen += 1
+        content = json.loads(self._listing_file(self._runs_seen).read_bytes())
         tables = {name: Table(**table) for name, table in content.pop("tables").items()}
         return Listing(**content, tables=tables)
 
@@ -127,7 +137,8 @@ class ResultFolder:
             run.finish()
         draft = self._published(f"{run.id}.draft")
         draft.create(json.dumps(asdict(listing)).encode())
-        draft.rename(self._published(f"{listing.number:010d}.json"))
+        draft.rename(self._listing_file(listing.number))
+        logger.info("run %d published in %s: %s", listing.number, self.path, sorted(listing.tables))
 
     def _table(self, name: str) -> Table:
         tables = self.listing().tables
@@ -135,6 +146,9 @@ class ResultFolder:
             raise FileNotFoundError(f"{self.path} has no table {name}, only {sorted(tables)}")
         return tables[name]
 
+    def _listing_file(self, number: int) -> SharedPath:
+        return self._published(f"{number:010d}.json")
+
     def _published(self, file_name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_published/{file_name}")
 

@@ -160,6 +160,15 @@ def test_edits_are_reported_and_a_recreated_entry_goes_last(spark, office, resul
         assert " ".join(outcomes.values()) == "deleted added added updated updated not_found"
 
 
+def test_an_edit_that_comes_after_a_newer_one_is_reported_as_superseded(spark, office, results):
+    for delivery in ([edit(5, "delete", "001")], [edit(1, "save", "001"), edit(2, "save", "9")]):
+        office.add("archive_edits", delivery)
+        archives.archive_apply_edits(spark, office.path, results.path)
+    assert insertion_order(spark, results) == ["002", "9"]
+    outcomes = rows_of(results.read("edit_outcomes"), "edit_id", "outcome")
+    assert outcomes == [(1, "superseded"), (2, "added"), (5, "deleted")]
+
+
 @pytest.mark.usefixtures("scattered")
 def test_a_search_for_many_terms_finds_the_same(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("ledgermill.operators.archives.FEW_SEARCH_TERMS", 0)

@@ -49,7 +49,7 @@ def test_one_huge_group_is_cut_into_even_slices(spark):
 
 
 def test_only_groups_above_one_tasks_share_are_sliced(spark):
-    rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 = 0, null, id % 100)"))
+    rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 = 0, null, id % 1000)"))
     groups = OrderedGroups.of(rows, ["key"], ["id"], sized_by=rows)
     assert rows_of(groups.sliced, "key") == [(None,)] * 3000
     assert groups.whole.count() == 6000
