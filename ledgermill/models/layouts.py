@@ -45,7 +45,8 @@ def recover_lines(split: SheetSplit) -> DataFrame:
     rows = materialize(lookup(split.rows, failing, sheet, "left_semi"))
     titles = _find_titles(rows, learn_title_clues(split), sheet)
     titled = rows.join(titles, [*sheet, "row_idx"], "left")
-    placed = materialize(_place_in_tables(titled, sheet))
+    unmarked = _place_in_tables(titled, sheet).where(~split.colour_rule.is_marked())
+    placed = materialize(unmarked.withColumn("texts", F.col("cells.v")).drop("cells"))
 
     readable = placed.where("positions is not null").withColumn("columns_from", F.lit("header"))
     headless = placed.where("positions is null").drop("positions")
@@ -58,8 +59,7 @@ def recover_lines(split: SheetSplit) -> DataFrame:
 
     name = F.col("party_name")
     return (
-        read_columns(readable.withColumn("texts", F.col("cells.v")))
-        .where(~split.colour_rule.is_marked())
+        read_columns(readable)
         .where(name.isNotNull() & ~has_summary_keyword(name) & F.coalesce(*AMOUNTS).isNotNull())
         .select(*sheet, "row_idx", "invoice_type", *LINE_HEADINGS, "columns_from")
     )
@@ -168,7 +168,7 @@ def _place_in_tables(rows: DataFrame, sheet: list[str]) -> DataFrame:
 
 def _likeliest_layouts(rows: DataFrame, weights: DataFrame, table: list[str]) -> DataFrame:
     shapes = (
-        rows.select(*table, F.posexplode("cells.v").alias("position", "text"))
+        rows.select(*table, F.posexplode("texts").alias("position", "text"))
         .where(F.col("text") != "")
         .groupBy(*table, "position", _shape(F.col("text")).alias("shape"))
         .count()

@@ -25,12 +25,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop rows whose key is not in `wanted`, as far as that is possible without a shuffle.
 
-    This keeps a small run over a large table cheap: the range of the first key column reaches the
-    file scan, and the keys' hashes are broadcast if they are few. Other rows may remain.
+    This keeps a small run over a large table cheap: the range of each key column reaches the file
+    scan, and the keys' hashes are broadcast if they are few. Other rows may remain.
     """
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
-    in_range = rows.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
+    extremes = [F.struct(*map(extreme, key)) for extreme in (F.min, F.max)]
+    count, lowest, highest = wanted.agg(F.count("*"), *extremes).first()
+    for column, low, high in zip(key, lowest, highest):
+        rows = rows.where(F.col(column).between(F.lit(low), F.lit(high)))
     if count > MOST_BROADCAST_KEYS:
-        return in_range
+        return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_wanted")))
-    return in_range.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

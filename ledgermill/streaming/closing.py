@@ -18,7 +18,7 @@ from ledgermill.operators.uploads import latest_per_period
 from ledgermill.sources.results import Run
 from ledgermill.sources.scratch import materialize
 from ledgermill.streaming.publishing import Feed, TableAtRest, with_stored
-from ledgermill.vocabulary import OK, UPLOAD_PERIOD, UPLOADED_SHEET
+from ledgermill.vocabulary import MEASURES, OK, UPLOAD_PERIOD, UPLOADED_SHEET
 
 
 def close_arriving_uploads(
@@ -67,9 +67,12 @@ def follow_sheet_rows(sheet_rows: DataFrame) -> Feed:
 
     def write_batch(run: Run, arrived: DataFrame) -> None:
         run.append("sheet_rows", arrived)
-        rows = materialize(with_stored(run, "sheet_rows", arrived, UPLOADED_SHEET).distinct())
+        rows = with_stored(run, "sheet_rows", arrived, UPLOADED_SHEET)
         outline = materialize(outline_sheets(rows))
         lines = SheetSplit(rows, outline.where(F.col("status") == OK)).booked_lines()
-        run.update("ledgers", both_ledgers(lines, UPLOADED_SHEET), UPLOADED_SHEET, touched=outline)
+        # A row delivered twice leaves the outline as it is, but must not be summed twice.
+        summed = [*UPLOADED_SHEET, "row_idx", "invoice_type", "party_name", *MEASURES]
+        ledgers = both_ledgers(lines.select(*summed).distinct(), UPLOADED_SHEET)
+        run.update("ledgers", ledgers, UPLOADED_SHEET, touched=outline)
 
     return Feed("sheet_rows", sheet_rows, write_batch)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from ledgermill import cli
@@ -18,6 +20,11 @@ def test_help_describes_every_command(capsys):
     assert set(cli.commands()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_describes_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.commands() if f"| `{name}` |" not in readme] == []
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, books, results, tmp_path):
     books.add("invoice_lines", [stored_line(1, "甲")])
     options = f"--output-dir {results.path} --voucher-no 5 --voucher-date 2026-04-30"
