@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import count_sum, or_zero
 from ledgermill.functions.periods import month_span, month_start
-from ledgermill.functions.text import character_grams, or_empty, strip_white_space
+from ledgermill.functions.text import character_grams, or_empty, strip_white_space, translate_word
 from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.operators.ordering import number_rows
 from ledgermill.vocabulary import ARCHIVE_ENTRY, CUSTOMER, NAME_FIELDS, SUPPLIER
@@ -156,33 +156,12 @@ def changed_entries(state: DataFrame, changes: DataFrame) -> DataFrame:
     keeps its id, while new codes, and codes saved again after a delete, follow all others in the
     order of their first save.
     """
-    stored = narrow_to_keys(state, changes, ARCHIVE_ENTRY).select(
-        *ARCHIVE_ENTRY, F.struct("entry_id", "is_original", "is_deleted", "version").alias("stored")
-    )
-    known_version, deleted_in = F.col("stored.version"), F.col("deleted_in")
-    survived = ~F.col("stored.is_deleted") & (deleted_in.isNull() | (deleted_in < known_version))
-    changed = (
-        _latest_changes(changes)
-        .join(stored, list(ARCHIVE_ENTRY), "left")
-        .where(known_version.isNull() | (F.col("version") > known_version))
-        .withColumn("appended", ~F.col("is_deleted") & ~survived.eqNullSafe(True))
-    )
-    queued = number_rows(changed, ["party_kind", "appended"], ["saved_in", "party_code"], "place")
-    last_ids = state.groupBy("party_kind").agg(F.max("entry_id").alias("last_id"))
-    new_id = F.when(F.col("appended"), or_zero("last_id") + F.col("place"))
-    return queued.join(F.broadcast(last_ids), "party_kind", "left").select(
-        *ARCHIVE_ENTRY,
-        F.coalesce(new_id, "stored.entry_id").alias("entry_id"),
-        *NAME_FIELDS,
-        F.col("stored.is_original").eqNullSafe(True).alias("is_original"),
-        "is_deleted",
-        "version",
-    )
+    return _newer_entries(narrow_to_keys(state, changes, ARCHIVE_ENTRY), changes, _last_id(state))
 
 
 def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """The whole state after the changes."""
-    changed = changed_entries(state, changes)
+    changed = _newer_entries(state, changes, _last_id(state))
     return state.join(changed, list(ARCHIVE_ENTRY), "left_anti").unionByName(changed)
 
 
@@ -235,10 +214,43 @@ def _edit_version() -> Column:
     return version_of(F.col("edited_at"), F.col("edit_id"), F.lit(0))
 
 
+def _last_id(state: DataFrame) -> Column:
+    """The highest id so far in the archive of a row's `party_kind`; 0 if that archive is empty."""
+    kinds = (CUSTOMER, SUPPLIER)
+    ids = [F.when(F.col("party_kind") == kind, F.col("entry_id")) for kind in kinds]
+    highest = state.agg(*[or_zero(F.max(of_kind)) for of_kind in ids]).first()
+    return translate_word("party_kind", dict(zip(kinds, highest)))
+
+
 def _for_customers(value: Column) -> Column:
     return F.when(F.col("party_kind") == CUSTOMER, value)
 
 
+def _newer_entries(state: DataFrame, changes: DataFrame, last_id: Column) -> DataFrame:
+    """The `changed_entries` of a state, or of any part of it that has all the changed codes."""
+    stored = state.select(
+        *ARCHIVE_ENTRY, F.struct("entry_id", "is_original", "is_deleted", "version").alias("stored")
+    )
+    known_version, deleted_in = F.col("stored.version"), F.col("deleted_in")
+    survived = ~F.col("stored.is_deleted") & (deleted_in.isNull() | (deleted_in < known_version))
+    changed = (
+        _latest_changes(changes)
+        .join(stored, list(ARCHIVE_ENTRY), "left")
+        .where(known_version.isNull() | (F.col("version") > known_version))
+        .withColumn("appended", ~F.col("is_deleted") & ~survived.eqNullSafe(True))
+    )
+    queued = number_rows(changed, ["party_kind", "appended"], ["saved_in", "party_code"], "place")
+    new_id = F.when(F.col("appended"), last_id + F.col("place"))
+    return queued.select(
+        *ARCHIVE_ENTRY,
+        F.coalesce(new_id, "stored.entry_id").alias("entry_id"),
+        *NAME_FIELDS,
+        F.col("stored.is_original").eqNullSafe(True).alias("is_original"),
+        "is_deleted",
+        "version",
+    )
+
+
 def _latest_changes(changes: DataFrame) -> DataFrame:
     """Each entry's last change, with the versions of its last delete and the next save after it."""
     deletes = (

@@ -62,7 +62,7 @@ class OrderedGroups:
         ranges = rows.where(is_large).repartitionByRange(*group, *order)
         stored = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         # Left to hashing, several slices would often meet in one task of the windows.
-        one_per_task = stored.repartitionById(max(len(stored.inputFiles()), 1), _SLICE)
+        one_per_task = stored.repartitionById(len(stored.inputFiles()) + 1, _SLICE)
         return cls(group, order, rows.where(~is_large), one_per_task, stored)
 
     @property

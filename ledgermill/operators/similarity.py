@@ -4,6 +4,9 @@ Names are never compared with all others. Two names within k edits become equal
 characters are cut from each, so they are joined on the hashes of such cuts and then verified.
 Names that share a cut differ in k characters only: how many can do so depends on the alphabet,
 not on the size of the archive, and common words such as 有限公司 make no hot key.
+
+A cut is a position from 1, or 0 for none. Spark's size estimates ignore how a name unfolds into
+its cuts, so those joins carry a hint that keeps them from being broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -40,36 +43,30 @@ def distinct_names(archives: DataFrame, *aggregates: Column) -> DataFrame:
 
 def names_one_edit_apart(names: DataFrame) -> DataFrame:
     """The pairs among `distinct_names` at distance 1, each once, as the structs `a` and `b`."""
-    # A hole replaces a character (width 1) or lies between two (width 0). Equal text around a
-    # hole means a substitution if both widths are 1, and an insertion if only one is.
-    name, at, width = F.col("name"), F.col("at"), F.col("width")
-    holes = (
-        spread(names)
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(name) - width)))
+    name, name_key = F.col("name"), F.struct("name_id", "party_kind")
+    cuts = (
+        spread(names.select(name_key.alias("key"), name))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
         .select(
-            "party_kind",
-            F.xxhash64(F.left(name, at), F.substr(name, at + width + 1)).alias("around"),
-            "name_id",
-            "width",
+            F.xxhash64("key.party_kind", _without(name, F.col("cut"))).alias("rest"), "key", "cut"
         )
     )
-    cut = holes.where(width == 1).select("party_kind", "around", F.col("name_id").alias("a_id"))
+    substituted = (F.col("a_cut") == F.col("b_cut")) & (F.col("a_key") < F.col("b_key"))
+    inserted = (F.col("a_cut") > 0) & (F.col("b_cut") == 0)
     pairs = (
-        cut.hint("merge")
-        .join(holes.withColumnRenamed("name_id", "b_id"), ["party_kind", "around"])
-        .where((width == 0) | (F.col("a_id") < F.col("b_id")))
-        .select("party_kind", "a_id", "b_id")
+        cuts.toDF("rest", "a_key", "a_cut")
+        .hint("merge")
+        .join(cuts.toDF("rest", "b_key", "b_cut"), "rest")
+        .where(substituted | inserted)
+        .select("a_key", "b_key")
         .distinct()
     )
     for side in ("a", "b"):
-        described = names.select(
-            "party_kind",
-            F.col("name_id").alias(f"{side}_id"),
-            F.struct(*names.columns).alias(side),
-        )
-        pairs = lookup(pairs, described, ["party_kind", f"{side}_id"], "inner")
-    return pairs.where(F.levenshtein("a.name", "b.name", 1) == 1).select("party_kind", "a", "b")
+        described = names.select(name_key, F.struct(*names.columns)).toDF(f"{side}_key", side)
+        pairs = lookup(pairs, described, [f"{side}_key"], "inner")
+    same_kind = F.col("a.party_kind") == F.col("b.party_kind")
+    verified = pairs.where(same_kind & (F.levenshtein("a.name", "b.name", 1) == 1))
+    return verified.select("a.party_kind", "a", "b")
 
 
 def near_duplicates(archives: DataFrame) -> DataFrame:
@@ -181,7 +178,7 @@ def _agree_when_cut(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """`wanted_id` and `entry_id` of names that are equal once up to two characters are cut.
 
     Entries that differ only in the characters cut are equally near by that cut, so the oldest
-    stands for them all. Spark's size estimate ignores the unfolding, hence the join hint.
+    stands for them all.
     """
     length = F.length("name")
     within_reach = F.sequence(length - SUGGESTION_DISTANCE, length + SUGGESTION_DISTANCE)
@@ -198,7 +195,7 @@ def _agree_when_cut(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _cuts(names: DataFrame, id_column: str) -> DataFrame:
-    """The hash of the `rest` of each name for every choice of up to two positions; 0 cuts none."""
+    """The hash of the `rest` of each name for every choice of up to two cuts."""
     name, first, second = F.col("name"), F.col("first_cut"), F.col("second_cut")
     return (
         spread(names.select(id_column, "name"))
