@@ -63,14 +63,14 @@ def search_entries(terms: DataFrame, archives: DataFrame) -> DataFrame:
     anchors = F.array_distinct(F.concat(F.lit([""]), *grams))
     entries = archives.withColumn(
         "text", F.lower(F.concat_ws("", "party_code", *NAME_FIELDS))
-    ).select(*ARCHIVE_ENTRY, "full_name", "text", F.explode(anchors).alias("anchor"))
+    ).select(*ARCHIVE_ENTRY, *NAME_FIELDS, "text", F.explode(anchors).alias("anchor"))
     needles = terms.withColumn("term", F.lower("term")).withColumn(
         "anchor", F.substring("term", 1, anchor_length)
     )
     return (
         entries.join(F.broadcast(needles) if are_few else needles, ["party_kind", "anchor"])
         .where(text.contains(F.col("term")))
-        .select("term_id", "party_code", "party_kind", "full_name")
+        .select("term_id", *ARCHIVE_ENTRY, *NAME_FIELDS)
     )
 
 

@@ -116,7 +116,8 @@ def archive_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that each saved search finds."""
     terms = read_table(spark, data_dir, "search_terms")
-    return archives.search_entries(terms, read_archives(spark, data_dir))
+    found = archives.search_entries(terms, read_archives(spark, data_dir))
+    return found.select("term_id", "party_code", "party_kind", "full_name")
 
 
 def archive_change_history(

@@ -60,9 +60,10 @@ def show_table(spark: SparkSession, results_dir: str, table: str, where: str = "
 
 
 def list_result_files(spark: SparkSession, results_dir: str) -> DataFrame:
-    """The xlsx result files in a folder with their sizes, the highest upload or file id first."""
+    """The xlsx result files in a folder with their sizes, the newest first."""
     files = ResultFolder(spark, results_dir).read("result_files")
-    return describe_files(files, "source_id").orderBy(F.desc("source_id"), "file_name")
+    listed = describe_files(files, "written_at", "source_id")
+    return listed.orderBy(F.desc("written_at"), F.desc("source_id"), "file_name")
 
 
 def fetch_result_files(

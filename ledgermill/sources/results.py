@@ -38,6 +38,7 @@ FORMAT_OPTIONS = {
         "header": True,
         "quoteAll": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -194,6 +195,14 @@ def test_an_export_is_in_code_order_and_imports_again(spark, sample_dir, results
     assert rows_of(imported, *FIELDS) == sorted(tuple(map(str.strip, row)) for row in expected)
 
 
+def test_any_characters_survive_an_export(spark, books):
+    # These names are garbled on purpose.
+    names = sorted(map("".join, product('a",\\# \r\n\0', repeat=3)))
+    books.add("customer_archive", [entry(n, name, name) for n, name in enumerate(names)])
+    exported = rows_of(archives.archive_export(spark, books.path), "export_row", "full_name")
+    assert exported == list(enumerate(names, start=1))
+
+
 def test_exported_workbooks_import_again(spark, odd_dir, books, results, tmp_path):
     listed = archives.archive_workbook_export(spark, odd_dir, results.path)
     assert dict(rows_of(listed, "file_name", "data_rows")) == {
