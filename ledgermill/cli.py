@@ -9,7 +9,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from ledgermill import plans
+import ledgermill
 from ledgermill.plans import (
     archives,
     closing,
@@ -43,6 +43,39 @@ PLAN_MODULES = (
     desk,
 )
 
+# What each parameter of a plan means. A name has the same meaning in every plan.
+PARAMETER_HELP = {
+    "data_dir": "the folder of input tables",
+    "output_dir": "the result folder to publish in; by default a fresh one in the shared folder",
+    "archive_dir": "a data or result folder that holds the archives",
+    "files_dir": "a folder of files to read in place of the data folder's table of files",
+    "results_dir": "the result folder of an earlier job",
+    "model_dir": "the result folder in which the model was trained",
+    "destination": "the folder to save the files in; existing ones are never overwritten",
+    "interval": "keep running and look for arrivals this often, such as '1 minute'",
+    "year": "close only this year",
+    "month": "close only this month, 1 to 12",
+    "strict_colours": "take only yellow and green for marks, not red or magenta",
+    "voucher_no": "the number of every voucher written",
+    "voucher_date": "the date of every voucher written, as YYYY-MM-DD",
+    "hold_out_from": "the first day not to learn from, as YYYY-MM-DD",
+    "first_month": "a day in the first month to forecast, as YYYY-MM-DD",
+    "lowest_score": "the least chance, from 0 to 1, at which a line is listed",
+    "count": "how many customers to list per company and year",
+    "per_thousand": "the least share of lines at which a party is listed",
+    "party_kind": "which archive is meant",
+    "party_code": "the entry's code, with any leading zeros",
+    "full_name": "the entry's full name",
+    "short_name": "the entry's short name",
+    "parent_name": "the full name of a customer's head company",
+    "term": "the text to look for",
+    "table": "the table's name",
+    "where": "a SQL condition on the table's columns",
+    "source_id": "the id of the upload or workbook",
+    "company_id": "the company's id",
+    "acct_month": "a day in the accounting month, as YYYY-MM-DD",
+}
+
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """All queries and jobs by name."""
@@ -62,11 +95,7 @@ def needs_only_data(plan: Callable[..., DataFrame]) -> bool:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per plan, with an option for each of the plan's parameters."""
-    parser = argparse.ArgumentParser(
-        prog="python -m ledgermill",
-        description=plans.__doc__,
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
+    parser = argparse.ArgumentParser(prog="python -m ledgermill", description=ledgermill.__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, plan in commands().items():
         about = inspect.getdoc(plan)
@@ -104,6 +133,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         kind = next(iter(get_args(kind)), kind)
         reading = {"type": date.fromisoformat if kind is date else kind}
+    reading["help"] = PARAMETER_HELP[parameter.name]
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **reading)
     else:

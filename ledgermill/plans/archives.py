@@ -30,7 +30,11 @@ def import_file_read(
     files_dir: str | None = None,
     party_kind: PartyKind = CUSTOMER,
 ) -> DataFrame:
-    """Read import files into trimmed records; `party_kind` tells what a `files_dir` holds."""
+    """Read import files into trimmed records; `party_kind` tells what a `files_dir` holds.
+
+    Nothing is applied, so this shows what an import would bring. Codes stay text with their leading
+    zeros. Refused files and records without code or name are quarantined.
+    """
     results = ResultFolder.at(spark, output_dir)
     jobs.stage_import_files(open_import_files(spark, data_dir, files_dir, party_kind), results)
     return results.read("records")
@@ -39,19 +43,30 @@ def import_file_read(
 def customer_file_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Merge customer files into the archive, and return its customers."""
+    """Merge customer files into the archive, and return its customers.
+
+    Files apply in the order received, and a code's last record sets all its names, also to empty.
+    No entry is removed. `entry_id` is null for the codes that imports added.
+    """
     return _import_kind(spark, data_dir, output_dir, files_dir, CUSTOMER)
 
 
 def supplier_file_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Merge supplier files into the archive, and return its suppliers."""
+    """Merge supplier files into the archive, and return its suppliers.
+
+    The rules are those of `customer_file_import`, without a parent name.
+    """
     return _import_kind(spark, data_dir, output_dir, files_dir, SUPPLIER)
 
 
 def import_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What importing each file would do, or why it is refused."""
+    """What importing each file would do, or why it is refused.
+
+    This is the answer for each sender. A record counts as `imported` only if it is the first to
+    bring its code, and as `updated` even if it changes nothing.
+    """
     imports = unpack_imports(read_table(spark, data_dir, "import_files"))
     return jobs.report_imports(imports, read_archives(spark, data_dir)).drop("received_at")
 
@@ -59,7 +74,11 @@ def import_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_bulk_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the import rows into both archives; return each entry as added, updated or kept."""
+    """Merge the import rows into both archives; return each entry as added, updated or kept.
+
+    Values are trimmed, and each code's latest row sets all its names. Rows without code or name go
+    to `rejected_rows`. Updated entries keep their place, which matching relies on.
+    """
     results = ResultFolder.at(spark, output_dir)
     import_rows = read_table(spark, data_dir, "import_rows")
     jobs.import_rows(import_rows, read_archives(spark, data_dir), results)
@@ -72,7 +91,11 @@ def archive_bulk_upsert(
 
 
 def import_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each import batch add an entry, update one or are rejected."""
+    """How many rows of each import batch add an entry, update one or are rejected.
+
+    Batches count in the order received, so only the first row to bring a code adds it. A row
+    delivered twice counts once.
+    """
     records = archives.clean_import_rows(read_table(spark, data_dir, "import_rows").distinct())
     batch = ["batch_id", "party_kind"]
     return archives.count_imports(records, read_archives(spark, data_dir), batch)
@@ -81,7 +104,11 @@ def import_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_apply_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the logged saves and deletes to both archives, and return the entries that remain."""
+    """Apply the logged saves and deletes to both archives, and return the entries that remain.
+
+    Unlike imports, edits are taken as typed, so a padded code is a different code. A deleted code
+    can be saved again, and then counts as the newest entry.
+    """
     results = ResultFolder.at(spark, output_dir)
     edits = read_table(spark, data_dir, "archive_edits")
     jobs.apply_edits(edits, read_archives(spark, data_dir), results)
@@ -90,7 +117,11 @@ def archive_apply_edits(
 
 
 def archive_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export both archives as CSV in code order, and return the entries as the files have them."""
+    """Export both archives as CSV in code order, and return the entries as the files have them.
+
+    The files have the import headings, so they can be edited and imported again. Missing names
+    become empty text.
+    """
     results = ResultFolder.at(spark, output_dir)
     exports.export_as_csv(read_archives(spark, data_dir), results)
     exported = exports.read_csv_exports(results)
@@ -101,20 +132,31 @@ def archive_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 def archive_workbook_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export both archives and their blank import forms as xlsx, and list the files."""
+    """Export both archives and their blank import forms as xlsx, and list the files.
+
+    `fetch_archive_files` hands them out. A long archive continues in further volumes.
+    """
     results = ResultFolder.at(spark, output_dir)
     exports.export_as_workbooks(read_archives(spark, data_dir), results)
     return describe_files(results.read("archive_files"))
 
 
 def archive_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored entry, if any, of every code that an edit names."""
+    """The stored entry, if any, of every code that an edit names.
+
+    It shows what clerks were overwriting. Codes compare exactly, leading zeros and padding
+    included.
+    """
     edits = read_table(spark, data_dir, "archive_edits")
     return archives.look_up_codes(edits, read_archives(spark, data_dir))
 
 
 def archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that each saved search finds."""
+    """The entries that each saved search finds.
+
+    A term is plain text that may occur anywhere in the code and names run together, in any case. An
+    empty term finds everything.
+    """
     terms = read_table(spark, data_dir, "search_terms")
     found = archives.search_entries(terms, read_archives(spark, data_dir))
     return found.select("term_id", "party_code", "party_kind", "full_name")
@@ -123,7 +165,11 @@ def archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_change_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every version that each entry has had, with the time it was valid, and return them."""
+    """Write every version that each entry has had, with the time it was valid, and return them.
+
+    For audits. The entries from before the edit log have no `valid_from`, and current versions no
+    `valid_to`. A save that changes nothing makes no version.
+    """
     results = ResultFolder.at(spark, output_dir)
     customers, suppliers, edits = read_tables(
         spark, data_dir, "customer_archive", "supplier_archive", "archive_edits"
@@ -135,7 +181,11 @@ def archive_change_history(
 
 
 def archive_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the imports make each archive grow from month to month."""
+    """How the imports make each archive grow from month to month.
+
+    A code counts in the month of its first valid row. Months without imports are included, so the
+    series can be charted as it is.
+    """
     records = archives.clean_import_rows(read_table(spark, data_dir, "import_rows"))
     return archives.monthly_growth(records, read_archives(spark, data_dir))
 

@@ -9,16 +9,27 @@ from ledgermill.sources.tables import read_table
 
 
 def receivable_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals rows, unnamed rows and repeats that each list would carry into its voucher."""
+    """The totals rows, unnamed rows and repeats that each list would carry into its voucher.
+
+    `standalone_voucher` debits every row, so a list with a totals row books `totals_gross` twice.
+    """
     return intake_audits.check_receivable_lists(read_table(spark, data_dir, "receivable_rows"))
 
 
 def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workbooks that were received before and would be closed a second time."""
+    """The workbooks that were received before and would be closed a second time.
+
+    Files are compared by content, whatever their name. An original from another company suggests a
+    mix-up.
+    """
     return intake_audits.find_resent_files(read_table(spark, data_dir, "workbook_files"))
 
 
 def lost_leading_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The import codes that look new only because their leading zeros are gone."""
+    """The import codes that look new only because their leading zeros are gone.
+
+    Importing them would add a second entry. `same_name` tells whether the name confirms the
+    suspicion.
+    """
     records = clean_import_rows(read_table(spark, data_dir, "import_rows").distinct())
     return intake_audits.find_shortened_codes(records, read_archives(spark, data_dir))

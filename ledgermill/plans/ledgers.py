@@ -13,13 +13,21 @@ from ledgermill.vocabulary import COMPANY_MONTH
 
 
 def receivables_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each customer owes a company for a month, ranked by gross."""
+    """What each customer owes a company for a month, ranked by gross.
+
+    Special and ordinary sales are summed together per name as written. Zero and negative totals
+    stay, and equal totals are ranked by name.
+    """
     lines = read_table(spark, data_dir, "invoice_lines")
     return ledgers.rank_by_gross(ledgers.receivables(lines), COMPANY_MONTH, sized_by=lines)
 
 
 def payables_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a company owes each supplier for a month, ranked by gross, with the supplier's code."""
+    """What a company owes each supplier for a month, ranked by gross, with the supplier's code.
+
+    Purchases are summed per name as written. `supplier_code` is empty for a name that the archive
+    lacks.
+    """
     lines = read_table(spark, data_dir, "invoice_lines")
     totals = ledgers.payables(lines)
     coded = with_code(totals, read_suppliers(spark, data_dir), "supplier_code")
@@ -28,7 +36,11 @@ def payables_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receivables_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly receivables per customer code, however the customer's name was written."""
+    """Monthly receivables per customer code, however the customer's name was written.
+
+    One customer may be billed under its full, short and parent name. All names without a code share
+    the company-month's row with an empty one, so no sale goes missing.
+    """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     return receivables_per_code(invoice_lines, read_customers(spark, data_dir))
 
@@ -38,6 +50,7 @@ def party_ledgers_rebuild(
 ) -> DataFrame:
     """Rebuild both ledgers after the details were edited, and return them.
 
+    A company-month that lacks one of the two sales sections is reported instead of being rebuilt.
     Give the data folder as `output_dir` to keep the ledgers beside the details.
     """
     results = ResultFolder.at(spark, output_dir)
@@ -46,17 +59,29 @@ def party_ledgers_rebuild(
 
 
 def ledger_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parties, net and tax of each company-month's receivables and payables."""
+    """The parties, net and tax of each company-month's receivables and payables.
+
+    These are the control figures to compare with the accounting software. Both ledgers always get a
+    row, with the amounts also formatted for reading.
+    """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     totals = ledgers.both_ledgers(invoice_lines.where(is_line()), COMPANY_MONTH)
     return ledgers.grand_totals(totals, invoice_lines.select(*COMPANY_MONTH).distinct())
 
 
 def section_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and sums of each stored section."""
+    """The lines and sums of each stored section.
+
+    Totals rows go stale when details are edited, so they never count. They and the unnamed rows are
+    the `excluded_rows`.
+    """
     return ledgers.summarize_sections(read_table(spark, data_dir, "invoice_lines"))
 
 
 def section_detail_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored section line by line, ending with a recomputed totals row."""
+    """Each stored section line by line, ending with a recomputed totals row.
+
+    This is the section as it should be printed. Lines keep their sheet order, and any stored totals
+    rows are dropped.
+    """
     return ledgers.present_sections(read_table(spark, data_dir, "invoice_lines"))

@@ -7,40 +7,72 @@ from ledgermill.sources.tables import read_table
 
 
 def line_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines whose amounts do not add up, which is what unbalances a voucher."""
+    """The lines whose amounts do not add up, which is what unbalances a voucher.
+
+    A line is listed if it lacks an amount or is off by as little as a cent. The differences of a
+    month's sales add up to that of its voucher.
+    """
     return line_audits.check_arithmetic(read_table(spark, data_dir, "invoice_lines"))
 
 
 def invoice_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each line lists as many invoice numbers as it claims invoices."""
+    """Whether each line lists as many invoice numbers as it claims invoices.
+
+    The count becomes the voucher's number of attachments. Clerks type single numbers, lists and
+    ranges such as 00012345-47; anything else is 'unreadable'.
+    """
     return line_audits.check_invoice_counts(read_table(spark, data_dir, "invoice_lines"))
 
 
 def duplicate_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice numbers that were booked more than once, in whatever months."""
+    """The invoice numbers that were booked more than once, in whatever months.
+
+    Lists and ranges are unfolded first. Sales numbers are unique per company and type, purchase
+    numbers only per supplier.
+    """
     return line_audits.repeated_numbers(read_table(spark, data_dir, "invoice_lines"))
 
 
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales invoice numbers that a company skipped or never booked."""
+    """The sales invoice numbers that a company skipped or never booked.
+
+    Numbers are issued in sequence per company and type, so a gap is a voided invoice or unreported
+    revenue. Each run of missing numbers is one row.
+    """
     return line_audits.number_gaps(read_table(spark, data_dir, "invoice_lines"))
 
 
 def invoice_date_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each line is booked in the month that it is dated."""
+    """Whether each line is booked in the month that it is dated.
+
+    Dates are typed in several forms or left as day serials. One without a year takes that of the
+    booked month, and an impossible one is 'unreadable'.
+    """
     return line_audits.check_cutoff(read_table(spark, data_dir, "invoice_lines"))
 
 
 def tax_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales and purchases by tax rate, as the VAT return asks for them."""
+    """Monthly sales and purchases by tax rate, as the VAT return asks for them.
+
+    Sheets state no rate, so it is worked out from tax and net to a whole percent. Rate -1 collects
+    the lines that imply none from 0 to 100.
+    """
     return line_audits.break_down_by_rate(read_table(spark, data_dir, "invoice_lines"))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales amounts that look as if their decimal point had slipped."""
+    """The sales amounts that look as if their decimal point had slipped.
+
+    An amount is flagged if it is ten times off the median of what the company bills that customer.
+    Customers with fewer than eight positive lines are not judged.
+    """
     return line_audits.outlying_amounts(read_table(spark, data_dir, "invoice_lines"))
 
 
 def credit_note_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice that each credit note cancels, which shows the notes that cancel none."""
+    """The invoice that each credit note cancels, which shows the notes that cancel none.
+
+    A credit note is a line with a negative gross. No invoice is cancelled twice, and a partial
+    refund finds none.
+    """
     return line_audits.match_credit_notes(read_table(spark, data_dir, "invoice_lines"))

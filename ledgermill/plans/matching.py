@@ -13,13 +13,20 @@ from ledgermill.sources.tables import read_table, read_tables
 
 
 def customer_code_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code behind each customer name on the sales lines, and how it was found."""
+    """The code behind each customer name on the sales lines, and how it was found.
+
+    It explains the codes on the vouchers. Of several candidates the oldest entry wins, whichever of
+    its names matched. Without a candidate the code is empty.
+    """
     sales = read_table(spark, data_dir, "invoice_lines").where(is_sales_line())
     return matching.explain_matches(sales, read_customers(spark, data_dir), "customer_code")
 
 
 def supplier_code_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code behind each supplier name on the purchase lines, and how it was found."""
+    """The code behind each supplier name on the purchase lines, and how it was found.
+
+    The rules are those for customers, except that suppliers have no parent name.
+    """
     purchases = read_table(spark, data_dir, "invoice_lines").where(is_line() & ~is_sale())
     return matching.explain_matches(purchases, read_suppliers(spark, data_dir), "supplier_code")
 
@@ -30,7 +37,11 @@ def unmatched_customers(
     output_dir: str | None = None,
     archive_dir: str | None = None,
 ) -> DataFrame:
-    """Write each company-month's customers without a code, ranked by gross, and return them."""
+    """Write each company-month's customers without a code, ranked by gross, and return them.
+
+    Their voucher lines have no customer code, so a clerk has to add them to the archive or correct
+    their spelling.
+    """
     results = ResultFolder.at(spark, output_dir)
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     export_unmatched(invoice_lines, read_customers(spark, archive_dir or data_dir), results)
@@ -38,24 +49,40 @@ def unmatched_customers(
 
 
 def unmatched_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names to add to the archives, the most invoiced first."""
+    """The names to add to the archives, the most invoiced first.
+
+    Customers and suppliers are ranked separately, over all companies and months, so that clerks can
+    start where most money lacks a code.
+    """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     return matching.rank_backlog(invoice_lines, read_archives(spark, data_dir))
 
 
 def unmatched_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer that each unmatched name is probably a misspelling of."""
+    """The customer that each unmatched name is probably a misspelling of.
+
+    Case, white space and the width of brackets are ignored, and up to two more characters may
+    differ. A name with no full name that near gets no row.
+    """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     return suggest_entries(invoice_lines, read_customers(spark, data_dir))
 
 
 def ambiguous_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that could mean several entries, and the one that matching picks."""
+    """The names that could mean several entries, and the one that matching picks.
+
+    Matching never complains about them. The `shadowed` ones deserve a look first: there, an entry
+    loses its own full name to an older entry's short or parent name.
+    """
     return matching.shared_aliases(read_archives(spark, data_dir))
 
 
 def rematch_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer names whose code the import rows would change, with the vouchers affected."""
+    """The customer names whose code the import rows would change, with the vouchers affected.
+
+    An import can give a name a code, take it away or move it, and vouchers made before then need
+    redoing. The archive itself is left unchanged.
+    """
     invoice_lines, import_rows = read_tables(spark, data_dir, "invoice_lines", "import_rows")
     before = read_customers(spark, data_dir)
     after = archives.customers_after_import(before, import_rows)
@@ -63,6 +90,10 @@ def rematch_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_code_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code that each sales line matched at the moment it was loaded."""
+    """The code that each sales line matched at the moment it was loaded.
+
+    For audits: the edit log is replayed onto the stored archive, so later edits never change a
+    line's answer. The code is empty if nothing matched then.
+    """
     tables = read_tables(spark, data_dir, "invoice_lines", "customer_archive", "archive_edits")
     return codes_at_arrival(*tables)

@@ -13,30 +13,50 @@ from ledgermill.vocabulary import ARCHIVE_ENTRY, NAME_FIELDS
 
 
 def ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company at the top of each customer's chain of parents, unless the chain loops."""
+    """The company at the top of each customer's chain of parents, unless the chain loops.
+
+    An entry's parent is the oldest entry with its parent name as full name. `group_name` also
+    covers head companies that have no entry. A loop is an error in the archive.
+    """
     return company_groups.top_companies(read_customers(spark, data_dir))
 
 
 def group_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales to each customer, alone and together with all its subsidiaries."""
+    """The sales to each customer, alone and together with all its subsidiaries.
+
+    It shows how much rests on one group of companies. Subsidiaries count at any depth, each once,
+    over all companies and months.
+    """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     return company_groups.roll_up_sales(invoice_lines, read_customers(spark, data_dir))
 
 
 def alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters of customer entries that common names connect."""
+    """The clusters of customer entries that common names connect.
+
+    Changing a name can affect the matches of a whole cluster, so clean them up one cluster at a
+    time. Each goes by the code of its oldest entry.
+    """
     return company_groups.cluster_by_alias(read_customers(spark, data_dir))
 
 
 def near_duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of entries whose names differ by one character at most."""
+    """The pairs of entries whose names differ by one character at most.
+
+    They are probably one party entered twice. Full names are compared without regard to case, white
+    space or the width of brackets, within each archive.
+    """
     return near_duplicates(read_archives(spark, data_dir))
 
 
 def archive_merge_duplicates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write archives without duplicates; return each old code with the entry that replaces it."""
+    """Write archives without duplicates; return each old code with the entry that replaces it.
+
+    Entries with equal names, or names a typing error apart, merge into the oldest, unless clerks
+    have said otherwise. The result is a proposal beside the archives in use.
+    """
     results = ResultFolder.at(spark, output_dir)
     reviews = read_table(spark, data_dir, "match_reviews")
     merge_duplicates(read_archives(spark, data_dir), reviews, results)

@@ -21,7 +21,11 @@ def name_match_model(
     output_dir: str | None = None,
     hold_out_from: date = name_matches.HOLD_OUT_FROM,
 ) -> DataFrame:
-    """Train and save the name model; return the chance that each proposed match is right."""
+    """Train and save the name model; return the chance that each proposed match is right.
+
+    It learns from clerks' verdicts how written names resemble an entry's names. Verdicts from
+    `hold_out_from` on are used only to measure it, in `model_quality`.
+    """
     results = ResultFolder.at(spark, output_dir)
     reviews = read_table(spark, data_dir, "match_reviews")
     name_matches.train_name_model(reviews, read_customers(spark, data_dir), results, hold_out_from)
@@ -41,7 +45,11 @@ def colour_mark_model(
     output_dir: str | None = None,
     hold_out_from: date = colour_marks.HOLD_OUT_FROM,
 ) -> DataFrame:
-    """Train and save the colour model; return each line's chance of being marked."""
+    """Train and save the colour model; return each line's chance of being marked.
+
+    An unmarked line with a high score was probably forgotten. The model sees no fills, and uploads
+    from `hold_out_from` on are used only to measure it, in `model_quality`.
+    """
     results = ResultFolder.at(spark, output_dir)
     uploads, sheet_rows = read_tables(spark, data_dir, "uploads", "sheet_rows")
     colour_marks.train_mark_model(uploads, sheet_rows, results, hold_out_from)
@@ -65,12 +73,20 @@ def revenue_forecast(
     output_dir: str | None = None,
     first_month: date = revenue.FIRST_FORECAST_MONTH,
 ) -> DataFrame:
-    """Each company's expected net sales for three months, beside the actual ones where known."""
+    """Each company's expected net sales for three months, beside the actual ones where known.
+
+    Only the months before `first_month` inform it. `forecast_error` sets its error beside that of
+    simply expecting each company's mean.
+    """
     results = ResultFolder.at(spark, output_dir)
     revenue.publish_forecast(read_table(spark, data_dir, "invoice_lines"), results, first_month)
     return results.read("forecast").drop("company_mean")
 
 
 def sheet_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice lines that can be salvaged from sheets with broken titles or headers."""
+    """The invoice lines that can be salvaged from sheets with broken titles or headers.
+
+    What titles and columns look like is learned from the sheets that do split. The lines are a
+    proposal for a clerk, and no job books them.
+    """
     return recover_lines(SheetSplit(read_table(spark, data_dir, "sheet_rows")))

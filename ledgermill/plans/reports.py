@@ -7,40 +7,67 @@ from ledgermill.sources.tables import read_table
 
 
 def party_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each party's invoiced total by month, since January and against the month before."""
+    """Each party's invoiced total by month, since January and against the month before.
+
+    There is a row for each month with lines. The month before is that of the calendar, and counts
+    as 0 if the party had no lines in it.
+    """
     return reports.year_to_date(read_table(spark, data_dir, "invoice_lines"))
 
 
 def top_customers(
     spark: SparkSession, data_dir: str, count: int = reports.TOP_CUSTOMERS
 ) -> DataFrame:
-    """The customers on which each company's yearly sales depend most."""
+    """The customers on which each company's yearly sales depend most.
+
+    Shares are of all customers with a positive total in that year, not just of those listed.
+    """
     return reports.leading_customers(read_table(spark, data_dir, "invoice_lines"), count)
 
 
 def customer_supplier_netting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receivables and payables that could be settled against each other."""
+    """The receivables and payables that could be settled against each other.
+
+    A party is listed if one company has both sold to it and bought from it under the same name, in
+    any months.
+    """
     return reports.net_positions(read_table(spark, data_dir, "invoice_lines"))
 
 
 def vat_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The VAT that each company owes per month, after credit from earlier months."""
+    """The VAT that each company owes per month, after credit from earlier months.
+
+    Input tax beyond a month's output tax is not refunded but carried forward, across quiet months
+    and the end of the year.
+    """
     return reports.carry_input_tax(read_table(spark, data_dir, "invoice_lines"))
 
 
 def distinct_parties_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many customers and suppliers there are per month, per year and in all."""
+    """About how many customers and suppliers there are per month, per year and in all.
+
+    For sizing the archives. Names count once however many companies use them, and the usual error
+    is below one percent.
+    """
     return estimates.estimate_distinct_parties(read_table(spark, data_dir, "invoice_lines"))
 
 
 def invoice_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of invoice amounts per month and type."""
+    """The median, 90th and 99th percentile of invoice amounts per month and type.
+
+    They suggest the amounts above which an invoice deserves a second look. Each is an amount that
+    occurs, very near the exact rank.
+    """
     return estimates.estimate_amount_quantiles(read_table(spark, data_dir, "invoice_lines"))
 
 
 def frequent_parties(
     spark: SparkSession, data_dir: str, per_thousand: int = estimates.FREQUENT_PER_THOUSAND
 ) -> DataFrame:
-    """The customers and suppliers that account for a noticeable share of all lines."""
+    """The customers and suppliers that account for a noticeable share of all lines.
+
+    A wrong entry for one of these does most harm. The share is of all sales lines or all purchase
+    lines.
+    """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     return estimates.find_frequent_parties(invoice_lines, per_thousand)

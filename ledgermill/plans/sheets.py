@@ -14,14 +14,22 @@ from ledgermill.vocabulary import LINE_HEADINGS, MEASURES, UPLOADED_SHEET
 
 
 def sheet_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first row, last row and header row of each table stacked in a sheet."""
+    """The first row, last row and header row of each table stacked in a sheet.
+
+    Look here when a sheet fails or splits oddly. A null `header_row` makes the whole sheet
+    unsplittable, and an end above the start means that sections are out of order.
+    """
     return list_sections(outline_sheets(read_table(spark, data_dir, "sheet_rows"))).drop("headings")
 
 
 def invoice_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict_colours: bool = False
 ) -> DataFrame:
-    """Write each sheet's sections as clean tables with totals; return the lines to be booked."""
+    """Write each sheet's sections as clean tables with totals; return the lines to be booked.
+
+    Columns are found by their headings, wherever they stand. Subtotals, unnamed rows and
+    colour-marked rows are left out. Texts stay as typed, and repeated lines all stay.
+    """
     results = ResultFolder.at(spark, output_dir)
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
     split_sheets(sheet_rows, results, ColourRule(strict=strict_colours))
@@ -36,47 +44,79 @@ def invoice_split(
 def invoice_split_previous_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract all lines, coloured or not, of the month before the one each upload requests."""
+    """Extract all lines, coloured or not, of the month before the one each upload requests.
+
+    This serves offices that work a month behind, and it books nothing. A request for January reads
+    the same workbook's 12月. `line_uid` identifies a line for other systems.
+    """
     results = ResultFolder.at(spark, output_dir)
     split_previous_months(*read_tables(spark, data_dir, "uploads", "sheet_rows"), results)
     return results.read("lines").drop("sheet_name", "section")
 
 
 def sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, columns and cells that each sheet uses."""
+    """The rows, columns and cells that each sheet uses.
+
+    A first look that needs no sections, for finding empty, oversized or heavily coloured sheets.
+    Only cells with text count toward the extent, and absent rows count as blank.
+    """
     return sheet_audits.profile_sheets(read_table(spark, data_dir, "sheet_rows"))
 
 
 def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column layouts in use, how common they are and what they lack."""
+    """The column layouts in use, how common they are and what they lack.
+
+    It shows which companies' templates need attention. Where `net_in_sixth` is false, a mark on the
+    net amount is not in the cell that the colour rule looks at.
+    """
     outline = outline_sheets(read_table(spark, data_dir, "sheet_rows"))
     return sheet_audits.count_header_layouts(outline)
 
 
 def sheet_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every row of every section."""
+    """What became of every row of every section.
+
+    The unnamed, summary, marked and kept rows add up to `body_rows`, which shows that the split
+    loses nothing without a reason.
+    """
     return sheet_audits.account_for_rows(_split(spark, data_dir))
 
 
 def colour_marked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that their fill keeps out of the books, and its colour."""
+    """The lines that their fill keeps out of the books, and its colour.
+
+    Yellow and green are deliberate marks. A line of colour 'other' was caught by accident, and
+    `strict_colours` would have booked it.
+    """
     return sheet_audits.marked_lines(_split(spark, data_dir))
 
 
 def measure_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the counts and amounts that are not plain numbers, and return them."""
+    """Quarantine the counts and amounts that are not plain numbers, and return them.
+
+    A cell such as '1,000' or '两张' adds nothing to the books until a clerk corrects it. Only lines
+    that are to be booked are checked, with one row per cell.
+    """
     results = ResultFolder.at(spark, output_dir)
     quarantine_measures(read_table(spark, data_dir, "sheet_rows"), results)
     return results.read("rejected_measures")
 
 
 def overlooked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that look like invoices but never become lines."""
+    """The rows that look like invoices but never become lines.
+
+    Such a row has an amount and a date or number. Its `reason` tells whether it lies below the last
+    section, has no name, or has a subtotal word in its name.
+    """
     return sheet_audits.overlooked_invoices(_split(spark, data_dir))
 
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each typed subtotal equals the rows above it."""
+    """Whether each typed subtotal equals the rows above it.
+
+    A difference suggests that rows were changed after the sum was typed. Marked and unnamed rows
+    count here, as they would in the sheet's own formula.
+    """
     return sheet_audits.reconcile_subtotals(_split(spark, data_dir))
 
 

@@ -26,7 +26,11 @@ from ledgermill.vocabulary import (
 def upload_stream_close(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Close uploads as they arrive; return each period's latest good one with its figures."""
+    """Close uploads as they arrive; return each period's latest good one with its figures.
+
+    Each is closed as by `month_end_close`, so its sheet rows must be there first. It replaces its
+    period's tables only if it is good and the newest.
+    """
     feed = closing.close_arriving_uploads(
         stream_table(spark, data_dir, "uploads"),
         lambda: read_table(spark, data_dir, "sheet_rows"),
@@ -45,7 +49,11 @@ def workbook_stream_close(
     interval: str | None = None,
     files_dir: str | None = None,
 ) -> DataFrame:
-    """Close xlsx workbooks as they arrive; return the status and figures of every month tab."""
+    """Close xlsx workbooks as they arrive; return the status and figures of every month tab.
+
+    Each file is closed once, as by `workbook_close`. Move files into the folder only when they are
+    complete.
+    """
     files = open_workbook_files(spark, data_dir, files_dir, as_stream=True)
     feed = closing.close_arriving_workbooks(files, lambda: read_customers(spark, data_dir))
     return closed_tabs(feed.run(ResultFolder.at(spark, output_dir), interval))
@@ -54,7 +62,11 @@ def workbook_stream_close(
 def sheet_stream_ledgers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Sum raw sheets into ledgers while their rows are still arriving; return the ledgers."""
+    """Sum raw sheets into ledgers while their rows are still arriving; return the ledgers.
+
+    A sheet may come in pieces and in any order. Its ledgers are worked out afresh with each piece,
+    and vanish if it can no longer be split.
+    """
     feed = closing.follow_sheet_rows(stream_table(spark, data_dir, "sheet_rows"))
     results = feed.run(ResultFolder.at(spark, output_dir), interval)
     return results.read("ledgers").drop("invoice_count")
@@ -63,7 +75,11 @@ def sheet_stream_ledgers(
 def archive_import_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Merge import rows into the archives as they arrive; return the entries."""
+    """Merge import rows into the archives as they arrive; return the entries.
+
+    The rules are those of `archive_bulk_upsert`. The time of receipt decides between rows, not
+    their arrival here.
+    """
     import_rows = stream_table(spark, data_dir, "import_rows")
     feed = archives.follow_imports(import_rows, read_archives(spark, data_dir))
     entries = published_entries(feed.run(ResultFolder.at(spark, output_dir), interval))
@@ -78,7 +94,11 @@ def import_file_stream(
     files_dir: str | None = None,
     party_kind: PartyKind = CUSTOMER,
 ) -> DataFrame:
-    """Merge CSV and xlsx files into the archives as they arrive; return the entries."""
+    """Merge CSV and xlsx files into the archives as they arrive; return the entries.
+
+    The rules are those of `customer_file_import`, for both archives. `party_kind` tells what a
+    `files_dir` holds.
+    """
     files = open_import_files(spark, data_dir, files_dir, party_kind, as_stream=True)
     feed = archives.follow_import_files(files, read_archives(spark, data_dir))
     entries = published_entries(feed.run(ResultFolder.at(spark, output_dir), interval))
@@ -88,7 +108,11 @@ def import_file_stream(
 def archive_edit_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Apply saves and deletes to the archives as they arrive; return the entries."""
+    """Apply saves and deletes to the archives as they arrive; return the entries.
+
+    The entries end up as by `archive_apply_edits`. A save that arrives after a newer delete does
+    not bring its entry back.
+    """
     edits = stream_table(spark, data_dir, "archive_edits")
     feed = archives.follow_edits(edits, read_archives(spark, data_dir))
     entries = published_entries(feed.run(ResultFolder.at(spark, output_dir), interval))
@@ -98,7 +122,11 @@ def archive_edit_stream(
 def receivables_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Add arriving sales lines to their month's receivables, however late; return those."""
+    """Add arriving sales lines to their month's receivables, however late; return those.
+
+    These are the sums of `receivables_by_customer` with customer codes. Each batch rewrites only
+    the rows that it changes.
+    """
     lines = stream_table(spark, data_dir, "invoice_lines")
     feed = invoice_lines.follow_receivables(lines, lambda: read_customers(spark, data_dir))
     receivables = feed.run(ResultFolder.at(spark, output_dir), interval).read("receivables")
@@ -110,7 +138,11 @@ def receivables_stream(
 def unmatched_alert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Raise one alert per company and unknown customer name; return all alerts so far."""
+    """Raise one alert per company and unknown customer name; return all alerts so far.
+
+    A clerk can then add the customer before the month is closed. Each alert names a line that
+    raised it.
+    """
     lines = stream_table(spark, data_dir, "invoice_lines")
     feed = invoice_lines.alert_on_unmatched(lines, lambda: read_customers(spark, data_dir))
     return feed.run(ResultFolder.at(spark, output_dir), interval).read("alerts")
@@ -119,7 +151,11 @@ def unmatched_alert_stream(
 def double_entry_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Spot arriving lines that repeat any earlier one; return all repeats so far."""
+    """Spot arriving lines that repeat any earlier one; return all repeats so far.
+
+    A repeat has the same company, type, party, invoice number and gross, in whatever month. Lines
+    without a digit in their number are not compared.
+    """
     feed = invoice_lines.catch_double_entries(stream_table(spark, data_dir, "invoice_lines"))
     repeats = feed.run(ResultFolder.at(spark, output_dir), interval).read("double_entries")
     return repeats.select("line_id", "original_line_id", "company_id", "gross_total")
@@ -128,6 +164,9 @@ def double_entry_stream(
 def daily_intake_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Count arriving lines by day, and those too late for their close; return the days."""
+    """Count arriving lines by day, and those too late for their close; return the days.
+
+    A month is closed during the next one, so its lines are overdue from the month after that.
+    """
     feed = invoice_lines.follow_daily_intake(stream_table(spark, data_dir, "invoice_lines"))
     return feed.run(ResultFolder.at(spark, output_dir), interval).read("daily_intake")

@@ -28,7 +28,11 @@ def month_end_vouchers(
     output_dir: str | None = None,
     archive_dir: str | None = None,
 ) -> DataFrame:
-    """Write the sales voucher of each uploaded sheet, and return its lines."""
+    """Write the sales voucher of each uploaded sheet, and return its lines.
+
+    It is the voucher of `month_end_close` without the other tables: a debit per customer from the
+    largest down, then revenue and output tax, under the upload's number and date.
+    """
     results = ResultFolder.at(spark, output_dir)
     uploads, sheet_rows = read_tables(spark, data_dir, "uploads", "sheet_rows")
     book_uploads(uploads, sheet_rows, read_customers(spark, archive_dir or data_dir), results)
@@ -41,7 +45,11 @@ def correction_vouchers(
     output_dir: str | None = None,
     archive_dir: str | None = None,
 ) -> DataFrame:
-    """Write the vouchers that adjust the books to each re-upload, and return their lines."""
+    """Write the vouchers that adjust the books to each re-upload, and return their lines.
+
+    Use them where the month's first voucher is already posted. Each has a line per customer whose
+    totals changed, then the changes in revenue and output tax.
+    """
     results = ResultFolder.at(spark, output_dir)
     uploads, sheet_rows = read_tables(spark, data_dir, "uploads", "sheet_rows")
     book_corrections(uploads, sheet_rows, read_customers(spark, archive_dir or data_dir), results)
@@ -56,7 +64,11 @@ def receivable_voucher(
     voucher_no: int = DEFAULT_VOUCHER_NO,
     voucher_date: date | None = None,
 ) -> DataFrame:
-    """Write each company-month's sales voucher from the stored details, and return its lines."""
+    """Write each company-month's sales voucher from the stored details, and return its lines.
+
+    Run it after the details were edited. A month without sales still gets its two credit lines. The
+    date is the first of the month unless one is given.
+    """
     results = ResultFolder.at(spark, output_dir)
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     customers = read_customers(spark, archive_dir or data_dir)
@@ -73,7 +85,11 @@ def standalone_voucher(
     voucher_no: int = DEFAULT_VOUCHER_NO,
     voucher_date: date | None = None,
 ) -> DataFrame:
-    """Write a voucher for each handed-in receivable list, row for row, and return its lines."""
+    """Write a voucher for each handed-in receivable list, row for row, and return its lines.
+
+    For companies that send no invoices. A list is taken at its word: nothing is merged, sorted or
+    dropped, so run `receivable_list_check` first.
+    """
     results = ResultFolder.at(spark, output_dir)
     lists = read_table(spark, data_dir, "receivable_rows")
     customers = read_customers(spark, archive_dir or data_dir)
@@ -89,7 +105,10 @@ def voucher_import_rows(
     voucher_no: int = DEFAULT_VOUCHER_NO,
     voucher_date: date | None = None,
 ) -> DataFrame:
-    """Each company-month's voucher in the 73 fields that the accounting software imports."""
+    """Each company-month's voucher in the 73 fields that the accounting software imports.
+
+    These are the rows that `receivable_voucher` stores, for passing on without publishing anything.
+    """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     debits = vouchers.numbered_debits(invoice_lines, read_customers(spark, data_dir))
     lines = vouchers.post_receivables(debits, invoice_lines.select(*COMPANY_MONTH).distinct())
@@ -98,7 +117,11 @@ def voucher_import_rows(
 
 
 def consolidated_voucher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One voucher per month for the sales of all companies together."""
+    """One voucher per month for the sales of all companies together.
+
+    For a group that keeps one set of books. A name billed by several companies gets one debit, and
+    the lines are numbered without gaps however many there are.
+    """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     customers = read_customers(spark, data_dir)
     debits = vouchers.numbered_debits(invoice_lines, customers, ["acct_month"])
@@ -108,15 +131,27 @@ def consolidated_voucher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def voucher_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly voucher's debits against its credits."""
+    """Each monthly voucher's debits against its credits.
+
+    Gross, net and tax are summed independently, so a slip in any of them unbalances the voucher.
+    `line_arithmetic_check` finds the lines to blame.
+    """
     return vouchers.check_balance(read_table(spark, data_dir, "invoice_lines"))
 
 
 def voucher_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The head and tail of each monthly voucher, formatted for reading."""
+    """The head and tail of each monthly voucher, formatted for reading.
+
+    The first five lines show the largest customers and the last three end with the credits. In a
+    short voucher, a line can be in both.
+    """
     return vouchers.preview_vouchers(read_table(spark, data_dir, "invoice_lines"))
 
 
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening balance, movement and closing balance of each company's accounts by month."""
+    """The opening balance, movement and closing balance of each company's accounts by month.
+
+    It shows where posting all monthly vouchers leads. Debits count as positive, quiet months are
+    included, and nothing is reset at the end of a year.
+    """
     return vouchers.carry_balances(read_table(spark, data_dir, "invoice_lines"))
