@@ -32,7 +32,9 @@ class SharedPath:
         """Write a new file. An existing one is never overwritten."""
         if self.exists():
             raise FileExistsError(self._path.toString())
-        with closing(self._files.create(self._path, False)) as stream:
+        # Locally, a hidden checksum would make the file unreadable once somebody has edited it.
+        files = self._files.getRawFileSystem() if self._is_local() else self._files
+        with closing(files.create(self._path, False)) as stream:
             stream.write(content)
 
     def rename(self, target: "SharedPath") -> None:
@@ -45,3 +47,6 @@ class SharedPath:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def _is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"

@@ -212,6 +212,7 @@ def test_exported_workbooks_import_again(spark, odd_dir, books, results, tmp_pat
         "供应商档案导入模板.xlsx": 0,
     }
     desk.fetch_archive_files(spark, results.path, tmp_path / "files")
+    assert len(list((tmp_path / "files").iterdir())) == listed.count()
     records = archives.import_file_read(spark, books.path, files_dir=tmp_path / "files")
     stored = stored_rows(odd_dir, "customer_archive")
     trimmed = [tuple((row[field] or "").strip() for field in FIELDS) for row in stored]
