@@ -19,6 +19,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def last_child(self, pattern: str) -> str | None:
         """The name that sorts last among this folder's entries that match a glob pattern."""
         found = self._files.globStatus(self._path.suffix(f"/{pattern}"))

@@ -30,6 +30,8 @@ CONCURRENT_WRITES = 6
 # This many pieces are merged into one, and as many merged ones again. A long-running stream thus
 # leaves few pieces to read, and rewrites each row only a few times.
 PIECES_PER_MERGE = 16
+# In a table without a key, merging only spares readers small files, so large pieces are left alone.
+LARGEST_MERGE_BYTES = 64 * 1024**3
 
 # CSV as RFC 4180 has it: every value is quoted text, with its padding and line breaks left alone.
 FORMAT_OPTIONS = {
@@ -213,11 +215,19 @@ class Run:
             raise ValueError(f"{self.folder.path} holds another job's table {name}")
         pieces, due = list(table.pieces), _pieces_due(table.writes)
         if due > 1:
-            merged = _newest(self.folder.scan(name, table, pieces[-due:]), table.key, pieces[-due:])
-            pieces[-due:] = [self._write(name, merged.drop("piece"), table)]
+            pieces[-due:] = self._merge(name, table, pieces[-due:])
         table.pieces = [*pieces, self._write(name, rows, table)]
         table.writes += 1
 
+    def _merge(self, name: str, table: Table, pieces: list[str]) -> list[str]:
+        for piece in self._writes.keys() & pieces:
+            self._writes[piece].result()
+        paths = (SharedPath(self.folder.spark, self.folder.location(name, each)) for each in pieces)
+        if not table.key and sum(path.size() for path in paths) > LARGEST_MERGE_BYTES:
+            return pieces
+        merged = _newest(self.folder.scan(name, table, pieces), table.key, pieces)
+        return [self._write(name, merged.drop("piece"), table)]
+
     def _write(self, name: str, rows: DataFrame, table: Table) -> str:
         piece = f"{self.id}-{len(self._writes):03d}"
         writer = rows.write.format(table.file_format).options(**FORMAT_OPTIONS[table.file_format])

@@ -48,6 +48,19 @@ def test_tables_keep_their_content_while_their_pieces_are_merged(spark, results,
     assert rows_of(some) == sorted(row for row in current if row[0] <= 2)
 
 
+@pytest.mark.parametrize(("largest_merge", "pieces_left"), [(10**6, 2), (0, 3)])
+def test_appended_pieces_are_merged_once_complete_and_only_if_small(
+    spark, results, monkeypatch, largest_merge, pieces_left
+):
+    monkeypatch.setattr(results_module, "PIECES_PER_MERGE", 2)
+    monkeypatch.setattr(results_module, "LARGEST_MERGE_BYTES", largest_merge)
+    with results.publish() as run:
+        for key in range(3):
+            run.append("log", table(spark, (key, "a")))
+    assert rows_of(results.read("log"), "key") == [(0,), (1,), (2,)]
+    assert len(results.locations("log")) == pieces_left
+
+
 def test_rows_of_another_shape_are_not_mixed_into_a_table(spark, results):
     with results.publish() as run:
         run.append("t", table(spark, (1, "a")))
