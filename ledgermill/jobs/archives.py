@@ -91,8 +91,10 @@ def merge_import_files(run: Run, opening: DataFrame, files: DataFrame) -> None:
     A file that was replaced since it was imported has a new time, and is imported again.
     """
     if run.folder.has("import_report"):
-        imported = run.folder.read("import_report")
-        files = files.join(imported, [*IMPORT_FILE, "received_at"], "left_anti")
+        key, imported = [*IMPORT_FILE, "received_at"], run.folder.read("import_report")
+        # The new files are picked by their keys alone, so the old ones' bytes are not shuffled.
+        new = materialize(files.select(key).join(imported, key, "left_anti"))
+        files = narrow_to_keys(files, new, ["import_id"]).join(new, key, "left_semi")
     imports = unpack_imports(files)
     _quarantine(run, imports)
     before = live_entries(_stored_state(run.folder, opening))

@@ -50,6 +50,8 @@ SCHEMAS = {
 }
 
 FILES_PER_BATCH = 1000
+# By default, a stream passes over any file that was written a week before the newest it has seen.
+OLDEST_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -69,7 +71,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that works off a backlog of files in batches of bounded size."""
-    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=OLDEST_FILE_AGE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Builders for small data folders. All names and amounts in the tests are made up."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -35,10 +36,12 @@ class Books:
             Path(table_path(path, name)).mkdir(parents=True)
             self.add(name, [])
 
-    def add(self, name, rows):
+    def add(self, name, rows, written_at=None):
         """Drop one more file into a table. Columns that a row does not mention are null."""
         file = f"{table_path(self.path, name)}/{next(self._file_numbers)}.parquet"
         pq.write_table(pa.Table.from_pylist(list(rows), ARROW_SCHEMAS[name]), file)
+        if written_at:
+            os.utime(file, (written_at.timestamp(),) * 2)
         return self
 
 

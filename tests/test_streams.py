@@ -1,5 +1,6 @@
 """Streams must end up the same however their input is ordered, batched and interrupted."""
 
+from datetime import datetime
 from random import Random
 from unittest.mock import patch
 
@@ -89,6 +90,14 @@ def test_a_line_seen_once_is_remembered_without_being_stored(spark, books, resul
     assert rows_of(results.read("originals"), "line_id") == [(1,)]
 
 
+def test_a_file_written_long_ago_counts_when_it_is_finally_delivered(spark, books, results):
+    books.add("invoice_lines", [stored_line(1, "甲")])
+    streams.daily_intake_stream(spark, books.path, results.path)
+    books.add("invoice_lines", [stored_line(2, "甲")], written_at=datetime(2020, 1, 1))
+    days = streams.daily_intake_stream(spark, books.path, results.path)
+    assert rows_of(days, "line_count") == [(2,)]
+
+
 def test_a_running_close_sees_new_sheets_and_replaces_their_period(spark, books, results):
     feed = close_arriving_uploads(
         stream_table(spark, books.path, "uploads"),
