@@ -4,8 +4,10 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.cli import commands
+from ledgermill.operators import ordering
 from tests.support import assert_agrees
 
 
@@ -22,7 +24,9 @@ def test_on_sample_books(spark, plan, sample_dir):
 
 
 @pytest.mark.usefixtures("scattered")
-def test_on_odd_books(spark, plan, odd_dir):
+def test_on_odd_books(spark, plan, odd_dir, monkeypatch):
+    # Half of all groups pass for large, so that every ranking takes both of its ways.
+    monkeypatch.setattr(ordering, "in_large_group", lambda rows, key: F.xxhash64(*key) > 0)
     assert assert_agrees(plan(spark, odd_dir), statement_of(plan), odd_dir) > 0
 
 
