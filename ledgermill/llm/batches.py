@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks on pieces of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ def text_pieces(texts: pa.Array) -> Iterator[slice]:
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], result: str) -> DataFrame:
     """The rows that `work` makes of each piece of a frame with a `text` column."""
-    schema = _arrow_schema(result)
+    schema = arrow_schema(result)
 
     def over_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,7 +45,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], result
 
 def text_function(work: Callable[..., Columns], result: str) -> Callable[..., Column]:
     """A column function from a text and any further columns to a struct of the `result` fields."""
-    schema = _arrow_schema(result)
+    schema = arrow_schema(result)
 
     def over_pieces(*columns: pa.Array) -> pa.Array:
         pieces = ([column[piece] for column in columns] for piece in text_pieces(columns[0]))
@@ -61,7 +62,14 @@ def map_groups(
 
     Unlike `applyInArrow`, this hands over thousands of small groups in one call.
     """
-    schema = _arrow_schema(result)
+    return map_local_groups(spread(rows, key), key, work, result)
+
+
+def map_local_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], result: str
+) -> DataFrame:
+    """`map_groups` without a shuffle, for groups that each lie in one partition already."""
+    schema = arrow_schema(result)
 
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -74,8 +82,22 @@ def map_groups(
         for batch in unfinished:
             yield pa.record_batch(list(work(batch)), schema=schema)
 
-    return spread(rows, key).sortWithinPartitions(key).mapInArrow(over_groups, result)
+    return rows.sortWithinPartitions(key).mapInArrow(over_groups, result)
+
+
+def each_group(
+    key: str, work: Callable[[pa.RecordBatch], Columns]
+) -> Callable[[pa.RecordBatch], Columns]:
+    """Adapt work on a single group, which returns its columns as lists, for `map_groups`."""
+
+    def over_batch(batch: pa.RecordBatch) -> Columns:
+        bounds = run_bounds(batch[key].to_numpy())
+        results = [work(batch[start:stop]) for start, stop in pairwise(bounds)]
+        return [list(chain(*column)) for column in zip(*results)]
+
+    return over_batch
 
 
-def _arrow_schema(columns: str) -> pa.Schema:
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow schema of columns declared in Spark's notation."""
     return to_arrow_schema(StructType.fromDDL(columns))

@@ -1,16 +1,54 @@
 """Each operator applied to a whole table of a data folder, with a result that is easy to audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.llm import mixing
+from ledgermill.llm import decontamination, mixing, secret_scan
+from ledgermill.llm.chat_formatting import format_windows, read_back
+from ledgermill.llm.chat_template import bpe_token_counter
+from ledgermill.llm.html_extraction import extract_main_text, fit_content_model
 from ledgermill.llm.jaccard_join import near_duplicate_groups
 from ledgermill.llm.line_dedup import remove_repeated_lines
+from ledgermill.llm.quality import score_quality
 from ledgermill.llm.substring_dedup import remove_repeated_passages
 from ledgermill.llm.tables import read_corpus_table
+from ledgermill.llm.top_k_search import top_k_inner_products
 
 SOURCE_WEIGHTS = (1, 2, 3)
-_GAP_OTHER_THAN_ONE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_ODD_GAP = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_content_model(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training windows, and read each one's turns and targets back."""
+    return read_back(format_windows(conversations, bpe_token_counter()))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    items = decontamination.split_at_last_sentence(read_corpus_table(spark, data_dir, "benchmark"))
+    leaks = decontamination.find_leaks(documents, items)
+    return decontamination.contamination_report(documents, leaks)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, in steps of 1/256."""
+
+    def quantized(component: Column) -> Column:
+        exact = component.cast("double")
+        return F.when(F.abs(exact) < float("inf"), F.floor(256 * exact))
+
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", quantized).alias("vector")
+    )
+    return top_k_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +73,36 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to repeats of 35 or more, and a digest of the rest."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace(F.ifnull("text", F.lit("")), _GAP_OTHER_THAN_ONE_SPACE, " "))
+    kept_words = F.trim(F.regexp_replace(F.ifnull("text", F.lit("")), _ODD_GAP, " "))
     return remove_repeated_passages(documents, min_words=35).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality and toxicity, with its source as host and its language as path."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    needed = documents.select("doc_id", "text", "source", "lang")
+    scored = score_quality(needed, labels, host=F.col("source"), path=F.col("lang"))
+    return scored.select("doc_id", "keep", "quality", "toxicity", "host_quality", "path_quality")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the base rules', and all their spans."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    formats = secret_scan.learn_formats(secret_scan.rule_labelled_credentials(documents), documents)
+    kinds = [kind for kind, _, _ in secret_scan.BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.stop))
+        return F.array_join(spans, ",")
+
+    return secret_scan.find_secrets(documents, formats).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -8,8 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 TEXTS = "doc_id bigint, text string"
+LABELS = "doc_id bigint, quality int, toxic int"
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé qui ro sü ta ve wi xo zu".split()
 COMMON_WORDS = "the of and to in a is that for it".split()
+INSULTS = "blockhead dimwit nincompoop numbskull".split()
 
 
 def table_of(rows, columns):
@@ -46,3 +48,17 @@ class Writer(random.Random):
             at = self.randrange(len(words) + 1)
             words[at : at + self.randint(0, 1)] = [self.word()] * self.randint(0, 1)
         return " ".join(words)
+
+    def junk(self):
+        words = words_of(self.prose(self.randint(2, 10)))
+        kinds = [" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words)]
+        return self.choice([*kinds, " ".join(sorted(words[:3] * 30))])
+
+    def labelled_texts(self, count):
+        """Texts with their quality and toxicity: of ten, two are junk and one is insulting."""
+        cases = []
+        for number in range(count):
+            text = self.junk() if number % 5 == 0 else self.prose(self.randint(1, 12))
+            insults = self.sample(INSULTS, 2) if number % 10 == 1 else []
+            cases.append((" ".join([*insults, text]), int(number % 5 > 0), int(bool(insults))))
+        return cases
