@@ -4,9 +4,12 @@ Sheets fail for reworded or swapped section titles, and for late, padded or miss
 the sheets that pass, this learns which character pairs give a section's title away, and what the
 cells of each column look like. A failing sheet is then read from the top: a title opens a section,
 and a table takes its columns from a header if it has one in any form, or else from the known
-layout that explains its cells best (naive Bayes).
+layout that explains its cells best (naive Bayes). Every layout is known, however rare. A table is
+tried only on those that have had numbers in just the same columns as one of its rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from ledgermill.operators.sheets import (
     is_splittable,
     read_columns,
 )
+from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import AMOUNTS, LINE_HEADINGS
 
@@ -30,18 +34,42 @@ CLUE_COVERAGE = 0.5
 CLUE_PRECISION = 0.8
 # The chance granted to a cell shape that was never seen in a column.
 UNSEEN_SHAPE = 1e-4
-# A layout is learned if at least this share of all sections use it.
-USUAL_LAYOUT_SHARE = 0.001
+# The evidence of a row whose net and tax add up to its gross, which shapes cannot tell apart.
+BALANCED_ROW_WEIGHT = 25.0
+# Stands for any heading but the standard ones, whose wording makes no difference to a layout.
+OTHER_HEADING = "*"
 
 
-def recover_lines(split: SheetSplit) -> DataFrame:
-    """The unmarked lines of the sheets that the split refuses.
+def recover_sheets(split: SheetSplit, results: ResultFolder) -> None:
+    """Publish the unmarked `recovered_lines` of the sheets that the split refuses.
 
     `invoice_type` is null where no title stands above a line. `columns_from` is 'header' or
     'learned_layout'. As in the split, a subtotal ends the sheet's last section.
+
+    `unrecovered_sheets` has those with `unread_rows` that fit 'no_known_layout', and those in
+    which there are 'no_lines' to be found.
     """
+    sheet, name = list(split.sheet), F.col("party_name")
+    is_line = name.isNotNull() & ~has_summary_keyword(name) & F.coalesce(*AMOUNTS).isNotNull()
+    with results.publish() as run:
+        failing = split.outline.where(~is_splittable()).select(*sheet, "status")
+        columns = [*sheet, "row_idx", "invoice_type", *LINE_HEADINGS, "columns_from"]
+        rows = materialize(read_columns(_rows_with_positions(split, failing)).select(columns))
+        run.replace("recovered_lines", rows.where(is_line))
+        unread = F.count_if(F.col("row_idx").isNotNull() & F.col("columns_from").isNull())
+        reason = F.when(unread > 0, "no_known_layout").when(F.count_if(is_line) == 0, "no_lines")
+        outcomes = (
+            rows.unionByName(failing, allowMissingColumns=True)
+            .groupBy(*sheet)
+            .agg(F.max("status"), reason, unread)
+            .toDF(*sheet, "status", "reason", "unread_rows")
+        )
+        run.replace("unrecovered_sheets", outcomes.where("reason is not null"))
+
+
+def _rows_with_positions(split: SheetSplit, failing: DataFrame) -> DataFrame:
+    """The failing sheets' unmarked rows with a number, and their columns' `positions` if known."""
     sheet, table = list(split.sheet), [*split.sheet, "table_row"]
-    failing = split.outline.where(~is_splittable()).select(*sheet)
     rows = materialize(lookup(split.rows, failing, sheet, "left_semi"))
     titles = _find_titles(rows, learn_title_clues(split), sheet)
     titled = rows.join(titles, [*sheet, "row_idx"], "left")
@@ -50,19 +78,11 @@ def recover_lines(split: SheetSplit) -> DataFrame:
 
     readable = placed.where("positions is not null").withColumn("columns_from", F.lit("header"))
     headless = placed.where("positions is null").drop("positions")
-    if not headless.isEmpty():
-        layouts = _likeliest_layouts(headless, learn_column_weights(split), table)
-        guessed = lookup(headless, layouts, table).withColumn(
-            "columns_from", F.lit("learned_layout")
-        )
-        readable = readable.unionByName(guessed)
-
-    name = F.col("party_name")
-    return (
-        read_columns(readable)
-        .where(name.isNotNull() & ~has_summary_keyword(name) & F.coalesce(*AMOUNTS).isNotNull())
-        .select(*sheet, "row_idx", "invoice_type", *LINE_HEADINGS, "columns_from")
-    )
+    if headless.isEmpty():
+        return readable
+    guessed = lookup(headless, _likeliest_layouts(headless, split, table), table)
+    source = F.when(F.col("positions").isNotNull(), "learned_layout")
+    return readable.unionByName(guessed.withColumn("columns_from", source))
 
 
 def learn_title_clues(split: SheetSplit) -> DataFrame:
@@ -90,15 +110,21 @@ def learn_title_clues(split: SheetSplit) -> DataFrame:
     )
 
 
-def learn_column_weights(split: SheetSplit) -> DataFrame:
-    """For each usual layout (`headings`, `sections`), the `weight` of a `shape` at a `position`.
+def learn_layouts(split: SheetSplit) -> DataFrame:
+    """Each layout (`headings`) with every `signature` that its lines had, and their `count`."""
+    return split.lines().groupBy(_layout().alias("headings"), _signature()).count()
+
+
+def learn_shape_weights(split: SheetSplit) -> DataFrame:
+    """The `weight` of each `shape` of cell under each `heading`.
 
-    Shapes are learned per heading, standard or not, so that an extra column is explained by the
-    layout that has it instead of being taken for a standard one.
+    Extra columns have shapes too, so that one is explained by a layout that has it instead of
+    being taken for a standard one.
     """
     share = F.col("count") / F.sum("count").over(Window.partitionBy("heading"))
-    weights = (
+    return (
         split.lines()
+        .withColumn("headings", _layout())
         .select("headings", F.posexplode("texts").alias("position", "text"))
         .where(F.col("text") != "")
         .withColumn("heading", F.get("headings", "position"))
@@ -106,14 +132,6 @@ def learn_column_weights(split: SheetSplit) -> DataFrame:
         .count()
         .select("heading", "shape", F.log1p(share / UNSEEN_SHAPE).alias("weight"))
     )
-    sections = split.sections()
-    return (
-        sections.groupBy("headings")
-        .agg(F.count("*").alias("sections"))
-        .where(F.col("sections") >= sections.count() * USUAL_LAYOUT_SHARE)
-        .select("*", F.posexplode("headings").alias("position", "heading"))
-        .join(weights, "heading")
-    )
 
 
 def _captions(rows: DataFrame, sheet: list[str]) -> DataFrame:
@@ -166,24 +184,51 @@ def _place_in_tables(rows: DataFrame, sheet: list[str]) -> DataFrame:
     )
 
 
-def _likeliest_layouts(rows: DataFrame, weights: DataFrame, table: list[str]) -> DataFrame:
-    shapes = (
-        rows.select(*table, F.posexplode("texts").alias("position", "text"))
+def _likeliest_layouts(rows: DataFrame, split: SheetSplit, table: list[str]) -> DataFrame:
+    """The `positions` of each table's best layout; how common that is counts only as its prior."""
+    signatures = rows.select(*table, _signature()).distinct()
+    candidates = materialize(
+        lookup(signatures, learn_layouts(split), ["signature"], "inner")
+        .groupBy(*table, "headings")
+        .agg(F.log(F.sum("count")).alias("weight"))
+        .withColumn("positions", column_positions("headings"))
+    )
+    readings = lookup(rows, candidates.drop("weight"), table, "inner")
+    cells = (
+        readings.select(*table, "headings", F.posexplode("texts").alias("position", "text"))
         .where(F.col("text") != "")
-        .groupBy(*table, "position", _shape(F.col("text")).alias("shape"))
-        .count()
+        .withColumns({"heading": F.get("headings", "position"), "shape": _shape(F.col("text"))})
     )
-    fit = F.sum(F.col("count") * F.col("weight")) + F.log("sections")
+    gross, net, tax = map(F.col, AMOUNTS)
+    balanced = read_columns(readings).where((gross == net + tax) & (F.abs(tax) < F.abs(net)))
+    evidence = [
+        candidates,
+        lookup(cells, learn_shape_weights(split), ["heading", "shape"], "inner"),
+        balanced.withColumn("weight", F.lit(BALANCED_ROW_WEIGHT)),
+    ]
     return (
-        lookup(shapes, weights, ["position", "shape"], "inner")
-        .groupBy(*table, "headings", "sections")
-        .agg(F.struct(F.round(fit, 6), "headings").alias("fit"))
+        reduce(DataFrame.union, [each.select(*table, "headings", "weight") for each in evidence])
+        .groupBy(*table, "headings")
+        .agg(F.struct(F.round(F.sum("weight"), 6), "headings").alias("fit"))
         .groupBy(*table)
         .agg(F.max("fit").alias("best"))
         .select(*table, column_positions("best.headings").alias("positions"))
     )
 
 
+def _layout() -> Column:
+    known = ["", *LINE_HEADINGS.values()]
+    return F.transform(
+        "headings", lambda text: F.when(text.isin(known), text).otherwise(OTHER_HEADING)
+    )
+
+
+def _signature() -> Column:
+    """Which cells of a row start with a digit, such as '_999999' for a standard line."""
+    marks = F.transform("texts", lambda text: F.when(text.rlike(r"\A-?[0-9]"), "9").otherwise("_"))
+    return F.rtrim(F.array_join(marks, ""), F.lit("_")).alias("signature")
+
+
 def _shape(text: Column) -> Column:
     """A text's kind and rough length, such as 'decimal 5' for '1234.50'."""
     kind = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.models import colour_marks, name_matches, revenue
 from ledgermill.models.classifier import load_model
-from ledgermill.models.layouts import recover_lines
+from ledgermill.models.layouts import recover_sheets
 from ledgermill.operators.sheets import SheetSplit
 from ledgermill.sources.archives import read_customers
 from ledgermill.sources.results import ResultFolder
@@ -83,10 +83,14 @@ def revenue_forecast(
     return results.read("forecast").drop("company_mean")
 
 
-def sheet_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_layout_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The invoice lines that can be salvaged from sheets with broken titles or headers.
 
     What titles and columns look like is learned from the sheets that do split. The lines are a
-    proposal for a clerk, and no job books them.
+    proposal for a clerk, and no job books them. `unrecovered_sheets` tells what is left, and why.
     """
-    return recover_lines(SheetSplit(read_table(spark, data_dir, "sheet_rows")))
+    results = ResultFolder.at(spark, output_dir)
+    recover_sheets(SheetSplit(read_table(spark, data_dir, "sheet_rows")), results)
+    return results.read("recovered_lines")

@@ -147,3 +147,24 @@ def test_swapped_sections_and_late_or_padded_headers_are_read(spark, books):
         ("special", "专票", 100, "header"),
         ("untitled", None, 100, "learned_layout"),
     ]
+
+
+def test_a_layout_seen_once_is_recovered_among_thousands_of_others(spark, books, results):
+    def moved(line):
+        return [line[at] for at in (0, 1, 2, 3, 5, 6, 4, 7)]
+
+    teacher = [["本月开出专票"], moved(HEADER), moved(typed_line("甲公司"))]
+    headerless = [["本月开出专票"], moved(typed_line("乙公司", 200)), moved(typed_line("丙公司"))]
+    unknown = [["本月开出专票"], ["1", "丁公司", "7.00"]]
+    for upload_id, grid in enumerate([teacher, headerless, unknown, [["说明"]]], start=1):
+        books.add("sheet_rows", sheet(upload_id, grid))
+    usual = month_grid([typed_line("戊公司")], [typed_line("己公司")])
+
+    for others in (range(0), range(10, 1510)):
+        books.add("sheet_rows", [row for upload_id in others for row in sheet(upload_id, usual)])
+        lines = predictions.sheet_layout_recovery(spark, books.path, results.path)
+        assert rows_of(lines, "net_amount", "gross_total") == [(100, 113), (200, 226)]
+        assert rows_of(results.read("unrecovered_sheets").drop("sheet_name")) == [
+            (3, "no_header", "no_known_layout", 1),
+            (4, "no_sections", "no_lines", 0),
+        ]
