@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A few tens of megabytes as a broadcast table of 64-bit hashes.
 MOST_BROADCAST_KEYS = 1_000_000
+# So many values can be spelled out in a filter, by which a scan skips folders and row groups.
+MOST_LISTED_VALUES = 200
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,8 +27,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop rows whose key is not in `wanted`, as far as that is possible without a shuffle.
 
-    This keeps a small run over a large table cheap: the range of each key column reaches the file
-    scan, and the keys' hashes are broadcast if they are few. Other rows may remain.
+    This keeps a small run over a large table cheap: the values of each key column, or else their
+    range, reach the file scan, and the keys' hashes are broadcast if few. Other rows may remain.
     """
     extremes = [F.struct(*map(extreme, key)) for extreme in (F.min, F.max)]
     count, lowest, highest = wanted.agg(F.count("*"), *extremes).first()
@@ -34,5 +36,16 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
         rows = rows.where(F.col(column).between(F.lit(low), F.lit(high)))
     if count > MOST_BROADCAST_KEYS:
         return rows
+    if 1 < count <= MOST_LISTED_VALUES:
+        rows = narrow_to_values(rows, wanted, key)
     hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
+def narrow_to_values(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Filter each column by its values in `wanted`, unless there are too many to list."""
+    listed = wanted.select(*columns).distinct().limit(MOST_LISTED_VALUES + 1).collect()
+    if len(listed) <= MOST_LISTED_VALUES:
+        for column in columns:
+            rows = rows.where(F.col(column).isin({row[column] for row in listed}))
+    return rows

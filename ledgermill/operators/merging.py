@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import or_zero
 from ledgermill.functions.text import clean_name, empty_to_null
-from ledgermill.operators.company_groups import cluster_entries
+from ledgermill.operators.graphs import connected_components
 from ledgermill.operators.joins import lookup
+from ledgermill.operators.matching import aliases, unmatched
 from ledgermill.operators.similarity import distinct_names, names_one_edit_apart
 from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import ARCHIVE_ENTRY, CUSTOMER, NAME_FIELDS
@@ -22,42 +23,111 @@ def find_survivors(archives: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Entries are one party if their cleaned full names are equal, or a typing error apart, directly
     or through others. On names one edit apart, the clerks' verdicts overrule that guess either way.
+
+    A cluster is in `dispute` if it has two different 'short_names', or two names that clerks have
+    said are not one party: a 'verdict'. Some guess in it is then wrong, so all of them are dropped,
+    and only equal names and those that clerks confirmed merge. Where even that would go against a
+    verdict, nothing does.
     """
-    short_name = F.min(empty_to_null(clean_name("short_name"))).alias("short_name")
-    names = materialize(distinct_names(archives, short_name))
-    named = lookup(
-        archives.withColumn("name", clean_name("full_name")), names, ["party_kind", "name"], "inner"
-    )
+    short_name = empty_to_null(clean_name("short_name"))
+    shorts = F.min(short_name).alias("short_name"), F.max(short_name).alias("last_short_name")
+    names = materialize(distinct_names(archives, *shorts))
+    verdicts = materialize(_verdicts(archives, reviews))
     verdict = or_zero("verdict")
-    misspelt = (
+    links = materialize(
         names_one_edit_apart(names)
         .withColumn("pair", F.sort_array(F.array("a.name", "b.name")))
-        .join(_verdicts(archives, reviews), ["party_kind", "pair"], "left")
+        .join(verdicts, ["party_kind", "pair"], "left")
         .where((verdict > 0) | ((verdict == 0) & _is_typo(F.col("a"), F.col("b"))))
+        .select(_node("a.name_id").alias("node"), _node("b.name_id").alias("other"), "verdict")
     )
-    edges = named.select(_node("entry_id").alias("a"), _node("name_id").alias("b")).union(
-        misspelt.select(_node("a.name_id"), _node("b.name_id"))
-    )
-    return cluster_entries(archives.withColumn("entry_id", _node("entry_id")), edges).select(
-        *ARCHIVE_ENTRY,
-        F.col("entry_id.id").alias("entry_id"),
-        *NAME_FIELDS,
-        F.col("cluster_code").alias("surviving_code"),
+    names = names.withColumn("node", _node("name_id"))
+    guessed = _clustered(names, links.drop("verdict"), verdicts)
+    placed = guessed.where("dispute is null")
+    if not (disputed := guessed.where("dispute is not null")).isEmpty():
+        confirmed = links.where("verdict > 0").join(disputed, "node", "left_semi").drop("verdict")
+        doubted = disputed.drop("root").withColumnRenamed("dispute", "first_dispute")
+        settled = _clustered(doubted, confirmed, verdicts).withColumns(
+            {
+                "root": F.when(~F.col("dispute").eqNullSafe("verdict"), F.col("root")),
+                "dispute": F.col("first_dispute"),
+            }
+        )
+        placed = placed.unionByName(settled.drop("first_dispute"))
+
+    codes = archives.select(_node("entry_id"), "party_code").toDF("root", "surviving_code")
+    fates = lookup(placed, codes, ["root"])
+    fates = fates.select("party_kind", "name", "surviving_code", "dispute")
+    named = archives.withColumn("name", clean_name("full_name"))
+    surviving_code = F.coalesce("surviving_code", "party_code").alias("surviving_code")
+    return lookup(named, fates, ["party_kind", "name"]).select(
+        *ARCHIVE_ENTRY, "entry_id", *NAME_FIELDS, surviving_code, "dispute"
     )
 
 
 def merge_entries(survivors: DataFrame) -> DataFrame:
-    """One entry per party: the oldest, with any name it lacks taken from the next oldest."""
+    """One entry per party: the oldest, with any name it lacks taken from the next oldest.
+
+    A parent name that was a retired entry's full name becomes that of its survivor.
+    """
 
     def oldest_known(field: str) -> Column:
         known = F.min_by(field, F.when(F.col(field) != "", F.col("entry_id")))
         return F.coalesce(known, F.min_by(field, "entry_id")).alias(field)
 
-    return survivors.groupBy("party_kind", F.col("surviving_code").alias("party_code")).agg(
+    party, parent = ["party_kind", "surviving_code"], ["party_kind", "parent_name"]
+    merged = survivors.groupBy("party_kind", F.col("surviving_code").alias("party_code")).agg(
         F.min("entry_id").alias("entry_id"),
         *map(oldest_known, NAME_FIELDS),
         F.count("*").alias("merged_entries"),
     )
+    retired = survivors.where("party_code <> surviving_code").select(*party, "full_name").distinct()
+    new_names = survivors.select(*ARCHIVE_ENTRY, "full_name").toDF(*party, "new_name")
+    renamed = lookup(retired.toDF(*party, "parent_name"), new_names, party).drop("surviving_code")
+    return (
+        lookup(merged, renamed, parent)
+        .withColumn("parent_name", F.coalesce("new_name", "parent_name"))
+        .select(*merged.columns)
+    )
+
+
+def retired_names(survivors: DataFrame, merged: DataFrame) -> DataFrame:
+    """The aliases that the merged archives lack, as entries with the survivor's code.
+
+    Matching against the union of the two finds every name that it found before.
+    """
+    oldest = aliases(survivors).groupBy("party_kind", "party_name").agg(
+        F.min_by("surviving_code", "entry_id").alias("party_code"),
+        F.min("entry_id").alias("entry_id"),
+    )
+    return unmatched(oldest, merged).withColumnRenamed("party_name", "full_name")
+
+
+def _clustered(names: DataFrame, links: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add the `root` of each name's cluster, and what `dispute` there is about it, if any."""
+    placed = materialize(
+        names.join(connected_components(links), "node", "left").withColumn(
+            "root", F.coalesce("root", "node")
+        )
+    )
+    # A verdict against two equal names needs two entries to be about.
+    denied = (
+        verdicts.where("verdict < 0")
+        .withColumn("name", F.explode(F.array_distinct("pair")))
+        .join(placed, ["party_kind", "name"])
+        .groupBy("root", "pair")
+        .agg(F.count("*").alias("names"), F.sum("entries").alias("entries"))
+        .where("names = 2 or (pair[0] = pair[1] and entries > 1)")
+        .select("root", F.lit("verdict").alias("dispute"))
+    )
+    differing = (
+        placed.groupBy("root")
+        .agg((F.min("short_name") < F.max("last_short_name")).alias("differ"))
+        .where("differ")
+        .select("root", F.lit("short_names"))
+    )
+    disputes = denied.union(differing).groupBy("root").agg(F.max("dispute").alias("dispute"))
+    return materialize(lookup(placed, disputes, ["root"]))
 
 
 def _verdicts(archives: DataFrame, reviews: DataFrame) -> DataFrame:

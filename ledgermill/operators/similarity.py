@@ -9,13 +9,14 @@ A cut is a position from 1, or 0 for none. Spark's size estimates ignore how a n
 its cuts, so those joins carry a hint that keeps them from being broadcast.
 """
 
+from itertools import combinations, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.lines import is_sales_line
-from ledgermill.functions.money import or_zero
-from ledgermill.functions.text import character_grams, clean_name
-from ledgermill.operators.joins import lookup
+from ledgermill.functions.text import clean_name
+from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.operators.matching import unmatched
 from ledgermill.operators.partitioning import spread
 from ledgermill.sources.scratch import materialize
@@ -24,12 +25,12 @@ from ledgermill.sources.scratch import materialize
 ENTRIES_PER_TILE = 1000
 
 SUGGESTION_DISTANCE = 2
-# The ways to cut two characters grow with the square of the length, so longer names are found
-# through their rarest chunks instead. A long name must have more chunks than edits are allowed.
+# The ways to cut two characters grow with the square of the length, so longer names are divided
+# into segments. Two edits spoil at most two of those; the others make up a *frame* around them.
 LONGEST_SHORT_NAME = 32
-CHUNK_LENGTH = 8
-# A long name whose rarest chunks are commoner than this is cut like a short one after all.
-MOST_ENTRIES_PER_CHUNK = 1000
+SEGMENTS = 8
+# Where more entries than this share a frame, characters are cut from its two open segments.
+MOST_ENTRIES_PER_FRAME = 100
 
 
 def distinct_names(archives: DataFrame, *aggregates: Column) -> DataFrame:
@@ -144,65 +145,79 @@ def suggest_entries(invoice_lines: DataFrame, customers: DataFrame) -> DataFrame
 
 def _candidates(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs of `wanted_id` and `entry_id` that include the best entry of every wanted name."""
-    length = F.length("name")
-    index = known.where(length > LONGEST_SHORT_NAME - SUGGESTION_DISTANCE).select(
-        "entry_id", F.explode(character_grams(F.col("name"), CHUNK_LENGTH)).alias("chunk")
+    length, reach = F.length("name"), range(-SUGGESTION_DISTANCE, SUGGESTION_DISTANCE + 1)
+    growths = [(a, b) for a in reach for b in reach if abs(a) + abs(b) <= SUGGESTION_DISTANCE]
+    requests = _frames(wanted.where(length > LONGEST_SHORT_NAME), "wanted_id", growths)
+    offers = _frames(known.where(length > LONGEST_SHORT_NAME + reach[0]), "entry_id", [(0, 0)])
+    requests = materialize(lookup(requests, offers.groupBy("frame").count(), ["frame"], "inner"))
+    is_rare = F.col("count") <= MOST_ENTRIES_PER_FRAME
+    by_frames = lookup(requests.where(is_rare), offers.drop("name"), ["frame"], "inner")
+
+    def whole(names: DataFrame, id_column: str, longest: int) -> DataFrame:
+        return names.where(length <= longest).select(id_column, F.lit(0).alias("frame"), "name")
+
+    crowded = requests.where(~is_rare).drop("count")
+    by_cuts = _agree_when_cut(
+        whole(wanted, "wanted_id", LONGEST_SHORT_NAME).unionByName(crowded),
+        whole(known, "entry_id", LONGEST_SHORT_NAME + reach[-1]).unionByName(
+            lookup(offers, crowded.select("frame").distinct(), ["frame"], "left_semi")
+        ),
     )
-    telling = materialize(_rare_chunks(wanted.where(length > LONGEST_SHORT_NAME), index))
-    by_chunks = lookup(index, telling, ["chunk"], "inner").select("wanted_id", "entry_id")
-    by_cuts = _agree_when_cut(wanted.join(telling, "name", "left_anti"), known)
-    return by_chunks.union(by_cuts).distinct()
+    return by_frames.select("wanted_id", "entry_id").union(by_cuts).distinct()
 
 
-def _rare_chunks(wanted: DataFrame, index: DataFrame) -> DataFrame:
-    """The three rarest chunks of each long name, provided that all three are rare in the index.
+def _frames(names: DataFrame, id_column: str, growths: list[tuple[int, int]]) -> DataFrame:
+    """For any two segments of each name, their text as `name` and a hash of the `frame` around.
 
-    Two edits spoil at most two chunks, so any entry near enough holds one of the three.
+    The segments are those of an original from which the name came by one of the `growths` in the
+    length of these two.
     """
-    starts = F.sequence(F.lit(1), F.length("name") - CHUNK_LENGTH + 1, F.lit(CHUNK_LENGTH))
-    chunks = wanted.withColumn("start", F.explode(starts)).withColumn(
-        "chunk", F.substring("name", "start", CHUNK_LENGTH)
+    ways = ", ".join(
+        f"named_struct('i', {i}, 'j', {j}, 'a', {a}, 'b', {b})"
+        for i, j in combinations(range(SEGMENTS), 2)
+        for a, b in growths
     )
-    rarity = F.struct(or_zero("count").alias("count"), "chunk")
-    rarest = F.slice(F.sort_array(F.collect_list(rarity)), 1, SUGGESTION_DISTANCE + 1)
-    return (
-        lookup(chunks, index.groupBy("chunk").count(), ["chunk"])
-        .groupBy("wanted_id", "name")
-        .agg(rarest.alias("rarest"))
-        .where(F.array_max("rarest.count") <= MOST_ENTRIES_PER_CHUNK)
-        .select("wanted_id", "name", F.explode("rarest.chunk").alias("chunk"))
+    i, j, a, b = map(F.col, "ijab")
+    length = F.length("name")
+    edges = [
+        F.floor(segment * (length - a - b) / SEGMENTS).cast("int") + shift
+        for segment, shift in ((i, 0), (i + 1, a), (j, a), (j + 1, a + b))
+    ]
+    before, first, between, second, after = (
+        F.substr("name", start + 1, stop - start)
+        for start, stop in pairwise([F.lit(0), *edges, length])
+    )
+    return names.selectExpr("*", f"inline(array({ways}))").select(
+        id_column,
+        F.xxhash64(length - a - b, i, j, before, between, after).alias("frame"),
+        F.concat_ws(" ", first, second).alias("name"),
     )
 
 
 def _agree_when_cut(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """`wanted_id` and `entry_id` of names that are equal once up to two characters are cut.
+    """`wanted_id` and `entry_id` of names in one frame that are equal after up to two cuts.
 
     Entries that differ only in the characters cut are equally near by that cut, so the oldest
-    stands for them all.
+    stands for them all. It is picked before the shuffle, among the cuts that somebody asks for.
     """
-    length = F.length("name")
-    within_reach = F.sequence(length - SUGGESTION_DISTANCE, length + SUGGESTION_DISTANCE)
-    lengths = wanted.select(F.explode(within_reach).alias("length")).distinct()
-    comparable = lookup(known.withColumn("length", length), lengths, ["length"], "left_semi")
+    requests = materialize(_cuts(wanted, "wanted_id").select("rest", "wanted_id"))
     offers = (
-        _cuts(comparable, "entry_id")
-        .repartition("rest")
+        narrow_to_keys(_cuts(known, "entry_id"), requests, ["rest"])
         .groupBy("rest", "first_cut", "second_cut")
         .agg(F.min("entry_id").alias("entry_id"))
     )
-    requests = _cuts(wanted, "wanted_id").hint("merge")
-    return requests.join(offers, "rest").select("wanted_id", "entry_id")
+    return lookup(requests, offers.hint("merge"), ["rest"], "inner").select("wanted_id", "entry_id")
 
 
 def _cuts(names: DataFrame, id_column: str) -> DataFrame:
     """The hash of the `rest` of each name for every choice of up to two cuts."""
     name, first, second = F.col("name"), F.col("first_cut"), F.col("second_cut")
     return (
-        spread(names.select(id_column, "name"))
+        spread(names.select(id_column, "frame", "name"))
         .withColumn("second_cut", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("name", _without(name, second))
         .withColumn("first_cut", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
-        .select(id_column, first, second, F.xxhash64(_without(name, first)).alias("rest"))
+        .select(id_column, first, second, F.xxhash64("frame", _without(name, first)).alias("rest"))
     )
 
 

@@ -54,8 +54,9 @@ def archive_merge_duplicates(
 ) -> DataFrame:
     """Write archives without duplicates; return each old code with the entry that replaces it.
 
-    Entries with equal names, or names a typing error apart, merge into the oldest, unless clerks
-    have said otherwise. The result is a proposal beside the archives in use.
+    Entries with equal names, or names a typing error apart, merge into the oldest, unless clerks or
+    short names speak against it anywhere in their cluster; see `disputed_entries`. The result is a
+    proposal beside the archives in use, with `retired_names` so that old spellings still match.
     """
     results = ResultFolder.at(spark, output_dir)
     reviews = read_table(spark, data_dir, "match_reviews")

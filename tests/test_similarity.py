@@ -6,8 +6,10 @@ from random import Random
 import pytest
 
 from ledgermill.operators import similarity
+from ledgermill.operators.matching import aliases, with_code
 from ledgermill.plans.matching import unmatched_suggestions
 from ledgermill.plans.party_links import archive_merge_duplicates, near_duplicate_entries
+from ledgermill.sources.archives import read_archives
 from tests.books import entry, review, stored_line
 from tests.support import rows_of
 
@@ -56,9 +58,9 @@ def test_near_duplicates_are_exactly_the_pairs_within_one_edit(spark, books, mon
 
 
 @pytest.mark.usefixtures("scattered")
-@pytest.mark.parametrize("most_per_chunk", [similarity.MOST_ENTRIES_PER_CHUNK, 2])
-def test_every_unmatched_name_gets_its_nearest_entry(spark, books, monkeypatch, most_per_chunk):
-    monkeypatch.setattr(similarity, "MOST_ENTRIES_PER_CHUNK", most_per_chunk)
+@pytest.mark.parametrize("most_per_frame", [similarity.MOST_ENTRIES_PER_FRAME, 1])
+def test_every_unmatched_name_gets_its_nearest_entry(spark, books, monkeypatch, most_per_frame):
+    monkeypatch.setattr(similarity, "MOST_ENTRIES_PER_FRAME", most_per_frame)
     known, written = garbled_names("known", 40), garbled_names("written", 400)
     books.add("customer_archive", [entry(n, f"{999 - n}", name) for n, name in enumerate(known)])
     lines = [stored_line(n, name) for n, name in enumerate([*written, None, "合计"])]
@@ -103,3 +105,39 @@ def test_duplicates_merge_into_the_oldest_entry(spark, books, results):
     assert retired == {"padded": "A", "typo": "A", "typo of typo": "A", "confirmed": "short"}
     survivor = results.read("merged_archives").where("party_code = 'A'")
     assert rows_of(survivor) == [("customer", "A", 1, "临江精密机械有限公司", "临江机械", "临江集团", 4)]
+
+
+def test_a_name_between_two_parties_joins_neither(spark, books, results):
+    customers = [
+        entry(1, "north", "松涛北岭纺织有限公司", "北岭纺织"),
+        entry(2, "south", "松涛南岭纺织有限公司", "南岭纺织"),
+        entry(3, "between", "松涛岭纺织有限公司"),
+        entry(4, "south again", "松涛南岭纺织有限公司 "),
+        entry(5, "east", "青禾东方食品有限公司"),
+        entry(6, "west", "青禾西方食品有限公司"),
+        entry(7, "neither", "青禾方食品有限公司"),
+        entry(8, "namesake", "白露厂"),
+        entry(9, "denied namesake", "白露厂"),
+    ]
+    verdicts = [review(1, "青禾西方食品有限公司", "east", 0), review(2, "白露厂", "denied namesake", 0)]
+    books.add("customer_archive", customers).add("match_reviews", verdicts)
+    merged = archive_merge_duplicates(spark, books.path, results.path).where("is_retired")
+    assert rows_of(merged, "party_code", "surviving_code") == [("south again", "south")]
+    disputes = rows_of(results.read("disputed_entries"), "entry_id", "dispute")
+    assert disputes == [(n, "short_names" if n < 5 else "verdict") for n in range(1, 10)]
+
+
+def test_retired_spellings_still_match_and_parents_follow(spark, books, results):
+    customers = [
+        entry(1, "A", "临江精密机械有限公司", "临江机械"),
+        entry(2, "typo", "临江精密机械有限司", "临江 机械"),
+        entry(3, "branch", "分厂", parent_name="临江精密机械有限司"),
+    ]
+    archive_merge_duplicates(spark, books.add("customer_archive", customers).path, results.path)
+    merged = results.read("merged_archives")
+    parents = dict(rows_of(merged, "party_code", "parent_name"))
+    assert parents == {"A": None, "branch": "临江精密机械有限公司"}
+    before = aliases(read_archives(spark, books.path)).select("party_kind", "party_name")
+    after = merged.unionByName(results.read("retired_names"), allowMissingColumns=True)
+    codes = dict(rows_of(with_code(before, after), "party_name", "customer_code"))
+    assert codes.pop("分厂") == "branch" and list(codes.values()) == ["A"] * 4
