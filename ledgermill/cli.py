@@ -54,6 +54,7 @@ PARAMETER_HELP = {
     "destination": "the folder to save the files in; existing ones are never overwritten",
     "interval": "keep running and look for arrivals this often, such as '1 minute'",
     "year": "close only this year",
+    "acct_year": "the year that the workbooks' months lie in",
     "month": "close only this month, 1 to 12",
     "strict_colours": "take only yellow and green for marks, not red or magenta",
     "voucher_no": "the number of every voucher written",
@@ -71,6 +72,7 @@ PARAMETER_HELP = {
     "term": "the text to look for",
     "table": "the table's name",
     "where": "a SQL condition on the table's columns",
+    "location": "where the table lies, as `result_tables` lists it",
     "source_id": "the id of the upload or workbook",
     "company_id": "the company's id",
     "acct_month": "a day in the accounting month, as YYYY-MM-DD",

@@ -22,6 +22,11 @@ def heading_position(headings: Column | str, heading: Column | str) -> Column:
     return (F.array_position(headings, heading) - 1).cast("int")
 
 
+def used_width(texts: Column) -> Column:
+    """The position, from 1, of the last non-empty text; null if there is none."""
+    return F.array_max(F.transform(texts, lambda text, index: F.when(text != "", index + 1)))
+
+
 def parse_number(text: Column) -> Column:
     """A plain decimal number rounded to cents; null for anything else, padded numbers included."""
     return F.when(matches_whole(text, NUMBER_PATTERN), text).cast(LINE_AMOUNT)

@@ -4,25 +4,28 @@ The first run into a result folder starts from the `opening` archives it is give
 from what the folder holds and write only the entries they change.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.operators.archive_history import edit_outcomes
 from ledgermill.operators.archives import (
+    CHANGE_COLUMNS,
     apply_changes,
     changed_entries,
     clean_import_rows,
     count_imports,
     edits_as_changes,
+    entries_as_changes,
     flag_superseded,
     is_valid_record,
+    last_entry_ids,
     live_entries,
     opening_state,
 )
 from ledgermill.operators.joins import narrow_to_keys
-from ledgermill.operators.merging import find_survivors, merge_entries
+from ledgermill.operators.merging import find_survivors, merge_entries, retired_names
 from ledgermill.operators.ordering import number_rows
-from ledgermill.sources.archives import ARCHIVE_TABLE
+from ledgermill.sources.archives import ARCHIVE_TABLE, read_archives
 from ledgermill.sources.import_files import (
     IMPORT_FILE,
     RECORD_FIELDS,
@@ -31,7 +34,11 @@ from ledgermill.sources.import_files import (
 )
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import ARCHIVE_ENTRY, OK
+from ledgermill.sources.tables import read_tables
+from ledgermill.vocabulary import ARCHIVE_ENTRY, CUSTOMER, OK
+
+CHANGE_TABLES = ("import_files", "import_rows", "archive_edits")
+HISTORY_TABLE, LAST_IDS_TABLE = "archive_history", "last_entry_ids"
 
 
 def stage_import_files(files: DataFrame, results: ResultFolder) -> None:
@@ -74,7 +81,7 @@ def apply_edits(edits: DataFrame, opening: DataFrame, results: ResultFolder) ->
     An edit is 'superseded' if an earlier run has already made a newer change to its entry.
     """
     with results.publish() as run:
-        state = _stored_state(results, opening)
+        state = _stored_state(results, opening, edits)
         if results.has("edit_outcomes"):
             edits = edits.join(results.read("edit_outcomes"), "edit_id", "left_anti")
         if results.has(ARCHIVE_TABLE):
@@ -86,8 +93,84 @@ def apply_edits(edits: DataFrame, opening: DataFrame, results: ResultFolder) ->
         merge_changes(run, opening, edits_as_changes(edits))
 
 
+def maintain_archives(
+    files: DataFrame, rows: DataFrame, edits: DataFrame, opening: DataFrame, results: ResultFolder
+) -> None:
+    """Apply file imports, row imports and edits in one timeline, and keep the `archive_history`.
+
+    From then on, every job that changes this folder's archives adds to that history.
+    """
+    with results.publish() as run:
+        records = _admit_files(run, opening, files), _admit_rows(run, rows)
+        changes = materialize(_all_changes(*records, edits))
+        if not results.has(HISTORY_TABLE):
+            _record_history(run, changes.union(entries_as_changes(opening)))
+        merge_changes(run, opening, changes)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of a folder's customers: as published, or else from its imports and edits.
+
+    Archives that were published without a history count as having always been as they are.
+    """
+    results, is_customer = ResultFolder(spark, folder), F.col("party_kind") == CUSTOMER
+    if results.has(HISTORY_TABLE):
+        return results.read(HISTORY_TABLE).where(is_customer)
+    stored = entries_as_changes(read_archives(spark, folder).where(is_customer))
+    if results.has(ARCHIVE_TABLE):
+        return stored
+    tables = read_tables(spark, folder, *CHANGE_TABLES)
+    files, rows, edits = (table.where(is_customer) for table in tables)
+    records = unpack_imports(files).records, clean_import_rows(rows)
+    return stored.union(_all_changes(*(each.where(is_valid_record()) for each in records), edits))
+
+
 def merge_import_files(run: Run, opening: DataFrame, files: DataFrame) -> None:
-    """As part of a run, upsert the files that the `import_report` lacks, and add their counts.
+    """As part of a run, upsert the files that the `import_report` lacks, and add their counts."""
+    merge_changes(run, opening, _admit_files(run, opening, files))
+
+
+def merge_import_rows(run: Run, opening: DataFrame, rows: DataFrame) -> None:
+    """As part of a run, upsert the valid rows and add the others to `rejected_rows`."""
+    merge_changes(run, opening, _admit_rows(run, rows))
+
+
+def merge_changes(run: Run, opening: DataFrame, changes: DataFrame) -> None:
+    """As part of a run, bring the folder's archives up to date with some changes.
+
+    Entries are stored in code order and the highest ids beside them, so that a later run needs to
+    read only the entries that it touches.
+    """
+    state = _stored_state(run.folder, opening, changes)
+    if run.folder.has(ARCHIVE_TABLE):
+        last_ids = run.folder.read(LAST_IDS_TABLE)
+        entries = changed_entries(state, changes, last_ids)
+    else:
+        last_ids, entries = last_entry_ids(state.limit(0)), apply_changes(state, changes)
+    run.update(ARCHIVE_TABLE, entries.sortWithinPartitions(*ARCHIVE_ENTRY), ARCHIVE_ENTRY)
+    if run.folder.has(HISTORY_TABLE):
+        _record_history(run, changes.select(*CHANGE_COLUMNS).distinct())
+    written_ids = run.written(ARCHIVE_TABLE).select(*last_ids.columns)
+    run.replace(LAST_IDS_TABLE, last_entry_ids(written_ids.union(last_ids)))
+
+
+def merge_duplicates(archives: DataFrame, reviews: DataFrame, results: ResultFolder) -> None:
+    """Publish `merged_archives`, one entry per party, and the `code_map` from every old code.
+
+    `retired_names` has the spellings that would otherwise stop matching, and `disputed_entries`
+    those that look alike but that a clerk has to sort out.
+    """
+    with results.publish() as run:
+        survivors = materialize(find_survivors(archives, reviews))
+        is_retired = (F.col("party_code") != F.col("surviving_code")).alias("is_retired")
+        run.replace("code_map", survivors.select(*ARCHIVE_ENTRY, "surviving_code", is_retired))
+        run.replace("disputed_entries", survivors.where("dispute is not null"))
+        run.replace("merged_archives", merge_entries(survivors))
+        run.replace("retired_names", retired_names(survivors, run.written("merged_archives")))
+
+
+def _admit_files(run: Run, opening: DataFrame, files: DataFrame) -> DataFrame:
+    """Report on the files that the `import_report` lacks, and return their valid records.
 
     A file that was replaced since it was imported has a new time, and is imported again.
     """
@@ -98,36 +181,34 @@ def merge_import_files(run: Run, opening: DataFrame, files: DataFrame) -> None:
         files = narrow_to_keys(files, new, ["import_id"]).join(new, key, "left_semi")
     imports = unpack_imports(files)
     _quarantine(run, imports)
-    before = live_entries(_stored_state(run.folder, opening))
+    valid = imports.records.where(is_valid_record())
+    before = live_entries(_stored_state(run.folder, opening, valid))
     run.append("import_report", report_imports(imports, before))
-    merge_changes(run, opening, imports.records.where(is_valid_record()))
+    return valid
 
 
-def merge_import_rows(run: Run, opening: DataFrame, rows: DataFrame) -> None:
-    """As part of a run, upsert the valid rows and add the others to `rejected_rows`."""
+def _admit_rows(run: Run, rows: DataFrame) -> DataFrame:
+    """Add the invalid rows to `rejected_rows`, and return the others as records."""
     records = clean_import_rows(rows)
     rejected = records.where(~is_valid_record()).select(*rows.columns, "reject_reason")
     run.update("rejected_rows", rejected.distinct(), ["batch_id", "row_no"])
-    merge_changes(run, opening, records.where(is_valid_record()))
+    return records.where(is_valid_record())
 
 
-def merge_changes(run: Run, opening: DataFrame, changes: DataFrame) -> None:
-    """As part of a run, bring the folder's archives up to date with some changes."""
-    merge = changed_entries if run.folder.has(ARCHIVE_TABLE) else apply_changes
-    run.update(ARCHIVE_TABLE, merge(_stored_state(run.folder, opening), changes), ARCHIVE_ENTRY)
+def _all_changes(file_records: DataFrame, row_records: DataFrame, edits: DataFrame) -> DataFrame:
+    records = file_records.select(*CHANGE_COLUMNS).union(row_records.select(*CHANGE_COLUMNS))
+    return records.unionByName(edits_as_changes(edits)).distinct()
 
 
-def merge_duplicates(archives: DataFrame, reviews: DataFrame, results: ResultFolder) -> None:
-    """Publish `merged_archives`, one entry per party, and the `code_map` from every old code."""
-    with results.publish() as run:
-        survivors = materialize(find_survivors(archives, reviews))
-        is_retired = (F.col("party_code") != F.col("surviving_code")).alias("is_retired")
-        run.replace("code_map", survivors.select(*ARCHIVE_ENTRY, "surviving_code", is_retired))
-        run.replace("merged_archives", merge_entries(survivors))
+def _record_history(run: Run, changes: DataFrame) -> None:
+    run.update(HISTORY_TABLE, changes, [*ARCHIVE_ENTRY, "version"])
 
 
-def _stored_state(results: ResultFolder, opening: DataFrame) -> DataFrame:
-    return results.read(ARCHIVE_TABLE) if results.has(ARCHIVE_TABLE) else opening_state(opening)
+def _stored_state(results: ResultFolder, opening: DataFrame, changes: DataFrame) -> DataFrame:
+    """The published state of the entries that the changes name, or else the whole opening one."""
+    if not results.has(ARCHIVE_TABLE):
+        return opening_state(opening)
+    return results.read(ARCHIVE_TABLE, only=materialize(changes.select(*ARCHIVE_ENTRY).distinct()))
 
 
 def _quarantine(run: Run, imports: UnpackedImports) -> None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgermill.functions.text import or_empty
 from ledgermill.operators.ordering import number_rows
 from ledgermill.sources.results import ResultFolder
-from ledgermill.sources.xlsx_output import pack_workbooks, render_tab, tab_named, volume_file_name
+from ledgermill.sources.scratch import materialize
+from ledgermill.sources.xlsx_output import as_tab_rows, pack_workbooks, tab_named
 from ledgermill.vocabulary import ARCHIVE_HEADINGS, CUSTOMER, SUPPLIER
 
 # What each archive's workbook and tab are called, and what follows that on a blank import form.
@@ -41,11 +42,9 @@ def export_as_workbooks(archives: DataFrame, results: ResultFolder) -> None:
         tabs = []
         for kind, title in ARCHIVE_TITLES.items():
             entries = numbered.where(F.col("party_kind") == kind).withColumn("title", F.lit(title))
-            headings_only = results.spark.range(1, numPartitions=1).select(
-                F.explode(F.lit([title, title + BLANK_FORM_SUFFIX])).alias("title"),
-                F.lit(0).alias("row_no"),
+            books = results.spark.range(1, numPartitions=1).select(
+                F.explode(F.lit([title, title + BLANK_FORM_SUFFIX])).alias("title")
             )
-            rows = entries.unionByName(headings_only, allowMissingColumns=True)
-            tabs.append(render_tab(rows, ["title"], tab_named(title), ARCHIVE_HEADINGS[kind]))
-        workbooks = pack_workbooks(reduce(DataFrame.unionByName, tabs), ["title"])
-        run.replace("archive_files", workbooks.withColumn("file_name", volume_file_name("title")))
+            tabs.append(as_tab_rows(entries, books, tab_named(title), ARCHIVE_HEADINGS[kind]))
+        tab_rows = materialize(reduce(DataFrame.union, tabs))
+        run.replace("archive_files", pack_workbooks(tab_rows, ["title"], "title"))

@@ -1,30 +1,35 @@
-"""Jobs that store receivables and payables."""
+"""Jobs that store each month's current invoice lines, receivables and payables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgermill.functions.lines import is_line
-from ledgermill.operators.joins import lookup, narrow_to_keys
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.ledgers import (
     both_ledgers,
     grand_totals,
     missing_sections,
-    rank_by_gross,
+    rank_monthly,
     receivables,
 )
 from ledgermill.operators.matching import unmatched
+from ledgermill.operators.ordering import number_rows
 from ledgermill.operators.sheets import SheetSplit
-from ledgermill.operators.uploads import as_requests, latest_per_period, rate_uploads, upload_order
+from ledgermill.operators.uploads import (
+    latest_per_period,
+    rate_uploads,
+    requested_rows,
+    upload_order,
+)
 from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import (
-    COMPANY_MONTH,
-    OK,
-    PAYABLE,
-    RECEIVABLE,
-    UPLOAD_PERIOD,
-    UPLOADED_SHEET,
-)
+from ledgermill.sources.tables import CLOSED_MONTHS, INVOICE_LINES, SCHEMAS
+from ledgermill.vocabulary import COMPANY_MONTH, OK, PAYABLE, RECEIVABLE, UPLOAD_PERIOD
+
+# A published line's id is its upload's serial number followed by 31 bits for its row. The serials
+# start high enough to stay clear of the ids of lines that were stored in other ways.
+FIRST_SERIAL, ROW_BITS = 2**20, 31
 
 
 def rebuild_ledgers(invoice_lines: DataFrame, results: ResultFolder) -> None:
@@ -39,7 +44,7 @@ def rebuild_ledgers(invoice_lines: DataFrame, results: ResultFolder) -> None:
         run.replace("incomplete_months", months.where(~is_complete))
         totals = both_ledgers(invoice_lines.where(is_line()), COMPANY_MONTH).drop("line_count")
         rebuilt = lookup(totals, complete, COMPANY_MONTH, "left_semi")
-        ledgers = rank_by_gross(rebuilt, [*COMPANY_MONTH, "ledger"], sized_by=invoice_lines)
+        ledgers = rank_monthly(rebuilt, [*COMPANY_MONTH, "ledger"])
         run.replace("receivables", ledgers.where(F.col("ledger") == RECEIVABLE))
         run.replace("payables", ledgers.where(F.col("ledger") == PAYABLE))
         written = run.written("receivables").unionByName(run.written("payables"))
@@ -50,7 +55,7 @@ def export_unmatched(invoice_lines: DataFrame, customers: DataFrame, results: Re
     """Publish each company-month's `unmatched_customers`, stored in the order of their rank."""
     with results.publish() as run:
         missing = unmatched(receivables(invoice_lines).drop("invoice_count"), customers)
-        ranked = rank_by_gross(missing, COMPANY_MONTH, sized_by=invoice_lines)
+        ranked = rank_monthly(missing)
         run.replace("unmatched_customers", ranked.orderBy(*COMPANY_MONTH, "gross_rank"))
 
 
@@ -61,18 +66,65 @@ def apply_reuploads(uploads: DataFrame, sheet_rows: DataFrame, results: ResultFo
     the recorded one replaces its period, so deliveries may come in any order, or twice.
     """
     with results.publish() as run:
-        rows = narrow_to_keys(sheet_rows, as_requests(uploads), UPLOADED_SHEET)
-        newest = latest_per_period(rate_uploads(uploads, rows).where(F.col("status") == OK))
-        if results.has("current_uploads"):
-            stored = results.read("current_uploads").select(
-                *UPLOAD_PERIOD, upload_order().alias("stored")
-            )
-            newest = newest.join(stored, list(UPLOAD_PERIOD), "left").where(
-                F.col("stored").isNull() | (upload_order() > F.col("stored"))
-            )
-        newest = materialize(newest)
+        rows = requested_rows(uploads, sheet_rows)
+        rated = rate_uploads(uploads, rows)
+        newest = materialize(_newer_than_recorded(rated, results, "current_uploads"))
         periods = newest.select(*UPLOAD_PERIOD, "upload_id", "uploaded_at")
         totals = both_ledgers(SheetSplit(rows, newest).booked_lines(), ["upload_id"])
         run.update("current_uploads", periods, UPLOAD_PERIOD)
         ledgers = lookup(totals, periods, ["upload_id"])
         run.update("ledgers", ledgers, UPLOAD_PERIOD, touched=periods)
+
+
+def publish_invoice_lines(uploads: DataFrame, sheet_rows: DataFrame, results: ResultFolder) -> None:
+    """Bring the published `invoice_lines` up to date with a delivery of uploads, month by month.
+
+    The rule is that of `apply_reuploads`, with `closed_months` as the record. The uploads that
+    have no lines there are `uploads_without_lines`: 'replaced', 'no_lines', or failed by a status.
+    """
+    upload = ["upload_id"]
+    with results.publish() as run:
+        rows = requested_rows(uploads, sheet_rows)
+        rated = materialize(rate_uploads(uploads, rows))
+        earlier = results.read(CLOSED_MONTHS) if results.has(CLOSED_MONTHS) else None
+        last_serial = earlier.agg(F.max("serial")).first()[0] if earlier else None
+        newer = _newer_than_recorded(rated, results, CLOSED_MONTHS)
+        serial = F.col("nth") + (last_serial or FIRST_SERIAL)
+        newer = materialize(number_rows(newer, [], upload, "nth").withColumn("serial", serial))
+        months = newer.select(*UPLOAD_PERIOD, "acct_month", "upload_id", "uploaded_at", "serial")
+
+        booked = lookup(SheetSplit(rows, newer).booked_lines(), months, upload)
+        lines = _as_invoice_lines(booked).hint("rebalance", "acct_month")
+        run.update(INVOICE_LINES, lines, COMPANY_MONTH, touched=months, partition_by=["acct_month"])
+        counts = run.written(INVOICE_LINES).groupBy(upload).agg(F.count("*").alias("line_count"))
+        run.update(CLOSED_MONTHS, months.join(counts, upload, "left").fillna(0), UPLOAD_PERIOD)
+
+        current = run.written(CLOSED_MONTHS)
+        current = latest_per_period(current.unionByName(earlier) if earlier else current)
+        reason = (
+            F.when(F.col("status") != OK, F.col("status"))
+            .when(F.col("line_count").isNull(), "replaced")
+            .when(F.col("line_count") == 0, "no_lines")
+        )
+        outcomes = rated.join(current.select(*upload, "line_count"), upload, "left")
+        without = outcomes.select(*upload, reason.alias("reason")).dropna()
+        run.update("uploads_without_lines", without, upload, touched=rated)
+
+
+def _newer_than_recorded(rated: DataFrame, results: ResultFolder, record: str) -> DataFrame:
+    """Each period's latest good upload, unless the table `record` has that one or a later one."""
+    newest = latest_per_period(rated.where(F.col("status") == OK))
+    if not results.has(record):
+        return newest
+    stored = results.read(record).select(*UPLOAD_PERIOD, upload_order().alias("stored"))
+    is_newer = F.col("stored").isNull() | (upload_order() > F.col("stored"))
+    return newest.join(stored, list(UPLOAD_PERIOD), "left").where(is_newer)
+
+
+def _as_invoice_lines(lines: DataFrame) -> DataFrame:
+    """Booked lines in the shape of `invoice_lines`, after their `upload_id` and `row_idx`."""
+    line_id = F.shiftleft("serial", ROW_BITS) + F.col("row_idx")
+    stored = lines.withColumns({"line_id": line_id, "loaded_at": F.col("uploaded_at")})
+    fields = StructType.fromDDL(SCHEMAS[INVOICE_LINES])
+    columns = [F.col(field.name).try_cast(field.dataType) for field in fields]
+    return stored.select("upload_id", "row_idx", *columns)

@@ -7,8 +7,9 @@ from ledgermill.functions.cells import USUAL_COLOUR_RULE, ColourRule
 from ledgermill.functions.money import or_zero
 from ledgermill.functions.periods import month_of_sheet
 from ledgermill.jobs.splitting import store_details
-from ledgermill.operators.closing import CLOSING_FIGURES, Closing
+from ledgermill.operators.closing import CLOSING_FIGURES, Closing, Customers
 from ledgermill.operators.joins import narrow_to_keys
+from ledgermill.operators.run_summary import summarize_runs
 from ledgermill.operators.sheets import SheetSplit, outline_sheets
 from ledgermill.operators.uploads import (
     DEFAULT_VOUCHER_NO,
@@ -16,12 +17,13 @@ from ledgermill.operators.uploads import (
     as_requests,
     check_period,
     rate_uploads,
+    requested_rows,
     validate_uploads,
 )
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
 from ledgermill.sources.workbooks import FILE_SHEET, unpack_workbooks
-from ledgermill.vocabulary import OK, UPLOADED_SHEET
+from ledgermill.vocabulary import COMPANY_MONTH, OK
 
 RUN_LEDGER = "run_ledger"
 
@@ -55,11 +57,29 @@ def close_uploads(
     if month is not None:
         requests = requests.where(F.col("req_month") == month)
     with results.publish() as run:
-        rated, split = split_open_uploads(requests, sheet_rows, results, colour_rule)
-        closing = Closing(split, customers, store_details(run, split, keep_earlier=True))
-        record_runs(run, closing, rated)
-        for name, table in closing.tables().items():
+        close_open_uploads(run, requests, sheet_rows, customers, colour_rule)
+
+
+def close_open_uploads(
+    run: Run,
+    uploads: DataFrame,
+    sheet_rows: DataFrame,
+    customers: Customers,
+    colour_rule: ColourRule = USUAL_COLOUR_RULE,
+) -> None:
+    """As part of a run, close the uploads that the run ledger lacks.
+
+    Ledgers, vouchers and unmatched customers carry their company, and are stored by month.
+    """
+    rated, split = split_open_uploads(uploads, sheet_rows, run.folder, colour_rule)
+    lines = store_details(run, split, keep_earlier=True)
+    closing = Closing(split, customers, lines, carried=[*COMPANY_MONTH, "uploaded_at"])
+    for name, table in closing.tables().items():
+        if "acct_month" in table.columns:
+            run.append(name, table.hint("rebalance", "acct_month"), ["acct_month"])
+        else:
             run.append(name, table)
+    record_runs(run, closing, rated, sheet_rows)
 
 
 def split_open_uploads(
@@ -73,14 +93,15 @@ def split_open_uploads(
     if results.has(done_table):
         recorded = narrow_to_keys(results.read(done_table), uploads, ["upload_id"])
         uploads = materialize(uploads.join(recorded, "upload_id", "left_anti"))
-    rows = narrow_to_keys(sheet_rows, as_requests(uploads), UPLOADED_SHEET)
+    rows = requested_rows(uploads, sheet_rows)
     rated = materialize(rate_uploads(uploads, rows))
     return rated, SheetSplit(rows, rated.where(F.col("status") == OK), colour_rule=colour_rule)
 
 
-def record_runs(run: Run, closing: Closing, rated: DataFrame) -> None:
+def record_runs(run: Run, closing: Closing, rated: DataFrame, sheet_rows: DataFrame) -> None:
     """Enter each rated upload in the run ledger with its status and figures."""
-    run.append(RUN_LEDGER, closing.report(rated).withColumn("closed_at", F.current_timestamp()))
+    summaries = summarize_runs(closing, rated, sheet_rows)
+    run.append(RUN_LEDGER, summaries.withColumn("closed_at", F.current_timestamp()))
 
 
 def load_workbooks(files: DataFrame, results: ResultFolder) -> None:

@@ -12,10 +12,7 @@ from ledgermill.operators.sheets import SheetSplit, is_splittable
 from ledgermill.operators.uploads import outline_previous_months
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import LINE_HEADINGS, ORDINARY, PURCHASE, SPECIAL, UPLOADED_SHEET
-
-# Folder names stay in ASCII, which every file system and locale can hold.
-SECTION_FOLDERS = {SPECIAL: "special", ORDINARY: "ordinary", PURCHASE: "purchase"}
+from ledgermill.vocabulary import LINE_HEADINGS, SECTION_NAMES, UPLOADED_SHEET
 
 
 def split_sheets(
@@ -77,7 +74,7 @@ def quarantine_measures(sheet_rows: DataFrame, results: ResultFolder) -> None:
 
 
 def _with_section(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("section", translate_word("invoice_type", SECTION_FOLDERS))
+    return lines.withColumn("section", translate_word("invoice_type", SECTION_NAMES))
 
 
 def _failures(split: SheetSplit) -> DataFrame:

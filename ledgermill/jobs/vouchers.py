@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from ledgermill.functions.lines import is_sale
 from ledgermill.functions.money import as_total, or_zero
 from ledgermill.operators.closing import sheet_voucher_lines
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.ledgers import party_totals, rank_by_gross
 from ledgermill.operators.matching import with_code
 from ledgermill.operators.ordering import number_rows
 from ledgermill.operators.reuploads import compare_reuploads
 from ledgermill.operators.sheets import SheetSplit
-from ledgermill.operators.uploads import DEFAULT_VOUCHER_NO, as_requests, rate_uploads
+from ledgermill.operators.uploads import (
+    DEFAULT_VOUCHER_NO,
+    as_requests,
+    rate_uploads,
+    requested_rows,
+)
 from ledgermill.operators.voucher_template import (
     CLOSING_STYLE,
     STANDALONE_STYLE,
@@ -21,6 +27,7 @@ from ledgermill.operators.voucher_template import (
     read_template,
 )
 from ledgermill.operators.vouchers import (
+    line_summary,
     numbered_debits,
     post_receivable_lists,
     post_receivables,
@@ -29,7 +36,17 @@ from ledgermill.operators.vouchers import (
 )
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
-from ledgermill.vocabulary import AMOUNTS, COMPANY_MONTH, OK, RECEIVABLE, UPLOADED_SHEET
+from ledgermill.vocabulary import (
+    AMOUNTS,
+    COMPANY_MONTH,
+    OK,
+    RECEIVABLE,
+    UPLOAD_PERIOD,
+    UPLOADED_SHEET,
+)
+
+# Far above the numbers that senders type, so that later uploads do not renumber a correction.
+CORRECTIONS_NUMBERED_AFTER = 9000
 
 
 def book_uploads(
@@ -38,6 +55,7 @@ def book_uploads(
     """One voucher per good upload, stored by upload; the rest are `uploads_without_voucher`."""
     is_ok = F.col("status") == OK
     with results.publish() as run:
+        sheet_rows = requested_rows(uploads, sheet_rows)
         rated = materialize(rate_uploads(uploads, sheet_rows))
         run.replace("uploads_without_voucher", rated.where(~is_ok).select("upload_id", "status"))
         split = SheetSplit(sheet_rows, rated.where(is_ok))
@@ -53,23 +71,29 @@ def book_corrections(
 
     A voucher that has been posted cannot be replaced. Together with its corrections it comes to
     the figures of the latest upload. Reductions are negative amounts on their usual side.
+    Attachments are the change in the number of invoices. Lines without an amount are left out.
     """
     upload = ["upload_id"]
     with results.publish() as run:
-        sales = compare_reuploads(uploads, sheet_rows).where(F.col("ledger") == RECEIVABLE)
+        differences = compare_reuploads(uploads, sheet_rows, with_counts=True)
         changes = materialize(
-            sales.select(
+            differences.where(F.col("ledger") == RECEIVABLE).select(
                 *upload,
                 "party_name",
                 as_total(or_zero("new_gross") - or_zero("old_gross")).alias("gross_total"),
                 F.col("net_change").alias("net_amount"),
                 F.col("tax_change").alias("tax_amount"),
-                F.lit(0).alias("invoice_count"),
+                F.col("count_change").alias("invoice_count"),
             )
         )
-        corrected = as_requests(uploads).join(changes.select(upload).distinct(), upload)
         ranked = rank_by_gross(with_code(changes, customers), upload, sized_by=changes)
-        _write_by_upload(run, sheet_voucher_lines(corrected, materialize(ranked), upload))
+        debits = materialize(ranked.withColumnRenamed("gross_rank", "row_no"))
+        posted = post_receivables(debits, debits.select(upload).limit(0))
+        posted = materialize(posted.dropna("all", subset=["debit", "credit"]))
+        in_order = posted.withColumnRenamed("row_no", "place")
+        lines = number_rows(in_order, upload, ["place"], "row_no", sized_by=posted)
+        lines = lookup(lines, _correction_heads(uploads, posted), upload)
+        _write_by_upload(run, lines.select("*", line_summary(F.col("month"))))
 
 
 def book_stored_details(
@@ -81,8 +105,8 @@ def book_stored_details(
 ) -> None:
     """One voucher per company-month of the stored details, customers from the largest down."""
     with results.publish() as run:
-        debits = numbered_debits(invoice_lines, customers)
-        lines = post_receivables(debits, invoice_lines.select(*COMPANY_MONTH).distinct())
+        debits, months = numbered_debits(invoice_lines, customers)
+        lines = post_receivables(debits, months)
         _write_by_month(run, debits, with_head(lines, voucher_no, voucher_date), CLOSING_STYLE)
 
 
@@ -99,10 +123,24 @@ def book_receivable_lists(
         debits = materialize(
             number_rows(coded, COMPANY_MONTH, ["row_id"], "row_no", sized_by=receivable_rows)
         )
-        lines = post_receivable_lists(debits)
+        # A list has at least one row, so there are no vouchers beyond those of the debits.
+        lines = post_receivable_lists(debits, debits.select(*COMPANY_MONTH).limit(0))
         _write_by_month(run, debits, with_head(lines, voucher_no, voucher_date), STANDALONE_STYLE)
 
 
+def _correction_heads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The month, date and number of each correction. No upload of its period has that number."""
+    requests = as_requests(uploads)
+    highest = F.greatest(F.max("voucher_no"), F.lit(CORRECTIONS_NUMBERED_AFTER)).alias("highest")
+    corrected = requests.join(lines.select("upload_id").distinct(), "upload_id")
+    order = ["uploaded_at", "upload_id"]
+    numbered = number_rows(corrected, UPLOAD_PERIOD, order, "nth", sized_by=requests)
+    periods = requests.groupBy(*UPLOAD_PERIOD).agg(highest)
+    return lookup(numbered, periods, UPLOAD_PERIOD).selectExpr(
+        "upload_id", "month", "voucher_date", "highest + nth AS voucher_no"
+    )
+
+
 def _write_by_upload(run: Run, lines: DataFrame) -> None:
     in_order = lines.orderBy("upload_id", "row_no")
     run.replace("vouchers", fill_template(in_order, ["upload_id"], CLOSING_STYLE))

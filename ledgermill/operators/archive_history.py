@@ -1,12 +1,13 @@
-"""The archives over time, reconstructed from the stored entries and the log of edits."""
+"""The archives over time. Their *history* is the stored entries and all changes, as changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.lines import is_sales_line
 from ledgermill.functions.text import or_empty
-from ledgermill.operators.archives import as_kind, edits_as_changes, last_source, version_of
+from ledgermill.operators.archives import as_kind, edits_as_changes, entries_as_changes, last_source
 from ledgermill.operators.intervals import least_in_force
+from ledgermill.operators.joins import narrow_to_keys
 from ledgermill.operators.matching import aliases
 from ledgermill.operators.ordering import OrderedGroups, as_of_join
 from ledgermill.sources.scratch import materialize
@@ -23,7 +24,7 @@ def edit_outcomes(archives: DataFrame, edits: DataFrame) -> DataFrame:
         .otherwise("not_found")
     )
     return (
-        _timeline(archives, edits)
+        _timeline(_history(archives, edits))
         .rows.where(F.col("version.time").isNotNull())
         .select(last_source("edit_id"), *ARCHIVE_ENTRY, outcome.alias("outcome"))
     )
@@ -35,9 +36,44 @@ def entry_versions(archives: DataFrame, edits: DataFrame) -> DataFrame:
     Edits that change nothing open no version. `added_in` sorts entries by insertion: it stays the
     same while an entry is overwritten, and moves to the back when it is saved after a delete.
     """
+    return _versions(_history(archives, edits))
+
+
+def codes_at_arrival(invoice_lines: DataFrame, customers: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each sales line's customer code by the archive as it stood at the line's `loaded_at`."""
+    history = _history(as_kind(customers, CUSTOMER), edits.where(F.col("party_kind") == CUSTOMER))
+    lines = invoice_lines.where(is_sales_line()).select("line_id", "party_name", "loaded_at")
+    coded = _with_owner(lines, "loaded_at", history)
+    return coded.select("line_id", or_empty("customer_code").alias("customer_code"))
+
+
+def with_code_as_of(rows: DataFrame, time: str, history: DataFrame) -> DataFrame:
+    """Add the `customer_code` that each row's `party_name` matched at its `time`, or null.
+
+    Only the entries that ever bore one of the names are replayed, so few rows cost little.
+    """
+    bearers = narrow_to_keys(aliases(history), rows, ["party_name"]).select("party_code")
+    needed = narrow_to_keys(history, materialize(bearers), ["party_code"])
+    return _with_owner(rows, time, materialize(needed))
+
+
+def _with_owner(rows: DataFrame, time: str, history: DataFrame) -> DataFrame:
+    claims = aliases(materialize(_versions(history)))
+    claims = claims.withColumn("owner", F.struct("added_in", "party_code"))
+    owners = least_in_force(claims, "party_name", "owner").selectExpr(
+        "party_name", f"time AS {time}", "step", "owner.party_code AS customer_code"
+    )
+    return as_of_join(rows, owners, "party_name", time, "customer_code")
+
+
+def _history(archives: DataFrame, edits: DataFrame) -> DataFrame:
+    return entries_as_changes(archives).unionByName(edits_as_changes(edits.distinct()))
+
+
+def _versions(history: DataFrame) -> DataFrame:
     names, before = F.col("names"), F.col("previous.names")
     return (
-        _timeline(archives, edits)
+        _timeline(history)
         .where(~names.eqNullSafe(before))
         .running_sum("version_no", names.isNotNull().cast("int"))
         .running_max("added_in", F.when(before.isNull(), F.col("version")))
@@ -54,30 +90,11 @@ def entry_versions(archives: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def codes_at_arrival(invoice_lines: DataFrame, customers: DataFrame, edits: DataFrame) -> DataFrame:
-    """Each sales line's customer code by the archive as it stood at the line's `loaded_at`."""
-    customer_edits = edits.where(F.col("party_kind") == CUSTOMER)
-    versions = materialize(entry_versions(as_kind(customers, CUSTOMER), customer_edits))
-    claims = aliases(versions).withColumn("owner", F.struct("added_in", "party_code"))
-    owners = least_in_force(claims, "party_name", "owner").select(
-        "party_name", F.col("time").alias("loaded_at"), "step", "owner.party_code"
-    )
-    lines = invoice_lines.where(is_sales_line()).select("line_id", "party_name", "loaded_at")
-    coded = as_of_join(lines, owners, "party_name", "loaded_at", "party_code")
-    return coded.select("line_id", or_empty("party_code").alias("customer_code"))
-
-
-def _timeline(archives: DataFrame, edits: DataFrame) -> OrderedGroups:
-    """Each code's stored entry and edits, with the `names` each left and the `previous` ones."""
+def _timeline(history: DataFrame) -> OrderedGroups:
+    """Each code's changes in order, with the `names` each left and the `previous` ones."""
     names = F.struct(*[or_empty(field).alias(field) for field in NAME_FIELDS])
-    stored = archives.select(
-        *ARCHIVE_ENTRY,
-        version_of(F.lit(None), F.col("entry_id"), F.lit(0)).alias("version"),
-        names.alias("names"),
-    )
-    edited = edits_as_changes(edits.distinct()).select(
+    events = history.select(
         *ARCHIVE_ENTRY, "version", F.when(~F.col("is_deleted"), names).alias("names")
     )
-    events = stored.unionByName(edited)
-    in_order = OrderedGroups.of(events, ARCHIVE_ENTRY, ["version"], sized_by=edits)
+    in_order = OrderedGroups.of(events, ARCHIVE_ENTRY, ["version"], sized_by=history)
     return in_order.running_max("previous", F.struct("version", "names"), include_own=False)

@@ -1,9 +1,9 @@
 """The customer and supplier archives: reading them, and merging imports and edits into them.
 
 Imports and edits are both turned into *changes*: an entry's key, its three names, `is_deleted`
-and a `version` (time, id of the import or edit, position) that orders them. An archive's *state*
-remembers the version that last changed each entry, and keeps deleted entries as tombstones. So a
-change that comes late or twice does no harm.
+and a `version` (time, source, id of the import or edit, position) that orders them. An archive's
+*state* remembers the version that last changed each entry, and keeps deleted entries as tombstones.
+So a change that comes late or twice does no harm.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,10 @@ from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.operators.ordering import number_rows
 from ledgermill.vocabulary import ARCHIVE_ENTRY, CUSTOMER, NAME_FIELDS, SUPPLIER
 
+# Where an entry's names can come from, in the order in which those of the same time apply.
+SOURCES = STORED, FILE, ROW, EDIT = "stored", "file", "row", "edit"
+CHANGE_COLUMNS = (*ARCHIVE_ENTRY, *NAME_FIELDS, "is_deleted", "version")
+
 FEW_SEARCH_TERMS = 256
 SEARCH_ANCHOR_LENGTH = 2
 
@@ -74,7 +78,7 @@ def search_entries(terms: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(records: DataFrame, source_id: str, position: str) -> DataFrame:
+def clean_records(records: DataFrame, source: str, source_id: str, position: str) -> DataFrame:
     """Import records as changes: trimmed, with a `reject_reason` unless they have code and name.
 
     `source_id` and `position` name the columns that order records received at the same time.
@@ -87,7 +91,7 @@ def clean_records(records: DataFrame, source_id: str, position: str) -> DataFram
         {
             "parent_name": _for_customers(F.col("parent_name")),
             "is_deleted": F.lit(False),
-            "version": version_of(F.col("received_at"), F.col(source_id), F.col(position)),
+            "version": version_of(F.col("received_at"), source, F.col(source_id), F.col(position)),
             "reject_reason": reason,
         }
     )
@@ -95,7 +99,7 @@ def clean_records(records: DataFrame, source_id: str, position: str) -> DataFram
 
 def clean_import_rows(import_rows: DataFrame) -> DataFrame:
     """`clean_records` for imports delivered row by row."""
-    return clean_records(import_rows, "batch_id", "row_no")
+    return clean_records(import_rows, ROW, "batch_id", "row_no")
 
 
 def is_valid_record() -> Column:
@@ -115,6 +119,14 @@ def edits_as_changes(edits: DataFrame) -> DataFrame:
     )
 
 
+def entries_as_changes(archives: DataFrame) -> DataFrame:
+    """Stored entries as changes without a time, which come before all others."""
+    version = version_of(F.lit(None), STORED, F.col("entry_id"), F.lit(0))
+    return archives.select(
+        *ARCHIVE_ENTRY, *NAME_FIELDS, F.lit(False).alias("is_deleted"), version.alias("version")
+    )
+
+
 def flag_superseded(edits: DataFrame, state: DataFrame) -> DataFrame:
     """Add `superseded`: whether the state already holds a newer change to the edit's entry."""
     versions = narrow_to_keys(state, edits, ARCHIVE_ENTRY).select(*ARCHIVE_ENTRY, "version")
@@ -122,10 +134,11 @@ def flag_superseded(edits: DataFrame, state: DataFrame) -> DataFrame:
     return lookup(edits, versions, ARCHIVE_ENTRY).select(*edits.columns, superseded)
 
 
-def version_of(time: Column, source_id: Column, position: Column) -> Column:
+def version_of(time: Column, source: str, source_id: Column, position: Column) -> Column:
     """A value that sorts changes into the order in which they apply."""
     return F.struct(
         time.cast("timestamp_ntz").alias("time"),
+        F.lit(SOURCES.index(source)).alias("source"),
         source_id.alias("source_id"),
         position.cast("bigint").alias("position"),
     )
@@ -133,7 +146,9 @@ def version_of(time: Column, source_id: Column, position: Column) -> Column:
 
 def opening_state(archives: DataFrame) -> DataFrame:
     """The state of archives that nothing has changed yet."""
-    no_version = F.lit(None).cast("struct<time: timestamp_ntz, source_id: long, position: long>")
+    no_version = F.lit(None).cast(
+        "struct<time: timestamp_ntz, source: int, source_id: long, position: long>"
+    )
     return archives.withColumns(
         {"is_original": F.lit(True), "is_deleted": F.lit(False), "version": no_version}
     )
@@ -149,14 +164,27 @@ def last_source(name: str) -> Column:
     return F.col("version.source_id").alias(name)
 
 
-def changed_entries(state: DataFrame, changes: DataFrame) -> DataFrame:
+def in_matching_order(entries: DataFrame) -> DataFrame:
+    """A state's entries with their `entry_rank` in their archive and their `last_source`."""
+    source = F.lit(list(SOURCES))[or_zero("version.source")].alias("last_source")
+    ranked = number_rows(entries, ["party_kind"], ["entry_id"], "entry_rank")
+    return ranked.select(*ARCHIVE_ENTRY, *NAME_FIELDS, "entry_rank", source)
+
+
+def last_entry_ids(entries: DataFrame) -> DataFrame:
+    """The highest `entry_id` of each `party_kind`: two rows at most."""
+    return entries.groupBy("party_kind").agg(F.max("entry_id").alias("entry_id"))
+
+
+def changed_entries(touched: DataFrame, changes: DataFrame, last_ids: DataFrame) -> DataFrame:
     """The new state of each entry whose latest change is newer than what the state holds.
 
+    It needs only the part of the state that the changes have `touched`, and its `last_entry_ids`.
     Matching prefers low entry ids, so they have to reflect insertion order: an overwritten entry
     keeps its id, while new codes, and codes saved again after a delete, follow all others in the
     order of their first save.
     """
-    return _newer_entries(narrow_to_keys(state, changes, ARCHIVE_ENTRY), changes, _last_id(state))
+    return _newer_entries(touched, changes, _last_id(last_ids))
 
 
 def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
@@ -211,7 +239,7 @@ def monthly_growth(records: DataFrame, archives: DataFrame) -> DataFrame:
 
 
 def _edit_version() -> Column:
-    return version_of(F.col("edited_at"), F.col("edit_id"), F.lit(0))
+    return version_of(F.col("edited_at"), EDIT, F.col("edit_id"), F.lit(0))
 
 
 def _last_id(state: DataFrame) -> Column:

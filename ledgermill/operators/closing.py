@@ -1,6 +1,6 @@
 """Closing monthly sheets: details, ledgers, voucher and unmatched customers from one split."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ CLOSING_FIGURES = (
     "credit_total",
 )
 
+# The customer archive, or a function that adds the `customer_code` to party totals in its own way.
+Customers = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def sheet_voucher_lines(
     sheets: DataFrame, receivables: DataFrame, key: Sequence[str] = UPLOADED_SHEET
@@ -43,13 +46,24 @@ class Closing:
     """Everything that closing the sheets of a split produces; see also `sheet_voucher_lines`.
 
     Every table is derived from the split's `detail_lines` and the ranked ledgers, which are both
-    computed once. A job that has already stored the lines passes them in.
+    computed once. A job that has already stored the lines passes them in. The ledgers and all that
+    follows from them also get the `carried` columns of the outline, which must not be null.
     """
 
-    def __init__(self, split: SheetSplit, customers: DataFrame, lines: DataFrame | None = None):
-        self.split = split
+    def __init__(
+        self,
+        split: SheetSplit,
+        customers: Customers,
+        lines: DataFrame | None = None,
+        carried: Sequence[str] = (),
+    ):
+        self.split, self.key = split, [*split.sheet, *carried]
         self.lines = materialize(split.detail_lines()) if lines is None else lines
-        totals = with_code(both_ledgers(self.lines, split.sheet), customers)
+        totals = both_ledgers(self.lines, split.sheet)
+        if carried:
+            totals = lookup(totals, split.outline.select(*self.key), split.sheet)
+        is_archive = isinstance(customers, DataFrame)
+        totals = with_code(totals, customers) if is_archive else customers(totals)
         ranked = rank_by_gross(totals, [*split.sheet, "ledger"], sized_by=self.lines)
         self.ledgers = materialize(ranked)
 
@@ -74,12 +88,12 @@ class Closing:
 
     def vouchers(self) -> DataFrame:
         """The voucher lines in the import template."""
-        lines = sheet_voucher_lines(self.split.outline, self.receivables(), self.split.sheet)
-        return fill_template(lines, self.split.sheet, CLOSING_STYLE)
+        lines = sheet_voucher_lines(self.split.outline, self.receivables(), self.key)
+        return fill_template(lines, self.key, CLOSING_STYLE)
 
     def unmatched_customers(self) -> DataFrame:
         unmatched = self.receivables().where(F.col("customer_code").isNull())
-        return unmatched.select(*self.split.sheet, "party_name", *AMOUNTS, "gross_rank")
+        return unmatched.select(*self.key, "party_name", *AMOUNTS, "gross_rank")
 
     def report(self, requests: DataFrame) -> DataFrame:
         """Outlined requests with the CLOSING_FIGURES of their sheet; null if it was not closed."""

@@ -9,6 +9,7 @@ from ledgermill.functions.lines import is_line, is_sales_line, ledger
 from ledgermill.functions.money import count_sum, measure_sums, money_sums, money_text
 from ledgermill.operators.ordering import number_rows
 from ledgermill.operators.sheets import totals_row_texts
+from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import (
     AMOUNTS,
     COMPANY_MONTH,
@@ -55,6 +56,12 @@ def rank_by_gross(
     return number_rows(totals, book, [-F.col("gross_total"), "party_name"], "gross_rank", sized_by)
 
 
+def rank_monthly(totals: DataFrame, book: Sequence[str] = COMPANY_MONTH) -> DataFrame:
+    """`rank_by_gross` for totals of a large table, which is scanned and summed only once."""
+    stored = materialize(totals)
+    return rank_by_gross(stored, book, sized_by=stored)
+
+
 def largest_parties(totals: DataFrame, book: Sequence[str], count: int) -> DataFrame:
     """The first `count` parties of each book by `gross_rank`.
 

@@ -9,13 +9,24 @@ from ledgermill.operators.joins import lookup
 from ledgermill.operators.ledgers import both_ledgers
 from ledgermill.operators.ordering import OrderedGroups
 from ledgermill.operators.sheets import SheetSplit, outline_sheets
-from ledgermill.operators.uploads import acceptable_requests, rate_uploads, upload_order
+from ledgermill.operators.uploads import (
+    acceptable_requests,
+    rate_uploads,
+    requested_rows,
+    upload_order,
+)
 from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import AMOUNTS, OK, UPLOAD_PERIOD, UPLOADED_SHEET
 
 
-def compare_reuploads(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The ledger differences between each good upload and the good one before it in its period."""
+def compare_reuploads(
+    uploads: DataFrame, sheet_rows: DataFrame, with_counts: bool = False
+) -> DataFrame:
+    """The ledger differences between each good upload and the good one before it in its period.
+
+    `with_counts` adds the `count_change` in whole invoices, which then makes a difference too.
+    """
+    sheet_rows = requested_rows(uploads, sheet_rows)
     closable = materialize(rate_uploads(uploads, sheet_rows)).where(F.col("status") == OK)
     sent = closable.select(*UPLOAD_PERIOD, *UPLOADED_SHEET, "uploaded_at")
     pairs = materialize(
@@ -24,7 +35,7 @@ def compare_reuploads(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         .rows.where(F.col("previous").isNotNull())
         .select(*UPLOADED_SHEET, F.col("previous.upload_id").alias("previous_upload_id"))
     )
-    return _compare_sheets(pairs, sheet_rows, closable).drop("sheet_name")
+    return _compare_sheets(pairs, sheet_rows, closable, with_counts).drop("sheet_name")
 
 
 def find_restatements(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -49,7 +60,9 @@ def find_restatements(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return _compare_sheets(materialize(pairs), sheet_rows, good_sheets)
 
 
-def _compare_sheets(pairs: DataFrame, sheet_rows: DataFrame, outline: DataFrame) -> DataFrame:
+def _compare_sheets(
+    pairs: DataFrame, sheet_rows: DataFrame, outline: DataFrame, with_counts: bool = False
+) -> DataFrame:
     """The parties that differ between each sheet and its namesake in `previous_upload_id`.
 
     Only the sheets that take part in a pair are split.
@@ -60,13 +73,15 @@ def _compare_sheets(pairs: DataFrame, sheet_rows: DataFrame, outline: DataFrame)
     split = SheetSplit(sheet_rows, outline.join(sides, list(UPLOADED_SHEET), "left_semi"))
     totals = lookup(both_ledgers(split.booked_lines(), UPLOADED_SHEET), sides, UPLOADED_SHEET)
 
-    is_new, amounts = F.col("upload_id") == F.col("new_id"), F.struct(*AMOUNTS)
+    count = F.when(F.lit(with_counts), F.col("invoice_count").cast("bigint")).alias("count")
+    is_new, amounts = F.col("upload_id") == F.col("new_id"), F.struct(*AMOUNTS, count)
     party = ["sheet_name", "ledger", "party_name", "previous_upload_id"]
     paired = totals.groupBy("new_id", *party).agg(
         F.max(F.when(~is_new, amounts)).alias("old"), F.max(F.when(is_new, amounts)).alias("new")
     )
     old, new = F.col("old"), F.col("new")
     change_kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    count_change = (or_zero(new["count"]) - or_zero(old["count"])).alias("count_change")
     return paired.where(~old.eqNullSafe(new)).select(
         F.col("new_id").alias("upload_id"),
         *party,
@@ -75,4 +90,5 @@ def _compare_sheets(pairs: DataFrame, sheet_rows: DataFrame, outline: DataFrame)
         new["gross_total"].alias("new_gross"),
         as_total(or_zero(new["net_amount"]) - or_zero(old["net_amount"])).alias("net_change"),
         as_total(or_zero(new["tax_amount"]) - or_zero(old["tax_amount"])).alias("tax_change"),
+        *([count_change] if with_counts else []),
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.cells import USUAL_COLOUR_RULE, has_summary_keyword
+from ledgermill.functions.cells import USUAL_COLOUR_RULE, has_summary_keyword, used_width
 from ledgermill.functions.money import TOTAL_AMOUNT, count_sum, money_sum, or_zero
 from ledgermill.operators.ordering import OrderedGroups
 from ledgermill.operators.sheets import SheetSplit, list_sections
@@ -31,7 +31,7 @@ def profile_sheets(rows: DataFrame, sheet: Sequence[str] = UPLOADED_SHEET) -> Da
     measured = rows.select(
         *sheet,
         F.col("row_idx").cast("bigint"),
-        _used_width(F.col("cells.v")).alias("width"),
+        used_width(F.col("cells.v")).alias("width"),
         non_empty("cells.v").alias("used"),
         non_empty("cells.fill").alias("filled"),
     )
@@ -49,7 +49,7 @@ def profile_sheets(rows: DataFrame, sheet: Sequence[str] = UPLOADED_SHEET) -> Da
 def count_header_layouts(outline: DataFrame) -> DataFrame:
     """How often each header row occurs per invoice type, and which standard columns it lacks."""
     headings = F.col("headings")
-    layout = F.array_join(F.slice(headings, 1, _used_width(headings)), LAYOUT_SEPARATOR)
+    layout = F.array_join(F.slice(headings, 1, used_width(headings)), LAYOUT_SEPARATOR)
     layouts = (
         list_sections(outline)
         .where(F.col("header_row").isNotNull())
@@ -185,8 +185,3 @@ def reconcile_subtotals(split: SheetSplit) -> DataFrame:
 
 def _has_date_or_number() -> Column:
     return F.col("invoice_date").isNotNull() | F.col("invoice_no").isNotNull()
-
-
-def _used_width(texts: Column) -> Column:
-    """The position, from 1, of the last non-empty text; null if there is none."""
-    return F.array_max(F.transform(texts, lambda text, index: F.when(text != "", index + 1)))

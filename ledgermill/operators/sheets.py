@@ -167,15 +167,16 @@ class SheetSplit:
         """All invoice lines, colour-marked ones included."""
         return self.rows_below_headers().where(is_named_line()).drop("end_row")
 
-    def booked_lines(self) -> DataFrame:
-        """The invoice lines that are to be booked."""
-        return self.lines().where(~F.col("marked")).drop("fill", "marked", "headings", "texts")
+    def booked_lines(self, with_texts: bool = False) -> DataFrame:
+        """The invoice lines that are to be booked, if need be with the `texts` of all cells."""
+        lines = self.lines().where(~F.col("marked")).drop("fill", "marked", "headings")
+        return lines if with_texts else lines.drop("texts")
 
-    def detail_lines(self) -> DataFrame:
+    def detail_lines(self, with_texts: bool = False) -> DataFrame:
         """The booked lines as rows of a details table, whose types leave room for totals."""
         wider = {name: F.col(name).cast(TOTAL_AMOUNT) for name in MEASURES}
         place = {"row_idx": F.col("row_idx").cast("bigint"), "is_total": F.lit(False)}
-        return self.booked_lines().withColumns(wider | place)
+        return self.booked_lines(with_texts).withColumns(wider | place)
 
     def totals_rows(self, lines: DataFrame) -> DataFrame:
         """For the `detail_lines`, each section's four sums in a row placed just below its end."""

@@ -10,6 +10,7 @@ from ledgermill.functions.periods import (
     previous_month,
 )
 from ledgermill.functions.text import or_empty
+from ledgermill.operators.joins import narrow_to_keys
 from ledgermill.operators.ordering import number_rows
 from ledgermill.operators.sheets import outline_sheets
 from ledgermill.vocabulary import COMPANY_MONTH, OK, UPLOAD_PERIOD, UPLOADED_SHEET
@@ -48,17 +49,27 @@ def acceptable_requests(uploads: DataFrame) -> DataFrame:
     return as_requests(uploads).where(_refusal().isNull())
 
 
+def sheets_on_offer(sheet_rows: DataFrame) -> DataFrame:
+    """The names of each upload's `sheets`, in order."""
+    names = F.sort_array(F.collect_set("sheet_name"))
+    return sheet_rows.groupBy("upload_id").agg(names.alias("sheets"))
+
+
+def requested_rows(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The rows of the sheets that the uploads ask for, and as few others as comes cheap."""
+    return narrow_to_keys(sheet_rows, as_requests(uploads), UPLOADED_SHEET)
+
+
 def validate_uploads(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Each request with the `status` it has before any sheet is parsed, and the sheets on offer."""
-    offers = sheet_rows.groupBy("upload_id").agg(F.collect_set("sheet_name").alias("sheets"))
     found = F.when(F.array_contains("sheets", F.col("sheet_name")), OK)
     return (
         as_requests(uploads)
-        .join(offers, "upload_id", "left")
+        .join(sheets_on_offer(sheet_rows), "upload_id", "left")
         .withColumns(
             {
                 "status": F.coalesce(_refusal(), found, F.lit(NO_SHEET)),
-                "available_sheets": F.concat_ws(", ", F.sort_array("sheets")),
+                "available_sheets": F.concat_ws(", ", "sheets"),
             }
         )
         .drop("sheets")
@@ -71,18 +82,19 @@ def rate_uploads(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         as_requests(uploads)
         .join(outline_sheets(sheet_rows), list(UPLOADED_SHEET), "left")
         .withColumn("status", F.coalesce(_refusal(), "status", F.lit(NO_SHEET)))
+        .withColumn("acct_month", F.when(_refusal().isNull(), _first_day()))
     )
 
 
 def outline_previous_months(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """The outline of the sheet for `sheet_month`, the month before each upload's requested one."""
-    return (
+    wanted = (
         uploads.where(_has_valid_month())
         .select("upload_id", previous_month(F.col("req_month")).alias("sheet_month"))
         .withColumn("sheet_name", month_label(F.col("sheet_month")))
-        .join(outline_sheets(sheet_rows), list(UPLOADED_SHEET), "left")
-        .withColumn("status", F.coalesce("status", F.lit(NO_SHEET)))
     )
+    outline = outline_sheets(narrow_to_keys(sheet_rows, wanted, UPLOADED_SHEET))
+    return wanted.join(outline, list(UPLOADED_SHEET), "left").fillna({"status": NO_SHEET})
 
 
 def upload_order() -> Column:
@@ -125,7 +137,7 @@ def undelivered_months(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     requested = (
         as_requests(uploads)
         .where(_has_valid_month() & _has_valid_year())
-        .withColumn("acct_month", F.make_date("acct_year", "req_month", F.lit(1)))
+        .withColumn("acct_month", _first_day())
         .select(*COMPANY_MONTH, *UPLOADED_SHEET)
     )
     expected = requested.groupBy("company_id").agg(
@@ -141,6 +153,10 @@ def undelivered_months(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def _first_day() -> Column:
+    return F.make_date("acct_year", "req_month", F.lit(1))
+
+
 def _has_valid_month() -> Column:
     return F.col("req_month").isNotNull() & F.col("req_month").between(1, 12)
 

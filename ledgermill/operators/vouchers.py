@@ -10,7 +10,7 @@ from ledgermill.functions.lines import is_sales_line
 from ledgermill.functions.money import as_total, count_sum, money_sum, money_sums, money_text
 from ledgermill.functions.periods import month_label, month_span
 from ledgermill.functions.text import or_empty, translate_word
-from ledgermill.operators.ledgers import largest_parties, rank_by_gross, receivables
+from ledgermill.operators.ledgers import largest_parties, party_totals, rank_by_gross, receivables
 from ledgermill.operators.matching import with_code
 from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import (
@@ -31,13 +31,18 @@ PREVIEW_SUMMARY_LENGTH = 10
 
 def numbered_debits(
     invoice_lines: DataFrame, customers: DataFrame, voucher: Sequence[str] = COMPANY_MONTH
-) -> DataFrame:
-    """The stored sales of each voucher per customer, as `post_receivables` takes them."""
-    coded = with_code(receivables(invoice_lines, voucher), customers)
+) -> tuple[DataFrame, DataFrame]:
+    """The stored sales per voucher and customer, and all vouchers: what `post_receivables` takes.
+
+    Both come from one scan, in which the rows that are no sales add up under a null name.
+    """
+    customer = F.when(is_sales_line(), F.col("party_name"))
+    totals = materialize(party_totals(invoice_lines.withColumn("party_name", customer), voucher))
+    coded = with_code(totals.where(F.col("party_name").isNotNull()), customers)
     # Vouchers that span all companies are all large, so there is nothing to gain by counting.
-    sized_by = invoice_lines if "company_id" in voucher else None
-    ranked = rank_by_gross(coded, voucher, sized_by)
-    return materialize(ranked.withColumnRenamed("gross_rank", "row_no"))
+    ranked = rank_by_gross(coded, voucher, totals if "company_id" in voucher else None)
+    debits = materialize(ranked.withColumnRenamed("gross_rank", "row_no"))
+    return debits, totals.select(*voucher).distinct()
 
 
 def post_receivables(debits: DataFrame, vouchers: DataFrame) -> DataFrame:
@@ -80,15 +85,14 @@ def post_receivables(debits: DataFrame, vouchers: DataFrame) -> DataFrame:
     )
 
 
-def post_receivable_lists(debits: DataFrame) -> DataFrame:
-    """The lines of vouchers made from handed-in lists, one per company-month.
+def post_receivable_lists(debits: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """The lines of vouchers made from handed-in lists.
 
     Unlike in `post_receivables`, zeros are shown, every line has one attachment and the credit
     lines name no counter account.
     """
     is_debit = F.col("account_code") == RECEIVABLE_ACCOUNT
-    # A list has at least one row, so there are no vouchers beyond those of the debits.
-    return post_receivables(debits, debits.select(*COMPANY_MONTH).limit(0)).withColumns(
+    return post_receivables(debits, vouchers).withColumns(
         {
             "debit": as_total("debit"),
             "credit": as_total("credit"),

@@ -116,6 +116,19 @@ def archive_apply_edits(
     return published_entries(results).select(*ARCHIVE_ENTRY, *NAME_FIELDS, last_edit)
 
 
+def live_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply file imports, row imports and edits in one timeline; return the entries in their order.
+
+    Changes of the same moment apply as files, rows, edits. An overwritten entry keeps its
+    `entry_rank`, which decides matches; a new one, or one saved after a delete, goes to the back.
+    Give the `output_dir` to the closing jobs as their `archive_dir`.
+    """
+    results = ResultFolder.at(spark, output_dir)
+    changes = read_tables(spark, data_dir, *jobs.CHANGE_TABLES)
+    jobs.maintain_archives(*changes, read_archives(spark, data_dir), results)
+    return archives.in_matching_order(published_entries(results))
+
+
 def archive_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export both archives as CSV in code order, and return the entries as the files have them.
 

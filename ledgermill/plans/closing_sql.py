@@ -50,6 +50,84 @@ SELECT upload_id, acct_year,
 FROM requests LEFT JOIN offers USING (upload_id)
 """
 
+_SECTION_COUNTS = ", ".join(
+    f"max({fate}) FILTER (invoice_type = '{section}') AS {name}_{fate}"
+    for name, section in {"special": "专票", "ordinary": "普票", "purchase": "进项"}.items()
+    for fate in ("kept", "marked")
+)
+
+CLOSE_RUN_SUMMARY = f"""
+WITH {CLOSING_FIGURES},
+fates AS (
+    SELECT upload_id, invoice_type, count(*) FILTER (NOT l.marked) AS kept,
+           count(*) FILTER (l.marked) AS marked
+    FROM rated JOIN splittable USING (upload_id, sheet_name)
+    LEFT JOIN sheet_lines l USING (upload_id, sheet_name, invoice_type)
+    WHERE refusal IS NULL GROUP BY ALL
+),
+counts AS (SELECT upload_id, {_SECTION_COUNTS} FROM fates GROUP BY ALL),
+offers AS (SELECT upload_id, available_sheets FROM ({UPLOAD_VALIDATION}))
+SELECT upload_id, status,
+       CASE WHEN status IN ('no_sections', 'no_header') THEN 'split'
+            WHEN status = 'no_sales_section' THEN 'ledgers'
+            WHEN status <> 'ok' THEN 'validation' END AS failed_stage,
+       if(status = 'no_sheet', available_sheets, NULL) AS available_sheets,
+       counts.* EXCLUDE (upload_id), figures.* EXCLUDE (upload_id, line_count)
+FROM rated JOIN offers USING (upload_id)
+LEFT JOIN counts USING (upload_id) LEFT JOIN figures USING (upload_id)
+"""
+
+# All columns of `close_to_invoice_lines` but the line ids, whose values depend on earlier runs.
+CURRENT_LINES = f"""
+WITH {RATED_UPLOADS}
+SELECT upload_id, row_idx, company_id, make_date(acct_year, req_month, 1) AS acct_month,
+       invoice_type, party_name, invoice_date,
+       try_cast(trunc(invoice_count) AS INT) AS invoice_count,
+       invoice_no, gross_total, net_amount, tax_amount, remark, uploaded_at AS loaded_at
+FROM good_uploads JOIN booked USING (upload_id, sheet_name) WHERE is_current
+"""
+
+DETAILS_IN_SHEET_LAYOUT = f"""
+WITH {RATED_UPLOADS},
+widths AS (
+    SELECT upload_id, sheet_name, max(place) AS width
+    FROM (SELECT *, unnest(texts) AS text, generate_subscripts(texts, 1) AS place FROM grid)
+    WHERE text NOT NULL GROUP BY ALL
+),
+tabs AS (
+    SELECT upload_id, sheet_name, invoice_type, list_resize(headings, width) || list_filter(
+        ['发票张数', '发票号', '单票合计', '金额', '税额', '备注'], lambda h: NOT list_contains(headings, h)
+    ) AS titles
+    FROM good_uploads JOIN sections USING (upload_id, sheet_name)
+    JOIN widths USING (upload_id, sheet_name)
+),
+totals AS (
+    SELECT upload_id, invoice_type, titles, count(row_idx) + 1 AS row_no, MAP {{
+        '单位名称': '合计', '发票张数': {total("invoice_count")}::TEXT,
+        '单票合计': {total("gross_total")}::TEXT, '金额': {total("net_amount")}::TEXT,
+        '税额': {total("tax_amount")}::TEXT
+    }} AS shown
+    FROM tabs LEFT JOIN booked USING (upload_id, sheet_name, invoice_type)
+    GROUP BY upload_id, invoice_type, titles
+),
+tab_rows AS (
+    SELECT upload_id, invoice_type, 0::BIGINT AS row_no, titles AS texts FROM tabs
+    UNION ALL
+    SELECT upload_id, invoice_type,
+           row_number() OVER (PARTITION BY upload_id, invoice_type ORDER BY row_idx), texts
+    FROM tabs JOIN booked USING (upload_id, sheet_name, invoice_type)
+    UNION ALL
+    SELECT upload_id, invoice_type, row_no,
+           list_transform(titles, lambda h, n: if(list_position(titles, h) = n, shown[h], NULL))
+    FROM totals
+)
+SELECT * FROM (
+    SELECT upload_id, invoice_type, row_no, (generate_subscripts(texts, 1) - 1)::INT AS col_idx,
+           unnest(texts) AS cell_text
+    FROM tab_rows
+) WHERE cell_text NOT NULL
+"""
+
 REUPLOAD_REPLACE = f"""
 WITH {RATED_UPLOADS}
 SELECT company_id, acct_year, req_month, ledger, party_name, upload_id,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.jobs.archives import apply_edits
-from ledgermill.jobs.result_files import files_made_from, voucher_workbook
+from ledgermill.jobs.result_files import files_made_from, read_location, voucher_workbook
 from ledgermill.operators.archives import search_entries
 from ledgermill.sources.archives import read_archives
 from ledgermill.sources.files import describe_files, save_files
@@ -59,6 +59,11 @@ def show_table(spark: SparkSession, results_dir: str, table: str, where: str = "
     return ResultFolder(spark, results_dir).read(table).where(where)
 
 
+def show_result_table(spark: SparkSession, location: str) -> DataFrame:
+    """The cells of every row of one table that was made for a company, in order."""
+    return read_location(spark, location).orderBy("row_no")
+
+
 def list_result_files(spark: SparkSession, results_dir: str) -> DataFrame:
     """The xlsx result files in a folder with their sizes, the newest first."""
     files = ResultFolder(spark, results_dir).read("result_files")

@@ -18,8 +18,7 @@ def receivables_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     Special and ordinary sales are summed together per name as written. Zero and negative totals
     stay, and equal totals are ranked by name.
     """
-    lines = read_table(spark, data_dir, "invoice_lines")
-    return ledgers.rank_by_gross(ledgers.receivables(lines), COMPANY_MONTH, sized_by=lines)
+    return ledgers.rank_monthly(ledgers.receivables(read_table(spark, data_dir, "invoice_lines")))
 
 
 def payables_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +27,9 @@ def payables_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     Purchases are summed per name as written. `supplier_code` is empty for a name that the archive
     lacks.
     """
-    lines = read_table(spark, data_dir, "invoice_lines")
-    totals = ledgers.payables(lines)
+    totals = ledgers.payables(read_table(spark, data_dir, "invoice_lines"))
     coded = with_code(totals, read_suppliers(spark, data_dir), "supplier_code")
-    ranked = ledgers.rank_by_gross(coded, COMPANY_MONTH, sized_by=lines)
+    ranked = ledgers.rank_monthly(coded)
     return ranked.select(*totals.columns, "gross_rank", "supplier_code").fillna("")
 
 

@@ -1,11 +1,16 @@
 """Streams over a drop folder. Run again with the same `output_dir`, each takes up new files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.text import or_empty
+from ledgermill.jobs.archives import customer_history
 from ledgermill.jobs.month_end import closed_tabs
 from ledgermill.operators.archives import last_source
 from ledgermill.operators.closing import CLOSING_FIGURES
+from ledgermill.operators.voucher_template import read_template
 from ledgermill.sources.archives import published_entries, read_archives, read_customers
 from ledgermill.sources.import_files import open_import_files
 from ledgermill.sources.results import ResultFolder
@@ -24,7 +29,11 @@ from ledgermill.vocabulary import (
 
 
 def upload_stream_close(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Close uploads as they arrive; return each period's latest good one with its figures.
 
@@ -34,7 +43,7 @@ def upload_stream_close(
     feed = closing.close_arriving_uploads(
         stream_table(spark, data_dir, "uploads"),
         lambda: read_table(spark, data_dir, "sheet_rows"),
-        lambda: read_customers(spark, data_dir),
+        lambda: read_customers(spark, archive_dir or data_dir),
     )
     periods = feed.run(ResultFolder.at(spark, output_dir), interval).read("periods")
     ok_uploads = F.col("upload_count").alias("ok_uploads")
@@ -42,20 +51,51 @@ def upload_stream_close(
     return periods.select(*UPLOAD_PERIOD, "upload_id", ok_uploads, *figures)
 
 
+def live_archive_close_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Close uploads as they arrive, by the archive of their moment; return all voucher lines.
+
+    Each is closed as by `month_end_close`, with the customer codes that held at its `uploaded_at`,
+    however late it arrives. `archive_dir` is where `live_archive` publishes, or a data folder with
+    the imports and edits. It is read again for every batch.
+    """
+    feed = closing.close_against_history(
+        stream_table(spark, data_dir, "uploads"),
+        lambda: read_table(spark, data_dir, "sheet_rows"),
+        lambda: customer_history(spark, archive_dir or data_dir),
+    )
+    results = feed.run(ResultFolder.at(spark, output_dir), interval)
+    line = ["upload_id", "row_no"]
+    debits = results.read("receivables").withColumnRenamed("gross_rank", "row_no")
+    names = debits.select(*line, "party_name")
+    lines = read_template(results.read("vouchers")).join(names, line, "left")
+    name = or_empty("party_name").alias("party_name")
+    return lines.select(*line, "account_code", name, "customer_code", "debit", "credit")
+
+
 def workbook_stream_close(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     interval: str | None = None,
     files_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Close xlsx workbooks as they arrive; return the status and figures of every month tab.
 
     Each file is closed once, as by `workbook_close`. Move files into the folder only when they are
     complete.
     """
-    files = open_workbook_files(spark, data_dir, files_dir, as_stream=True)
-    feed = closing.close_arriving_workbooks(files, lambda: read_customers(spark, data_dir))
+    folder = partial(open_workbook_files, spark, data_dir, files_dir)
+    feed = closing.close_arriving_workbooks(
+        folder if files_dir else stream_table(spark, data_dir, "workbook_files"),
+        lambda: read_customers(spark, archive_dir or data_dir),
+    )
     return closed_tabs(feed.run(ResultFolder.at(spark, output_dir), interval))
 
 
@@ -99,7 +139,8 @@ def import_file_stream(
     The rules are those of `customer_file_import`, for both archives. `party_kind` tells what a
     `files_dir` holds.
     """
-    files = open_import_files(spark, data_dir, files_dir, party_kind, as_stream=True)
+    folder = partial(open_import_files, spark, data_dir, files_dir, party_kind)
+    files = folder if files_dir else stream_table(spark, data_dir, "import_files")
     feed = archives.follow_import_files(files, read_archives(spark, data_dir))
     entries = published_entries(feed.run(ResultFolder.at(spark, output_dir), interval))
     return entries.select(*ARCHIVE_ENTRY, *NAME_FIELDS, last_source("last_import_id"))
@@ -120,7 +161,11 @@ def archive_edit_stream(
 
 
 def receivables_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Add arriving sales lines to their month's receivables, however late; return those.
 
@@ -128,7 +173,8 @@ def receivables_stream(
     the rows that it changes.
     """
     lines = stream_table(spark, data_dir, "invoice_lines")
-    feed = invoice_lines.follow_receivables(lines, lambda: read_customers(spark, data_dir))
+    customers = partial(read_customers, spark, archive_dir or data_dir)
+    feed = invoice_lines.follow_receivables(lines, customers)
     receivables = feed.run(ResultFolder.at(spark, output_dir), interval).read("receivables")
     return receivables.select(
         *COMPANY_MONTH, "party_name", "customer_code", *AMOUNTS, "invoice_count", "last_loaded_at"
@@ -136,7 +182,11 @@ def receivables_stream(
 
 
 def unmatched_alert_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Raise one alert per company and unknown customer name; return all alerts so far.
 
@@ -144,7 +194,8 @@ def unmatched_alert_stream(
     raised it.
     """
     lines = stream_table(spark, data_dir, "invoice_lines")
-    feed = invoice_lines.alert_on_unmatched(lines, lambda: read_customers(spark, data_dir))
+    customers = partial(read_customers, spark, archive_dir or data_dir)
+    feed = invoice_lines.alert_on_unmatched(lines, customers)
     return feed.run(ResultFolder.at(spark, output_dir), interval).read("alerts")
 
 

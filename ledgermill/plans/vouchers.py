@@ -48,12 +48,13 @@ def correction_vouchers(
     """Write the vouchers that adjust the books to each re-upload, and return their lines.
 
     Use them where the month's first voucher is already posted. Each has a line per customer whose
-    totals changed, then the changes in revenue and output tax.
+    gross changed, then any changes in revenue and output tax. Corrections are numbered from 9001 in
+    their period, or from above its uploads' numbers.
     """
     results = ResultFolder.at(spark, output_dir)
     uploads, sheet_rows = read_tables(spark, data_dir, "uploads", "sheet_rows")
     book_corrections(uploads, sheet_rows, read_customers(spark, archive_dir or data_dir), results)
-    return read_template(results.read("vouchers")).select(*_UPLOAD_LINE, *_POSTING)
+    return read_template(results.read("vouchers")).select(*_UPLOAD_LINE, *_POSTING, "attachments")
 
 
 def receivable_voucher(
@@ -110,8 +111,8 @@ def voucher_import_rows(
     These are the rows that `receivable_voucher` stores, for passing on without publishing anything.
     """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
-    debits = vouchers.numbered_debits(invoice_lines, read_customers(spark, data_dir))
-    lines = vouchers.post_receivables(debits, invoice_lines.select(*COMPANY_MONTH).distinct())
+    debits, months = vouchers.numbered_debits(invoice_lines, read_customers(spark, data_dir))
+    lines = vouchers.post_receivables(debits, months)
     headed = vouchers.with_head(lines, voucher_no, voucher_date)
     return fill_template(headed, COMPANY_MONTH, CLOSING_STYLE)
 
@@ -124,9 +125,9 @@ def consolidated_voucher(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     invoice_lines = read_table(spark, data_dir, "invoice_lines")
     customers = read_customers(spark, data_dir)
-    debits = vouchers.numbered_debits(invoice_lines, customers, ["acct_month"])
+    debits, months = vouchers.numbered_debits(invoice_lines, customers, ["acct_month"])
     head = ["acct_month", "row_no", "account_code", "party_name", "customer_code"]
-    lines = vouchers.post_receivables(debits, invoice_lines.select("acct_month").distinct())
+    lines = vouchers.post_receivables(debits, months)
     return lines.select(*head, "debit", "credit", "attachments")
 
 

@@ -1,6 +1,5 @@
 """DuckDB statements of the queries in `vouchers`."""
 
-from ledgermill.plans.closing_sql import REUPLOAD_DIFFERENCES
 from ledgermill.plans.common_sql import (
     AMOUNT_SUMS,
     ARCHIVES,
@@ -13,7 +12,7 @@ from ledgermill.plans.common_sql import (
 _MONTH_LABEL = "month(acct_month) || '月'"
 
 
-def _entries(
+def voucher_entries(
     debits: str, vouchers: str, key: str, order: str = "gross_total DESC, party_name"
 ) -> str:
     """The table expression `entries`: the lines of the vouchers, with zeros for unused amounts."""
@@ -39,12 +38,12 @@ entries AS (
 
 
 _MONTHLY_ENTRIES = f"""{STORED_LINES},
-{_entries("receivables", "company_months", "company_id, acct_month")}"""
+{voucher_entries("receivables", "company_months", "company_id, acct_month")}"""
 
 MONTH_END_VOUCHERS = f"""
 WITH {RATED_UPLOADS},
 debits AS (SELECT * FROM upload_ledgers WHERE ledger = 'receivable'),
-{_entries("debits", "good_uploads", "upload_id")}
+{voucher_entries("debits", "good_uploads", "upload_id")}
 SELECT upload_id, row_no, coalesce(voucher_no, 1) AS voucher_no, uploaded_at::DATE AS voucher_date,
        sheet_name || title AS summary, account_code, nullif(debit, 0) AS debit,
        nullif(credit, 0) AS credit, customer_code, attachments
@@ -52,16 +51,31 @@ FROM entries JOIN good_uploads USING (upload_id)
 """
 
 CORRECTION_VOUCHERS = f"""
-WITH debits AS (
-    SELECT upload_id, party_name, coalesce(new_gross, 0) - coalesce(old_gross, 0) AS gross_total,
-           net_change AS net_amount, tax_change AS tax_amount, 0 AS invoice_count
-    FROM ({REUPLOAD_DIFFERENCES}) WHERE ledger = 'receivable'
+WITH {RATED_UPLOADS},
+signed AS (
+    SELECT u.upload_id, l.* EXCLUDE (upload_id), if(l.upload_id = u.upload_id, 1, -1) AS sign
+    FROM good_uploads u JOIN upload_ledgers l ON l.upload_id IN (u.upload_id, previous_upload_id)
+    WHERE ok_uploads > 1 AND ledger = 'receivable'
 ),
-{_entries("debits", "debits", "upload_id")}
-SELECT upload_id, row_no, coalesce(voucher_no, 1) AS voucher_no, uploaded_at::DATE AS voucher_date,
-       req_month || '月' || title AS summary, account_code, nullif(debit, 0) AS debit,
-       nullif(credit, 0) AS credit, customer_code
-FROM entries JOIN uploads USING (upload_id)
+debits AS (
+    SELECT upload_id, party_name, sum(sign * gross_total) AS gross_total,
+           sum(sign * net_amount) AS net_amount, sum(sign * tax_amount) AS tax_amount,
+           sum(sign * invoice_count)::BIGINT AS invoice_count
+    FROM signed GROUP BY ALL
+),
+{voucher_entries("debits", "debits", "upload_id")},
+highest AS (
+    SELECT company_id, acct_year, req_month, greatest(max(voucher_no), 9000) AS highest_no
+    FROM requests GROUP BY ALL
+)
+SELECT upload_id, row_number() OVER (PARTITION BY upload_id ORDER BY entries.row_no) AS row_no,
+       highest_no + dense_rank() OVER (
+           PARTITION BY company_id, acct_year, req_month ORDER BY uploaded_at, upload_id
+       ) AS voucher_no,
+       uploaded_at::DATE AS voucher_date, req_month || '月' || title AS summary, account_code,
+       nullif(debit, 0) AS debit, nullif(credit, 0) AS credit, customer_code, attachments
+FROM entries JOIN requests USING (upload_id) JOIN highest USING (company_id, acct_year, req_month)
+WHERE entries.debit <> 0 OR entries.credit <> 0
 """
 
 RECEIVABLE_VOUCHER = f"""
@@ -73,7 +87,7 @@ FROM entries
 """
 
 STANDALONE_VOUCHER = f"""
-WITH {_entries("receivable_rows", "receivable_rows", "company_id, acct_month", "row_id")}
+WITH {voucher_entries("receivable_rows", "receivable_rows", "company_id, acct_month", "row_id")}
 SELECT company_id, acct_month, row_no, acct_month AS voucher_date,
        {_MONTH_LABEL} || title AS summary, account_code,
        if(account_code = '122', counter_account, '') AS counter_account, debit, credit,
@@ -84,7 +98,7 @@ FROM entries
 CONSOLIDATED_VOUCHER = f"""
 WITH {STORED_LINES},
 debits AS (SELECT acct_month, party_name, {AMOUNT_SUMS}, {COUNT_SUM} FROM sales GROUP BY ALL),
-{_entries("debits", "company_months", "acct_month")}
+{voucher_entries("debits", "company_months", "acct_month")}
 SELECT acct_month, row_no, account_code, party_name, customer_code, nullif(debit, 0) AS debit,
        nullif(credit, 0) AS credit, attachments
 FROM entries

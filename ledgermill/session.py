@@ -10,11 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables grow severalfold when read, which a decision to broadcast has to allow for.
     "spark.sql.sources.fileCompressionFactor": "4",
-    # No line is ever too late, so streaming state only grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and graph passes repeat their plans, whose generated code then compiles only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.cells import heading_position
 from ledgermill.functions.text import empty_to_null, or_empty, translate_word
-from ledgermill.operators.archives import clean_records
-from ledgermill.sources.files import read_folder, unpack_files
+from ledgermill.operators.archives import FILE, clean_records
+from ledgermill.sources.files import unpack_files
+from ledgermill.sources.folders import read_folder
 from ledgermill.sources.scratch import materialize
-from ledgermill.sources.tables import read_table, stream_table
+from ledgermill.sources.tables import read_table
 from ledgermill.sources.xlsx import Workbook
 from ledgermill.vocabulary import ARCHIVE_HEADINGS, NAME_FIELDS, OK, REQUIRED_FIELDS
 
@@ -30,15 +31,14 @@ class UnpackedImports:
 
 
 def open_import_files(
-    spark: SparkSession, data_dir: str, files_dir: str | None, kind: str, as_stream: bool = False
+    spark: SparkSession, data_dir: str, files_dir: str | None, kind: str
 ) -> DataFrame:
     """The files in `files_dir`, all for one `kind` of party, or else the table `import_files`."""
     if kind not in ARCHIVE_HEADINGS:
         raise ValueError(f"the kind must be one of {list(ARCHIVE_HEADINGS)}, not {kind}")
     if files_dir:
-        files = read_folder(spark, files_dir, "import_id", as_stream)
-        return files.withColumn("party_kind", F.lit(kind))
-    return (stream_table if as_stream else read_table)(spark, data_dir, "import_files")
+        return read_folder(spark, files_dir, "import_id").withColumn("party_kind", F.lit(kind))
+    return read_table(spark, data_dir, "import_files")
 
 
 def unpack_imports(files: DataFrame) -> UnpackedImports:
@@ -67,7 +67,8 @@ def unpack_imports(files: DataFrame) -> UnpackedImports:
         *carried, status.alias("status"), "missing_columns", "problem"
     )
     accepted = unpacked.where((F.col("position") > 0) & (status == OK))
-    records = clean_records(accepted.drop("problem", "missing_columns"), "import_id", "position")
+    accepted = accepted.drop("problem", "missing_columns")
+    records = clean_records(accepted, FILE, "import_id", "position")
     return UnpackedImports(verdicts, records.where(F.concat(*map(or_empty, RECORD_FIELDS)) != ""))
 
 

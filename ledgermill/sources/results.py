@@ -182,7 +182,12 @@ class Run:
         self._add(name, rows, Table(rows.schema.jsonValue(), partition_by))
 
     def update(
-        self, name: str, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        touched: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         """Replace all stored rows of each key found in `rows` or `touched`, and leave the rest.
 
@@ -192,7 +197,7 @@ class Run:
         changes = rows.unionByName(
             cleared.withColumn("_cleared", F.lit(True)), allowMissingColumns=True
         )
-        self._add(name, changes, Table(changes.schema.jsonValue(), key=key))
+        self._add(name, changes, Table(changes.schema.jsonValue(), partition_by, key))
 
     def written(self, name: str) -> DataFrame:
         """Wait for this run's latest write to a table, and read back just that."""
@@ -226,6 +231,8 @@ class Run:
         if not table.key and sum(path.size() for path in paths) > LARGEST_MERGE_BYTES:
             return pieces
         merged = _newest(self.folder.scan(name, table, pieces), table.key, pieces)
+        if table.key:
+            merged = merged.sortWithinPartitions(*table.partition_by, *table.key)
         return [self._write(name, merged.drop("piece"), table)]
 
     def _write(self, name: str, rows: DataFrame, table: Table) -> str:

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgermill.operators.joins import lookup
 from ledgermill.sources.filesystem import SharedPath
+from ledgermill.sources.results import ResultFolder
+from ledgermill.vocabulary import COMPANY_MONTH
 
 _AMOUNTS = "gross_total decimal(18,2), net_amount decimal(18,2), tax_amount decimal(18,2)"
 _ENTRY = "party_code string, full_name string, short_name string"
@@ -49,6 +52,8 @@ SCHEMAS = {
     ),
 }
 
+INVOICE_LINES, CLOSED_MONTHS = "invoice_lines", "closed_months"
+
 FILES_PER_BATCH = 1000
 # By default, a stream passes over any file that was written a week before the newest it has seen.
 OLDEST_FILE_AGE = "36500d"
@@ -60,8 +65,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_existing_path(spark, data_dir, name))
+    """One table under its declared schema.
+
+    Invoice lines that a close has published in the folder replace the stored ones of their months.
+    """
+    reader, results = spark.read.schema(SCHEMAS[name]), ResultFolder(spark, data_dir)
+    if name != INVOICE_LINES or not results.has(name):
+        return reader.parquet(_existing_path(spark, data_dir, name))
+    published = results.read(name).drop("upload_id", "row_idx")
+    if not SharedPath(spark, table_path(data_dir, name)).exists():
+        return published
+    stored, closed = reader.parquet(table_path(data_dir, name)), results.read(CLOSED_MONTHS)
+    return published.unionByName(lookup(stored, closed, COMPANY_MONTH, "left_anti"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.sources.files import read_folder, unpack_files
+from ledgermill.sources.files import unpack_files
+from ledgermill.sources.folders import read_folder
 from ledgermill.sources.scratch import materialize
-from ledgermill.sources.tables import CELLS, read_table, stream_table
+from ledgermill.sources.tables import CELLS, read_table
 from ledgermill.sources.xlsx import Workbook
 
 FILE_SHEET = ("file_id", "sheet_name")
@@ -22,13 +23,11 @@ class UnpackedWorkbooks:
     unreadable: DataFrame
 
 
-def open_workbook_files(
-    spark: SparkSession, data_dir: str, files_dir: str | None, as_stream: bool = False
-) -> DataFrame:
+def open_workbook_files(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
     """The workbooks in `files_dir` or, without one, the data folder's table `workbook_files`."""
     if files_dir:
-        return read_folder(spark, files_dir, "file_id", as_stream)
-    return (stream_table if as_stream else read_table)(spark, data_dir, "workbook_files")
+        return read_folder(spark, files_dir, "file_id")
+    return read_table(spark, data_dir, "workbook_files")
 
 
 def unpack_workbooks(files: DataFrame) -> UnpackedWorkbooks:

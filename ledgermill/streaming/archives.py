@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgermill.jobs.archives import merge_changes, merge_import_files, merge_import_rows
 from ledgermill.operators.archives import edits_as_changes
-from ledgermill.streaming.publishing import Feed
+from ledgermill.streaming.publishing import Feed, TableAtRest
 
 
 def follow_imports(import_rows: DataFrame, opening: DataFrame) -> Feed:
@@ -16,7 +16,7 @@ def follow_imports(import_rows: DataFrame, opening: DataFrame) -> Feed:
     return Feed("imports", import_rows, lambda run, rows: merge_import_rows(run, opening, rows))
 
 
-def follow_import_files(files: DataFrame, opening: DataFrame) -> Feed:
+def follow_import_files(files: DataFrame | TableAtRest, opening: DataFrame) -> Feed:
     """Upsert arriving CSV and xlsx files, and report on each."""
     return Feed("import_files", files, lambda run, new: merge_import_files(run, opening, new))
 

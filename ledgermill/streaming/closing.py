@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from ledgermill.jobs.month_end import (
     RUN_LEDGER,
+    close_open_uploads,
     record_runs,
     split_open_uploads,
     split_workbooks,
     store_closed_tabs,
 )
+from ledgermill.operators.archive_history import with_code_as_of
 from ledgermill.operators.closing import Closing
-from ledgermill.operators.joins import lookup
+from ledgermill.operators.joins import lookup, narrow_to_keys, narrow_to_values
 from ledgermill.operators.ledgers import both_ledgers
 from ledgermill.operators.sheets import SheetSplit, outline_sheets
 from ledgermill.operators.uploads import latest_per_period
@@ -20,6 +22,9 @@ from ledgermill.sources.scratch import materialize
 from ledgermill.streaming.publishing import Feed, TableAtRest, with_stored
 from ledgermill.vocabulary import MEASURES, OK, UPLOAD_PERIOD, UPLOADED_SHEET
 
+# Stored sheet rows lie in folders by upload id, so that a batch reads only those that it touches.
+UPLOADS_PER_FOLDER = 10_000
+
 
 def close_arriving_uploads(
     uploads: DataFrame, sheet_rows: TableAtRest, customers: TableAtRest
@@ -31,9 +36,10 @@ def close_arriving_uploads(
     is_ok = F.col("status") == OK
 
     def write_batch(run: Run, arrived: DataFrame) -> None:
-        rated, split = split_open_uploads(arrived.distinct(), sheet_rows(), run.folder)
+        rows = sheet_rows()
+        rated, split = split_open_uploads(arrived.distinct(), rows, run.folder)
         closing = Closing(split, customers())
-        record_runs(run, closing, rated)
+        record_runs(run, closing, rated, rows)
         closed = run.written(RUN_LEDGER).where(is_ok)
         rivals = with_stored(run, RUN_LEDGER, closed, UPLOAD_PERIOD).where(is_ok)
         run.update("periods", latest_per_period(rivals), UPLOAD_PERIOD)
@@ -49,7 +55,21 @@ def close_arriving_uploads(
     return Feed("uploads", uploads, write_batch)
 
 
-def close_arriving_workbooks(files: DataFrame, customers: TableAtRest) -> Feed:
+def close_against_history(
+    uploads: DataFrame, sheet_rows: TableAtRest, history: TableAtRest
+) -> Feed:
+    """Close each upload with the customer codes that held when it was sent, and keep them all."""
+
+    def match(totals: DataFrame) -> DataFrame:
+        return with_code_as_of(materialize(totals), "uploaded_at", history())
+
+    def write_batch(run: Run, arrived: DataFrame) -> None:
+        close_open_uploads(run, arrived.distinct(), sheet_rows(), match)
+
+    return Feed("uploads", uploads, write_batch)
+
+
+def close_arriving_workbooks(files: DataFrame | TableAtRest, customers: TableAtRest) -> Feed:
     """Close the month tabs of each xlsx file, adding to the tables of the files before it."""
 
     def write_batch(run: Run, arrived: DataFrame) -> None:
@@ -66,8 +86,13 @@ def follow_sheet_rows(sheet_rows: DataFrame) -> Feed:
     """
 
     def write_batch(run: Run, arrived: DataFrame) -> None:
-        run.append("sheet_rows", arrived)
-        rows = with_stored(run, "sheet_rows", arrived, UPLOADED_SHEET)
+        rows = arrived.withColumn("upload_range", F.floor(F.col("upload_id") / UPLOADS_PER_FOLDER))
+        run.append("sheet_rows", rows, ["upload_range"])
+        if run.folder.has("sheet_rows"):
+            touched = materialize(rows.select("upload_range", *UPLOADED_SHEET).distinct())
+            stored = narrow_to_values(run.folder.read("sheet_rows"), touched, ["upload_range"])
+            stored = narrow_to_keys(stored, touched, touched.columns)
+            rows = rows.unionByName(lookup(stored, touched, touched.columns, "left_semi"))
         outline = materialize(outline_sheets(rows))
         lines = SheetSplit(rows, outline.where(F.col("status") == OK)).booked_lines()
         # A row delivered twice leaves the outline as it is, but must not be summed twice.

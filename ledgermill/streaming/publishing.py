@@ -1,9 +1,10 @@
 """Publishing each micro-batch of a stream as one run of a result folder, exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.sources.results import ResultFolder, Run
@@ -12,13 +13,24 @@ from ledgermill.sources.scratch import materialize, scratch_scope
 # A table at rest is opened anew for each batch: a DataFrame would not see files added since.
 TableAtRest = Callable[[], DataFrame]
 
+SEEN_FILES = "seen_files"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A named stream, and the function that writes what each of its batches changes."""
+    """A named source of arrivals, and the function that writes what each of its batches changes.
+
+    The source is a stream, or a folder of files that each trigger lists for those not yet seen.
+    """
 
     name: str
-    stream: DataFrame
+    source: DataFrame | TableAtRest
     write_batch: Callable[[Run, DataFrame], None]
 
     def start(self, results: ResultFolder, interval: str | None = None) -> StreamingQuery:
@@ -28,7 +40,7 @@ class Feed:
         that Spark replays after a stop is recognised by its id and not published again.
         """
 
-        def publish(batch: DataFrame, batch_id: int) -> None:
+        def publish_rows(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 # Even a replayed batch must be computed, for Spark to commit its state. Reading it
                 # back in the folder's session also restores adaptive execution.
@@ -37,14 +49,27 @@ class Feed:
                     with results.publish({self.name: batch_id}) as run:
                         self.write_batch(run, arrived)
 
+        def publish_files(_tick: DataFrame, _batch_id: int) -> None:
+            with scratch_scope():
+                files, has_begun = self.source(), results.has(SEEN_FILES)
+                if has_begun:
+                    files = files.join(results.read(SEEN_FILES), "file_name", "left_anti")
+                arrived = materialize(files)
+                if not (has_begun and arrived.isEmpty()):
+                    with results.publish() as run:
+                        run.append(SEEN_FILES, arrived.select("file_name"))
+                        self.write_batch(run, arrived)
+
+        if isinstance(self.source, DataFrame):
+            writer = self.source.writeStream.foreachBatch(publish_rows)
+        else:
+            ticks = results.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            writer = ticks.writeStream.foreachBatch(publish_files)
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
-            self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{results.path}/_streams/{self.name}")
-            .trigger(**trigger)
-            .foreachBatch(publish)
-            .start()
-        )
+        with _state_on_disk(results.spark):
+            return writer.trigger(**trigger).start(
+                outputMode="update", checkpointLocation=f"{results.path}/_streams/{self.name}"
+            )
 
     def run(self, results: ResultFolder, interval: str | None = None) -> ResultFolder:
         """`start` the feed and wait until it stops."""
@@ -58,3 +83,19 @@ def with_stored(run: Run, table: str, arrived: DataFrame, key: Sequence[str]) ->
         return arrived
     touched = materialize(arrived.select(*key).distinct())
     return arrived.unionByName(run.folder.read(table, only=touched))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """No line is ever too late, so state only grows; streams started here keep it off the heap."""
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,6 +7,8 @@ SPECIAL = "专票"
 ORDINARY = "普票"
 PURCHASE = "进项"
 SALES_TYPES = (SPECIAL, ORDINARY)
+# Their names in ASCII, which every file system and locale can hold.
+SECTION_NAMES = {SPECIAL: "special", ORDINARY: "ordinary", PURCHASE: "purchase"}
 
 # The text that opens each section of a monthly sheet, in the order the sections are stacked.
 SECTION_MARKERS = {SPECIAL: "本月开出专票", ORDINARY: "本月开出普票", PURCHASE: "本月收到进项"}

@@ -111,6 +111,28 @@ def entry(entry_id, party_code, full_name, short_name=None, parent_name=None):
     }
 
 
+def edit(edit_id, edit_kind, party_code, full_name=None):
+    return {
+        "edit_id": edit_id,
+        "party_kind": "customer",
+        "edit_kind": edit_kind,
+        "party_code": party_code,
+        "full_name": full_name,
+        "edited_at": datetime(2026, 1, edit_id),
+    }
+
+
+def import_row(batch_id, row_no, party_code, full_name, received_at):
+    return {
+        "batch_id": batch_id,
+        "row_no": row_no,
+        "party_kind": "customer",
+        "party_code": party_code,
+        "full_name": full_name,
+        "received_at": received_at,
+    }
+
+
 def review(review_id, written_name, party_code, same_party, reviewed_at=datetime(2026, 1, 1)):
     return {
         "review_id": review_id,

@@ -32,19 +32,19 @@ def read_tabs(path):
     }
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=SCHEMAS):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
-def assert_agrees(frame, statement, data_dir):
+def assert_agrees(frame, statement, data_dir, tables=SCHEMAS):
     """Require the same columns, types and rows as the statement gives; return the row count."""
-    found, expected = frame.toArrow(), run_sql(statement, data_dir)
+    found, expected = frame.toArrow(), run_sql(statement, data_dir, tables)
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     surplus, lacking = _tally(found) - _tally(expected), _tally(expected) - _tally(found)

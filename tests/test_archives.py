@@ -1,7 +1,6 @@
 """Importing, editing and exporting the archives."""
 
 import csv
-from datetime import datetime
 from itertools import product
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pytest
 
 from ledgermill.plans import archives, archives_sql, desk, streams, vouchers
 from ledgermill.sources.archives import read_archives, read_customers
-from tests.books import Books, entry, received_file, stored_line, stored_rows
+from tests.books import Books, edit, entry, received_file, stored_line, stored_rows
 from tests.support import assert_agrees, rows_of, stopped_before_publishing
 from tests.xlsx_files import grid_xml, workbook
 
@@ -48,17 +47,6 @@ def office(books):
     return books.add("supplier_archive", [entry(1, "42", "老厂")]).add("import_files", FILES)
 
 
-def edit(edit_id, edit_kind, party_code, full_name=None):
-    return {
-        "edit_id": edit_id,
-        "party_kind": "customer",
-        "edit_kind": edit_kind,
-        "party_code": party_code,
-        "full_name": full_name,
-        "edited_at": datetime(2026, 1, edit_id),
-    }
-
-
 def insertion_order(spark, results):
     customers = read_customers(spark, results.path)
     return [code for _, code in rows_of(customers, "entry_id", "party_code")]
@@ -206,10 +194,10 @@ def test_any_characters_survive_an_export(spark, books):
 def test_exported_workbooks_import_again(spark, odd_dir, books, results, tmp_path):
     listed = archives.archive_workbook_export(spark, odd_dir, results.path)
     assert dict(rows_of(listed, "file_name", "data_rows")) == {
-        "客户档案.xlsx": 8,
-        "客户档案导入模板.xlsx": 0,
-        "供应商档案.xlsx": 8,
-        "供应商档案导入模板.xlsx": 0,
+        "客户档案.1of1.xlsx": 8,
+        "客户档案导入模板.1of1.xlsx": 0,
+        "供应商档案.1of1.xlsx": 8,
+        "供应商档案导入模板.1of1.xlsx": 0,
     }
     desk.fetch_archive_files(spark, results.path, tmp_path / "files")
     assert len(list((tmp_path / "files").iterdir())) == listed.count()

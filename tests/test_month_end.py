@@ -12,6 +12,7 @@ from ledgermill.plans import closing, closing_sql, desk, ledgers, sheets, vouche
 from ledgermill.sources import xlsx_output
 from ledgermill.sources.results import ResultFolder
 from ledgermill.sources.xlsx import Workbook
+from ledgermill.vocabulary import COMPANY_MONTH, UPLOADED_SHEET
 from tests.books import (
     APRIL,
     HEADER,
@@ -62,7 +63,7 @@ def test_a_close_writes_every_table(spark, april, results):
 
 def test_the_closing_voucher_fills_the_template(spark, april, results):
     closing.month_end_close(spark, april.path, results.path)
-    voucher = results.read("vouchers").drop("upload_id", "sheet_name")
+    voucher = results.read("vouchers").drop(*UPLOADED_SHEET, *COMPANY_MONTH, "uploaded_at")
     assert tuple(voucher.columns) == TEMPLATE_FIELDS
     assert (len(TEMPLATE_FIELDS), len(FLAG_FIELDS)) == (73, 13)
     varying = ["行号", "摘要", "科目编码", "借方金额", "贷方金额", "客户编码", "对方科目编码", "附单据数"]
@@ -119,8 +120,8 @@ def test_one_uploads_result_files_can_be_fetched_and_opened(spark, april, result
         return {path.name: read_tabs(path) for path in folder.glob("*.xlsx")}
 
     files = fetch(1)
-    assert set(files) == {"4月发票明细.xlsx", "4月应收凭证分录.xlsx", "4月未匹配客户.xlsx"}
-    details = files["4月发票明细.xlsx"]
+    assert set(files) == {f"4月{title}.1of1.xlsx" for title in ("发票明细", "应收凭证分录", "未匹配客户")}
+    details = files["4月发票明细.1of1.xlsx"]
     assert list(details) == ["专票", "普票", "进项", "应收数据", "应付数据"]
     assert [row[0] for row in details["专票"]] == ["单位名称", "甲", "乙", "合计"]
     assert details["专票"][1][-1] == AWKWARD_REMARK
@@ -133,11 +134,11 @@ def test_one_uploads_result_files_can_be_fetched_and_opened(spark, april, result
         ["乙", "339.00", "300.00", "39.00", "1.00"],
         ["甲", "169.50", "150.00", "19.50", "2.00"],
     ]
-    headings, _, second_line, *_ = files["4月应收凭证分录.xlsx"]["Sheet1"]
+    headings, _, second_line, *_ = files["4月应收凭证分录.1of1.xlsx"]["Sheet1"]
     assert tuple(headings) == TEMPLATE_FIELDS
     assert second_line[headings.index("客户编码")] == "007"
 
-    assert [len(rows) for rows in fetch(4)["4月发票明细.xlsx"].values()] == [2, 2, 1, 1]
+    assert [len(rows) for rows in fetch(4)["4月发票明细.1of1.xlsx"].values()] == [2, 2, 1, 1]
     history = desk.list_result_files(spark, results.path).collect()
     assert [file.source_id for file in history] == [4, 4, 1, 1, 1]
 
@@ -146,11 +147,50 @@ def test_long_tables_continue_in_further_volumes(spark, odd_dir, results, monkey
     monkeypatch.setattr(xlsx_output, "ROWS_PER_VOLUME", 3)
     listed = closing.close_result_files(spark, odd_dir, results.path)
     assert_agrees(listed.drop("location"), closing_sql.RESULT_TABLE_SIZES, odd_dir)
-    continued = results.read("result_files").where("file_name = '4月应收凭证分录-2.xlsx'").first()
+    second = "result_name = '4月应收凭证分录' and volume = 2"
+    continued = results.read("result_files").where(second).first()
     (_, headings), (_, line), *_ = Workbook(continued.file_bytes).rows("Sheet1")
     assert line[headings.index(("行号", None))] == ("4", None)
 
 
+def test_a_location_covers_a_table_of_several_volumes(spark, books, results, monkeypatch):
+    monkeypatch.setattr(xlsx_output, "ROWS_PER_VOLUME", 100)
+    lines = [typed_line(f"客户{number}") for number in range(250)]
+    books.add("uploads", [upload(1), upload(2)])
+    books.add("sheet_rows", sheet(1, month_grid(lines)) + sheet(2, month_grid()))
+    listed = closing.close_result_files(spark, books.path, results.path).where("upload_id = 1")
+    tables = {}
+    for table in listed.collect():
+        tables[table.table_name] = desk.show_result_table(spark, table.location).collect()
+        assert [row.row_no for row in tables[table.table_name]] == [*range(1, table.data_rows + 1)]
+    accounts = [row.cells[TEMPLATE_FIELDS.index("科目编码")] for row in tables["Sheet1"]]
+    assert accounts == ["122"] * 250 + ["501", "2210102"]
+    files = results.read("result_files").where("source_id = 1 and result_name = '4月应收凭证分录'")
+    assert rows_of(files, "file_name") == [(f"4月应收凭证分录.{n}of3.xlsx",) for n in (1, 2, 3)]
+
+
+def test_details_keep_the_sheets_own_columns_even_without_lines(spark, books, results, tmp_path):
+    moved = ["序号", "单位名称", "日期", "金额", "税额", "单票合计", "金额"]
+    line = ["1", "甲", None, "1.005", "免税", "2", "7", "unheaded"]
+    grid = [["本月开出专票"], moved, line, ["本月开出普票"], moved]
+    books.add("uploads", [upload(1)]).add("sheet_rows", sheet(1, grid))
+    headings = [*moved, None, "发票张数", "发票号", "备注"]
+    totals = [None, "合计", None, "1.01", "0.00", "2.00", None, None, "0.00"]
+
+    cells = closing.details_in_sheet_layout(spark, books.path).where("invoice_type = '专票'")
+    assert rows_of(cells, "row_no", "col_idx", "cell_text") == [
+        (row_no, column, text)
+        for row_no, row in enumerate([headings, line, totals])
+        for column, text in enumerate(row)
+        if text
+    ]
+    closing.close_result_files(spark, books.path, results.path)
+    desk.fetch_result_files(spark, results.path, 1, tmp_path / "out")
+    tabs = read_tabs(tmp_path / "out" / "4月发票明细.1of1.xlsx")
+    booked = ["1", "甲", None, "1.01", "免税", "2.00", "7", "unheaded"]
+    assert tabs["专票"] == [headings, booked, totals] and tabs["普票"][0] == headings
+
+
 def test_the_split_keeps_other_columns_and_reports_failures(spark, april, results):
     sheets.invoice_split(spark, april.path, results.path)
     folders = [f"{piece}/section=ordinary" for piece in results.locations("details")]
@@ -226,7 +266,7 @@ def test_a_standalone_voucher_shows_names_and_zeros(spark, books, results, tmp_p
     assert rows_of(results.read("voucher_totals"), "difference", "balanced") == [(13, False)]
 
     desk.fetch_voucher(spark, results.path, 1, APRIL, tmp_path)
-    headings, *lines = read_tabs(tmp_path / "4月应收凭证分录.xlsx")["Sheet1"]
+    headings, *lines = read_tabs(tmp_path / "4月应收凭证分录.1of1.xlsx")["Sheet1"]
     assert [line[headings.index("借方金额")] for line in lines] == ["11.30", "113.00", "0.00", "0.00"]
 
 
@@ -247,13 +287,26 @@ def test_a_voucher_and_its_corrections_come_to_the_latest_upload(spark, books):
             totals[tuple(account)] += (debit or 0) - (credit or 0)
         return totals
 
-    monthly = vouchers.month_end_vouchers(spark, books.path).drop("attachments")
+    monthly = vouchers.month_end_vouchers(spark, books.path)
     corrections = vouchers.correction_vouchers(spark, books.path)
-    assert set(rows_of(corrections, "upload_id")) == {(2,), (4,)}
+    assert set(rows_of(corrections, "upload_id", "voucher_no")) == {(2, 9001), (4, 9002)}
     booked = monthly.where("upload_id = 1").union(corrections)
     assert balances(booked) == balances(monthly.where("upload_id = 4"))
 
 
+def test_a_correction_has_a_free_number_and_no_empty_line(spark, books):
+    retaxed = ["乙", None, "3", None, "113", "110", "3"]
+    before = month_grid([typed_line("甲", 0), typed_line("乙"), typed_line("丙")])
+    books.add("uploads", [upload(1, voucher_no=9001), upload(2, voucher_no=9001)])
+    books.add("sheet_rows", sheet(1, before) + sheet(2, month_grid([retaxed])))
+    lines = vouchers.correction_vouchers(spark, books.path)
+    assert rows_of(lines, "voucher_no", "row_no", *POSTING, "attachments") == [
+        (9002, 1, "122", "", -113, None, -1),
+        (9002, 2, "501", "", None, -90, 0),
+        (9002, 3, "2210102", "", None, -23, 0),
+    ]
+
+
 def test_written_vouchers_total_as_the_balance_check_says(spark, odd_dir, results):
     vouchers.receivable_voucher(spark, odd_dir, results.path)
     balance = vouchers.voucher_balance(spark, odd_dir)

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.operators import joins
+from ledgermill.operators import joins, similarity
 from ledgermill.operators.matching import unmatched, with_code
 from ledgermill.operators.sheets import BLOCK_ROWS, SheetSplit
 from ledgermill.plans import ledgers, reports, sheets, vouchers
 from ledgermill.sources.tables import read_table
-from tests.books import month_grid, sheet
+from tests.books import month_grid, sheet, stored_line
 from tests.support import rows_of, settings
 
 
@@ -75,3 +75,29 @@ def test_keys_are_broadcast_only_up_to_a_limit(spark, monkeypatch, limit, is_bro
     narrowed = joins.narrow_to_keys(spark.range(9), spark.range(3, 6, 2), ["id"])
     assert ("Broadcast" in executed_plan(narrowed)) == is_broadcast
     assert rows_of(narrowed) == ([(3,), (5,)] if is_broadcast else [(3,), (4,), (5,)])
+
+
+@pytest.mark.usefixtures("scattered")
+def test_a_ranking_with_a_hot_group_reads_each_line_once(spark, books, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    books.add("invoice_lines", [stored_line(n, str(n), company_id=n % 2 * n) for n in range(60)])
+    lines = read_table(spark, books.path, "invoice_lines")
+    monkeypatch.setattr(ledgers, "read_table", lambda *_: lines.mapInArrow(counting, lines.schema))
+    assert len(rows_of(ledgers.receivables_by_customer(spark, books.path))) == reads.value == 60
+
+
+def test_a_family_of_names_is_combined_before_the_shuffle(spark):
+    family = spark.createDataFrame(
+        [(n, 0, f"北京{chr(0x4E00 + n)}{chr(0x5E00 + n)}科技有限公司") for n in range(2001)],
+        "entry_id bigint, frame bigint, name string",
+    )
+    wanted = family.where("entry_id = 0").withColumnRenamed("entry_id", "wanted_id")
+    pairs = similarity._agree_when_cut(wanted, family.where("entry_id > 0"))
+    assert rows_of(pairs) == [(0, 1)]
+    assert re.search(r"Exchange hashpartitioning\(rest.*\n.*partial_min", executed_plan(pairs))

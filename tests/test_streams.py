@@ -1,16 +1,20 @@
 """Streams must end up the same however their input is ordered, batched and interrupted."""
 
 from datetime import datetime
+from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
 import pytest
 
+from ledgermill.operators.archives import changed_entries
 from ledgermill.plans import streams, streams_sql
 from ledgermill.sources.filesystem import SharedPath
 from ledgermill.sources.tables import SCHEMAS, read_table, stream_table
 from ledgermill.streaming.closing import close_arriving_uploads
-from tests.books import month_grid, sheet, stored_line, stored_rows, typed_line, upload
+from ledgermill.streaming.invoice_lines import catch_double_entries
+from ledgermill.streaming.publishing import STATE_ON_DISK
+from tests.books import edit, entry, month_grid, sheet, stored_line, stored_rows, typed_line, upload
 from tests.support import assert_agrees, rows_of, stopped_before_publishing
 
 STREAMS = [
@@ -118,3 +122,46 @@ def test_a_running_close_sees_new_sheets_and_replaces_their_period(spark, books,
     assert rows_of(results.read("unmatched_customers"), "party_name") == [("乙",)]
     statuses = dict(rows_of(results.read("run_ledger"), "upload_id", "status"))
     assert statuses == {1: "ok", 2: "ok", 3: "ok", 4: "no_sheet"}
+
+
+def test_state_is_on_disk_whatever_the_session_says(spark, books, results):
+    books.add("invoice_lines", [stored_line(1, "甲", invoice_no="7")])
+    query = catch_double_entries(stream_table(spark, books.path, "invoice_lines")).start(results)
+    assert not any(spark.conf.get(key, None) for key in STATE_ON_DISK)
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_late_sheet_rows_read_only_the_stored_folders_that_they_touch(spark, books, results):
+    top, rest = month_grid()[:2], [typed_line("甲"), *month_grid()[3:]]
+    books.add("sheet_rows", [row for n in (1, 50_000, 90_000) for row in sheet(n, top)])
+    streams.sheet_stream_ledgers(spark, books.path, results.path)
+    # The folder in between is ruined on purpose, so that any attempt to read it would fail.
+    (untouched,) = Path(*results.locations("sheet_rows"), "upload_range=5").glob("*.parquet")
+    untouched.write_text("not Parquet")
+    books.add("sheet_rows", [row for n in (1, 90_000) for row in sheet(n, rest, first_row=2)])
+    ledgers = streams.sheet_stream_ledgers(spark, books.path, results.path)
+    assert rows_of(ledgers, "upload_id", "party_name") == [(1, "甲"), (90_000, "甲")]
+
+
+def test_late_edits_push_their_codes_down_to_the_stored_archive(spark, books, results):
+    books.add("customer_archive", [entry(n, f"{n:04d}", "旧") for n in range(1000)])
+    streams.archive_edit_stream(spark, books.path, results.path)
+    books.add("archive_edits", [edit(1, "save", "0001", "新"), edit(2, "save", "9999", "新")])
+    with patch("ledgermill.jobs.archives.changed_entries", wraps=changed_entries) as merge:
+        streams.archive_edit_stream(spark, books.path, results.path)
+    plan = merge.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert " IN (0001,9999)" in plan or " IN (9999,0001)" in plan
+    written = spark.read.parquet(results.locations("archives")[-1])
+    assert rows_of(written, "party_code", "entry_id") == [("0001", 1), ("9999", 1000)]
+    assert rows_of(results.read("last_entry_ids")) == [("customer", 1000)]
+
+
+def test_streams_can_match_against_a_maintained_archive(spark, books, results):
+    books.add("archive_edits", [edit(1, "save", "01", "甲")])
+    streams.archive_edit_stream(spark, books.path, results.path)
+    books.add("invoice_lines", [stored_line(1, "甲"), stored_line(2, "乙")])
+    receivables = streams.receivables_stream(spark, books.path, archive_dir=results.path)
+    assert dict(rows_of(receivables, "party_name", "customer_code")) == {"甲": "01", "乙": ""}
+    alerts = streams.unmatched_alert_stream(spark, books.path, archive_dir=results.path)
+    assert rows_of(alerts, "party_name") == [("乙",)]
