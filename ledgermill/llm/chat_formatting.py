@@ -86,7 +86,8 @@ def read_back(windows: DataFrame) -> DataFrame:
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        digests = ((conv_id, *_digest(own)) for conv_id, own in groupby(rows, itemgetter("conv_id")))
+        conversations = groupby(rows, itemgetter("conv_id"))
+        digests = ((conv_id, *_digest(own)) for conv_id, own in conversations)
         for some in batched(digests, 1000):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
@@ -97,7 +98,8 @@ def read_back(windows: DataFrame) -> DataFrame:
 
 def _in_sections(numbered: DataFrame, history_turns: int) -> DataFrame:
     """Each turn in its section, and the last turns of a section in the next one too."""
-    own, ahead = (F.expr(f"(number - 1 + {lead}) div {SECTION_TURNS}") for lead in (0, history_turns))
+    own = F.expr(f"(number - 1) div {SECTION_TURNS}")
+    ahead = F.expr(f"(number - 1 + {history_turns}) div {SECTION_TURNS}")
     opens_section = (F.col("number") - 1) % SECTION_TURNS == 0
     return numbered.withColumn("nth", F.explode(F.sequence(own, ahead))).select(
         F.xxhash64("conv_id", "nth").alias("section"),
@@ -154,7 +156,8 @@ class _Packer:
         start = int(np.searchsorted(before, before[first] - allowance))
         start = max(start, first - self.history_turns)
         # History does not reach back across a system turn, which is retained apart from it.
-        start = max([start, *(min(at + 1, first) for at in _where(roles, "system", start, first + 1))])
+        if systems := _where(roles, "system", start, first + 1):
+            start = min(systems[-1] + 1, first)
         stop = max(int(np.searchsorted(before, before[start] + room, "right")) - 1, first + 1)
         if stop < len(roles):
             # A question at the end of a window would be parted from its answer.

@@ -67,7 +67,8 @@ class KdTree:
             scores = self.vectors[rows] @ query
             if not len(promising := (scores >= to_beat[0]).nonzero()[0]):
                 continue
-            for score, vec_id in zip(scores[promising].tolist(), self.ids[rows][promising].tolist()):
+            ids = self.ids[rows][promising]
+            for score, vec_id in zip(scores[promising].tolist(), ids.tolist()):
                 if vec_id != own_id and (score, -vec_id) > to_beat:
                     best.append((score, -vec_id))
             if len(best) >= k:

@@ -36,9 +36,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
         return _first_numbers(F.size(filled) - window_lines + 1)
 
     def window_hashes(filled: Column) -> Column:
-        return F.transform(
-            window_starts(filled), lambda start: F.xxhash64(F.slice(filled, start + 1, window_lines))
-        )
+        starts = window_starts(filled)
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(filled, at + 1, window_lines)))
 
     contents = F.filter(F.transform(_lines(F.col("text")), _content), lambda line: line != "")
     hashes = _once(F.transform(contents, lambda line: F.xxhash64(line)), window_hashes)

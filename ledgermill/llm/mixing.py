@@ -119,8 +119,9 @@ def _with_targets(
         .withColumn("weight", F.greatest(weight, F.lit(0)))
     )
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum(weight)).first()
+    order = [limit / weight.cast("double"), "source_key"]
     filling = (
-        OrderedGroups.of(sources.where(weight > 0), [], [limit / weight.cast("double"), "source_key"])
+        OrderedGroups.of(sources.where(weight > 0), [], order)
         .running_sum("limits", limit)
         .running_sum("weights", weight)
         .rows

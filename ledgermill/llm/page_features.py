@@ -45,10 +45,14 @@ NOTICE_WORDS = "©|cookie|rights reserved|privacy|advertis|sponsored|subscribe|n
 
 _ROLES = list(TAG_ROLES)
 _ROLE_OF_TAG = {tag: _ROLES.index(role) for role, tags in TAG_ROLES.items() for tag in tags.split()}
-_BIT_OF_WORD = {w: 1 << bit for bit, words in enumerate(NAMED_ROLES.values()) for w in words.split()}
+_BIT_OF_WORD = {
+    word: 1 << bit for bit, words in enumerate(NAMED_ROLES.values()) for word in words.split()
+}
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NOTICE, _NAME_WORD = re.compile(NOTICE_WORDS), re.compile("[a-z]+")
 _LONGEST_NOTICE = 300
+# The core is the element with the most prose in its own paragraphs. The headline counts as so much.
+_HEADLINE_CHARS = 200
 
 
 class PageNodes:
@@ -66,7 +70,8 @@ class PageNodes:
         names = np.array([_named_roles(node) if node.attributes else 0 for node in self.nodes])
         self.tagged = {name: role == number for number, name in enumerate(_ROLES)}
         self.named = {name: names >> bit & 1 > 0 for bit, name in enumerate(NAMED_ROLES)}
-        self.is_furniture = self.tagged["furniture"] | self.named["furniture"] | self.named["comments"]
+        is_named_furniture = self.named["furniture"] | self.named["comments"]
+        self.is_furniture = self.tagged["furniture"] | is_named_furniture
         self.is_header = self.tagged["header"] | self.named["header"]
 
         own_chars = np.array([len(node.text) for node in self.nodes])
@@ -85,12 +90,14 @@ class PageNodes:
         credit *= 4.0 ** inherit(is_article) * 0.5 ** inherit(self.is_header)
         headline = self._best_of_page(self.tagged["headline"] * credit * (1.1 - self.link_share))
         is_paragraph = self.tagged["text"] | self.tagged["paragraph"]
-        gathered = np.bincount(self.forest.parent, self.prose * is_paragraph + 200 * headline, len(root))
+        offered = self.prose * is_paragraph + _HEADLINE_CHARS * headline
+        gathered = np.bincount(self.forest.parent, offered, len(root))
         core = self._best_of_page(gathered * credit * ~is_paragraph)
 
         notices = [len(n.text) if _is_notice(n.text) else 0 for n in self.nodes]
         lacks_article = (below(is_marked)[root] > 0) & (below(is_marked) == 0)
         holds_headline, holds_core = below(headline) > 0, below(core) > 0
+        headlines_so_far = np.cumsum(headline)
         columns = [
             np.ones(len(root)),
             *self.tagged.values(),
@@ -110,7 +117,7 @@ class PageNodes:
             holds_headline,
             inherit(headline),
             inherit(np.bincount(self.forest.parent, headline, len(root)) > 0),
-            (np.cumsum(headline) == np.cumsum(headline)[root]) & holds_headline[root] & ~holds_headline,
+            (headlines_so_far == headlines_so_far[root]) & holds_headline[root] & ~holds_headline,
             holds_core,
             holds_core & holds_headline,
             inherit(core),
@@ -153,7 +160,8 @@ class PageNodes:
 
 def _named_roles(node: Node) -> int:
     bits = 0
-    for word in _NAME_WORD.findall(" ".join(node.attributes.get(a, "") for a in _NAMING_ATTRIBUTES)):
+    names = " ".join(node.attributes.get(attribute, "") for attribute in _NAMING_ATTRIBUTES)
+    for word in _NAME_WORD.findall(names):
         bits |= _BIT_OF_WORD.get(word) or _BIT_OF_WORD.get(word.removesuffix("s"), 0)
     return bits
 

@@ -34,8 +34,8 @@ class _Composer(random.Random):
             columns = ["<table><tr>", *(f"<td>{each}</td>" for each in columns), "</tr></table>"]
         body = self.some(self.notice, self.masthead, self.menu) + "".join(columns)
         body += self.some(self.footer, self.notice)
-        wrappers = ["{}", "{}", "<div>{}</div>", "<form>{}</form>", '<div class="has-sidebar">{}</div>']
-        return self.choice(wrappers).format(body)
+        wrappers = ["<div>{}</div>", "<form>{}</form>", '<div class="has-sidebar">{}</div>']
+        return self.choice(["{}", "{}", *wrappers]).format(body)
 
     def article(self) -> str:
         if self.random() < 0.04 and self.style != "anonymous":
@@ -95,10 +95,12 @@ class _Composer(random.Random):
 
     def sidebar(self, label: str = "") -> str:
         blurb = f"<p>{self.words(5, 25 if self.style == 'anonymous' else 200)}</p>"
-        return self.part("aside", "sidebar", self.subheading() + blurb + self.some(self.menu), label)
+        inner = self.subheading() + blurb + self.some(self.menu)
+        return self.part("aside", "sidebar", inner, label)
 
     def notice(self, label: str = "") -> str:
-        text = self.choice(["{} cookies <button>OK</button>", "<p>{}</p>"]).format(self.words(5, 30))
+        shape = self.choice(["{} cookies <button>OK</button>", "<p>{}</p>"])
+        text = shape.format(self.words(5, 30))
         return self.part("", "notice", text, label)
 
     def advert(self, label: str = "") -> str:
@@ -114,7 +116,8 @@ class _Composer(random.Random):
     def comments(self, label: str = "") -> str:
         longest = 40 if self.style == "anonymous" else 300
         posts = [f"<b>{self.words(1, 2)}</b><p>{self.words(5, longest)}</p>" for _ in range(3)]
-        thread = "".join(self.part("article", "comment", post) for post in posts[self.randrange(3) :])
+        shown = posts[self.randrange(3) :]
+        thread = "".join(self.part("article", "comment", post) for post in shown)
         return self.part("", "comments", self.some(self.subheading) + thread, label)
 
     def part(self, tag: str, name: str, inner: str, label: str = "") -> str:

@@ -71,9 +71,8 @@ def score_quality(
         F.sum(_updated(F.lit(rate), F.col("evidence")[defect])).alias(f"path_{defect}")
         for defect, rate in zip(DEFECTS, rates)
     ]
-    paths = settle(
-        rows.where("has_text").groupBy("host", "path").agg(F.count("*").alias("path_size"), *tallies)
-    )
+    size = F.count("*").alias("path_size")
+    paths = settle(rows.where("has_text").groupBy("host", "path").agg(size, *tallies))
     sums = [F.sum(f"path_{name}").alias(f"host_{name}") for name in ("size", *DEFECTS)]
     hosts = paths.groupBy("host").agg(F.count("*").alias("host_paths"), *sums)
     sites = settle(lookup(paths, hosts, ["host"]))

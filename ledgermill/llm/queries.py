@@ -22,7 +22,8 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without what surrounds it."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = extract_main_text(pages, fit_content_model(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality and toxicity, with its source as host and its language as path."""
-    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
     needed = documents.select("doc_id", "text", "source", "lang")
     scored = score_quality(needed, labels, host=F.col("source"), path=F.col("lang"))
     return scored.select("doc_id", "keep", "quality", "toxicity", "host_quality", "path_quality")
@@ -97,7 +99,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.stop))
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.stop))
         return F.array_join(spans, ",")
 
     return secret_scan.find_secrets(documents, formats).select(

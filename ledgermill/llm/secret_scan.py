@@ -21,9 +21,10 @@ from ledgermill.llm.batches import Columns, text_function, text_pieces
 from ledgermill.llm.rows import settle, unpacked
 from ledgermill.llm.words import Words
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 # The kind, pattern and least length of each base rule. The secret is the pattern's last group.
 BASE_RULES = (
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("assign", ASSIGNMENT, 12),
     ("access", r"(AKIA[A-Z0-9]{14,})", 18),
     ("hex", r"([0-9a-f]{16,})", 16),
 )

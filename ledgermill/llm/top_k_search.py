@@ -86,7 +86,8 @@ def _each(count: int) -> Column:
 
 def _ranked(matches: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return matches.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    rank = F.row_number().over(best_first).alias("rank")
+    return matches.select("query_id", rank, "vec_id", "score")
 
 
 def _search_tile(tile: pa.RecordBatch, k: int, skip_own_id: bool) -> Columns:
@@ -99,7 +100,8 @@ def _search_tile(tile: pa.RecordBatch, k: int, skip_own_id: bool) -> Columns:
     query_ids, vec_ids, scores = [], [], []
     if asks.any() and not asks.all():
         tree = KdTree.of(ids[~asks], matrix[~asks])
-        for vector, query in zip(matrix[asks], tile.drop_columns("vector").filter(asks).to_pylist()):
+        queries = tile.drop_columns("vector").filter(asks).to_pylist()
+        for vector, query in zip(matrix[asks], queries):
             kth = query.get("kth")
             to_beat = (kth["score"], -kth["vec_id"]) if kth else (-math.inf, 0)
             own_id = query["vec_id"] if skip_own_id else None

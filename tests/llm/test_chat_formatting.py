@@ -30,7 +30,8 @@ def count_tokens():
 
 def digests_of(rows):
     for conv_id in {row[0] for row in rows}:
-        own = [(t is None, t or 0, role or "", text or "") for c, t, role, text in rows if c == conv_id]
+        turns = [row[1:] for row in rows if row[0] == conv_id]
+        own = [(turn is None, turn or 0, role or "", text or "") for turn, role, text in turns]
         said = "".join(f"{role}\n{text}\n" for _, _, role, text in sorted(own))
         learned = "".join(text for _, _, role, text in sorted(own) if role == "assistant")
         said_sha, learned_sha = (hashlib.sha256(s.encode()).hexdigest() for s in (said, learned))
@@ -62,8 +63,9 @@ def test_later_windows_repeat_the_system_turn_and_masked_history(spark, count_to
 def test_a_conversation_spread_over_tasks_gets_the_same_windows(spark, count_tokens, monkeypatch):
     monkeypatch.setattr("ledgermill.llm.chat_formatting.SECTION_TURNS", 16)
     writer = Writer(1)
+    roles = [("user", "assistant")[turn % 2] if turn % 99 else "system" for turn in range(400)]
     rows = [
-        (conv_id, 3 * turn, ("user", "assistant")[turn % 2] if turn % 99 else "system", writer.prose(1))
+        (conv_id, 3 * turn, roles[turn], writer.prose(1))
         for conv_id, length in enumerate([400, 16, 17, 1, 5])
         for turn in range(length)
     ]

@@ -40,14 +40,15 @@ def test_wand_retrieves_exactly_the_entries_above_the_threshold(threshold, monke
     queries = random.zipf(1.4, (80, 60)).astype(np.uint64)
     index = Bm25Index.of(entries)
     place, term = index.terms_of(queries.ravel())
-    found = {(q, entry): score for q, entry, score in zip(*index.search(place // 60, term, threshold))}
+    hits = zip(*index.search(place // 60, term, threshold))
+    found = {(q, entry): score for q, entry, score in hits}
     scores = by_scoring_every_entry(entries, [set(query) for query in queries])
     expected = {(q, entry): score for q, entry, score in scores if score >= threshold}
     assert expected and found == pytest.approx(expected, abs=1e-5)
 
 
 @pytest.mark.parametrize("shard_bytes", [6000, 1_000_000])
-def test_planted_items_are_found_wherever_they_lie_and_nothing_else(spark, monkeypatch, shard_bytes):
+def test_planted_items_are_found_anywhere_and_nothing_else(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr("ledgermill.llm.decontamination.SHARD_BYTES", shard_bytes)
     writer = Writer(2)
     items = [(n, writer.words(20 + 3 * n) + "?", writer.words(1 + n % 9)) for n in range(30)]

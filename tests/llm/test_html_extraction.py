@@ -45,7 +45,8 @@ LAYOUTS = {
     "sections": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><section><p>{FIRST}</section>
         <section><h2>Yes.</h2><ul><li>{SECOND}</ul></section></article><div>{BLURB}</div>""",
     "misleading wrappers": f"""<form><div class="page with-sidebar"><nav>{LINKS}</nav>
-        <article class="post tag-news has-comments">{STORY}</article><div>{BLURB}</div></div></form>""",
+        <article class="post tag-news has-comments">{STORY}</article><div>{BLURB}</div>
+        </div></form>""",
     "flat": f"<body><nav>{LINKS}</nav>{STORY}<div class=ad>{BLURB}</div><footer>{BLURB}</footer>",
     "bare": STORY,
 }
@@ -72,14 +73,15 @@ def test_sum_product_gives_the_marginals_of_the_joint_distribution():
 @pytest.mark.parametrize(
     ("html", "runs"),
     [
-        ("<p>a <b>b</b>c\n\t d&nbsp;&amp;lt;&#x41;<p>e<br>f<br> <br>g", ["a bc d &lt;A", "e f", "g"]),
+        ("<p>a <b>b</b>c\n\t d&nbsp;&amp;lt;&#x41;", ["a bc d &lt;A"]),
+        ("<p>d<p>e<br>f<br> <br>g", ["d", "e f", "g"]),
         ("<script>'</p><!--'</SCRIPT >a<!-- <p>b --><style>p{}</style>c<title>d", ["ac"]),
         ("<a title='>' href=x/>1 < 2</a><hr>3 <4<?php x ?><![CDATA[y]]><p", ["1 < 2", "3 <4"]),
         ("<p hidden>a<p>b<span style='DISPLAY: none'><span>c</span>d</span>e", ["be"]),
         ("</div></b>a<svg/><svg><text>b</text></svg><button>c</button><li>d<li>e", ["a", "d", "e"]),
         (f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_runs_of_text(html, runs):
     assert [node.text for node in parse_page(html) if node.text] == runs

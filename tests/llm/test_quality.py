@@ -34,7 +34,8 @@ def test_large_sites_decide_a_doubtful_document_and_sparse_ones_shrink(spark, sc
         texts = [writer.prose(4) for _ in range(good)] + [writer.junk() for _ in range(junk)]
         rows += [(None, text, *site) for text in texts] + [(-1, f"{doubtful} 41", *site)]
     labels = [(n, quality, 0) for n, (_, quality) in enumerate(examples)]
-    found = {row.host + row.path: row for row in scored(spark, rows, labels).where("doc_id < 0").collect()}
+    doubted = scored(spark, rows, labels).where("doc_id < 0")
+    found = {row.host + row.path: row for row in doubted.collect()}
 
     assert found["good/"].keep
     assert not any(found[site].keep for site in ("good/spam", "bad/", "bad/new"))
@@ -49,11 +50,14 @@ def test_odd_rows_and_clashing_columns(spark):
     labels = [(n, *case[1:]) for n, case in enumerate(cases)]
     labels += [*labels[:20], (None, 0, 1), (-1, None, None), (-4, 0, 0), (-4, 1, 1), (999, 0, 0)]
     rows = [(n, case[0], "a", None, "old") for n, case in enumerate(cases)]
-    rows += [(-1, None, "a", "b", None), (-2, " ", "only", "blank", None), (None, good, None, None, "")]
+    rows += [(-1, None, "a", "b", None), (-2, " ", "only", "blank", None)]
+    rows += [(None, good, None, None, "")]
     rows += [(-3, writer.prose(8000), "a", "b", None), *[(-4, good, None, "b", None)] * 2]
     result = scored(spark, rows, labels, f"{COLUMNS}, quality string")
-    found = rows_of(result.where("doc_id < 0 or doc_id is null"), "doc_id", "keep", F.round("quality"))
-    assert found == [(doc_id, True, 1) for doc_id in (None, -4, -4, -3)] + [(-2, False, 0), (-1, False, 0)]
+    odd = result.where("doc_id < 0 or doc_id is null")
+    kept = [(doc_id, True, 1) for doc_id in (None, -4, -4, -3)]
+    dropped = [(-2, False, 0), (-1, False, 0)]
+    assert rows_of(odd, "doc_id", "keep", F.round("quality")) == kept + dropped
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0, 1)]])

@@ -50,7 +50,8 @@ def test_learned_formats_find_held_out_keys_and_leave_ordinary_strings(spark):
     ordinary = "internationalization AbstractSingletonProxyFactory 2026-03-05_release-notes"
     ordinary += " /usr/local/share/dict/words MAX_CONNECTIONS_PER_HOST ================"
     rows = [
-        (n, f"😀 {writer.prose(30)} {('', 'X=')[n % 2]}{key}, {ordinary}") for n, key in enumerate(keys)
+        (n, f"😀 {writer.prose(30)} {('', 'X=')[n % 2]}{key}, {ordinary}")
+        for n, key in enumerate(keys)
     ]
     documents = frame(spark, rows)
     formats = learn_formats(frame(spark, known, CREDENTIALS), documents)
@@ -79,7 +80,8 @@ def test_the_base_rules_on_odd_rows(spark):
         ("passwd:twelve.chars token=eleven-char", [("assign", "twelve.chars")]),
         ("token=secret :hidden-by-a-short-match", []),
         ("ſecret=not-an-ascii-s token\t=tabs-do-not-count", []),
-        (f"{access} {access[:-1]} {sixteen[1:]} x{sixteen}x", [("access", access), ("hex", sixteen)]),
+        (f"{access} {access[:-1]}", [("access", access)]),
+        (f"{sixteen[1:]} x{sixteen}x", [("hex", sixteen)]),
         ("z " * 500_000 + "a" * 100_000, [("hex", "a" * 100_000)]),
     ]
     rows = [(n, text, 0) for n, (text, _) in enumerate(cases)] + [(None, sixteen, None)] * 2

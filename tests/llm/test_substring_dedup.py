@@ -62,7 +62,8 @@ def test_odd_rows(spark):
 
 def test_the_rest_keeps_its_layout_and_other_columns_pass_or_are_replaced(spark):
     rows = [(1, " x\n\na b c d\ty\nz ", "d", "r", "old"), (2, "q a b\nc d", None, None, None)]
-    documents = frame(spark, rows, "doc_id int, text string, doc string, row string, N_WORDS string")
+    columns = "doc_id int, text string, doc string, row string, N_WORDS string"
+    documents = frame(spark, rows, columns)
     result = remove_repeated_passages(documents, min_words=3, anchor_words=2)
     assert result.columns == ["doc_id", "text", "doc", "row", "n_words", "n_removed", "repeats"]
     assert rows_of(result) == [
