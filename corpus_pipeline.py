@@ -37,7 +37,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that shares 80% of five-word shingles; blank texts all stay."""
+    """Keep the least id of each group that shares 80% of five-word shingles. Blank texts stay."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
 
 
