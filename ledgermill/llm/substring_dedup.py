@@ -8,8 +8,8 @@
    to the left and the right, and count if they reach `min_words`.
 4. *Merge.* The overlapping matches of a document make up its maximal repeats.
 
-An anchor with more than `crowd` occurrences never meets in one task. Its seeds are extended first,
-to each of their windows, and joined after; that join only counts, which Spark does map-side.
+The seeds of an anchor that would crowd a task never meet. They are extended first, to each of their
+windows, and joined after; that takes more rows, but only counts them, which Spark does map-side.
 """
 
 from dataclasses import dataclass
@@ -27,18 +27,23 @@ from ledgermill.llm.batches import Columns, map_groups, map_texts, text_function
 from ledgermill.llm.rows import document_key, packed, settle, unpacked
 from ledgermill.llm.words import Words, gram_hashes
 from ledgermill.operators.joins import lookup
+from ledgermill.operators.partitioning import task_count
+
+# Fewer seeds of one anchor trouble no task, and more would take too much of its memory.
+SMALLEST_CROWD, LARGEST_CROWD = 1000, 100_000
 
 _SEED = "anchor bigint, doc bigint, position int"
 _CUT = "text string, n_words bigint, n_removed bigint, repeats array<struct<start: int, stop: int>>"
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_words: int = 35, anchor_words: int = 12, crowd: int = 1000
+    documents: DataFrame, min_words: int = 35, anchor_words: int = 12, crowd: int | None = None
 ) -> DataFrame:
     """Cut out every occurrence of each passage of `min_words` or more words that occurs twice.
 
     Words are runs without ASCII white space, compared unchanged by their hashes. Occurrences may
-    overlap or lie in one document, and are all judged on the input.
+    overlap or lie in one document, and are all judged on the input. `anchor_words` and `crowd`,
+    the most seeds to meet in one task, change only the cost. The default is half a task's share.
 
     Each input row comes back with the cut `text`, its former `n_words`, `n_removed`, and the word
     offsets of its maximal `repeats`; these replace input columns of the same names. A null text
@@ -50,6 +55,9 @@ def remove_repeated_passages(
     winnower = _Winnower(min_words, anchor_words)
 
     seeds = settle(map_texts(documents.select(document_key(), "text"), winnower.seeds, _SEED))
+    if crowd is None:
+        half_share = seeds.count() // (2 * task_count(documents.sparkSession))
+        crowd = min(max(half_share, SMALLEST_CROWD), LARGEST_CROWD)
     is_crowded, position = F.col("count") > crowd, F.col("position")
     shared = settle(
         _with_repeated_anchor(seeds)
@@ -60,7 +68,7 @@ def remove_repeated_passages(
         )
     )
 
-    # All joins below take the same columns by the same key, and so share one shuffle of the texts.
+    # The three joins share one shuffle of the rows, as long as none of them lets Spark prune `row`.
     rows = packed(documents)
 
     def at_seeds(kind: str) -> DataFrame:
