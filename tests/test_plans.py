@@ -94,7 +94,7 @@ def test_a_ranking_with_a_hot_group_reads_each_line_once(spark, books, monkeypat
 
 def test_a_family_of_names_is_combined_before_the_shuffle(spark):
     family = spark.createDataFrame(
-        [(n, 0, f"北京{chr(0x4E00 + n)}{chr(0x5E00 + n)}科技有限公司") for n in range(2001)],
+        [(n, 0, f"北京{chr(0x8000 + n)}{chr(0x8800 + n)}科技有限公司") for n in range(2001)],
         "entry_id bigint, frame bigint, name string",
     )
     wanted = family.where("entry_id = 0").withColumnRenamed("entry_id", "wanted_id")
