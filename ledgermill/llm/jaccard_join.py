@@ -1,4 +1,4 @@
-"""An exact self-join on the Jaccard similarity of word shingles, reduced to groups.
+"""An exact self-join on the Jaccard similarity of word shingles, as pairs or as groups.
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Each set gets the signatures of its token-combination prefix; see `prefix_signatures`.
@@ -6,18 +6,18 @@
    with nobody and all but one of that number from its most frequent ones, such as boilerplate.
 4. The sets that keep a signature are candidates for each other. They meet in a block named after
    the signature's first holder, so a family of near copies needs few blocks, not one per signature.
-5. Blocks are verified on whole sets in tiles of bounded size, which report just enough links to
-   connect their similar sets. The connected components of the links are the groups.
+5. Blocks are verified on whole sets in tiles of bounded size. For groups, a tile reports just
+   enough links to connect its similar sets, and the groups are their connected components.
 
-A block too large for one tile is dealt into chunks. Neighbouring chunks are verified first, which
-connects a family of any size in linear time. Only the sets that this leaves outside the block's
-largest group are then held against all chunks.
+A block too large for one tile is dealt into chunks. For groups, neighbouring chunks are verified
+first, which connects a family of any size in linear time. Only the sets that this leaves outside
+the block's largest group are then held against all chunks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import islice, pairwise
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,10 @@ from ledgermill.operators.joins import lookup, narrow_to_keys
 # A tile holds two chunks. A set weighs its size and a fixed amount, which bounds their number too.
 CHUNK_WEIGHT = 1_000_000
 _SET_WEIGHT = 500
+_NODE = "struct<id: bigint, doc: bigint>"
+
+# Two sets of a tile, and their similarity if they are linked directly.
+Link = tuple[int, int, float | None]
 
 
 def near_duplicate_groups(
@@ -52,7 +56,7 @@ def near_duplicate_groups(
     ignored, and no rows give no rows.
     """
     return _with_leaders(documents, shingle_words, threshold).select(
-        "doc_id", "n_shingles", F.nullif("leader.id", F.lit(LAST_ID)).alias("component_id")
+        "doc_id", "n_shingles", _id("leader", "component_id")
     )
 
 
@@ -67,27 +71,58 @@ def drop_near_duplicates(
     return unpacked(packed(documents).dropDuplicates(["doc"]).join(leaders, "doc", "left_semi"))
 
 
-def _with_leaders(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each row's `doc_id` and `n_shingles`, and the `id` and `doc` of its group's `leader`."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    scheme = PrefixScheme(Fraction(threshold).limit_denominator(1_000_000))
-    texts = documents.select(document_key(), "doc_id", "text")
-    signed = settle(_sign(texts, shingle_words, scheme))
-    members = settle(_with_chunks(settle(_candidate_blocks(signed))))
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind the `near_duplicate_groups`, as pairs of representatives and their members.
 
-    def links_within(seats: DataFrame) -> DataFrame:
+    Rows with equal shingle sets have the least of their ids as `representative_id`; the members
+    give that for each row's `doc_id`. The pairs have `doc_id`, `other_id` and their `similarity`.
+    A family of n near copies has about n squared over two of them, so ask only if you need them.
+    """
+    join = _PrefixJoin(documents, shingle_words, threshold)
+    found = join.verify(_all_seats(join.members), _all_links).distinct()
+    pairs = found.select(_id("first", "doc_id"), _id("second", "other_id"), "similarity")
+    firsts = join.signed.groupBy("set_hash").agg(F.min(_node()).alias("first"))
+    members = lookup(join.signed.select("doc_id", "set_hash"), firsts, ["set_hash"])
+    return pairs, members.select("doc_id", _id("first", "representative_id"))
+
+
+class _PrefixJoin:
+    """The `signed` rows of some documents, and the `members` of their candidate blocks."""
+
+    def __init__(self, documents: DataFrame, shingle_words: int, threshold: float):
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+        self.shingle_words = shingle_words
+        self.threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self.texts = documents.select(document_key(), "doc_id", "text")
+        self.signed = settle(_sign(self.texts, shingle_words, PrefixScheme(self.threshold)))
+        self.members = settle(_with_chunks(settle(_candidate_blocks(self.signed))))
+
+    def verify(self, seats: DataFrame, links_of: Callable[["_Tile"], Iterator[Link]]) -> DataFrame:
+        """The links from a `first` to a `second` node in the tiles that the `seats` make up."""
         tiles = settle(seats.groupBy("doc").agg(F.collect_set("tile").alias("tiles")))
-        seated = narrow_to_keys(texts, tiles, ["doc"]).dropDuplicates(["doc"]).join(tiles, "doc")
+        texts = narrow_to_keys(self.texts, tiles, ["doc"]).dropDuplicates(["doc"])
+        seated = texts.join(tiles, "doc")
         return map_groups(
             seated.select(F.explode("tiles").alias("tile"), _node().alias("node"), "text"),
             "tile",
-            partial(_verify, shingle_words=shingle_words, threshold=scheme.threshold),
-            "node struct<id: bigint, doc: bigint>, root struct<id: bigint, doc: bigint>",
+            partial(_verify_tiles, self.shingle_words, self.threshold, links_of),
+            f"first {_NODE}, second {_NODE}, similarity double",
         )
 
-    roots = connected_components(links_within(_ring_seats(members)))
-    if not (divided := members.where("chunks > 3")).isEmpty():
+
+def _with_leaders(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each row's `doc_id` and `n_shingles`, and the `id` and `doc` of its group's `leader`."""
+    join = _PrefixJoin(documents, shingle_words, threshold)
+    signed = join.signed
+
+    def links_within(seats: DataFrame) -> DataFrame:
+        return join.verify(seats, _spanning_links).drop("similarity")
+
+    roots = connected_components(links_within(_ring_seats(join.members)))
+    if not (divided := join.members.where("chunks > 3")).isEmpty():
         further = settle(links_within(_stray_seats(divided, roots)))
         if not further.isEmpty():
             roots = connected_components(roots.union(further))
@@ -106,6 +141,10 @@ def _node() -> Column:
     return F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "doc")
 
 
+def _id(node: str, name: str) -> Column:
+    return F.nullif(F.col(node)["id"], F.lit(LAST_ID)).alias(name)
+
+
 def _sign(texts: DataFrame, shingle_words: int, scheme: PrefixScheme) -> DataFrame:
     levels = texts.sparkSession.sparkContext.broadcast(frequency_levels(texts, shingle_words))
 
@@ -170,6 +209,13 @@ def _with_chunks(members: DataFrame) -> DataFrame:
     )
 
 
+def _all_seats(members: DataFrame) -> DataFrame:
+    """Seat each chunk with every chunk of its block."""
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    tile = F.xxhash64("block", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    return paired.select("doc", tile.alias("tile"))
+
+
 def _ring_seats(members: DataFrame) -> DataFrame:
     """Seat each chunk in one tile with the chunk before it, and in one with the chunk after it."""
     tile_count = F.when(F.col("chunks") > 2, F.col("chunks")).otherwise(1)
@@ -206,34 +252,56 @@ def _stray_seats(members: DataFrame, roots: DataFrame) -> DataFrame:
     return hosts.unionByName(strays).select("doc", tile.alias("tile"))
 
 
-def _verify(batch: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> Columns:
-    """Link the connected sets of each tile to the one among them with the least id."""
-    batch = batch.take(np.lexsort([batch["node"].field("id").to_numpy(), batch["tile"].to_numpy()]))
+class _Tile:
+    """The sets of one tile, ready to be compared exactly."""
+
+    def __init__(self, sets: list[np.ndarray], threshold: Fraction):
+        self.sizes, self.threshold = np.array([len(each) for each in sets]), threshold
+        self.bits = _shared_tokens_as_bits(np.concatenate(sets), self.sizes)
+
+    def compare(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each of the other sets is similar enough to this one, and how similar."""
+        common = np.bitwise_count(self.bits[others] & self.bits[one]).sum(axis=1, dtype=np.int64)
+        union = self.sizes[others] + self.sizes[one] - common
+        is_similar = common * self.threshold.denominator >= union * self.threshold.numerator
+        return is_similar, common / union
+
+
+def _verify_tiles(
+    shingle_words: int,
+    threshold: Fraction,
+    links_of: Callable[[_Tile], Iterator[Link]],
+    batch: pa.RecordBatch,
+) -> Columns:
+    batch = batch.take(np.lexsort([*batch["node"].flatten()[::-1], batch["tile"]]))
     sets = shingle_sets(batch["text"], shingle_words)
-    links = [
-        (start + member, start + first)
-        for start, stop in pairwise(run_bounds(batch["tile"].to_numpy()).tolist())
-        for member, first in _connect(list(islice(sets, stop - start)), threshold)
-    ]
-    return [batch["node"].take(end) for end in np.array(links, np.int64).reshape(-1, 2).T]
-
-
-def _connect(sets: list[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Pair each set with the first one from which a chain of similar sets leads to it."""
-    sizes = np.array([len(each) for each in sets])
-    bits = _shared_tokens_as_bits(np.concatenate(sets), sizes)
-    unreached = np.arange(len(sets))
+    ends, similarities = [], []
+    for start, stop in pairwise(run_bounds(batch["tile"].to_numpy()).tolist()):
+        tile = _Tile(list(islice(sets, stop - start)), threshold)
+        for first, second, similarity in links_of(tile):
+            ends.append((start + first, start + second))
+            similarities.append(similarity)
+    return *map(batch["node"].take, np.array(ends, np.int64).reshape(-1, 2).T), similarities
+
+
+def _all_links(tile: _Tile) -> Iterator[Link]:
+    for first in range(len(tile.sizes) - 1):
+        later = np.arange(first + 1, len(tile.sizes))
+        is_similar, similarity = tile.compare(first, later)
+        yield from zip(repeat(first), later[is_similar].tolist(), similarity[is_similar].tolist())
+
+
+def _spanning_links(tile: _Tile) -> Iterator[Link]:
+    """Link each set to the first one from which a chain of similar sets leads to it."""
+    unreached = np.arange(len(tile.sizes))
     while len(unreached) > 1:
         first, unreached = unreached[0], unreached[1:]
         frontier = [first]
         while frontier and len(unreached):
-            probe = frontier.pop()
-            common = np.bitwise_count(bits[unreached] & bits[probe]).sum(axis=1, dtype=np.int64)
-            union = sizes[unreached] + sizes[probe] - common
-            is_similar = common * threshold.denominator >= union * threshold.numerator
+            is_similar, _ = tile.compare(frontier.pop(), unreached)
             reached, unreached = unreached[is_similar].tolist(), unreached[~is_similar]
             frontier += reached
-            yield from ((member, first) for member in reached)
+            yield from ((first, member, None) for member in reached)
 
 
 def _shared_tokens_as_bits(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:

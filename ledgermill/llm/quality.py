@@ -78,10 +78,10 @@ def score_quality(
     sites = settle(lookup(paths, hosts, ["host"]))
 
     risks = {}
-    for defect in DEFECTS:
+    for defect, base_rate in zip(DEFECTS, rates):
         rate, host_strength, path_strength = _estimate_priors(sites, defect)
         evidence = F.col("evidence")[defect]
-        own = _updated(F.lit(rates[len(risks)]), evidence)
+        own = _updated(F.lit(base_rate), evidence)
         host_risk = _shrunk("host", defect, own, F.lit(rate), host_strength)
         path_risk = _shrunk("path", defect, own, host_risk, path_strength)
         risks[defect] = [

@@ -6,19 +6,21 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgermill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from ledgermill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from ledgermill.llm.prefix_signatures import PrefixScheme
 from ledgermill.llm.shingles import SLOT_MASK
 from tests.llm.corpus import Writer, frame, words_of
 from tests.support import in_order, rows_of
 
 
+def shingles_of(text, length):
+    words = words_of((text or "").encode().lower().decode())
+    starts = range(max(len(words) - length + 1, 1)) if words else []
+    return frozenset(tuple(words[at : at + length]) for at in starts)
+
+
 def by_comparing_all_pairs(rows, length, percent):
-    sets = []
-    for _, text in rows:
-        words = words_of((text or "").encode().lower().decode())
-        starts = range(max(len(words) - length + 1, 1)) if words else []
-        sets.append({tuple(words[at : at + length]) for at in starts})
+    sets = [shingles_of(text, length) for _, text in rows]
     groups = [doc_id for doc_id, _ in rows]
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if a and 100 * len(a & b) >= percent * len(a | b):
@@ -54,6 +56,19 @@ def test_blocks_larger_than_a_tile_lose_no_link(spark, scattered, monkeypatch):
     assert found == by_comparing_all_pairs(rows, 3, 90)
 
 
+def test_pairs_of_representatives_and_their_members_give_every_link(spark, monkeypatch):
+    monkeypatch.setattr("ledgermill.llm.jaccard_join.CHUNK_WEIGHT", 3000)
+    rows = families(Writer(7))
+    firsts = {shingles_of(text, 3): doc_id for doc_id, text in reversed(rows)}
+    pairs, members = similar_pairs(frame(spark, rows), 3, 0.8)
+    assert rows_of(pairs) == sorted(
+        (*sorted([firsts[a], firsts[b]]), len(a & b) / len(a | b))
+        for a, b in combinations(firsts, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    )
+    assert rows_of(members) == [(n, firsts[shingles_of(t, 3)] if t else n) for n, t in rows]
+
+
 @pytest.mark.parametrize("threshold", ["1/5", "2/3", "4/5", "9/10", "1"])
 @pytest.mark.parametrize("level_choices", [[0], [2], [9], [0, 1, 1, 3, 5, 15], [1] + [6] * 9])
 def test_similar_sets_share_the_promised_signatures(threshold, level_choices):
