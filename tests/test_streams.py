@@ -130,6 +130,7 @@ def test_state_is_on_disk_whatever_the_session_says(spark, books, results):
     assert not any(spark.conf.get(key, None) for key in STATE_ON_DISK)
     query.awaitTermination()
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert any(Path(results.path, "_streams").rglob("*.changelog"))
 
 
 def test_late_sheet_rows_read_only_the_stored_folders_that_they_touch(spark, books, results):
