@@ -177,7 +177,7 @@ def _candidate_blocks(signed: DataFrame) -> DataFrame:
         F.min(_node())["doc"].alias("doc"), F.first("signatures").alias("signatures")
     )
     postings = sets.select("doc", F.explode("signatures").alias("signature"))
-    shared = (
+    shared = settle(
         postings.groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("doc").alias("block"))
         .where("holders > 1")
@@ -185,7 +185,7 @@ def _candidate_blocks(signed: DataFrame) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "signature", "block")))
     needed = F.greatest(F.size("shared") - F.col("least_shared") + 1, F.lit(0))
     return (
-        lookup(postings, shared, ["signature"], "inner")
+        postings.join(shared, "signature")
         .groupBy("doc")
         .agg(rarest_first.alias("shared"))
         .join(sets.drop("signatures"), "doc")
