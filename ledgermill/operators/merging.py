@@ -3,20 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import or_zero
 from ledgermill.functions.text import clean_name, empty_to_null
 from ledgermill.operators.graphs import connected_components
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.matching import aliases, unmatched
-from ledgermill.operators.similarity import distinct_names, names_one_edit_apart
+from ledgermill.operators.similarity import distinct_names, name_key
+from ledgermill.operators.typos import PAIR, typo_links
 from ledgermill.sources.scratch import materialize
 from ledgermill.vocabulary import ARCHIVE_ENTRY, CUSTOMER, NAME_FIELDS
 
-# In a shorter name, one different character more likely means another party than a typing error.
-SHORTEST_NAME_WITH_TYPO = 6
-# Numerals tell branches and sites apart, so names that differ in one are not typing errors.
-NUMERALS = "0-9〇一二三四五六七八九十"
-
 
 def find_survivors(archives: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each entry with the `surviving_code` of its party: that of the party's oldest entry.
@@ -33,21 +28,16 @@ def find_survivors(archives: DataFrame, reviews: DataFrame) -> DataFrame:
     shorts = F.min(short_name).alias("short_name"), F.max(short_name).alias("last_short_name")
     names = materialize(distinct_names(archives, *shorts))
     verdicts = materialize(_verdicts(archives, reviews))
-    verdict = or_zero("verdict")
-    links = materialize(
-        names_one_edit_apart(names)
-        .withColumn("pair", F.sort_array(F.array("a.name", "b.name")))
-        .join(verdicts, ["party_kind", "pair"], "left")
-        .where((verdict > 0) | ((verdict == 0) & _is_typo(F.col("a"), F.col("b"))))
-        .select(_node("a.name_id").alias("node"), _node("b.name_id").alias("other"), "verdict")
-    )
-    names = names.withColumn("node", _node("name_id"))
-    guessed = _clustered(names, links.drop("verdict"), verdicts)
+    names = names.withColumn("node", name_key())
+    judged = materialize(_judged_edits(names, verdicts))
+    confirmed = judged.where("verdict > 0").select(*PAIR).toDF("node", "other")
+    links = confirmed.union(typo_links(names, denied=judged.where("verdict < 0")))
+    guessed = _clustered(names, links, verdicts)
     placed = guessed.where("dispute is null")
     if not (disputed := guessed.where("dispute is not null")).isEmpty():
-        confirmed = links.where("verdict > 0").join(disputed, "node", "left_semi").drop("verdict")
+        upheld = confirmed.join(disputed, "node", "left_semi")
         doubted = disputed.drop("root").withColumnRenamed("dispute", "first_dispute")
-        settled = _clustered(doubted, confirmed, verdicts).withColumns(
+        settled = _clustered(doubted, upheld, verdicts).withColumns(
             {
                 "root": F.when(~F.col("dispute").eqNullSafe("verdict"), F.col("root")),
                 "dispute": F.col("first_dispute"),
@@ -55,8 +45,8 @@ def find_survivors(archives: DataFrame, reviews: DataFrame) -> DataFrame:
         )
         placed = placed.unionByName(settled.drop("first_dispute"))
 
-    codes = archives.select(_node("entry_id"), "party_code").toDF("root", "surviving_code")
-    fates = lookup(placed, codes, ["root"])
+    codes = archives.withColumnRenamed("entry_id", "name_id").select(name_key(), "party_code")
+    fates = lookup(placed, codes.toDF("root", "surviving_code"), ["root"])
     fates = fates.select("party_kind", "name", "surviving_code", "dispute")
     named = archives.withColumn("name", clean_name("full_name"))
     surviving_code = F.coalesce("surviving_code", "party_code").alias("surviving_code")
@@ -142,14 +132,14 @@ def _verdicts(archives: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def _is_typo(a: Column, b: Column) -> Column:
-    """Whether two names one edit apart look like one party's; differing short names say no."""
-    numerals = [F.regexp_replace(side["name"], f"[^{NUMERALS}]", "") for side in (a, b)]
-    is_long = F.least(F.length(a["name"]), F.length(b["name"])) >= SHORTEST_NAME_WITH_TYPO
-    short_names_agree = F.coalesce(a["short_name"] == b["short_name"], F.lit(True))
-    return is_long & (numerals[0] == numerals[1]) & short_names_agree
-
-
-def _node(entry_id: str) -> Column:
-    """The two archives count their entries separately, so a graph node also holds the kind."""
-    return F.struct("party_kind", F.col(entry_id).alias("id"))
+def _judged_edits(names: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The verdicts on two archived names that are one edit apart, with the keys of those."""
+    pair = F.col("pair")
+    ends = verdicts.where(F.levenshtein(pair[0], pair[1], 1) == 1)
+    return (
+        lookup(ends.withColumn("name", F.explode(pair)), names, ["party_kind", "name"], "inner")
+        .groupBy("party_kind", "pair", "verdict")
+        .agg(F.min("node").alias("a_key"), F.max("node").alias("b_key"))
+        .where("a_key <> b_key")
+        .select(*PAIR, "verdict")
+    )

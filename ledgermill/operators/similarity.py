@@ -42,16 +42,34 @@ def distinct_names(archives: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def names_one_edit_apart(names: DataFrame) -> DataFrame:
-    """The pairs among `distinct_names` at distance 1, each once, as the structs `a` and `b`."""
-    name, name_key = F.col("name"), F.struct("name_id", "party_kind")
-    cuts = (
-        spread(names.select(name_key.alias("key"), name))
+def name_key() -> Column:
+    """The key of one of the `distinct_names`. The two archives count their entries separately."""
+    return F.struct("name_id", "party_kind")
+
+
+def single_cuts(names: DataFrame, *carried: Column | str) -> DataFrame:
+    """For each name's `key`, the hash of the `rest` that each `cut` leaves, and some columns."""
+    name = F.col("name")
+    return (
+        spread(names.select(name_key().alias("key"), name, *carried), "key")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .select(
-            F.xxhash64("key.party_kind", _without(name, F.col("cut"))).alias("rest"), "key", "cut"
-        )
+        .withColumn("rest", F.xxhash64("key.party_kind", _without(name, F.col("cut"))))
+        .drop("name")
     )
+
+
+def verify_one_edit(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """Those pairs of `a_key` and `b_key` whose names are at distance 1, as structs `a` and `b`."""
+    for side in ("a", "b"):
+        described = names.select(name_key(), F.struct(*names.columns)).toDF(f"{side}_key", side)
+        pairs = lookup(pairs, described, [f"{side}_key"], "inner")
+    same_kind = F.col("a.party_kind") == F.col("b.party_kind")
+    return pairs.where(same_kind & (F.levenshtein("a.name", "b.name", 1) == 1))
+
+
+def names_one_edit_apart(names: DataFrame) -> DataFrame:
+    """The pairs among `distinct_names` at distance 1, each once, as the structs `a` and `b`."""
+    cuts = single_cuts(names).select("rest", "key", "cut")
     substituted = (F.col("a_cut") == F.col("b_cut")) & (F.col("a_key") < F.col("b_key"))
     inserted = (F.col("a_cut") > 0) & (F.col("b_cut") == 0)
     pairs = (
@@ -62,12 +80,7 @@ def names_one_edit_apart(names: DataFrame) -> DataFrame:
         .select("a_key", "b_key")
         .distinct()
     )
-    for side in ("a", "b"):
-        described = names.select(name_key, F.struct(*names.columns)).toDF(f"{side}_key", side)
-        pairs = lookup(pairs, described, [f"{side}_key"], "inner")
-    same_kind = F.col("a.party_kind") == F.col("b.party_kind")
-    verified = pairs.where(same_kind & (F.levenshtein("a.name", "b.name", 1) == 1))
-    return verified.select("a.party_kind", "a", "b")
+    return verify_one_edit(pairs, names).select("a.party_kind", "a", "b")
 
 
 def near_duplicates(archives: DataFrame) -> DataFrame:
