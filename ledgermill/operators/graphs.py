@@ -1,8 +1,9 @@
 """Graph algorithms as repeated joins.
 
 Each pass doubles the distance covered, so a chain of n nodes takes about log2(n) passes. Every
-pass is written to the shared folder, and tells in the same job whether another one is needed.
-No pass lists a node's neighbours or descendants, so hubs and deep chains cost no extra space.
+pass replaces the one before it in the shared folder, and tells in the same job whether another one
+is needed. No pass lists a node's neighbours or descendants, so hubs and deep chains cost no extra
+space.
 """
 
 import logging
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import or_zero
 from ledgermill.operators.joins import lookup
-from ledgermill.sources.scratch import materialize
+from ledgermill.sources.scratch import Passes, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -143,14 +144,15 @@ def _repeat(
     moving: Column | bool = False,
 ) -> DataFrame:
     """Apply `step` until no row is `moving` and the number of `pending` rows stops falling."""
-    pending_before = None
+    passes, pending_before = Passes(), None
     while True:
         progress = Observation()
         counts = (
             F.count_if(F.lit(pending)).alias("pending"),
             F.count_if(F.lit(moving)).alias("moving"),
         )
-        state = materialize(step(state).observe(progress, *counts))
+        with passes.next():
+            state = materialize(step(state).observe(progress, *counts))
         found = progress.get
         logger.info("a pass of %s left %s", step.__qualname__, found)
         if found["moving"] == 0 and found["pending"] in (0, pending_before):

@@ -44,11 +44,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     spark = reader or frame.sparkSession
     location = new_folder(spark, "scratch")
     frame.write.parquet(location)
-    table, scope = SharedPath(spark, location), _made_in_scope.get()
-    if scope is None:
-        table.remove_at_exit()
-    else:
-        scope.append(table)
+    _remove_later(SharedPath(spark, location))
     return spark.read.schema(frame.schema).parquet(location)
 
 
@@ -63,3 +59,32 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for table in made:
             table.remove()
+
+
+class Passes:
+    """The tables of a loop in which each pass reads only what the one before it wrote."""
+
+    def __init__(self):
+        self._latest: list[SharedPath] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Once the block has materialized its tables, remove those of the previous pass."""
+        made: list[SharedPath] = []
+        token = _made_in_scope.set(made)
+        try:
+            yield
+        finally:
+            _made_in_scope.reset(token)
+            for table in made:
+                _remove_later(table)
+        for table in self._latest:
+            table.remove()
+        self._latest = made
+
+
+def _remove_later(table: SharedPath) -> None:
+    if (scope := _made_in_scope.get()) is None:
+        table.remove_at_exit()
+    else:
+        scope.append(table)
