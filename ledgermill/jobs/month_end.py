@@ -22,7 +22,12 @@ from ledgermill.operators.uploads import (
 )
 from ledgermill.sources.results import ResultFolder, Run
 from ledgermill.sources.scratch import materialize
-from ledgermill.sources.workbooks import FILE_SHEET, unpack_workbooks
+from ledgermill.sources.workbooks import (
+    FILE_SHEET,
+    rows_and_problems,
+    unpack_workbooks,
+    unreadable_files,
+)
 from ledgermill.vocabulary import COMPANY_MONTH, OK
 
 RUN_LEDGER = "run_ledger"
@@ -105,11 +110,13 @@ def record_runs(run: Run, closing: Closing, rated: DataFrame, sheet_rows: DataFr
 
 
 def load_workbooks(files: DataFrame, results: ResultFolder) -> None:
-    """Publish the `sheet_rows` of all readable workbooks, and the `unreadable_files`."""
+    """Unpack workbooks straight into the table `sheet_rows`, and list the `unreadable_files`.
+
+    In `sheet_rows`, such a file has a single row with a `problem` and neither sheet nor cells.
+    """
     with results.publish() as run:
-        workbooks = unpack_workbooks(files)
-        run.replace("sheet_rows", workbooks.rows)
-        run.replace("unreadable_files", workbooks.unreadable)
+        run.replace("sheet_rows", rows_and_problems(files))
+        run.replace("unreadable_files", unreadable_files(files, run.written("sheet_rows")))
 
 
 def close_workbooks(

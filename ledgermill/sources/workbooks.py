@@ -30,14 +30,28 @@ def open_workbook_files(spark: SparkSession, data_dir: str, files_dir: str | Non
     return read_table(spark, data_dir, "workbook_files")
 
 
-def unpack_workbooks(files: DataFrame) -> UnpackedWorkbooks:
-    """Read every file as xlsx, whatever its name. An empty tab gives one row without cells."""
+def rows_and_problems(files: DataFrame) -> DataFrame:
+    """Read every file as xlsx, whatever its name, anew each time the result is used.
+
+    An empty tab gives one row without cells. An unreadable file gives one without a sheet, which
+    states the `problem`.
+    """
     columns = f"sheet_name string, row_idx int, cells {CELLS}"
-    unpacked = materialize(unpack_files(files, ["file_id"], _sheet_rows, columns))
+    return unpack_files(files, ["file_id"], _sheet_rows, columns)
+
+
+def unreadable_files(files: DataFrame, unpacked: DataFrame) -> DataFrame:
+    """The files for which the stored `rows_and_problems` give a `reason` instead of sheets."""
     problems = unpacked.where("problem is not null").selectExpr("file_id", "problem AS reason")
+    return files.select("file_id", "file_name").join(problems, "file_id")
+
+
+def unpack_workbooks(files: DataFrame) -> UnpackedWorkbooks:
+    """Unpack the files once, into an intermediate table."""
+    unpacked = materialize(rows_and_problems(files))
     return UnpackedWorkbooks(
         rows=unpacked.where("problem is null").drop("problem"),
-        unreadable=files.select("file_id", "file_name").join(problems, "file_id"),
+        unreadable=unreadable_files(files, unpacked),
     )
 
 

@@ -39,6 +39,18 @@ def test_workbooks_that_are_empty_or_start_with_an_underscore(spark, books, resu
     assert quarantine == [(f"{inbox}/empty.xlsx", "ValueError: the file is empty")]
 
 
+def test_reading_workbooks_accounts_for_every_file(spark, books, results, inbox):
+    (inbox / "_april.xlsx").write_bytes(APRIL)
+    (inbox / "empty.xlsx").touch()
+    cells = closing.workbook_read(spark, books.path, results.path, files_dir=inbox)
+    assert set(rows_of(cells, "sheet_name")) == {("4月",)}
+    reason = "ValueError: the file is empty"
+    stored = rows_of(results.read("sheet_rows"), "sheet_name", "problem")
+    assert set(stored) == {("4月", None), (None, reason)}
+    quarantine = rows_of(results.read("unreadable_files"), "file_name", "reason")
+    assert quarantine == [(f"{inbox}/empty.xlsx", reason)]
+
+
 def test_import_files_that_are_empty_or_start_with_an_underscore(spark, books, results, inbox):
     (inbox / "_new.csv").write_text("客户编号,客户名称\n01,甲\n", encoding="utf-8")
     (inbox / "empty.csv").touch()
