@@ -72,11 +72,16 @@ class Automaton:
         ]
         return cls(np.log(counts / counts.sum(axis=1, keepdims=True)).tolist(), successors)
 
-    def log_likelihood(self, codes: bytes) -> float:
-        """The log of the chance of exactly this string of character codes."""
+    def log_likelihood(self, codes: bytes, floor: float = -math.inf) -> float:
+        """The log of the chance of exactly this string of character codes.
+
+        Each character can only lower it, so reading stops at the first sum below the `floor`.
+        """
         state, total = 0, 0.0
         for code in codes:
             total += self.log_chances[state][code]
+            if total < floor:
+                return total
             state = self.successors[state][code]
         return total + self.log_chances[state][END]
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.llm import decontamination, mixing, secret_scan
 from ledgermill.llm.chat_formatting import format_windows, read_back
 from ledgermill.llm.chat_template import bpe_token_counter
+from ledgermill.llm.credential_examples import made_up_credentials
 from ledgermill.llm.html_extraction import extract_main_text, fit_content_model
 from ledgermill.llm.jaccard_join import near_duplicate_groups
 from ledgermill.llm.line_dedup import remove_repeated_lines
@@ -92,7 +93,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the base rules', and all their spans."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    formats = secret_scan.learn_formats(secret_scan.rule_labelled_credentials(documents), documents)
+    labelled = secret_scan.rule_labelled_credentials(documents)
+    formats = secret_scan.learn_formats(labelled, documents, known=made_up_credentials())
     kinds = [kind for kind, _, _ in secret_scan.BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:

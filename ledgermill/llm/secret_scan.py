@@ -2,12 +2,11 @@
 
 The rules need a telltale keyword or one of two fixed shapes. The learned formats also find a key
 that stands alone. Every long run of key characters is a candidate, and is reported if some format
-makes it much more likely than ordinary text does.
+makes it much more likely than ordinary text or an encoded file does.
 """
 
-import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,28 +37,35 @@ _KEY_BYTES = bytes(code != END for code in CODES)
 _SPANS = "secrets array<struct<kind: string, start: int, stop: int, format: string, score: double>>"
 # In names and identifiers, a character is mostly of the same class as the one before it.
 _SAME_CLASS_CHANCE, _END_CHANCE = 0.7, 0.05
+# A file in base64 is as random as a key, but hardly ever ends as soon.
+_ENCODED_CHANCE, _ENCODED_END_CHANCE = 1 / 64, 1e-8
 
 Span = tuple[str, int, int, str | None, float | None]
 
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton for each format, and two models of ordinary strings to compare them with.
+    """An automaton for each format, and three models of ordinary strings to compare them with.
 
-    Those are tables of the log chance of a character after another: one counted in the corpus, and
-    one for any text that keeps to runs of letters or digits, whatever its language.
+    Those are tables of the log chance of a character after another: one counted in the corpus, one
+    for any text that keeps to runs of letters or digits, whatever its language, and one for base64.
     """
 
     automata: dict[str, Automaton]
     ordinary: np.ndarray
 
-    def best(self, candidate: bytes) -> tuple[float, str | None]:
-        """The log likelihood ratio of the format that suits a string best, and its name."""
+    def best(self, candidate: bytes, least_score: float) -> tuple[float, str] | None:
+        """The log likelihood ratio and name of the best format, if any reaches `least_score`."""
         codes = candidate.translate(CODES)
         path = np.array([END, *codes, END])
-        ordinary = self.ordinary[:, path[:-1], path[1:]].sum(axis=1).max()
-        scores = [(a.log_likelihood(codes) - ordinary, name) for name, a in self.automata.items()]
-        return max(scores, default=(-math.inf, None))
+        ordinary = float(self.ordinary[:, path[:-1], path[1:]].sum(axis=1).max())
+        floor = ordinary + least_score
+        scores = [
+            (likelihood - ordinary, name)
+            for name, automaton in self.automata.items()
+            if (likelihood := automaton.log_likelihood(codes, floor)) >= floor
+        ]
+        return max(scores, default=None)
 
 
 def rule_labelled_credentials(documents: DataFrame) -> DataFrame:
@@ -70,23 +76,28 @@ def rule_labelled_credentials(documents: DataFrame) -> DataFrame:
 
 
 def learn_formats(
-    credentials: DataFrame, documents: DataFrame, most_examples: int = 3000
+    credentials: DataFrame,
+    documents: DataFrame,
+    most_examples: int = 3000,
+    known: Iterable[tuple[str, str]] = (),
 ) -> SecretFormats:
     """Infer an automaton for each `format`, and count ordinary text in all of the documents.
 
-    At most `most_examples` distinct values of `secret` are learned from, chosen by hash. Nulls and
-    values with other than key characters are left out, as are formats with too few examples.
+    At most `most_examples` distinct values of `secret` are learned from, chosen by hash, beside
+    all `known` pairs of a format and a key. Nulls and values of `secret` with other than key
+    characters are left out, as are formats with too few examples.
     """
     is_usable = F.col("secret").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{LONGEST_EXAMPLE}}}\z")
     usable = credentials.where(is_usable & F.col("format").isNotNull()).select("format", "secret")
     examples = {}
     sample = usable.distinct().orderBy(F.xxhash64("secret"), "format").limit(most_examples)
-    for name, secret in sorted(settle(sample).collect()):
+    for name, secret in sorted([*known, *settle(sample).collect()]):
         examples.setdefault(name, []).append(secret)
     automata = {
         name: Automaton.infer(own) for name, own in examples.items() if len(own) >= FEWEST_EXAMPLES
     }
-    return SecretFormats(automata, np.log([_counted_chances(documents), _run_chances()]))
+    ordinary = [_counted_chances(documents), _run_chances(), _encoded_chances()]
+    return SecretFormats(automata, np.log(ordinary))
 
 
 def find_secrets(
@@ -137,8 +148,9 @@ def _learned_spans(
     for row, start, end in zip(rows.tolist(), runs.starts[long].tolist(), runs.ends[long].tolist()):
         # Of `name=value`, the value is the candidate; signs at the very end are padding.
         start += runs.data[start:end].rstrip(b"=").rfind(b"=") + 1
-        score, name = formats.best(runs.data[start:end])
-        if end - start >= SHORTEST_CANDIDATE and score >= least_score:
+        best = formats.best(runs.data[start:end], least_score)
+        if best and end - start >= SHORTEST_CANDIDATE:
+            score, name = best
             if counted_to < runs.offsets[row]:
                 counted_to, position = runs.offsets[row], 0
             counted_to, position = start, position + len(runs.data[counted_to:start].decode())
@@ -185,3 +197,8 @@ def _run_chances() -> np.ndarray:
     class_chances[:END] = np.where(is_same, _SAME_CLASS_CHANCE, other_class_chance)
     chances = (1 - _END_CHANCE) * class_chances / np.bincount(CLASS_OF)[CLASS_OF]
     return np.column_stack([chances, np.full(END + 1, _END_CHANCE)])
+
+
+def _encoded_chances() -> np.ndarray:
+    """The chances of characters in either alphabet of base64, whatever came before."""
+    return np.tile([_ENCODED_CHANCE] * END + [_ENCODED_END_CHANCE], (END + 1, 1))

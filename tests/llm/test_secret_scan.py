@@ -1,12 +1,19 @@
 """The base rules by hand, and learned formats on held-out keys. All credentials are made up."""
 
+import base64
 import math
 import string
 
 import pytest
 
 from ledgermill.llm.automata import CODES, Automaton
-from ledgermill.llm.secret_scan import find_secrets, learn_formats, rule_labelled_credentials
+from ledgermill.llm.credential_examples import made_up_credentials
+from ledgermill.llm.secret_scan import (
+    SecretFormats,
+    find_secrets,
+    learn_formats,
+    rule_labelled_credentials,
+)
 from tests.llm.corpus import Writer, frame
 from tests.support import rows_of
 
@@ -71,6 +78,27 @@ def test_keys_that_the_rules_label_teach_the_format_of_one_that_stands_alone(spa
     assert spans_by_row(find_secrets(documents, formats)) == expected
 
 
+def test_published_formats_are_found_without_labels_and_encoded_files_are_not(spark):
+    writer = Writer(4)
+    keys = [key for _, key in made_up_credentials(per_format=10, seed=1)]
+    files = [base64.b64encode(writer.randbytes(30 * size)).decode() for size in range(1, 91)]
+    rows = [(n, f"{writer.prose(20)} ({key}) {files[n]}") for n, key in enumerate(keys)]
+    documents = frame(spark, rows)
+    formats = learn_formats(frame(spark, [], CREDENTIALS), documents, known=made_up_credentials())
+    assert spans_by_row(find_secrets(documents, formats)) == [[("format", key)] for key in keys]
+
+
+def test_a_format_without_a_prefix_is_not_taken_for_an_encoded_file(spark):
+    writer = Writer(5)
+    keys = ["".join(writer.choices(string.ascii_letters + string.digits, k=40)) for _ in range(600)]
+    documents = frame(spark, [(n, f"{writer.prose(400)} {key}") for n, key in enumerate(keys[:60])])
+    labelled = frame(spark, [("plain", key) for key in keys[60:]], CREDENTIALS)
+    formats = learn_formats(labelled, documents)
+    against_text_only = SecretFormats(formats.automata, formats.ordinary[:2])
+    found = spans_by_row(find_secrets(documents, formats))
+    assert any(found) and found == spans_by_row(find_secrets(documents, against_text_only))
+
+
 def test_the_base_rules_on_odd_rows(spark):
     sixteen, access = "0123456789abcdef", "AKIA" + "X" * 14
     cases = [
