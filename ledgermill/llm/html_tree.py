@@ -15,6 +15,7 @@ BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary
     table td th tr ul""".split()
 )
+CONTAINERS = frozenset([ROOT, "article", "div", "main", "section"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 CONTROLS = frozenset("button input select textarea".split())
@@ -36,13 +37,13 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NO_ATTRIBUTES: dict[str, str] = {}
 
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or a run of text between block boundaries. Attributes are in lower case."""
+    """A block element, or a run of text between block boundaries. Names are in lower case."""
 
     parent: int
     depth: int
@@ -116,10 +117,11 @@ class _TreeBuilder:
     def end(self, tag: str) -> None:
         if not (places := self.open_at.get(tag)):
             return
-        if tag in BLOCKS:
+        block = self.stack[places[-1]].block
+        if block != self.stack[places[-1] - 1].block:
             self.end_run()
             self._close(places[-1])
-        elif tag in NOT_PROSE or self.stack[places[-1]].block == self.stack[-1].block:
+        elif tag in NOT_PROSE or block == self.stack[-1].block:
             self._close(places[-1])
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
@@ -135,6 +137,11 @@ class _TreeBuilder:
             is_hidden = is_hidden or "hidden" in attributes or bool(_HIDING_STYLE.search(style))
         if tag in BLOCKS:
             block = self._add_node(tag, attributes)
+        elif "-" in tag and self.nodes[block].tag in CONTAINERS and all(map(str.isspace, self.run)):
+            # A custom element outside running text is a box that goes by the name of its tag.
+            self.end_run()
+            classes = f"{tag} {attributes.get('class', '')}"
+            block = self._add_node("div", attributes | {"class": classes})
         self.open_at[tag].append(len(self.stack))
         self.stack.append(_Open(tag, block, is_link, is_hidden or tag in NOT_PROSE))
 
@@ -161,7 +168,7 @@ class _TreeBuilder:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(source.lower())}
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
 
 
 def _closes_itself(source: str) -> bool:

@@ -41,6 +41,13 @@ NAMED_ROLES = {
         signup social subscribe tag teaser trending""",
     "comments": "comment commentlist discussion disqus feedback replies reply respond response",
 }
+# The roles of elements, by the usual wording of their opening heading or their aria-label.
+CAPTIONED_ROLES = {
+    "furniture": "ads?|advertisements?|sponsored( content| links)?|share this|newsletter"
+    "|(related|recent|popular|more) (articles|posts|stories)|anzeige|publicité|publicidad",
+    "comments": "(reader |user )?comments?|replies|leave a (comment|reply)"
+    "|kommentare?|commentaires?|comentarios?",
+}
 NOTICE_WORDS = "©|cookie|rights reserved|privacy|advertis|sponsored|subscribe|newsletter|sign in"
 
 _ROLES = list(TAG_ROLES)
@@ -50,6 +57,13 @@ _BIT_OF_WORD = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NOTICE, _NAME_WORD = re.compile(NOTICE_WORDS), re.compile("[a-z]+")
+# Such a class says what an element has or is filed under, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_CAMEL_JOINT = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+_CAPTIONS = {
+    1 << list(NAMED_ROLES).index(role): re.compile(rf"[\W\d]*+({wording})[\W\d]*", re.IGNORECASE)
+    for role, wording in CAPTIONED_ROLES.items()
+}
 _LONGEST_NOTICE = 300
 # The core is the element with the most prose in its own paragraphs. The headline counts as so much.
 _HEADLINE_CHARS = 200
@@ -69,6 +83,7 @@ class PageNodes:
         role = np.array([_ROLE_OF_TAG[node.tag] for node in self.nodes])
         names = np.array([_named_roles(node) if node.attributes else 0 for node in self.nodes])
         self.tagged = {name: role == number for number, name in enumerate(_ROLES)}
+        self._name_by_headings(names)
         self.named = {name: names >> bit & 1 > 0 for bit, name in enumerate(NAMED_ROLES)}
         is_named_furniture = self.named["furniture"] | self.named["comments"]
         self.is_furniture = self.tagged["furniture"] | is_named_furniture
@@ -89,6 +104,10 @@ class PageNodes:
         credit = 0.1 ** inherit(self.is_furniture) * 0.1 ** inherit(self.named["comments"])
         credit *= 4.0 ** inherit(is_article) * 0.5 ** inherit(self.is_header)
         headline = self._best_of_page(self.tagged["headline"] * credit * (1.1 - self.link_share))
+        # A headline that stands just outside its article is a title, unless it names the site.
+        is_site_name = (inherit(self.is_header) & ~inherit(is_article)) | (self.link_share > 0.5)
+        title = self._just_before(headline & ~is_site_name, is_article)
+        headline &= ~title
         is_paragraph = self.tagged["text"] | self.tagged["paragraph"]
         offered = self.prose * is_paragraph + _HEADLINE_CHARS * headline
         gathered = np.bincount(self.forest.parent, offered, len(root))
@@ -118,6 +137,8 @@ class PageNodes:
             inherit(headline),
             inherit(np.bincount(self.forest.parent, headline, len(root)) > 0),
             (headlines_so_far == headlines_so_far[root]) & holds_headline[root] & ~holds_headline,
+            inherit(title),
+            below(title * self.chars) / np.maximum(self.chars, 1),
             holds_core,
             holds_core & holds_headline,
             inherit(core),
@@ -149,6 +170,19 @@ class PageNodes:
         is_known = (below(given)[root] > 0) & ~is_doubtful & (self.chars > 0)
         return (state[:, None] == np.array(STATES)) | ~is_known[:, None]
 
+    def _name_by_headings(self, names: np.ndarray) -> None:
+        """Give each box the roles that the heading with which it opens announces."""
+        boxes = np.flatnonzero(
+            self.tagged["box"][:-2] & self.tagged["heading"][1:-1] & self.tagged["text"][2:]
+        )
+        for box in boxes[self.forest.parent[boxes + 1] == boxes].tolist():
+            names[box] |= _captioned_roles(self.nodes[box + 2].text)
+
+    def _just_before(self, marked: np.ndarray, is_target: np.ndarray) -> np.ndarray:
+        """Those marked nodes after which the next text of the page opens a target."""
+        start = np.cumsum(self.chars * self.tagged["text"] + self.tagged["page"])
+        return marked & np.isin(start + self.chars, start[is_target & (self.chars > 0)])
+
     def _column(self, name: str) -> np.ndarray:
         return np.fromiter(map(attrgetter(name), self.nodes), np.int64, len(self.nodes))
 
@@ -159,12 +193,16 @@ class PageNodes:
 
 
 def _named_roles(node: Node) -> int:
-    bits = 0
+    bits = _captioned_roles(label) if (label := node.attributes.get("aria-label")) else 0
     names = " ".join(node.attributes.get(attribute, "") for attribute in _NAMING_ATTRIBUTES)
-    for word in _NAME_WORD.findall(names):
+    for word in _NAME_WORD.findall(_CAMEL_JOINT.sub(" ", _MODIFIER.sub("", names)).lower()):
         bits |= _BIT_OF_WORD.get(word) or _BIT_OF_WORD.get(word.removesuffix("s"), 0)
     return bits
 
 
+def _captioned_roles(caption: str) -> int:
+    return sum(bit for bit, wording in _CAPTIONS.items() if wording.fullmatch(caption))
+
+
 def _is_notice(text: str) -> bool:
     return 0 < len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))

@@ -34,12 +34,12 @@ class _Composer(random.Random):
             columns = ["<table><tr>", *(f"<td>{each}</td>" for each in columns), "</tr></table>"]
         body = self.some(self.notice, self.masthead, self.menu) + "".join(columns)
         body += self.some(self.footer, self.notice)
-        wrappers = ["<div>{}</div>", "<form>{}</form>", '<div class="has-sidebar">{}</div>']
+        wrappers = ["<div>{}</div>", "<form>{}</form>", '<div class="sidebar-layout">{}</div>']
         return self.choice(["{}", "{}", *wrappers]).format(body)
 
     def article(self) -> str:
         if self.random() < 0.04 and self.style != "anonymous":
-            return ""
+            return f"<div{_NO}></div>"
         kinds = [self.paragraph] * 8 + [self.subheading, self.listing, self.table, self.quotation]
         blocks = [self.choice(kinds)() for _ in range(self.choice([0, 0, 1, 3, 5, 8]))]
         blocks.append(f"<p>{self.words(40 if self.style == 'anonymous' else 1, 120)}</p>")
@@ -51,6 +51,10 @@ class _Composer(random.Random):
         half = len(blocks) // 2
         grouping = self.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<div>{}</div><div>{}</div>"])
         body = grouping.format("".join(blocks[:half]), "".join(blocks[half:]))
+        if self.random() < 0.2 and self.style != "anonymous":
+            wrapper = self.choice(["{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>"])
+            title = wrapper.format(f"<h1{_YES}>{self.words(2, 12)}</h1>")
+            return title + self.part("article", "post", body, _YES)
         return self.part("article", "post", self.headline() + body, _YES)
 
     def headline(self) -> str:

@@ -49,6 +49,24 @@ LAYOUTS = {
         </div></form>""",
     "flat": f"<body><nav>{LINKS}</nav>{STORY}<div class=ad>{BLURB}</div><footer>{BLURB}</footer>",
     "bare": STORY,
+    "camel case": f"""<div class=siteHeader>{BLURB}</div><div class=mainContent><h1>{TITLE}</h1>
+        <p>{FIRST}<div class=adSlot>{BLURB}</div><p>Yes.<div ID=cookieBanner><p>{BLURB}</div>
+        <p>{SECOND}<div class=userComments><p>{RANT}</div></div><div class=FOOTER>{BLURB}</div>""",
+    "captioned comments": f"""<nav>{LINKS}</nav><main><article>{STORY}</article>
+        <section><h2>Comments</h2><div><p>{RANT}</div><div><p>{BLURB}</div></section></main>""",
+    "comments inside": f"""<nav>{LINKS}</nav><article>{STORY}<section><h3>3 Kommentare</h3>
+        <div><p>{BLURB}</div><div><p>{BLURB}</div></section></article>""",
+    "comments longer than the story": f"""<div>{LINKS}</div><div>{STORY}</div>
+        <div><h3>Comments (2)</h3>{f'<div><b>Kim</b><p>{RANT}</div>' * 2}</div>""",
+    "accessible names": f"""<article><h1>{TITLE}</h1><p>{FIRST}
+        <div aria-label=Advertisement>{BLURB}</div><p>Yes.<p>{SECOND}
+        <section aria-label="Reader comments"><p>{BLURB}</section></article>""",
+    "headline outside": f"""<nav>{LINKS}</nav><main><h1>{TITLE}</h1><article>{BODY}</article></main>
+        <footer>{BLURB}</footer>""",
+    "site name": f"<div id=header><h1>Site</h1></div><div id=content><h2>{TITLE}</h2>{BODY}</div>",
+    "custom elements": f"""<site-header>{BLURB}</site-header><div><h1>{TITLE}</h1><p>{FIRST}
+        <p>Y<x-mark>es</x-mark>.<p>{SECOND}</p><comment-list><p>{RANT}</p></comment-list></div>
+        <app-footer>{BLURB}</app-footer>""",
 }
 
 
