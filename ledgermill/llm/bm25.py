@@ -29,6 +29,29 @@ _LOWEST_BIT = np.array([(byte & -byte).bit_length() - 1 for byte in range(256)])
 _CURSORS_AT_ONCE = 500_000
 
 
+@dataclass(frozen=True)
+class Collection:
+    """How many entries there are, how long, and how many hold each of the ascending `terms`."""
+
+    count: int
+    mean_length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, entries: Sequence[np.ndarray]) -> "Collection":
+        held = np.concatenate([distinct(entry) for entry in entries])
+        mean_length = sum(map(len, entries)) / len(entries)
+        return cls(len(entries), mean_length, *np.unique(held, return_counts=True))
+
+    def weights(self, hashes: np.ndarray, repeats: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The BM25 weights of terms that occur so often in entries of such a length."""
+        holders = self.holders[np.searchsorted(self.terms, hashes)]
+        rarity = np.log1p((self.count - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * length / self.mean_length)
+        return rarity * repeats * (K1 + 1) / (repeats + damping)
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Term i has the blocks `term_bounds[i]:term_bounds[i + 1]`.
@@ -47,21 +70,31 @@ class Bm25Index:
     range_count: int
 
     @classmethod
-    def of(cls, entries: Sequence[np.ndarray]) -> "Bm25Index":
-        """Index one or more entries, each the hashes of one or more words."""
+    def of(cls, entries: Sequence[np.ndarray], needed: Sequence[int] | None = None) -> "Bm25Index":
+        """Index one or more entries, each the hashes of one or more terms.
+
+        With `needed`, the unit of an entry's scores is the weight of so many of its lightest
+        places instead. A query with the terms of any so many places then scores 1 or more.
+        """
         count, lengths = len(entries), np.array([len(entry) for entry in entries])
         terms, term = np.unique(np.concatenate(entries), return_inverse=True)
-        postings, repeats = np.unique(term * count + owners(bounds_of(lengths)), return_counts=True)
+        owner = owners(bounds_of(lengths))
+        postings, posting, repeats = np.unique(
+            term * count + owner, return_inverse=True, return_counts=True
+        )
         term, entry = np.divmod(postings, count)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
-        weights = rarity * repeats * (K1 + 1) / (repeats + damping)
+        collection = Collection(count, lengths.mean(), terms, np.bincount(term))
+        weights = collection.weights(terms[term], repeats, lengths[entry])
+
+        place_weights = (weights / repeats)[posting]
+        lightest_first = place_weights[np.lexsort((place_weights, owner))]
+        is_needed = ranges(0, lengths) < np.array(lengths if needed is None else needed)[owner]
+        units = np.bincount(owner, lightest_first * is_needed)
 
         range_count = -(-count // BLOCK)
         blocks = run_bounds(term * range_count + entry // BLOCK)
         impacts = np.zeros((len(blocks) - 1, BLOCK), np.float32)
-        impacts[owners(blocks), entry % BLOCK] = weights / np.bincount(entry, weights)[entry]
+        impacts[owners(blocks), entry % BLOCK] = weights / units[entry]
         term_bounds, block_max = run_bounds(term[blocks[:-1]]), impacts.max(axis=1).astype(float)
         return cls(
             terms,
@@ -75,7 +108,7 @@ class Bm25Index:
         )
 
     def terms_of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these words are in the index, and their term numbers."""
+        """Which of these hashes are in the index, and their term numbers."""
         return locate(hashes, self.terms)
 
     def search(self, query: np.ndarray, term: np.ndarray, threshold: float) -> list[np.ndarray]:

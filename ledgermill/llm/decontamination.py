@@ -1,16 +1,15 @@
 """Finding benchmark items in a training corpus: retrieve with BM25, then verify the overlap.
 
-Items are indexed in pieces, so that half an item or a question without its answer is found too.
-Documents are cut into passages that overlap by the length of a piece, and every passage queries
-the index. BM25 ignores word order, so each retrieved item is then held against the document by
-word n-grams, question and answer apart.
+The terms of the index are the word n-grams that verification goes by, and each whole document is a
+query. An item is retrieved from the weight of the lightest n-grams that could make it a leak, so
+the result is that of holding every item against every document, question and answer apart.
 
 The index goes to the documents, which are never shuffled. A benchmark too large for one index is
 divided into shards of bounded size, each with its own pass over the corpus.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -20,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.arrays import bounds_of, distinct, locate, owners, run_bounds
+from ledgermill.llm.arrays import distinct, locate, owners, run_bounds
 from ledgermill.llm.batches import Columns, map_texts
-from ledgermill.llm.bm25 import Bm25Index
+from ledgermill.llm.bm25 import Bm25Index, Collection
 from ledgermill.llm.rows import document_key, packed, settle, unpacked
 from ledgermill.llm.words import Words, gram_hashes
 from ledgermill.operators.joins import lookup
 
-# The index of a shard takes about ten times its text.
+# The index of a shard takes about fifteen times its text.
 SHARD_BYTES = 4_000_000
 
 _LEAK = (
@@ -35,21 +34,24 @@ _LEAK = (
     "answer_overlap double, longest_run int"
 )
 _UP_TO_LAST_SENTENCE = r"(?s)^.*(?:[.?!]\s|\n)(?=\s*+\S)"
+# The least retrieval score of a leak is 1, but for the rounding of the index's 32-bit impacts.
+_RETRIEVED_FROM = 1 - 1e-5
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What is retrieved, and what counts as a leak.
+    """What counts as a leak, and how it is scored.
 
-    A passage retrieves the pieces for which it has `least_score` of their best possible BM25
-    score. A part's overlap is the share of its words inside runs of `gram_words` that the document
-    has too. An item has leaked if its question and its answer both reach `least_overlap`, if one of
+    A part's overlap is the share of its words inside runs of `gram_words` that the document has
+    too. An item has leaked if its question and its answer both reach `least_overlap`, if one of
     them does so with `telling_words` words or more, or if so many of its words occur in a row.
+
+    A leak's score is the largest share that a passage of the document has of the BM25 weight of
+    the words in a piece of the item. It describes the leak, and decides nothing.
     """
 
     piece_words: int = 32
     passage_words: int = 128
-    least_score: float = 0.5
     gram_words: int = 4
     least_overlap: float = 0.5
     telling_words: int = 13
@@ -75,8 +77,10 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     never found. Ids may be null or repeat, repeated items count once, other columns are ignored,
     and either table may be empty.
     """
-    if rules.passage_words < 2 * rules.piece_words or rules.least_score <= 0:
-        raise ValueError("a passage must hold two pieces, and least_score must be positive")
+    if rules.passage_words < 2 * rules.piece_words:
+        raise ValueError("a passage must hold two pieces")
+    if min(rules.least_overlap, rules.telling_words) <= 0:
+        raise ValueError("least_overlap and telling_words must be positive")
     items = items.select("item_id", "question", "answer").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0]
     shards = math.ceil((size or 0) / SHARD_BYTES)
@@ -119,43 +123,55 @@ class _LeakFinder:
             for item_id, question, answer in zip(items["item_id"].to_pylist(), questions, answers)
             if len(question) + len(answer) >= rules.gram_words
         ]
-        pieces = [
-            np.array_split(words, math.ceil(len(words) / rules.piece_words))
-            for _, words, _ in self.items
-        ]
-        self.item_of = owners(bounds_of([len(own) for own in pieces]))
-        self.index = Bm25Index.of([piece for own in pieces for piece in own]) if pieces else None
+        self.index = None
+        if not self.items:
+            return
+        entries, needed, self.run_lengths = [], [], {rules.gram_words}
+        for _, words, split in self.items:
+            parts = [part for part in (words[:split], words[split:]) if len(part)]
+            short = [part for part in parts if len(part) < rules.gram_words]
+            short_runs = [gram_hashes(part, len(part)) for part in short]
+            entries.append(np.concatenate([gram_hashes(words, rules.gram_words), *short_runs]))
+            needed.append(_fewest_runs([len(part) for part in parts], rules))
+            self.run_lengths.update(map(len, short))
+        self.index = Bm25Index.of(entries, needed)
+        pieces = [piece for _, words, _ in self.items for piece in _pieces(words, rules)]
+        self.pieces = Collection.of(pieces)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         """The verified leaks in some documents."""
         words = Words.normalized(batch["text"])
         hashes = words.hashes()
         found = []
-        for (text, item), score in self._retrieve(words, hashes).items():
+        for text, item in self._retrieve(words, hashes):
             item_id, item_words, split = self.items[item]
             text_words = hashes[words.bounds[text] : words.bounds[text + 1]]
             if figures := self._verify(item_words, split, text_words):
-                found.append((text, item_id, score, *figures))
+                found.append((text, item_id, self._score(item_words, text_words), *figures))
         texts, *columns = ([row[column] for row in found] for column in range(6))
         rows = batch.select(["doc", "doc_id"]).take(pa.array(texts, pa.int64()))
         return *rows.columns, *columns
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], float]:
-        """The best score of each text and item that some passage brings together."""
-        stride = self.rules.passage_words - self.rules.piece_words
-        passage_bounds = bounds_of(words.counts // stride + 1)
-        place, term = self.index.terms_of(hashes)
-        text = owners(words.bounds)[place]
-        nth, offset = np.divmod(place - words.bounds[text], stride)
-        passage = passage_bounds[text] + nth
-        in_overlap = (nth > 0) & (offset < self.rules.piece_words)
-        passage, piece, score = self.index.search(
-            np.concatenate([passage, passage[in_overlap] - 1]),
-            np.concatenate([term, term[in_overlap]]),
-            self.rules.least_score,
-        )
-        pairs = zip(owners(passage_bounds)[passage].tolist(), self.item_of[piece].tolist())
-        return dict(sorted(zip(pairs, score.round(6).tolist())))
+    def _retrieve(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each text and item that share enough runs for a leak, anywhere in the text."""
+        known = (self.index.terms_of(gram_hashes(hashes, length)) for length in self.run_lengths)
+        place, term = map(np.concatenate, zip(*known))
+        text, item, _ = self.index.search(owners(words.bounds)[place], term, _RETRIEVED_FROM)
+        return zip(text.tolist(), item.tolist())
+
+    def _score(self, item: np.ndarray, text: np.ndarray) -> float:
+        """The best score of a piece in any passage. Passages overlap by the length of a piece."""
+        stride, scores = self.rules.passage_words - self.rules.piece_words, []
+        for piece in _pieces(item, self.rules):
+            terms, repeats = np.unique(piece, return_counts=True)
+            weights = self.pieces.weights(terms, repeats, repeats.sum())
+            place, term = locate(text, terms)
+            passage, offset = np.divmod(place, stride)
+            in_overlap = (passage > 0) & (offset < self.rules.piece_words)
+            holds = np.zeros((len(text) // stride + 1, len(terms)), bool)
+            holds[passage, term] = holds[passage[in_overlap] - 1, term[in_overlap]] = True
+            scores.append((holds * weights).sum(axis=1).max() / weights.sum())
+        return round(float(max(scores)), 6)
 
     def _verify(self, item: np.ndarray, split: int, text: np.ndarray) -> tuple | None:
         """The two overlaps and the longest run of an item, if they make it a leak."""
@@ -173,6 +189,23 @@ class _LeakFinder:
         return *overlaps, int(longest)
 
 
+def _fewest_runs(part_lengths: Sequence[int], rules: LeakRules) -> int:
+    """How many of an item's runs a text has at least, by whichever rule the item has leaked."""
+
+    def to_cover(length: int, least_words: int = 0) -> int:
+        words = max(rules.least_overlap * length, least_words)
+        return math.ceil(words / min(rules.gram_words, length))
+
+    telling = rules.telling_words
+    in_a_row = max(telling - rules.gram_words + 1, 1)
+    in_one_part = [to_cover(length, telling) for length in part_lengths if length >= telling]
+    return min(in_a_row, sum(map(to_cover, part_lengths)), *in_one_part)
+
+
+def _pieces(item: np.ndarray, rules: LeakRules) -> list[np.ndarray]:
+    return np.array_split(item, math.ceil(len(item) / rules.piece_words))
+
+
 def _word_hashes(texts: pa.ChunkedArray) -> Sequence[np.ndarray]:
     words = Words.normalized(texts.combine_chunks())
     hashes = words.hashes()

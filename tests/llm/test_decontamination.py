@@ -8,6 +8,7 @@ import pytest
 
 from ledgermill.llm.bm25 import K1, B, Bm25Index
 from ledgermill.llm.decontamination import (
+    LeakRules,
     contamination_report,
     drop_contaminated,
     find_leaks,
@@ -32,6 +33,23 @@ def by_scoring_every_entry(entries, queries):
             yield asker, number, sum(weights.get(word, 0) for word in query) / sum(weights.values())
 
 
+def has_leaked(question, answer, text, rules):
+    def starts(words, length):
+        runs = (" ".join(words[at : at + length]) for at in range(len(words) - length + 1))
+        return {at for at, run in enumerate(runs) if f" {run} " in f" {text} "}
+
+    def matched(part):
+        length = min(rules.gram_words, len(part))
+        count = len({at + step for at in starts(part, length) for step in range(length)})
+        return count if count >= rules.least_overlap * len(part) else 0
+
+    counts = [matched(part.split()) for part in (question, answer) if part]
+    shared = starts(f"{question} {answer}".split(), rules.gram_words)
+    steps = range(rules.telling_words - rules.gram_words + 1)
+    in_a_row = any(all(at + step in shared for step in steps) for at in shared)
+    return all(counts) or max(counts) >= rules.telling_words or in_a_row
+
+
 @pytest.mark.parametrize("threshold", [0.051, 0.301, 0.701])
 def test_wand_retrieves_exactly_the_entries_above_the_threshold(threshold, monkeypatch):
     monkeypatch.setattr("ledgermill.llm.bm25._CURSORS_AT_ONCE", 2000)
@@ -72,6 +90,44 @@ def test_planted_items_are_found_anywhere_and_nothing_else(spark, monkeypatch, s
     assert figures[5] == (5, 1.0, 1.0, 1.0, 41) and figures[95] == (95, 1.0, 1.0, 0.0, 35)
 
 
+def test_excerpts_of_13_to_25_words_are_found_at_every_offset(spark):
+    writer = Writer(4)
+    sizes = [(20, 12), (50, 14), (13, 70)]
+    items = [(n, writer.words(q), writer.words(a)) for n, (q, a) in enumerate(sizes)]
+    rows = [
+        (n, f"{writer.words(60 + at)} {' '.join(words[at : at + length])} {writer.words(60)}")
+        for n, words in ((n, f"{q} {a}".split()) for n, q, a in items)
+        for length in range(13, 26)
+        for at in range(len(words) - length + 1)
+    ]
+    found = rows_of(find_leaks(frame(spark, rows), frame(spark, items, ITEMS)), "doc_id", "item_id")
+    assert len(found) == len(rows) and found == [(n, n) for n, _ in rows]
+
+
+@pytest.mark.parametrize(
+    "rules", [LeakRules(), LeakRules(gram_words=3, least_overlap=0.3, telling_words=7)]
+)
+def test_scattered_runs_give_the_leaks_of_verifying_every_item(spark, rules):
+    writer = Writer(5)
+    sizes = [(3, 1), (2, 3), (4, 0), (0, 8), (8, 2), (1, 14), (9, 9), (26, 30), (70, 5)]
+    items = [(n, writer.words(q), writer.words(a)) for n, (q, a) in enumerate(sizes)]
+    items += [(20, "ha " * 20, writer.words(20)), (21, items[7][1], writer.words(6))]
+
+    def scattered(question, answer):
+        words, texts = f"{question} {answer}".split(), []
+        for _ in range(writer.randint(1, 8)):
+            at = writer.randrange(len(words))
+            texts += [*words[at : at + writer.randint(1, 9)], writer.words(writer.randint(1, 150))]
+        return " ".join(texts)
+
+    rows = list(enumerate(scattered(q, a) for _, q, a in items for _ in range(60)))
+    expected = [(d, n) for d, text in rows for n, q, a in items if has_leaked(q, a, text, rules)]
+    leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS), rules)
+    found = rows_of(leaks, "doc_id", "item_id")
+    assert len(found) == len(expected) and found == expected
+    assert {n for _, n in expected} == {n for n, _, _ in items}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     writer = Writer(3)
     first, second = writer.words(10), writer.words(10)
