@@ -9,12 +9,12 @@ a chain of states, and a random body folds into a loop.
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
-CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, *"+/_-=")
+CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, *"+/_-=.")
 ALPHABET = "".join(CLASSES)
 END = len(ALPHABET)
 # The code of each byte, for `bytes.translate`. Any byte outside the alphabet ends a string.
@@ -34,13 +34,18 @@ class _State:
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state and character code, the log of its chance and the state that it leads to."""
+    """For each state and character code, the log of its chance and the state that it leads to.
+
+    It also keeps the length of its `shortest` example, and the `most_dots` that one of them had.
+    """
 
     log_chances: list[list[float]]
     successors: list[list[int]]
+    shortest: int
+    most_dots: int
 
     @classmethod
-    def infer(cls, examples: Iterable[str], significance: float = 1e-4) -> "Automaton":
+    def infer(cls, examples: Sequence[str], significance: float = 1e-4) -> "Automaton":
         """Learn from strings over `ALPHABET`. A lower `significance` merges more states."""
         root = _prefix_tree(examples)
         kept = [root]
@@ -59,10 +64,10 @@ class Automaton:
                 _fold(parent.children[label], child)
             else:
                 kept.append(child)
-        return cls._of(kept)
+        return cls._of(kept, examples)
 
     @classmethod
-    def _of(cls, states: list[_State]) -> "Automaton":
+    def _of(cls, states: list[_State], examples: Sequence[str]) -> "Automaton":
         counts = np.array([[s.counts.get(code, 0) for code in range(END + 1)] for s in states])
         counts = counts + _USUAL_COUNT * counts.sum(axis=0) / max(counts.sum(), 1) + _ANY_COUNT
         # A character of a class that a state never saw leaves the automaton where it is.
@@ -70,7 +75,12 @@ class Automaton:
             [states.index(state.children.get(label, state)) for label in CLASS_OF.tolist()]
             for state in states
         ]
-        return cls(np.log(counts / counts.sum(axis=1, keepdims=True)).tolist(), successors)
+        return cls(
+            np.log(counts / counts.sum(axis=1, keepdims=True)).tolist(),
+            successors,
+            min(map(len, examples), default=0),
+            max((example.count(".") for example in examples), default=0),
+        )
 
     def log_likelihood(self, codes: bytes, floor: float = -math.inf) -> float:
         """The log of the chance of exactly this string of character codes.

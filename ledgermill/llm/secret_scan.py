@@ -2,12 +2,15 @@
 
 The rules need a telltale keyword or one of two fixed shapes. The learned formats also find a key
 that stands alone. Every long run of key characters is a candidate, and is reported if some format
-makes it much more likely than ordinary text or an encoded file does.
+makes it much more likely than ordinary text or an encoded file does. A dot may lie inside a key or
+beside it, so the parts between dots are candidates both alone and together.
 """
 
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,8 @@ BASE_RULES = (
     ("hex", r"([0-9a-f]{16,})", 16),
 )
 LEARNED_KIND = "format"
-SHORTEST_CANDIDATE = 16
+# Every format scores candidates of this length, and shorter ones down to its shortest example.
+ALWAYS_SCORED_LENGTH = 16
 # Longer strings are still scanned, but not learned from.
 LONGEST_EXAMPLE = 256
 FEWEST_EXAMPLES = 20
@@ -54,16 +58,28 @@ class SecretFormats:
     automata: dict[str, Automaton]
     ordinary: np.ndarray
 
+    @cached_property
+    def shortest(self) -> int:
+        """The length below which no format scores a candidate."""
+        return min([ALWAYS_SCORED_LENGTH, *(each.shortest for each in self.automata.values())])
+
+    @cached_property
+    def most_dots(self) -> int:
+        """The most dots that a key of any format has."""
+        return max((each.most_dots for each in self.automata.values()), default=0)
+
     def best(self, candidate: bytes, least_score: float) -> tuple[float, str] | None:
         """The log likelihood ratio and name of the best format, if any reaches `least_score`."""
         codes = candidate.translate(CODES)
         path = np.array([END, *codes, END])
         ordinary = float(self.ordinary[:, path[:-1], path[1:]].sum(axis=1).max())
-        floor = ordinary + least_score
+        floor, dots = ordinary + least_score, candidate.count(b".")
         scores = [
             (likelihood - ordinary, name)
             for name, automaton in self.automata.items()
-            if (likelihood := automaton.log_likelihood(codes, floor)) >= floor
+            if len(codes) >= min(automaton.shortest, ALWAYS_SCORED_LENGTH)
+            and dots <= automaton.most_dots
+            and (likelihood := automaton.log_likelihood(codes, floor)) >= floor
         ]
         return max(scores, default=None)
 
@@ -85,8 +101,10 @@ def learn_formats(
 
     At most `most_examples` distinct values of `secret` are learned from, chosen by hash, beside
     all `known` pairs of a format and a key. Nulls and values of `secret` with other than key
-    characters are left out, as are formats with too few examples.
+    characters are left out, as are formats with too few examples. Dots at either end of a `secret`
+    are punctuation, and not learned.
     """
+    credentials = credentials.withColumn("secret", F.btrim("secret", F.lit(".")))
     is_usable = F.col("secret").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{LONGEST_EXAMPLE}}}\z")
     usable = credentials.where(is_usable & F.col("format").isNotNull()).select("format", "secret")
     examples = {}
@@ -142,19 +160,49 @@ def _learned_spans(
     texts: pa.Array, formats: SecretFormats, least_score: float
 ) -> Iterator[tuple[int, Span]]:
     runs = Words.of(texts, _KEY_BYTES)
-    long = np.flatnonzero(runs.ends - runs.starts >= SHORTEST_CANDIDATE)
+    long = np.flatnonzero(runs.ends - runs.starts >= formats.shortest)
     rows = np.searchsorted(runs.bounds, long, "right") - 1
+    keys_in = cache(lambda run: _keys_in(run, formats, least_score))
     counted_to = position = 0
     for row, start, end in zip(rows.tolist(), runs.starts[long].tolist(), runs.ends[long].tolist()):
-        # Of `name=value`, the value is the candidate; signs at the very end are padding.
-        start += runs.data[start:end].rstrip(b"=").rfind(b"=") + 1
-        best = formats.best(runs.data[start:end], least_score)
-        if best and end - start >= SHORTEST_CANDIDATE:
-            score, name = best
+        for first, stop, score, name in keys_in(runs.data[start:end]):
             if counted_to < runs.offsets[row]:
                 counted_to, position = runs.offsets[row], 0
             counted_to, position = start, position + len(runs.data[counted_to:start].decode())
-            yield row, (LEARNED_KIND, position, position + end - start, name, round(score, 3))
+            yield row, (LEARNED_KIND, position + first, position + stop, name, round(score, 3))
+
+
+def _keys_in(
+    run: bytes, formats: SecretFormats, least_score: float
+) -> list[tuple[int, int, float, str]]:
+    """The start, stop, score and format of the keys in a run.
+
+    Of dotted keys that overlap, the one with the most dots is taken, and then the best.
+    """
+    scored = [
+        (run.count(b".", start, stop), *best, start, stop)
+        for start, stop in _candidates(run, formats.most_dots)
+        if stop - start >= formats.shortest and (best := formats.best(run[start:stop], least_score))
+    ]
+    keys, is_taken = [], np.zeros(len(run), bool)
+    for dots, score, name, start, stop in sorted(scored, reverse=True):
+        if not dots or not is_taken[start:stop].any():
+            keys.append((start, stop, score, name))
+            is_taken[start:stop] = True
+    return keys
+
+
+def _candidates(run: bytes, most_dots: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of each part between dots, and of each stretch of such parts."""
+    starts, stop = deque(maxlen=most_dots + 1), -1
+    for part in run.split(b"."):
+        # Of `name=value`, the value is the candidate; signs at the very end are padding.
+        if name_length := part.rstrip(b"=").rfind(b"=") + 1:
+            starts.clear()
+        starts.append(stop + 1 + name_length if part else None)
+        stop += 1 + len(part)
+        if part:
+            yield from ((start, stop) for start in starts if start is not None)
 
 
 def _in_order(spans: list[Span]) -> Iterator[Span]:

@@ -99,6 +99,46 @@ def test_a_format_without_a_prefix_is_not_taken_for_an_encoded_file(spark):
     assert any(found) and found == spans_by_row(find_secrets(documents, against_text_only))
 
 
+@pytest.mark.parametrize("length", [12, 15])
+def test_short_labelled_keys_teach_the_format_of_those_that_stand_alone(spark, length):
+    writer = Writer(6)
+    # These keys are made up for the test.
+    keys = [made_up_key(writer, "service")[:length] for _ in range(220)]
+    rows = [(n, f"{writer.prose(20)} {'token: ' * (n >= 20)}{key}") for n, key in enumerate(keys)]
+    documents = frame(spark, rows)
+    formats = learn_formats(rule_labelled_credentials(documents), documents)
+    found = spans_by_row(find_secrets(documents, formats))
+    assert sum(spans == [("format", key)] for spans, key in zip(found, keys[:20])) == 20
+
+
+def test_dotted_keys_are_learned_and_found_whole(spark):
+    writer = Writer(7)
+
+    def part(size):
+        return base64.urlsafe_b64encode(writer.randbytes(size)).decode().rstrip("=")
+
+    # These web tokens are made up for the test.
+    keys = [f"eyJhbGciOiJIUzI1NiJ9.eyJ{part(30)}.{part(32)}" for _ in range(220)]
+    places = ["é {}", "{}.", "...{}.Next", "see.{}", "app.X={}.y=1"] * 4 + ["token: {}."] * 200
+    rows = [(n, f"{writer.prose(20)} {places[n].format(key)}") for n, key in enumerate(keys)]
+    documents = frame(spark, rows)
+    formats = learn_formats(rule_labelled_credentials(documents), documents)
+    found = spans_by_row(find_secrets(documents, formats))
+    assert sum(spans == [("format", key)] for spans, key in zip(found, keys[:20])) == 20
+
+
+def test_dots_beside_a_key_neither_hide_nor_lengthen_it(spark):
+    writer = Writer(8)
+    # These keys are made up for the test.
+    keys = [key for _, key in made_up_credentials(per_format=2, seed=1)]
+    rows = [(n, f"{writer.prose(90)} a.{key}.txt é a={key}.b=c") for n, key in enumerate(keys)]
+    documents = frame(spark, rows)
+    dotted = [("dotted", f"v1.{made_up_key(writer, 'digest')}") for _ in range(100)]
+    labelled = frame(spark, dotted, CREDENTIALS)
+    formats = learn_formats(labelled, documents, known=made_up_credentials())
+    assert spans_by_row(find_secrets(documents, formats)) == [[("format", key)] * 2 for key in keys]
+
+
 def test_the_base_rules_on_odd_rows(spark):
     sixteen, access = "0123456789abcdef", "AKIA" + "X" * 14
     cases = [
