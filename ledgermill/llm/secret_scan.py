@@ -15,13 +15,14 @@ from functools import cache, cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.automata import ALPHABET, CLASS_OF, CLASSES, CODES, END, Automaton
 from ledgermill.llm.batches import Columns, text_function, text_pieces
 from ledgermill.llm.rows import settle, unpacked
 from ledgermill.llm.words import Words
+from ledgermill.operators.partitioning import task_count
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 # The kind, pattern and least length of each base rule. The secret is the pattern's last group.
@@ -99,8 +100,8 @@ def learn_formats(
 ) -> SecretFormats:
     """Infer an automaton for each `format`, and count ordinary text in all of the documents.
 
-    At most `most_examples` distinct values of `secret` are learned from, chosen by hash, beside
-    all `known` pairs of a format and a key. Nulls and values of `secret` with other than key
+    Each format is learned from at most `most_examples` distinct values of `secret`, chosen by hash,
+    beside all `known` pairs of a format and a key. Nulls and values of `secret` with other than key
     characters are left out, as are formats with too few examples. Dots at either end of a `secret`
     are punctuation, and not learned.
     """
@@ -108,7 +109,7 @@ def learn_formats(
     is_usable = F.col("secret").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{LONGEST_EXAMPLE}}}\z")
     usable = credentials.where(is_usable & F.col("format").isNotNull()).select("format", "secret")
     examples = {}
-    sample = usable.distinct().orderBy(F.xxhash64("secret"), "format").limit(most_examples)
+    sample = _sample_by_format(usable.distinct(), most_examples)
     for name, secret in sorted([*known, *settle(sample).collect()]):
         examples.setdefault(name, []).append(secret)
     automata = {
@@ -145,6 +146,19 @@ def find_secrets(
     return unpacked(documents.select(F.struct("*").alias("row")), secrets=secrets)
 
 
+def _sample_by_format(credentials: DataFrame, size: int) -> DataFrame:
+    """So many secrets of each format, those with the least hashes.
+
+    They are first drawn from each of many lots, so that no task gets all of a frequent format.
+    """
+    secret_hash = F.xxhash64("secret")
+    lot = F.pmod(secret_hash, F.lit(task_count(credentials.sparkSession)))
+    for group in (["format", lot], ["format"]):
+        nth = F.row_number().over(Window.partitionBy(*group).orderBy(secret_hash, "secret"))
+        credentials = credentials.withColumn("nth", nth).where(F.col("nth") <= size).drop("nth")
+    return credentials
+
+
 def _base_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
     for kind, pattern, shortest in BASE_RULES:
         rule = re.compile(pattern, re.ASCII)

@@ -139,6 +139,19 @@ def test_dots_beside_a_key_neither_hide_nor_lengthen_it(spark):
     assert spans_by_row(find_secrets(documents, formats)) == [[("format", key)] * 2 for key in keys]
 
 
+def test_a_frequent_format_does_not_crowd_out_a_rare_one(spark):
+    writer = Writer(9)
+    # These keys are made up for the test.
+    names = ["digest"] * 30_000 + ["service"] * 60
+    labelled = frame(spark, [(name, made_up_key(writer, name)) for name in names], CREDENTIALS)
+    keys = [made_up_key(writer, "service") for _ in range(20)]
+    documents = frame(spark, [(n, f"{writer.prose(90)} {key}") for n, key in enumerate(keys)])
+    formats = learn_formats(labelled, documents)
+    found = spans_by_row(find_secrets(documents, formats))
+    assert sum(spans == [("format", key)] for spans, key in zip(found, keys)) == 20
+    assert formats.automata.keys() == {"digest", "service"}
+
+
 def test_the_base_rules_on_odd_rows(spark):
     sixteen, access = "0123456789abcdef", "AKIA" + "X" * 14
     cases = [
