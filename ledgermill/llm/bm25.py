@@ -38,12 +38,6 @@ class Collection:
     terms: np.ndarray
     holders: np.ndarray
 
-    @classmethod
-    def of(cls, entries: Sequence[np.ndarray]) -> "Collection":
-        held = np.concatenate([distinct(entry) for entry in entries])
-        mean_length = sum(map(len, entries)) / len(entries)
-        return cls(len(entries), mean_length, *np.unique(held, return_counts=True))
-
     def weights(self, hashes: np.ndarray, repeats: np.ndarray, length: np.ndarray) -> np.ndarray:
         """The BM25 weights of terms that occur so often in entries of such a length."""
         holders = self.holders[np.searchsorted(self.terms, hashes)]

@@ -4,19 +4,20 @@ The terms of the index are the word n-grams that verification goes by, and each
 query. An item is retrieved from the weight of the lightest n-grams that could make it a leak, so
 the result is that of holding every item against every document, question and answer apart.
 
-The index goes to the documents, which are never shuffled. A benchmark too large for one index is
-divided into shards of bounded size, each with its own pass over the corpus.
+The items go to the documents, which are never shuffled, and are indexed in the tasks. A benchmark
+too large for one index is divided into shards of bounded size, each with its own pass over the
+corpus. Scores rest on the word counts of the whole benchmark, so shards do not show in the result.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.arrays import distinct, locate, owners, run_bounds
@@ -33,6 +34,7 @@ _LEAK = (
     "doc bigint, doc_id bigint, item_id bigint, score double, question_overlap double, "
     "answer_overlap double, longest_run int"
 )
+_PIECE = "shard bigint, words array<bigint>"
 _UP_TO_LAST_SENTENCE = r"(?s)^.*(?:[.?!]\s|\n)(?=\s*+\S)"
 # The least retrieval score of a leak is 1, but for the rounding of the index's 32-bit impacts.
 _RETRIEVED_FROM = 1 - 1e-5
@@ -82,14 +84,10 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     if min(rules.least_overlap, rules.telling_words) <= 0:
         raise ValueError("least_overlap and telling_words must be positive")
     items = items.select("item_id", "question", "answer").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0]
-    shards = math.ceil((size or 0) / SHARD_BYTES)
     texts = documents.select(document_key(), "doc_id", "text")
     leaks = [documents.sparkSession.createDataFrame([], _LEAK).limit(0)]
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
-        if (finder := _LeakFinder(own, rules)).index:
-            leaks.append(settle(map_texts(texts, finder.leaks, _LEAK)))
+    for shard in _shards(items, rules):
+        leaks.append(settle(map_texts(texts, shard.leaks, _LEAK)))
     return reduce(DataFrame.union, leaks)
 
 
@@ -112,20 +110,66 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return unpacked(packed(documents).join(leaks.select("doc"), "doc", "left_anti"))
 
 
+@dataclass(frozen=True)
+class _Shard:
+    """Some items, and how common their words are in the `pieces` of the whole benchmark."""
+
+    items: pa.Table
+    pieces: Collection
+    rules: LeakRules
+
+    @cached_property
+    def _finder(self) -> "_LeakFinder":
+        return _LeakFinder(self.items, self.pieces, self.rules)
+
+    def leaks(self, batch: pa.RecordBatch) -> Columns:
+        """The verified leaks in some documents. A task builds the index at its first call."""
+        return self._finder.leaks(batch)
+
+
+def _shards(items: DataFrame, rules: LeakRules) -> Iterator[_Shard]:
+    """The shards of the benchmark that have an item long enough to be found."""
+    text = F.concat_ws(" ", "question", "answer")
+    size = items.agg(F.sum(F.octet_length(text))).first()[0]
+    if not (shards := math.ceil((size or 0) / SHARD_BYTES)):
+        return
+    items = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(shards)))
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        rows = [
+            (shard, piece.view(np.int64))
+            for shard, words in zip(batch["shard"].to_pylist(), _word_hashes(batch["text"]))
+            if len(words) >= rules.gram_words
+            for piece in _pieces(words, rules)
+        ]
+        return [shard for shard, _ in rows], [piece for _, piece in rows]
+
+    pieces = settle(map_texts(items.select("shard", text.alias("text")), cut, _PIECE))
+    count, mean_length = pieces.agg(F.count("*"), F.avg(F.size("words"))).first()
+    held = pieces.select("shard", F.explode(F.array_distinct("words")).alias("term"))
+    in_all_shards = F.sum("count").over(Window.partitionBy("term")).alias("holders")
+    holders = settle(held.groupBy("shard", "term").count().select("shard", "term", in_all_shards))
+    for shard in range(shards):
+        is_own = F.col("shard") == shard
+        if own := holders.where(is_own).toArrow():
+            terms = own["term"].to_numpy().view(np.uint64)
+            order = np.argsort(terms)
+            counts = Collection(count, mean_length, terms[order], own["holders"].to_numpy()[order])
+            yield _Shard(items.where(is_own).toArrow(), counts, rules)
+
+
 class _LeakFinder:
-    """One shard of the benchmark. It has no `index` if none of its items is long enough."""
+    """The index of one shard. Its own weights only choose what is verified, and lose no leak."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
-        questions, answers = _word_hashes(items["question"]), _word_hashes(items["answer"])
-        self.rules = rules
+    def __init__(self, items: pa.Table, pieces: Collection, rules: LeakRules):
+        questions = _word_hashes(items["question"].combine_chunks())
+        answers = _word_hashes(items["answer"].combine_chunks())
+        self.pieces, self.rules = pieces, rules
         self.items = [
             (item_id, np.concatenate([question, answer]), len(question))
             for item_id, question, answer in zip(items["item_id"].to_pylist(), questions, answers)
             if len(question) + len(answer) >= rules.gram_words
         ]
-        self.index = None
-        if not self.items:
-            return
         entries, needed, self.run_lengths = [], [], {rules.gram_words}
         for _, words, split in self.items:
             parts = [part for part in (words[:split], words[split:]) if len(part)]
@@ -135,8 +179,6 @@ class _LeakFinder:
             needed.append(_fewest_runs([len(part) for part in parts], rules))
             self.run_lengths.update(map(len, short))
         self.index = Bm25Index.of(entries, needed)
-        pieces = [piece for _, words, _ in self.items for piece in _pieces(words, rules)]
-        self.pieces = Collection.of(pieces)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         """The verified leaks in some documents."""
@@ -206,8 +248,8 @@ def _pieces(item: np.ndarray, rules: LeakRules) -> list[np.ndarray]:
     return np.array_split(item, math.ceil(len(item) / rules.piece_words))
 
 
-def _word_hashes(texts: pa.ChunkedArray) -> Sequence[np.ndarray]:
-    words = Words.normalized(texts.combine_chunks())
+def _word_hashes(texts: pa.Array) -> Sequence[np.ndarray]:
+    words = Words.normalized(texts)
     hashes = words.hashes()
     return [hashes[start:stop] for start, stop in pairwise(words.bounds)]
 

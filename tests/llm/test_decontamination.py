@@ -128,6 +128,25 @@ def test_scattered_runs_give_the_leaks_of_verifying_every_item(spark, rules):
     assert {n for _, n in expected} == {n for n, _, _ in items}
 
 
+@pytest.mark.parametrize("shard_bytes", [1500, 1_000_000])
+def test_scores_rest_on_the_whole_benchmark_however_it_is_sharded(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr("ledgermill.llm.decontamination.SHARD_BYTES", shard_bytes)
+    writer = Writer(6)
+    entries = [writer.words(18 + n % 15).split() for n in range(30)]
+    excerpts = [entry[2:16] for entry in entries]
+    items = frame(spark, [(n, " ".join(entry), None) for n, entry in enumerate(entries)], ITEMS)
+    documents = frame(spark, [(n, " ".join(excerpt)) for n, excerpt in enumerate(excerpts)])
+    scores = by_scoring_every_entry(entries, [set(excerpt) for excerpt in excerpts])
+    expected = {entry: score for asker, entry, score in scores if asker == entry}
+    found = dict(rows_of(find_leaks(documents, items), "item_id", "score"))
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_items_too_short_to_be_found_need_no_index(spark):
+    documents, items = frame(spark, [(1, "a b c d e")]), frame(spark, [(1, "a b", "c")], ITEMS)
+    assert rows_of(find_leaks(documents, items)) == []
+
+
 def test_odd_rows_and_clashing_columns(spark):
     writer = Writer(3)
     first, second = writer.words(10), writer.words(10)
