@@ -91,7 +91,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the base rules', and all their spans."""
+    """The secrets in each document: counts and a digest of the base rules', and all their spans.
+
+    A span is a whole match, so that of an assignment includes its keyword.
+    """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labelled = secret_scan.rule_labelled_credentials(documents)
     formats = secret_scan.learn_formats(labelled, documents, known=made_up_credentials())
@@ -100,8 +103,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
 
+    def whole_match(secret: Column) -> Column:
+        rank = F.array_position(F.lit([*kinds, secret_scan.LEARNED_KIND]), secret.kind)
+        start, stop = secret.match_start.alias("start"), secret.stop.alias("stop")
+        return F.struct(start, rank.alias("rank"), stop, secret.kind.alias("kind"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.stop))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(matches, lambda one: F.concat_ws(":", one.kind, one.start, one.stop))
         return F.array_join(spans, ",")
 
     return secret_scan.find_secrets(documents, formats).select(

@@ -39,13 +39,16 @@ LONGEST_EXAMPLE = 256
 FEWEST_EXAMPLES = 20
 
 _KEY_BYTES = bytes(code != END for code in CODES)
-_SPANS = "secrets array<struct<kind: string, start: int, stop: int, format: string, score: double>>"
+_SPANS = (
+    "secrets array<struct<"
+    "kind: string, start: int, stop: int, format: string, score: double, match_start: int>>"
+)
 # In names and identifiers, a character is mostly of the same class as the one before it.
 _SAME_CLASS_CHANCE, _END_CHANCE = 0.7, 0.05
 # A file in base64 is as random as a key, but hardly ever ends as soon.
 _ENCODED_CHANCE, _ENCODED_END_CHANCE = 1 / 64, 1e-8
 
-Span = tuple[str, int, int, str | None, float | None]
+Span = tuple[str, int, int, str | None, float | None, int]
 
 
 @dataclass(frozen=True)
@@ -129,6 +132,9 @@ def find_secrets(
     overlap, and drops those that are too short. A candidate that no base secret contains is added
     with the kind `format` if its `score`, a log likelihood ratio, is at least `least_score`.
 
+    The whole match runs from `match_start` to `stop`. That of an assignment begins at its keyword,
+    while `start` is that of the value; for the other kinds the two are the same.
+
     Texts are scanned whole at any length, and null or empty ones have no secrets. Rows are scanned
     independently, whatever their ids, and no rows give no rows.
     """
@@ -167,7 +173,7 @@ def _base_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
             for match in rule.finditer(texts[row].as_py()):
                 start, stop = match.span(rule.groups)
                 if stop - start >= shortest:
-                    yield row, (kind, start, stop, None, None)
+                    yield row, (kind, start, stop, None, None, match.start())
 
 
 def _learned_spans(
@@ -183,7 +189,8 @@ def _learned_spans(
             if counted_to < runs.offsets[row]:
                 counted_to, position = runs.offsets[row], 0
             counted_to, position = start, position + len(runs.data[counted_to:start].decode())
-            yield row, (LEARNED_KIND, position + first, position + stop, name, round(score, 3))
+            key_start = position + first
+            yield row, (LEARNED_KIND, key_start, position + stop, name, round(score, 3), key_start)
 
 
 def _keys_in(

@@ -2,6 +2,7 @@
 
 import html
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -39,6 +40,25 @@ def test_all_base_secrets_are_counted_and_listed(spark, sample_dir):
     assert base_only.where("base_sha256 <> sha2(spans, 256)").isEmpty()
 
 
+def test_spans_and_their_digest_cover_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    digest, access = "0123456789abcdef", "AKIA" + "X" * 14
+    cases = [
+        (None, ""),
+        ("token=eleven-char", ""),
+        (f'é😀 Token = "{digest}"', "assign:3:28,hex:12:28"),
+        (f"{digest}api_key:{access}", "hex:0:17,assign:16:42,access:24:42"),
+        (f"{access}SECRET=twelve.chars", "access:0:24,assign:18:37"),
+    ]
+    rows = [(n, text) for n, (text, _) in enumerate(cases)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(queries.secret_spans(spark, tmp_path), "doc_id", "spans", "base_sha256")
+    assert found == [
+        (n, spans, sha256(spans.encode()).hexdigest()) for n, (_, spans) in enumerate(cases)
+    ]
+
+
 def test_the_main_text_of_a_sample_page_is_that_of_its_article(spark, sample_dir):
     def article_of(page):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
