@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A few tens of megabytes as a broadcast table of 64-bit hashes.
@@ -42,6 +42,16 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
     return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
 
 
+def may_have_key(wanted: DataFrame, key: Sequence[str]) -> Column:
+    """A test for the keys in `wanted` that needs no shuffle and can be combined with other tests.
+
+    As in `narrow_to_keys`, other rows may pass: all of them, if the keys are too many to broadcast.
+    """
+    if wanted.count() > MOST_BROADCAST_KEYS:
+        return F.lit(True)
+    return F.xxhash64(*key).isin(F.broadcast(wanted.select(F.xxhash64(*key))))
+
+
 def narrow_to_values(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Filter each column by its values in `wanted`, unless there are too many to list."""
     listed = wanted.select(*columns).distinct().limit(MOST_LISTED_VALUES + 1).collect()

@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import or_zero
 from ledgermill.operators.closing import Closing
-from ledgermill.operators.joins import narrow_to_keys
+from ledgermill.operators.joins import may_have_key, narrow_to_keys
 from ledgermill.operators.sheets import (
     NO_HEADER,
     NO_SALES_SECTION,
@@ -16,7 +16,8 @@ from ledgermill.operators.sheets import (
     is_splittable,
 )
 from ledgermill.operators.uploads import NO_SHEET, sheets_on_offer
-from ledgermill.vocabulary import OK, SECTION_NAMES
+from ledgermill.sources.scratch import materialize
+from ledgermill.vocabulary import OK, SECTION_NAMES, UPLOADED_SHEET
 
 SECTION_COUNTS = tuple(
     f"{name}_{fate}" for name in SECTION_NAMES.values() for fate in ("kept", "marked")
@@ -31,17 +32,9 @@ def summarize_runs(closing: Closing, rated: DataFrame, sheet_rows: DataFrame) ->
     """
     status, split = F.col("status"), closing.split
     # The kept lines of good uploads are stored, so only the few others are split for counting.
-    unbooked = rated.where(status == NO_SALES_SECTION)
-    unbooked_rows = narrow_to_keys(split.rows, unbooked, ["upload_id"])
-    marked_rows = split.rows.where(split.colour_rule.is_marked())
-    lines = [
-        ("kept", closing.lines),
-        ("kept", SheetSplit(unbooked_rows, unbooked, colour_rule=split.colour_rule).booked_lines()),
-        ("marked", SheetSplit(marked_rows, rated).lines()),
-    ]
-    fates = [
-        each.select("upload_id", "invoice_type", F.lit(fate).alias("fate")) for fate, each in lines
-    ]
+    left_out = _left_out_rows(rated, sheet_rows, split.colour_rule.is_marked())
+    lines = [closing.lines.withColumn("fate", F.lit("kept")), _left_out_lines(rated, left_out)]
+    fates = [each.select("upload_id", "invoice_type", "fate") for each in lines]
     tallies, shown = [], {}
     for section, name in SECTION_NAMES.items():
         is_found = is_splittable() & F.array_contains("sections.invoice_type", section)
@@ -57,7 +50,33 @@ def summarize_runs(closing: Closing, rated: DataFrame, sheet_rows: DataFrame) ->
         .when(status != OK, "validation")
     )
     counts = reduce(DataFrame.union, fates).groupBy("upload_id").agg(*tallies)
-    without_sheet = rated.where(status == NO_SHEET)
-    offers = sheets_on_offer(narrow_to_keys(sheet_rows, without_sheet, ["upload_id"]))
+    offers = sheets_on_offer(left_out.where("lacks_sheet"))
     described = rated.join(counts, "upload_id", "left").join(offers, "upload_id", "left")
     return closing.report(described.withColumns(shown).drop("sheets"))
+
+
+def _left_out_rows(rated: DataFrame, sheet_rows: DataFrame, is_marked: Column) -> DataFrame:
+    """The rows that the summary needs beside the stored lines, set aside in a single scan.
+
+    Marked rows, and those of sheets that lack a sales section, get the `fate` under which they
+    count and keep their cells. The rows of an upload that `lacks_sheet` only name its other sheets.
+    """
+    status = F.col("status")
+    is_unbooked = may_have_key(rated.where(status == NO_SALES_SECTION), UPLOADED_SHEET)
+    lacks_sheet = may_have_key(rated.where(status == NO_SHEET), ["upload_id"])
+    fate = F.when(is_marked, "marked").when(is_unbooked, "kept")
+    is_counted = F.col("fate").isNotNull()
+    return materialize(
+        narrow_to_keys(sheet_rows, rated, ["upload_id"])
+        .withColumns({"fate": fate, "lacks_sheet": lacks_sheet})
+        .where(is_counted | F.col("lacks_sheet"))
+        .withColumn("cells", F.when(is_counted, F.col("cells")))
+    )
+
+
+def _left_out_lines(rated: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The marked lines of all split sheets, and the kept lines of those that were not closed."""
+    is_unbooked = F.col("status") == NO_SALES_SECTION
+    fates = F.when(is_unbooked, F.lit(["kept", "marked"])).otherwise(F.lit(["marked"]))
+    outline = rated.withColumn("fate", F.explode(fates))
+    return SheetSplit(left_out, outline, [*UPLOADED_SHEET, "fate"]).lines()

@@ -23,6 +23,18 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def with_read_count(frame):
+    """The same rows, and an accumulator that counts each of them whenever it is read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(counting, frame.schema), reads
+
+
 def read_tabs(path):
     """The cell texts of an xlsx file, by tab and row."""
     opened = Workbook(path.read_bytes())

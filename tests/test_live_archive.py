@@ -7,6 +7,7 @@ from ledgermill.plans import archives, streams
 from ledgermill.sources.tables import read_table, stream_table
 from ledgermill.streaming.closing import close_against_history
 from tests.books import (
+    YELLOW,
     edit,
     entry,
     import_row,
@@ -16,7 +17,7 @@ from tests.books import (
     typed_line,
     upload,
 )
-from tests.support import rows_of, stopped_before_publishing
+from tests.support import rows_of, stopped_before_publishing, with_read_count
 
 
 def on(day):
@@ -103,3 +104,18 @@ def test_a_running_close_sees_newly_published_archive_changes(spark, books, resu
     codes = rows_of(results.read("receivables"), "upload_id", "customer_code")
     assert codes == [(1, None), (2, "01")]
     assert rows_of(results.read("unmatched_customers"), "upload_id") == [(1,)]
+
+
+def test_the_run_ledger_takes_one_scan_beside_the_two_of_the_split(spark, books, results):
+    good = month_grid([typed_line("甲"), typed_line("乙", fill=YELLOW)])
+    stored = sheet(1, good) + sheet(2, month_grid(None, [typed_line("丙")])) + sheet(3, good, "5月")
+    books.add("uploads", map(upload, [1, 2, 3])).add("sheet_rows", stored)
+    rows, reads = with_read_count(read_table(spark, books.path, "sheet_rows"))
+    close_against_history(
+        stream_table(spark, books.path, "uploads"),
+        lambda: rows,
+        lambda: customer_history(spark, books.path),
+    ).run(results)
+    statuses = rows_of(results.read("run_ledger"), "upload_id", "status")
+    assert statuses == [(1, "ok"), (2, "no_sales_section"), (3, "no_sheet")]
+    assert reads.value == 3 * len(stored)
