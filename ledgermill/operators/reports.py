party_year_to_date: shuffle and sort the lines once

Symptom: The report shuffled twice as many bytes as its input table holds.
Evidence: The monthly sum shuffled 58 MB to turn 1.70 million lines into 1.34 million rows. The windows then shuffled those again, 61 MB, and sorted them twice.
Fix: Lines are shuffled once by party, and the monthly and yearly sums run along one sort. A scan of company_id finds the companies above one task's share; those are still summed first, so a hot party does not fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 310 -> 311 s, shuffle 1.26 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.57 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 1016 -> 980 s, shuffle 7.58 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 3.41 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 281 -> 305 s, shuffle 1.14 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.54 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -1,6 +1,7 @@
 """Reports that follow companies and parties across months.
 
-The windows here run over rows that are already summed per month, so the calendar bounds them.
+The windows here run over rows that are already summed per month, so the calendar bounds them, or
+over the lines of a company that is known to fit a task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,28 +10,27 @@ from pyspark.sql import functions as F
 from ledgermill.functions.lines import is_line, is_sale, is_sales_line, ledger
 from ledgermill.functions.money import as_total, money_sum, money_sums
 from ledgermill.operators.ledgers import largest_parties
+from ledgermill.operators.partitioning import in_large_group
 from ledgermill.vocabulary import COMPANY_MONTH
 
 TOP_CUSTOMERS = 10
 
+_PARTY = ("company_id", "ledger", "party_name")
+
 
 def year_to_date(invoice_lines: DataFrame) -> DataFrame:
     """Each party's monthly gross, its total since January and the change on the month before."""
-    party, month, gross = ["company_id", "ledger", "party_name"], F.col("acct_month"), "gross_total"
-    monthly = (
-        invoice_lines.where(is_line())
-        .groupBy("company_id", ledger(), "party_name", month)
-        .agg(*money_sums(gross))
-    )
-    by_month = Window.partitionBy(*party).orderBy(month)
-    within_year = Window.partitionBy(*party, F.year(month)).orderBy(month)
+    month, gross = F.col("acct_month"), "gross_total"
+    # The months arrive in this order, so the window needs neither a shuffle nor a sort of its own.
+    by_month = Window.partitionBy(*_PARTY).orderBy("acct_year", month)
     follows_directly = F.lag(month).over(by_month) == F.add_months(month, -1)
     previous = as_total(F.when(follows_directly, F.lag(gross).over(by_month)))
+    monthly = _party_months(_gross_by_party(invoice_lines))
     return monthly.withColumn("previous_month_gross", previous).select(
-        *party,
+        *_PARTY,
         month,
         gross,
-        as_total(F.sum(gross).over(within_year)).alias("year_to_date_gross"),
+        "year_to_date_gross",
         "previous_month_gross",
         as_total(F.col(gross) - F.col("previous_month_gross")).alias("change_gross"),
     )
@@ -113,3 +113,39 @@ def carry_input_tax(invoice_lines: DataFrame) -> DataFrame:
             "credit_out",
         )
     )
+
+
+def _gross_by_party(invoice_lines: DataFrame) -> DataFrame:
+    """The month and gross of the lines, with all of a party's in one partition.
+
+    Summing by month first takes a shuffle of its own. That is spent only on the companies with more
+    than one task's share of the lines, so that no party brings more than that into a task.
+    """
+    lines = invoice_lines.where(is_line()).select(
+        "company_id", ledger(), "party_name", "acct_month", "gross_total"
+    )
+    summed = lines.groupBy(*_PARTY, "acct_month").agg(*money_sums("gross_total"))
+    is_large = in_large_group(invoice_lines, ["company_id"])
+    rows = lines if is_large is None else lines.where(~is_large).unionByName(summed.where(is_large))
+    return rows.repartition(*_PARTY)
+
+
+def _party_months(rows: DataFrame) -> DataFrame:
+    """One row per party and month, with its `gross_total` and `year_to_date_gross`.
+
+    Both are summed along one sort; grouping by month would hold the rows in hash tables as well.
+    """
+    within_year = Window.partitionBy(*_PARTY, "acct_year").orderBy("acct_month")
+    within_month = within_year.rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        rows.withColumn("acct_year", F.year("acct_month"))
+        .select(
+            *_PARTY,
+            "acct_year",
+            "acct_month",
+            as_total(F.sum("gross_total").over(within_year)).alias("year_to_date_gross"),
+            as_total(F.sum("gross_total").over(within_month)).alias("gross_total"),
+            (F.row_number().over(within_year) == F.rank().over(within_year)).alias("opens_month"),
+        )
+        .where("opens_month")
+    )

@@ -23,6 +23,12 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def executed_plan(frame):
+    """The physical plan as it stands after adaptive execution."""
+    frame.toArrow()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def with_read_count(frame):
     """The same rows, and an accumulator that counts each of them whenever it is read."""
     reads = frame.sparkSession.sparkContext.accumulator(0)

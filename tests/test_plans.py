@@ -11,13 +11,7 @@ from ledgermill.operators.sheets import BLOCK_ROWS, SheetSplit
 from ledgermill.plans import ledgers, reports, sheets, vouchers
 from ledgermill.sources.tables import read_table
 from tests.books import month_grid, sheet, stored_line
-from tests.support import rows_of, settings
-
-
-def executed_plan(frame):
-    """The physical plan as it stands after adaptive execution."""
-    frame.toArrow()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support import executed_plan, rows_of, settings
 
 
 def largest_task_share(frame):
