@@ -7,7 +7,7 @@ from ledgermill.functions.lines import is_sales_line
 from ledgermill.functions.text import or_empty
 from ledgermill.operators.archives import as_kind, edits_as_changes, entries_as_changes, last_source
 from ledgermill.operators.intervals import least_in_force
-from ledgermill.operators.joins import narrow_to_keys
+from ledgermill.operators.joins import lookup, narrow_to_keys
 from ledgermill.operators.matching import aliases
 from ledgermill.operators.ordering import OrderedGroups, as_of_join
 from ledgermill.sources.scratch import materialize
@@ -43,23 +43,31 @@ def codes_at_arrival(invoice_lines: DataFrame, customers: DataFrame, edits: Data
     """Each sales line's customer code by the archive as it stood at the line's `loaded_at`."""
     history = _history(as_kind(customers, CUSTOMER), edits.where(F.col("party_kind") == CUSTOMER))
     lines = invoice_lines.where(is_sales_line()).select("line_id", "party_name", "loaded_at")
-    coded = _with_owner(lines, "loaded_at", history)
+    coded = _with_owner(lines, "loaded_at", _claims(materialize(_versions(history))))
     return coded.select("line_id", or_empty("customer_code").alias("customer_code"))
 
 
 def with_code_as_of(rows: DataFrame, time: str, history: DataFrame) -> DataFrame:
     """Add the `customer_code` that each row's `party_name` matched at its `time`, or null.
 
-    Only the entries that ever bore one of the names are replayed, so few rows cost little.
+    Only the entries that ever bore one of the names are replayed, and only their claims to those
+    names are followed, so few rows cost little.
     """
-    bearers = narrow_to_keys(aliases(history), rows, ["party_name"]).select("party_code")
+    name = ["party_name"]
+    names = materialize(rows.select(name).distinct())
+    bearers = narrow_to_keys(aliases(history), names, name).select("party_code").distinct()
     needed = narrow_to_keys(history, materialize(bearers), ["party_code"])
-    return _with_owner(rows, time, materialize(needed))
+    claims = lookup(_claims(_versions(materialize(needed))), names, name, "left_semi")
+    return _with_owner(rows, time, materialize(claims))
 
 
-def _with_owner(rows: DataFrame, time: str, history: DataFrame) -> DataFrame:
-    claims = aliases(materialize(_versions(history)))
-    claims = claims.withColumn("owner", F.struct("added_in", "party_code"))
+def _claims(versions: DataFrame) -> DataFrame:
+    """Each name that a version bore, with its time and its `owner`, which sorts oldest first."""
+    owner = F.struct("added_in", "party_code").alias("owner")
+    return aliases(versions).select("party_name", "valid_from", "valid_to", owner)
+
+
+def _with_owner(rows: DataFrame, time: str, claims: DataFrame) -> DataFrame:
     owners = least_in_force(claims, "party_name", "owner").selectExpr(
         "party_name", f"time AS {time}", "step", "owner.party_code AS customer_code"
     )

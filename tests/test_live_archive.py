@@ -1,8 +1,13 @@
 """One archive under all three kinds of change, and closing against it. All names are made up."""
 
 from datetime import datetime
+from unittest.mock import patch
+
+import pytest
 
 from ledgermill.jobs.archives import customer_history
+from ledgermill.operators import archive_history, joins
+from ledgermill.operators.intervals import least_in_force
 from ledgermill.plans import archives, streams
 from ledgermill.sources.tables import read_table, stream_table
 from ledgermill.streaming.closing import close_against_history
@@ -119,3 +124,26 @@ def test_the_run_ledger_takes_one_scan_beside_the_two_of_the_split(spark, books,
     statuses = rows_of(results.read("run_ledger"), "upload_id", "status")
     assert statuses == [(1, "ok"), (2, "no_sales_section"), (3, "no_sheet")]
     assert reads.value == 3 * len(stored)
+
+
+@pytest.mark.parametrize("most_keys", [joins.MOST_BROADCAST_KEYS, 0])
+def test_only_the_names_asked_for_are_followed(spark, books, monkeypatch, most_keys):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", most_keys)
+    books.add("customer_archive", [entry(1, "01", "甲公司", "甲", ""), entry(2, "02", "乙")] * 2)
+    books.add("customer_archive", [entry(3, None, "丙")])
+    books.add("archive_edits", [edit(2, "save", "01", "改名"), edit(3, "save", "02", "甲")] * 2)
+    expected = [
+        (None, on(1), None),
+        ("", on(1), None),
+        ("丙", on(1), None),
+        ("甲", None, "01"),
+        *[("甲", on(1), "01")] * 2,
+        ("甲", on(2), None),
+        ("甲", on(3), "02"),
+    ]
+    columns = "party_name string, at timestamp_ntz"
+    asked = spark.createDataFrame([row[:2] for row in expected], columns)
+    with patch.object(archive_history, "least_in_force", wraps=least_in_force) as follow:
+        coded = archive_history.with_code_as_of(asked, "at", customer_history(spark, books.path))
+    assert rows_of(coded) == expected
+    assert rows_of(follow.call_args.args[0], "party_name") == [("甲",)] * 2
